@@ -1,0 +1,40 @@
+"""Keyed tables that a stream upserts into, at a cost that follows the batch and not the table."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trackfence.sources import schemas
+from trackfence.sources.store import Snapshot, Update
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A stored table with its recent upserts beside it, which readers lay over it.
+
+    After ``fold_after`` batches the upserts are folded into the table, which keeps reading cheap.
+    """
+
+    name: str
+    key: list[str]
+    fold_after: int = 50
+
+    def read(self, state: Snapshot) -> DataFrame:
+        """The table's current rows."""
+        upserts = state.get(schemas.upserts_of(self.name))
+        values = [name for name in upserts.columns if name not in self.key]
+        latest = upserts.groupBy(*self.key).agg(F.max_by(F.struct(*values), "version").alias("latest"))
+        changed = latest.selectExpr(*self.key, "latest.*").where("NOT deleted").drop("deleted", "version")
+        unchanged = state.get(self.name).join(upserts, self.key, "left_anti")
+        return unchanged.unionByName(changed).selectExpr(*schemas.columns(self.name))
+
+    def upsert(self, state: Snapshot, rows: DataFrame, deleted: str = "false") -> Update:
+        """Insert or replace rows, at most one per key. Those that meet ``deleted`` remove their key."""
+        recent = schemas.upserts_of(self.name)
+        upserts = rows.selectExpr(*schemas.columns(self.name), f"{deleted} AS deleted", f"{state.version + 1}L AS version")
+        if len(state.paths(recent)) < self.fold_after:
+            return Update(append={recent: upserts})
+        return Update(replace={self.name: self.read(state), recent: upserts})
