@@ -38,6 +38,11 @@ def wkt_tokens(text: str) -> list:
     return [token if token[0] in "()," or token.isalpha() else float(token) for token in re.findall(r"[(),]|[^ (),]+", text)]
 
 
+def wkt_rings(text: str) -> list[list[tuple[float, float]]]:
+    """The vertices of every ring of a WKT polygon or multipolygon."""
+    return [[tuple(map(float, vertex.split())) for vertex in ring.split(",")] for ring in re.findall(r"\(([^()]+)\)", text)]
+
+
 def _sorted_rows(table: pa.Table, inexact: set[str]) -> list[dict]:
     readers = {"wkt": wkt_tokens, "geojson": json.loads, "feature": json.loads}
     plain = [name for name in table.column_names if name not in inexact and name not in readers]

@@ -23,14 +23,19 @@ def metres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return RADIUS_M * np.arctan2(np.linalg.norm(np.cross(a, b), axis=-1), (a * b).sum(axis=-1))
 
 
-def metres_to_arc(p: np.ndarray, a: np.ndarray, b: np.ndarray) -> float:
-    """By way of the foot of the perpendicular, if that lies between the ends."""
-    candidates, normal = [a, b], np.cross(a, b)
-    if normal.any():
-        foot = p - normal * (p @ normal) / (normal @ normal)
-        if metres(a, foot) + metres(foot, b) <= metres(a, b) + 1e-6:
-            candidates.append(foot)
-    return min(float(metres(p, candidate)) for candidate in candidates)
+def metres_to_arcs(p: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By a search along each arc for its nearest point. That of a far-off arc may be an end."""
+    p, a, b = np.broadcast_arrays(p, a, b)
+
+    def away(share: np.ndarray) -> np.ndarray:
+        return metres(p, a + share[:, None] * (b - a))
+
+    low, high = np.zeros(len(p)), np.ones(len(p))
+    for _ in range(50):
+        first, second = (2 * low + high) / 3, (low + 2 * high) / 3
+        falls = away(first) > away(second)
+        low, high = np.where(falls, first, low), np.where(falls, high, second)
+    return np.minimum(away(low), np.minimum(metres(p, a), metres(p, b)))
 
 
 class Chart:

@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from trackfence.model import LOCATION
 from trackfence.operators.geofence import Geofence
-from trackfence.operators.ledger import mark_tracked
 from trackfence.operators.rules import RULES, mark_opted_in
 from trackfence.sources import schemas
 
 IS_DELETE = "(op = 'delete')"
 
+_DAY = "CAST(changed_at AS DATE)"
 _FIX_VALUES = [name for name in schemas.columns(LOCATION.source) if name != "fix_id"]
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
-    """The change that counts for each fix. On a stream, this is a stateful aggregation."""
+    """The change that counts for each fix."""
     last = F.max_by(F.struct("change_id", "op", *_FIX_VALUES), "change_id")
     return changes.groupBy("fix_id").agg(last.alias("last")).selectExpr("fix_id", "last.*")
 
@@ -34,7 +34,7 @@ def merge_changes(locations: DataFrame, changes: DataFrame) -> DataFrame:
 
 def change_days(changes: DataFrame) -> DataFrame:
     """Each ``run_date`` on which anything changed."""
-    return changes.selectExpr("CAST(changed_at AS DATE) AS run_date").distinct()
+    return changes.selectExpr(f"{_DAY} AS run_date").distinct()
 
 
 def daily_ledger_changes(
@@ -48,30 +48,38 @@ def daily_ledger_changes(
     first reduced to one per fix and day, so a window never holds more rows than the feed has days.
     """
     rules = RULES[LOCATION]
-    first_day = changes.selectExpr("CAST(min(changed_at) AS DATE)").scalar()
-    states = changes.selectExpr("*", "CAST(changed_at AS DATE) AS run_date").unionByName(
-        locations.selectExpr("*", "'snapshot' AS op"), allowMissingColumns=True
-    )
     forced = f"""
         CASE
             WHEN {IS_DELETE} OR {rules.retraction} IS NOT NULL THEN false
             WHEN opted_in AND {rules.may_show} THEN true
         END
     """
-    # A snapshot row has a null change_id, which sorts before that of every change.
-    per_day = (
-        mark_opted_in(geofence.test_points(states), projects)
-        .groupBy("fix_id", F.coalesce("run_date", first_day).alias("run_date"))
-        .agg(F.expr(f"max(struct(change_id, {forced} AS forced)) AS state"))
+
+    def judged(fixes: DataFrame) -> DataFrame:
+        return mark_opted_in(geofence.test_points(fixes), projects).selectExpr("*", f"{forced} AS forced")
+
+    # The greatest state counts: a change outranks the snapshot, which outranks the fix being absent.
+    absent = ledger.selectExpr("fix_id", "struct(0 AS rank, 0L AS change_id, false AS forced) AS state", "true AS tracked")
+    present = judged(locations.selectExpr("*", "'snapshot' AS op")).selectExpr(
+        "fix_id", "struct(1 AS rank, 0L AS change_id, forced) AS state"
+    )
+    changed = (
+        judged(changes)
+        .groupBy("fix_id", F.expr(f"{_DAY} AS run_date"))
+        .agg(F.expr("max(struct(2 AS rank, change_id, forced)) AS state"))
     )
+    first_day = changes.selectExpr(f"min({_DAY})").scalar()
     days = Window.partitionBy("fix_id").orderBy("run_date")
     earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        # A tracked fix without any state was deleted before the feed began.
-        mark_tracked(per_day, LOCATION, ledger, "full")
-        .withColumn("forced", F.when(F.isnull("state"), False).otherwise(F.max("state").over(days)["forced"]))
-        .withColumn("before", F.coalesce(F.last("forced", ignorenulls=True).over(earlier_days), "tracked"))
-        .where("forced != before")
-        .select(F.coalesce("run_date", first_day).alias("run_date"), "fix_id", F.expr("IF(forced, 'add', 'retract') AS action"))
-        .where("run_date IS NOT NULL")
+        absent.unionByName(present, allowMissingColumns=True)
+        .unionByName(changed, allowMissingColumns=True)
+        .repartition("fix_id")
+        .withColumn("run_date", F.coalesce("run_date", first_day))
+        .groupBy("fix_id", "run_date")
+        .agg(F.max("state").alias("state"), F.expr("count(tracked) > 0 AS tracked"))
+        .withColumn("forced", F.max("state").over(days)["forced"])
+        .withColumn("before", F.coalesce(F.last("forced", ignorenulls=True).over(earlier_days), F.first("tracked").over(days)))
+        .where("forced != before AND run_date IS NOT NULL")
+        .selectExpr("run_date", "fix_id", "IF(forced, 'add', 'retract') AS action")
     )

@@ -66,6 +66,14 @@ class Takedown:
     deleted_rows: DataFrame
 
 
+@dataclass(frozen=True)
+class _Inputs:
+    tables: dict[str, DataFrame]
+    projects: DataFrame
+    geofence: Geofence
+    unfenced_projects: list[str]
+
+
 def run_sync(
     source: Source, store: StateStore, projects: DataFrame, kinds: Sequence[Kind] = KINDS, retract: bool = True
 ) -> SyncResult:
@@ -79,27 +87,9 @@ def run_sync(
         ConstraintError: a source table, a ledger or the boundaries have a null or repeated key.
         MissingTableError: the store was not set up.
     """
-    spark, state = store.spark, store.snapshot()
-    tables = open_all(spark, source, ["boundaries", *(kind.source for kind in kinds)])
-    geofence, unfenced, _ = side_by_side(
-        spark,
-        lambda: Geofence(tables["boundaries"]),
-        lambda: sorted(row.project_id for row in unfenced_projects(projects, tables["boundaries"]).collect()),
-        lambda: require_sound_keys({**tables, **{kind.ledger: state[kind.ledger] for kind in kinds}}),
-    )
-    if unfenced:
-        log.warning("opted in without an area, so no position is withheld: %s", unfenced)
-
-    def plan(kind: Kind) -> tuple[SyncCounts, list[Update]]:
-        changes = changed_keys(kind, tables[kind.source], state[kind.ledger], geofence, projects)
-        return _plan(kind, changes if retract else changes.where("action != 'retract'"), tables[kind.source], state)
-
-    plans = in_parallel(spark, plan, kinds)
-    after = state.commit(*(update for _, updates in plans for update in updates))
-    counts = {kind: kind_counts for kind, (kind_counts, _) in zip(kinds, plans)}
-    for kind, kind_counts in counts.items():
-        log.info("%s: %s", kind.published, kind_counts)
-    return SyncResult(after, counts, unfenced)
+    state = store.snapshot()
+    inputs = _check_inputs(source, projects, kinds, ledgers={kind.ledger: state[kind.ledger] for kind in kinds})
+    return _sync(inputs, state, kinds, retract)
 
 
 def take_down(source: Source, store: StateStore) -> dict[Kind, Takedown]:
@@ -123,12 +113,41 @@ def take_down(source: Source, store: StateStore) -> dict[Kind, Takedown]:
 def rebuild(source: Source, store: StateStore, projects: DataFrame) -> SyncResult:
     """Drop the published tables and ledgers, create them again, and publish everything anew.
 
-    This also clears stale values, repeated rows and projects that have opted out. The map is empty
-    until the sync has committed.
+    This also clears stale values, repeated rows and projects that have opted out. The source is checked
+    before anything is dropped, but the map is then empty until the sync has committed.
     """
+    inputs = _check_inputs(source, projects, KINDS, ledgers={})
     store.drop([*STATE_TABLES, QUARANTINE])
-    create_tables(store)
-    return run_sync(source, store, projects)
+    return _sync(inputs, create_tables(store), KINDS, retract=False)
+
+
+def _check_inputs(source: Source, projects: DataFrame, kinds: Sequence[Kind], ledgers: dict[str, DataFrame]) -> _Inputs:
+    spark = projects.sparkSession
+    tables = open_all(spark, source, ["boundaries", *(kind.source for kind in kinds)])
+    geofence, unfenced, _ = side_by_side(
+        spark,
+        lambda: Geofence(tables["boundaries"]),
+        # These are entries of the hand-kept project list, so there are few.
+        lambda: sorted(row.project_id for row in unfenced_projects(projects, tables["boundaries"]).collect()),
+        lambda: require_sound_keys(tables | ledgers),
+    )
+    if unfenced:
+        log.warning("opted in without an area, so no position is withheld: %s", unfenced)
+    return _Inputs(tables, projects, geofence, unfenced)
+
+
+def _sync(inputs: _Inputs, state: Snapshot, kinds: Sequence[Kind], retract: bool) -> SyncResult:
+    def plan(kind: Kind) -> tuple[SyncCounts, list[Update]]:
+        source = inputs.tables[kind.source]
+        changes = changed_keys(kind, source, state[kind.ledger], inputs.geofence, inputs.projects)
+        return _plan(kind, changes if retract else changes.where("action != 'retract'"), source, state)
+
+    plans = in_parallel(state.store.spark, plan, kinds)
+    after = state.commit(*(update for _, updates in plans for update in updates))
+    counts = {kind: kind_counts for kind, (kind_counts, _) in zip(kinds, plans)}
+    for kind, kind_counts in counts.items():
+        log.info("%s: %s", kind.published, kind_counts)
+    return SyncResult(after, counts, inputs.unfenced_projects)
 
 
 def _plan(kind: Kind, changes: DataFrame, source: DataFrame, state: Snapshot) -> tuple[SyncCounts, list[Update]]:
