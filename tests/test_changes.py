@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.tables import INSIDE, OUTSIDE, SQUARE, boundary, fix, frame, listed, movement, values
 from trackfence.model import LOCATION, MOVEMENT
-from trackfence.operators.changes import additions, changed_keys, retractions
+from trackfence.operators.changes import Action, additions, changed_keys, retractions
 from trackfence.operators.geofence import Geofence
 
 LEAVES = (INSIDE, OUTSIDE)
@@ -14,30 +14,30 @@ LEAVES = (INSIDE, OUTSIDE)
 # Each case: the source row, the action if it is untracked, and the reason to retract it if it is tracked.
 CASES = {
     LOCATION: [
-        (fix(1), "add", None),
+        (fix(1), Action.ADD, None),
         (fix(2, OUTSIDE), None, "outside"),
         (fix(3, (10, 5)), None, "outside"),
         (fix(4, status=""), None, "hidden"),
         (fix(5, OUTSIDE, status="R"), None, "hidden"),
         (fix(6, None), None, None),
-        (fix(7, None, project="no limit"), "add", None),
-        (fix(8, OUTSIDE, project="no row"), "add", None),
+        (fix(7, None, project="no limit"), Action.ADD, None),
+        (fix(8, OUTSIDE, project="no row"), Action.ADD, None),
         (fix(9, project="opted out"), None, None),
         (fix(10, OUTSIDE, project="opted out"), None, "outside"),
     ],
     MOVEMENT: [
-        (movement(1), "add", None),
+        (movement(1), Action.ADD, None),
         (movement(2, LEAVES), None, "outside"),
         (movement(3, LEAVES, distance=0), None, "outside"),
         (movement(4, distance=0), None, None),
         (movement(5, distance=None), None, None),
         (movement(6, None), None, None),
-        (movement(7, None, project="no limit"), "add", None),
+        (movement(7, None, project="no limit"), Action.ADD, None),
         (movement(8, project="no row"), None, None),
         (movement(9, project="opted out"), None, None),
         (movement(10, LEAVES, project="opted out"), None, "outside"),
-        (movement(11, speed=None), "quarantine", None),
-        (movement(12, duration=None), "quarantine", None),
+        (movement(11, speed=None), Action.QUARANTINE, None),
+        (movement(12, duration=None), Action.QUARANTINE, None),
     ],
 }
 GONE = {LOCATION: fix(99), MOVEMENT: movement(99)}
@@ -75,4 +75,4 @@ def test_tracked_rows(spark, geofence, projects, kind):
     expected = sorted((*key(kind, row), reason) for row, _, reason in [*CASES[kind], (GONE[kind], None, "deleted")] if reason)
 
     assert values(retractions(kind, source, ledger, geofence), "*") == expected
-    assert values(changed_keys(kind, source, ledger, geofence, projects), "*") == [(*row[:-1], "retract") for row in expected]
+    assert values(changed_keys(kind, source, ledger, geofence, projects), "*") == [(*row[:-1], Action.RETRACT) for row in expected]

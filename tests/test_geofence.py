@@ -7,10 +7,10 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from tests.support import globe
 from tests.support.tables import SQUARE, boundary, fix, frame, movement, values
+from trackfence.operators.constraints import ConstraintError
 from trackfence.operators.geofence import Geofence
 from trackfence.runtime.limits import BROADCAST_BYTES
 
@@ -193,8 +193,8 @@ def test_projects_without_an_area_give_no_verdict_and_an_empty_area_contains_not
 
 def test_two_boundary_rows_for_one_project_fail(spark):
     boundaries = frame(spark, "boundaries", [boundary("park", [SQUARE]), boundary("park")])
-    with pytest.raises(SparkRuntimeException, match="several boundary rows for project park"):
-        Geofence(boundaries).test_points(points_of(spark, [(1, 1)])).collect()
+    with pytest.raises(ConstraintError, match="repeated project"):
+        Geofence(boundaries)
 
 
 def test_the_index_is_broadcast_only_within_the_limit(spark, configure):

@@ -9,7 +9,7 @@ from trackfence.model import ANIMAL, Kind
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.rules import RULES, VISIBLE, fenced, sided_fixes
 from trackfence.operators.tallies import tally
-from trackfence.operators.tracks import Tracks, longest_track, nearest
+from trackfence.operators.tracks import Tracks, nearest
 
 
 def compare_edges(rows: DataFrame, kind: Kind, spherical: Geofence, planar: Geofence) -> DataFrame:
@@ -68,7 +68,7 @@ def excursions(locations: DataFrame, geofence: Geofence) -> DataFrame:
     That fix therefore names the trip.
     """
     fixes = (
-        Tracks.of(sided_fixes(locations, geofence), longest=longest_track(locations))
+        Tracks.of(sided_fixes(locations, geofence), derived_from=locations)
         .with_earlier(left_from=nearest("IF(inside, fix_id, NULL)"), was_inside=nearest("inside"))
         .rows
     )

@@ -11,7 +11,7 @@ from trackfence.functions.geometry import first_vertex, last_vertex
 from trackfence.functions.wkt import vertex_text
 from trackfence.model import ANIMAL, MEASURES, MOVEMENT, STEP_ORDER
 from trackfence.operators.publishing import first_copies
-from trackfence.operators.tracks import Tracks, longest_track, nearest
+from trackfence.operators.tracks import Tracks, nearest
 
 # The rank of an estimated percentile is off by at most one in this many rows.
 PERCENTILE_ACCURACY = 2000
@@ -62,7 +62,7 @@ def track_lines(published_movements: DataFrame) -> DataFrame:
     )
     begins = "NOT (start_date <=> previous_end)"
     numbered = (
-        Tracks.of(first_copies(steps, MOVEMENT), STEP_ORDER, longest=longest_track(published_movements))
+        Tracks.of(first_copies(steps, MOVEMENT), STEP_ORDER, derived_from=published_movements)
         .with_earlier(previous_end=nearest("end_date"))
         .with_count("track_no", begins)
         .with_count("place")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trackfence.functions.binding import let
+
 
 def fits_float(measure: str) -> Column:
     """Whether a measure is present and still finite once narrowed to 32 bits."""
@@ -19,19 +21,14 @@ def label(measure: str) -> Column:
     the nearest float is 0.34999999. A float times a power of ten up to 10^7 is exact as a double,
     so no tie is lost on the way.
     """
-    value = f"CAST(CAST({measure} AS FLOAT) AS DOUBLE)"
-    size = f"abs({value})"
-    decimals = f"(5 - floor(log10(greatest({size}, 0.01D))))"
-
-    tenths = f"floor(rint({size} * pow(10, {decimals})) * 10 / pow(10, {decimals}) + 0.5D)"
-    below_a_million = f"concat({tenths} DIV 10, '.', {tenths} % 10)"
-    leading_digits = f"CAST(rint({size} / pow(10, -{decimals})) AS BIGINT)"
-    from_a_million = f"concat({leading_digits}, repeat('0', CAST(-{decimals} AS INT)), '.0')"
-
-    return F.expr(f"""
+    tenths = "sign(value) * floor(rint(abs(value) * pow(10, decimals)) * 10 / pow(10, decimals) + 0.5D)"
+    leading_digits = "CAST(rint(value / pow(10, -decimals)) AS BIGINT)"
+    text = f"""
         CASE
-            WHEN {size} < 1e6 THEN concat(IF({value} < 0 AND {tenths} > 0, '-', ''), {below_a_million})
-            WHEN {size} < 1e39 THEN concat(IF({value} < 0, '-', ''), {from_a_million})
-            ELSE CAST({value} AS STRING)
+            WHEN abs(value) < 1e6 THEN CAST(CAST({tenths} AS INT) * 0.1 AS STRING)
+            WHEN abs(value) < 1e39 THEN concat({leading_digits}, repeat('0', CAST(-decimals AS INT)), '.0')
+            ELSE CAST(value AS STRING)
         END
-    """)
+    """
+    decimals = "5 - floor(log10(greatest(abs(value), 0.01D)))"
+    return F.expr(let("value", f"CAST(CAST({measure} AS FLOAT) AS DOUBLE)", let("decimals", decimals, text)))

@@ -94,6 +94,12 @@ def distance_m(a: Position, b: Position) -> str:
     return f"({2 * EARTH_RADIUS_M}D * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
+def length_m(coords: str) -> str:
+    """The length in metres of the line through an array of vertices."""
+    leg = distance_m(Position.of(f"{coords}[i - 1]"), Position.of(f"{coords}[i]"))
+    return f"aggregate(sequence(1, size({coords}) - 1), 0D, (so_far, i) -> so_far + {leg})"
+
+
 def bearing(a: Position, b: Position) -> str:
     """The direction in which the arc to ``b`` leaves ``a``, in degrees clockwise from north."""
     lat_a, lat_b, step = f"radians({a.lat})", f"radians({b.lat})", f"radians({b.lon} - {a.lon})"
@@ -124,8 +130,3 @@ def distance_to_arc_m(point: Vector, a: Vector, b: Vector) -> str:
     to_circle = f"asin(least(1D, abs({point.minus(a).dot(normal)}) / {normal.norm()}))"
     to_nearer_end = f"2 * asin(least(2D, {point.minus(a).norm()}, {point.minus(b).norm()}) / 2)"
     return f"({EARTH_RADIUS_M}D * IF({beside_arc}, {to_circle}, {to_nearer_end}))"
-
-
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``body`` with ``name`` bound to ``value``, which Spark then computes only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"

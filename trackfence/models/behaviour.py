@@ -19,7 +19,7 @@ from trackfence.functions.geometry import first_vertex, last_vertex
 from trackfence.functions.sphere import Position, bearing
 from trackfence.model import ANIMAL, MOVEMENT, STEP_ORDER
 from trackfence.operators.publishing import first_copies
-from trackfence.operators.tracks import Tracks, longest_track, nearest
+from trackfence.operators.tracks import Tracks, nearest
 from trackfence.runtime.workspace import materialize
 
 STATES = ["resting", "feeding", "travelling"]
@@ -98,7 +98,7 @@ def make_bursts(published_movements: DataFrame) -> DataFrame:
         )
     """
     return materialize(
-        Tracks.of(steps.join(scales, "project_id"), STEP_ORDER, longest=longest_track(published_movements))
+        Tracks.of(steps.join(scales, "project_id"), STEP_ORDER, derived_from=published_movements)
         .with_earlier(before=nearest("struct(end_date, course_in)"))
         .with_count("place")
         .rows.groupBy(*ANIMAL, F.expr(f"(place - 1) DIV {STEPS_PER_BURST} AS burst"))

@@ -14,15 +14,15 @@ from trackfence.model import ANIMAL, TRACK_ORDER
 from trackfence.models.classifier import Feature
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.rules import VISIBLE
-from trackfence.operators.tracks import Tracks, longest_track, nearest
+from trackfence.operators.tracks import Tracks, nearest
 
 LABEL = "exits"
 
 # Beyond this distance the border counts as far away, and isn't searched for.
-REACH_M = 4000
+REACH_M = 2000
 
 FEATURES = [
-    Feature("border_m", [30, 100, 200, 400, 800, 1500, 2500]),
+    Feature("border_m", [30, 100, 200, 400, 800, 1400]),
     Feature("step_m", [50, 200, 600, 1500, 4000, 10000]),
     Feature(f"step_m / (coalesce(border_m, {2 * REACH_M}) + 10)", [0.03, 0.1, 0.3, 1, 3]),
     Feature("step_hours", [1.5, 3, 5, 10]),
@@ -38,7 +38,7 @@ def examples(locations: DataFrame, geofence: Geofence) -> DataFrame:
         .select(*ANIMAL, *TRACK_ORDER, "geom.lon", "geom.lat", "border_m", F.col("contained").alias("inside"))
     )
     return (
-        Tracks.of(fixes, longest=longest_track(locations))
+        Tracks.of(fixes, derived_from=locations)
         .with_earlier(before=nearest("struct(fix_date, lon, lat, inside)"))
         .with_later(after=nearest("struct(fix_date, inside)"))
         .rows.where("inside AND after IS NOT NULL")

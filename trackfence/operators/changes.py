@@ -6,14 +6,29 @@ was edited in place stays as it was published.
 
 from __future__ import annotations
 
+from enum import IntEnum
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackfence.model import Kind
 from trackfence.operators.geofence import Geofence
-from trackfence.operators.ledger import look_up, mark_tracked, untracked
+from trackfence.operators.ledger import look_up, untracked
 from trackfence.operators.rules import RULES, fenced, mark_opted_in, opted_in, showable
 
 
+class Action(IntEnum):
+    """What a sync has to do about a key. Numbers keep the shuffle of all keys narrow."""
+
+    RETRACT = 1
+    ADD = 2
+    # The row would be added, but lacks a required value.
+    QUARANTINE = 3
+    # The key is null or repeated, so the sync must not go ahead.
+    BAD_IN_SOURCE = 4
+    BAD_IN_LEDGER = 5
+
+
 def additions(kind: Kind, source: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame) -> DataFrame:
     """The source rows of opted-in projects that may be shown and are not tracked yet."""
     return showable(untracked(opted_in(source, projects), kind, ledger), kind, geofence)
@@ -33,23 +48,40 @@ def retractions(kind: Kind, source: DataFrame, ledger: DataFrame, geofence: Geof
     )
 
 
-def changed_keys(kind: Kind, source: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame) -> DataFrame:
-    """The keys of :func:`additions` and :func:`retractions`, from one scan and one shuffle of keys.
+def changed_keys(
+    kind: Kind, source: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame
+) -> DataFrame:
+    """Every key that calls for an :class:`Action`, with that ``action``.
 
-    ``action`` is ``retract``, ``add``, or ``quarantine`` for an addition that lacks a required value.
+    One scan of the source and one shuffle of keys find the additions, the retractions, and any broken
+    key in the source or the ledger.
     """
     rules = RULES[kind]
     verdict = f"""
         CASE
-            WHEN {rules.retraction} IS NOT NULL THEN 'retract'
-            WHEN opted_in AND {rules.may_show} THEN IF({rules.storable}, 'add', 'quarantine')
-            ELSE 'leave'
+            WHEN {rules.retraction} IS NOT NULL THEN {Action.RETRACT:d}
+            WHEN opted_in AND {rules.may_show} THEN IF({rules.storable}, {Action.ADD:d}, {Action.QUARANTINE:d})
+        END
+    """
+    allowed_rows = f"IF({' OR '.join(f'{name} IS NULL' for name in kind.key)}, 0, 1)"
+    action = f"""
+        CASE
+            WHEN n_source > {allowed_rows} THEN {Action.BAD_IN_SOURCE:d}
+            WHEN n_ledger > {allowed_rows} THEN {Action.BAD_IN_LEDGER:d}
+            WHEN n_ledger = 0 THEN nullif(verdict, {Action.RETRACT:d})
+            WHEN n_source = 0 OR verdict = {Action.RETRACT:d} THEN {Action.RETRACT:d}
         END
     """
-    verdicts = mark_opted_in(fenced(source, kind, geofence), projects).selectExpr(*kind.key, f"{verdict} AS verdict")
     return (
-        mark_tracked(verdicts, kind, ledger, "full")
-        .selectExpr(*kind.key, "tracked", "coalesce(verdict, 'retract') AS action")
-        .where("IF(tracked, action = 'retract', action IN ('add', 'quarantine'))")
-        .drop("tracked")
+        mark_opted_in(fenced(source, kind, geofence), projects)
+        .selectExpr(*kind.key, "true AS in_source", f"{verdict} AS verdict")
+        .union(ledger.selectExpr(*kind.key, "false", "NULL"))
+        .groupBy(*kind.key)
+        .agg(
+            F.expr("count_if(in_source) AS n_source"),
+            F.expr("count_if(NOT in_source) AS n_ledger"),
+            F.expr("max(verdict) AS verdict"),
+        )
+        .selectExpr(*kind.key, f"{action} AS action")
+        .where("action IS NOT NULL")
     )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfence.model import KINDS
+from trackfence.model import KINDS, LABEL_OF
 from trackfence.sources import schemas
 
-OPTIONAL_COLUMNS = {"geom", "status", "area", "duration_t", "distance_t", "speed_t"}
+OPTIONAL_COLUMNS = {"geom", "status", "area", *LABEL_OF.values()}
 
 NATURAL_KEYS = {
     "boundaries": ["project_id"],
@@ -25,28 +25,16 @@ class ConstraintError(ValueError):
 
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its size, rows that lack a required value, and repeats of its natural key."""
-    required = {name: [column for column in schemas.columns(name) if column not in OPTIONAL_COLUMNS] for name in tables}
-    return reduce(DataFrame.union, (_check(name, rows, required[name]) for name, rows in tables.items()))
+    return reduce(DataFrame.union, (_check(name, rows) for name, rows in tables.items()))
 
 
-def require_sound_keys(tables: Mapping[str, DataFrame]) -> None:
-    """Raise :class:`ConstraintError` if the natural key of any table is null or repeated."""
-    report = reduce(DataFrame.union, (_check(name, rows, NATURAL_KEYS[name]) for name, rows in tables.items()))
-    problems = [
-        f"{row.table_name} has {row.null_rows} rows with a null key and {row.repeated_keys} repeated keys"
-        for row in report.where("NOT passed").collect()
-    ]
-    if problems:
-        raise ConstraintError("; ".join(problems))
-
-
-def _check(name: str, rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    incomplete = " OR ".join(f"{column} IS NULL" for column in required)
+def _check(table: str, rows: DataFrame) -> DataFrame:
+    incomplete = " OR ".join(f"{name} IS NULL" for name in schemas.columns(table) if name not in OPTIONAL_COLUMNS)
     return (
-        rows.groupBy(*NATURAL_KEYS[name])
+        rows.groupBy(*NATURAL_KEYS[table])
         .agg(F.expr("count(*) AS copies"), F.expr(f"count_if({incomplete}) AS incomplete"))
         .selectExpr(
-            f"'{name}' AS table_name",
+            f"'{table}' AS table_name",
             "coalesce(sum(copies), 0) AS n_rows",
             "coalesce(sum(incomplete), 0) AS null_rows",
             "count_if(copies > 1) AS repeated_keys",

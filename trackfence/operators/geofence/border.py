@@ -1,12 +1,13 @@
-"""Exact tests for the rows that lie near a border, as SQL over the ``_edges`` of their strip.
+"""Exact tests for the rows that lie near a border, as SQL over the ``_edges`` that the index gave them.
 
 A side is 1 for inside, -1 for outside and 0 for on the border.
 """
 
 from __future__ import annotations
 
-from trackfence.functions.sphere import EARTH_RADIUS_M, Position, Vector, distance_to_arc_m, let, unit_vector
-from trackfence.operators.geofence.index import PADDING, Box
+from trackfence.functions.binding import let
+from trackfence.functions.sphere import EARTH_RADIUS_M, Position, Vector, length_m, unit_vector
+from trackfence.operators.geofence.boxes import PADDING, Box
 from trackfence.operators.geofence.surfaces import Surface
 
 # A point this many radians from an edge, less than a tenth of a micrometre, counts as on it.
@@ -16,6 +17,9 @@ _NORMAL = Vector.of("edge")
 _WEST_END = Position("edge.west", "edge.west_lat")
 _EAST_END = Position("edge.east", "edge.east_lat")
 
+# The ends of one straight leg of a line.
+_A, _B = Vector.of("leg.a"), Vector.of("leg.b")
+
 
 def point_side(at: Position, surface: Surface) -> str:
     """The side of a point, found by counting the edges due north of it.
@@ -24,95 +28,104 @@ def point_side(at: Position, surface: Surface) -> str:
     ``_anchor``. Between that meridian and the point, their count changes only at the vertices where
     they hand over to an edge that is level with the point.
     """
+    lon, lat = at
     offset = _NORMAL.dot(surface.vector(at))
-    on_edge = f"{at.lon} >= edge.west - {PADDING} AND {at.lon} <= edge.east + {PADDING} AND abs({offset}) <= {ON_BORDER}"
-    due_north = f"({at.lon} >= edge.west AND {at.lon} < edge.east AND {offset} < 0)"
-    west_hands_over, east_hands_over = (
-        f"({end.lat} > {at.lat} AND ({end.lon} <= _meridian) != ({end.lon} <= {at.lon}))" for end in (_WEST_END, _EAST_END)
-    )
+    on_edge = f"{lon} >= edge.west - {PADDING} AND {lon} <= edge.east + {PADDING} AND abs({offset}) <= {ON_BORDER}"
+    due_north = f"({lon} >= edge.west AND {lon} < edge.east AND {offset} < 0)"
+
+    def hands_over(end: Position) -> str:
+        return f"({end.lat} > {lat} AND ({end.lon} <= _meridian) != ({end.lon} <= {lon}))"
+
     return f"""
         aggregate(_edges, _anchor, (side, edge) -> CASE
-            WHEN {at.lat} > edge.north THEN side
-            WHEN {at.lat} < edge.south THEN IF(edge.west <= _meridian AND _meridian < edge.east, -side, side)
+            WHEN {lat} > edge.north THEN side
+            WHEN {lat} < edge.south THEN IF(edge.west <= _meridian AND _meridian < edge.east, -side, side)
             WHEN {on_edge} THEN 0
-            WHEN ({due_north} != {west_hands_over}) != {east_hands_over} THEN -side
+            WHEN ({due_north} != {hands_over(_WEST_END)}) != {hands_over(_EAST_END)} THEN -side
             ELSE side
         END)
     """
 
 
-def line_side(coords: str, box: Box, known_side: str, surface: Surface) -> str:
-    """-1 if any piece of a line is outside, otherwise 1 if any is inside, otherwise 0.
+def vertex_side(vertex: str, surface: Surface) -> str:
+    """The side of a vertex of a line."""
+    return let("vertex", surface.locate(vertex).struct(), point_side(Position.of("vertex"), surface))
 
-    ``known_side`` is the side of any point of the line, or null if none is at hand.
-    """
-    start = Position(surface.longitude(f"{coords}[0].lon"), f"{coords}[0].lat")
-    start_side = let("start", start.struct(), point_side(Position.of("start"), surface))
+
+def line_side(coords: str, box: Box, surface: Surface) -> str:
+    """-1 if any piece of a line is outside, otherwise 1 if any is inside, otherwise 0."""
     verdict = f"IF(so_far < 0, so_far, CAST(sign(so_far + 2 * {_piece_side(surface)}) AS INT))"
-    return f"""
-        CASE
-            WHEN {known_side} < 0 THEN -1
-            WHEN exists(_edges, edge -> {Box.of("edge").overlaps(box)}) THEN {_fold_pieces(coords, surface, "0", verdict)}
-            ELSE coalesce({known_side}, {start_side})
-        END
-    """
+    return _unless_clear(box, _fold_pieces(coords, surface, "0", verdict), vertex_side(f"{coords}[0]", surface))
 
 
-def metres_within(coords: str, surface: Surface) -> str:
+def metres_within(coords: str, box: Box, surface: Surface) -> str:
     """The length of those pieces of a line that are inside or on the border."""
-    a, b = Vector.of("leg.a"), Vector.of("leg.b")
 
     def angle_at(share: str) -> str:
-        return f"atan2({share} * {a.cross(b).norm()}, 1 - {share} + {share} * {a.dot(b)})"
+        return f"atan2({share} * {_A.cross(_B).norm()}, 1 - {share} + {share} * {_A.dot(_B)})"
 
-    length = f"{EARTH_RADIUS_M}D * ({angle_at('cuts[piece]')} - {angle_at('cuts[piece - 1]')})"
-    return _fold_pieces(coords, surface, "0D", f"so_far + IF({_piece_side(surface)} < 0, 0D, {length})")
+    piece_m = f"{EARTH_RADIUS_M}D * ({angle_at('cuts[piece]')} - {angle_at('cuts[piece - 1]')})"
+    clipped = _fold_pieces(coords, surface, "0D", f"so_far + IF({_piece_side(surface)} < 0, 0D, {piece_m})")
+    return _unless_clear(box, clipped, f"IF({vertex_side(f'{coords}[0]', surface)} < 0, 0D, {length_m(coords)})")
 
 
 def metres_to_border(at: Position, reach: Box) -> str:
-    """The distance to the nearest of the edges that enter ``reach``, or null if none does."""
-    near = f"filter(_edges, edge -> {Box.of('edge').overlaps(reach)})"
-    ends = f"struct({unit_vector(_WEST_END).struct()} AS a, {unit_vector(_EAST_END).struct()} AS b)"
-    distance = distance_to_arc_m(Vector.of("here"), Vector.of("arc.a"), Vector.of("arc.b"))
-    nearest = f"array_min(transform(transform({near}, edge -> {ends}), arc -> {distance}))"
-    return let("here", unit_vector(at).struct(), nearest)
+    """The distance to the nearest edge, or null if none is within the circle that ``reach`` encloses.
+
+    The circle shrinks with each nearer edge, so most edges are dismissed by their boxes. Its radius is
+    in degrees of latitude, into which ``squeeze`` converts those of longitude.
+    """
+    radius = f"({reach.north} - {at.lat})"
+    squeeze = f"IF({reach.east} > 180, 0D, try_divide({radius}, {reach.east} - {at.lon}))"
+    here = f"struct({', '.join([*at.columns(), *unit_vector(at).columns()])}, {squeeze} AS squeeze)"
+    too_far = (
+        "here.lat - edge.north > best OR edge.south - here.lat > best"
+        " OR (edge.west - here.lon) * here.squeeze > best OR (here.lon - edge.east) * here.squeeze > best"
+    )
+    nearer = f"(best, edge) -> IF({too_far}, best, least(best, {_degrees_to_edge(Vector.of('here'))}))"
+    in_metres = f"best -> IF(best < {radius}, radians(best) * {EARTH_RADIUS_M}D, NULL)"
+    return let("here", here, f"aggregate(_edges, {radius}, {nearer}, {in_metres})")
 
 
-def line_box(coords: str, surface: Surface) -> Box:
-    """A box around a whole line."""
-    least, most = f"array_min({coords}.lon)", f"array_max({coords}.lon)"
-    west, east = surface.longitude(least), surface.longitude(most)
-    corners = Box(west, east, f"array_min({coords}.lat)", f"array_max({coords}.lat)")
-    return corners.with_bulge().all_around_if(f"{most} - {least} >= 180 OR {east} < {west}")
+def _degrees_to_edge(point: Vector) -> str:
+    west, east, eastwards = Vector.of("arc.west"), Vector.of("arc.east"), Vector.of("arc.eastwards")
+    parts = {"west": unit_vector(_WEST_END), "east": unit_vector(_EAST_END), "eastwards": _NORMAL.cross(point)}
+    beside_edge = f"{west.dot(eastwards)} < 0 AND {east.dot(eastwards)} > 0"
+    to_circle = f"asin(least(1D, abs({_NORMAL.dot(point)})))"
+    to_nearer_end = f"2 * asin(least(2D, {point.minus(west).norm()}, {point.minus(east).norm()}) / 2)"
+    arc = ", ".join(f"{vector.struct()} AS {name}" for name, vector in parts.items())
+    return let("arc", f"struct({arc})", f"degrees(IF({beside_edge}, {to_circle}, {to_nearer_end}))")
+
+
+def _unless_clear(box: Box, in_pieces: str, as_a_whole: str) -> str:
+    """Bind ``touching`` to the edges that enter a line's box. Without any, the line has a single side."""
+    touching = f"filter(_edges, edge -> {Box.of('edge').overlaps(box)})"
+    return let("touching", touching, f"IF(size(touching) > 0, {in_pieces}, {as_a_whole})")
 
 
 def _fold_pieces(coords: str, surface: Surface, start: str, step: str) -> str:
     """Fold ``step`` into ``so_far`` over the pieces into which the border cuts a line.
 
-    A piece lies on a single side. It runs along the straight ``leg`` from ``leg.a`` to ``leg.b``,
-    between the shares ``cuts[piece - 1]`` and ``cuts[piece]`` of the way.
+    A piece lies on a single side. It runs along a leg, between the shares ``cuts[piece - 1]`` and
+    ``cuts[piece]`` of the way.
     """
-    a, b = (surface.vector(Position(surface.longitude(f"ends[{i}].lon"), f"ends[{i}].lat")) for i in (0, 1))
-    leg = f"struct({a.struct()} AS a, {b.struct()} AS b, {line_box('ends', surface).struct()} AS box)"
-    legs = f"transform(transform(sequence(1, size({coords}) - 1), i -> slice({coords}, i, 2)), ends -> {leg})"
+    vectors = f"transform({coords}, vertex -> {surface.vector(surface.locate('vertex')).struct()})"
+    legs = "transform(sequence(1, size(stops) - 1), i -> struct(stops[i - 1] AS a, stops[i] AS b))"
     over_pieces = f"aggregate(sequence(1, size(cuts) - 1), before, (so_far, piece) -> {step})"
-    return f"aggregate({legs}, {start}, (before, leg) -> {let('cuts', _cuts(surface), over_pieces)})"
+    over_legs = f"aggregate({legs}, {start}, (before, leg) -> {let('cuts', _cuts(surface), over_pieces)})"
+    return let("stops", vectors, over_legs)
 
 
 def _cuts(surface: Surface) -> str:
-    """Where edges meet ``leg``, sorted, with 0 and 1. A needless cut is harmless; a missed one isn't."""
-    a, b = Vector.of("leg.a"), Vector.of("leg.b")
-    from_a, from_b = _NORMAL.dot(a), _NORMAL.dot(b)
-    west_offset, east_offset = (a.cross(b).dot(surface.vector(end)) for end in (_WEST_END, _EAST_END))
-    meets = (
-        f"{Box.of('edge').overlaps(Box.of('leg.box'))}"
-        f" AND {from_a} * {from_b} < 0 AND {west_offset} * {east_offset} <= {10 * ON_BORDER}"
-    )
-    shares = f"transform(filter(_edges, edge -> {meets}), edge -> {from_a} / ({from_a} - {from_b}))"
-    return f"sort_array(concat(array(0D, 1D), {shares}))"
+    """Where edges meet the leg, sorted, with 0 and 1. A needless cut is harmless; a missed one isn't."""
+    from_a, from_b = _NORMAL.dot(_A), _NORMAL.dot(_B)
+    west_offset, east_offset = (Vector.of("across").dot(surface.vector(end)) for end in (_WEST_END, _EAST_END))
+    reaches_leg = let("across", _A.cross(_B).struct(), f"{west_offset} * {east_offset} <= {10 * ON_BORDER}")
+    meeting = f"filter(touching, edge -> {from_a} * {from_b} < 0 AND {reaches_leg})"
+    return f"sort_array(concat(array(0D, 1D), transform({meeting}, edge -> {from_a} / ({from_a} - {from_b}))))"
 
 
 def _piece_side(surface: Surface) -> str:
-    halfway = Vector.of("leg.a").towards(Vector.of("leg.b"), "((cuts[piece - 1] + cuts[piece]) / 2)")
-    middle = let("halfway", halfway.struct(), surface.position(Vector.of("halfway")).struct())
+    halfway = let("share", "(cuts[piece - 1] + cuts[piece]) / 2", _A.towards(_B, "share").struct())
+    middle = let("halfway", halfway, surface.position(Vector.of("halfway")).struct())
     return let("middle", middle, point_side(Position.of("middle"), surface))

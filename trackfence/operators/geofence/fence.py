@@ -5,14 +5,16 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from trackfence.functions.binding import let
 from trackfence.functions.geometry import first_vertex, last_vertex
-from trackfence.functions.sphere import EARTH_RADIUS_M, Position, distance_m, let
+from trackfence.functions.sphere import Position, length_m
+from trackfence.operators.constraints import ConstraintError
 from trackfence.operators.geofence import border, index
-from trackfence.operators.geofence.index import Box
+from trackfence.operators.geofence.areas import cover_with_cells, describe_areas
+from trackfence.operators.geofence.boxes import Box, circle_box, line_box
 from trackfence.operators.geofence.surfaces import SURFACES
-from trackfence.runtime.limits import broadcast_if_small
+from trackfence.runtime.limits import broadcast_if_small, spread_if_small
 from trackfence.runtime.workspace import materialize, materialize_counting
 
 # Conditions on tested rows. A null geometry under an area is neither allowed nor evicted.
@@ -24,17 +26,20 @@ _BOX = Box("_box_west", "_box_east", "_box_south", "_box_north")
 
 
 class Geofence:
-    """Tests rows against the area of their project.
+    """Tests the ``geom`` of rows against the area of their ``project_id``.
 
     Rows are joined to a strip index of the boundaries. The index is broadcast while a bound on its
-    size, taken from the number of vertices, fits the broadcast limit, so the rows are not shuffled
-    and a dominant project causes no skew. Beyond the limit the same joins are shuffled, and Spark's
+    size, taken from the number of vertices, fits the broadcast limit. So the rows need no shuffle, and
+    a dominant project causes no skew. Beyond the limit the same joins are shuffled, and Spark's
     adaptive execution splits hot strips. Streams can be tested like tables.
 
     Args:
         boundaries: at most one row per ``project_id``, with its ``area`` or null for no limit.
         edges: ``"spherical"`` for great-circle edges, ``"planar"`` for straight ones on a chart.
         reuse: build the index once and keep it, for jobs that test many batches.
+
+    Raises:
+        ConstraintError: a project has several boundary rows, or a row has no project.
     """
 
     def __init__(self, boundaries: DataFrame, edges: str = "spherical", reuse: bool = False):
@@ -43,43 +48,38 @@ class Geofence:
         self.boundaries = boundaries
         self._surface = SURFACES[edges]
         self._reuse = reuse
-        self._areas = index.describe_areas(boundaries, self._surface)
-        self._n_areas, self._n_vertices = boundaries.selectExpr(
-            "count(*)", "coalesce(sum(array_size(flatten(flatten(area.polygons)))), 0)"
+        self._areas = index.lay_out(describe_areas(boundaries, self._surface))
+        self._n_areas, n_projects, self._n_vertices = boundaries.selectExpr(
+            "count(*)", "count(DISTINCT project_id)", "coalesce(sum(array_size(flatten(flatten(area.polygons)))), 0)"
         ).collect()[0]
+        if n_projects != self._n_areas:
+            raise ConstraintError(f"boundaries has {self._n_areas - n_projects} rows with a null or repeated project")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``fence``: ``area``, ``null_area`` or ``no_row``, by what the project's boundary is."""
         return self._with_area(rows, "project_id").select(*rows.columns, "fence")
 
     def test_points(self, rows: DataFrame, on: str = "project_id") -> DataFrame:
-        """Add ``fence``, and ``contained``: whether the point in ``geom`` is strictly inside the area.
+        """Add ``fence``, and ``contained``: whether the point is strictly inside the area.
 
         Holes and the border are not inside. ``contained`` is null without an area or a point.
         """
-        at = self._position("geom")
-        near = self._with_strip(rows, Box(at.lon, at.lon, at.lat, at.lat), for_shapes=False, on=on)
-        return _finish(near, [*rows.columns, "fence"], contained=f"{self._side_of(Position(_BOX.west, _BOX.south))} > 0")
+        lon, lat = self._surface.locate("geom")
+        near = self._with_strip(rows, Box(lon, lon, lat, lat), for_shapes=False, on=on)
+        side = border.point_side(Position(_BOX.west, _BOX.south), self._surface)
+        return _finish(near, [*rows.columns, "fence"], contained=f"coalesce(_settled, {side}) > 0")
 
     def test_lines(self, rows: DataFrame, count_ends: bool = False) -> DataFrame:
-        """Add ``fence``, and ``contained``: whether the line in ``geom`` enters the area and never leaves it.
+        """Add ``fence``, and ``contained``: whether the line enters the area and never leaves it.
 
         A line may touch or follow the border. ``contained`` is null without an area or a line.
         With ``count_ends``, ``ends_inside`` tells how many of its two ends are strictly inside.
         """
-        tips = {"_first_side": first_vertex, "_last_side": last_vertex}
-        near = self._near_lines(rows).selectExpr(
-            "*", *(f"{index.clear_band_side(vertex('geom') + '.lat')} AS {name}" for name, vertex in tips.items())
-        )
-        side = border.line_side("shape.coords", _BOX, f"least({', '.join(tips)})", self._surface)
-        results = {"contained": f"coalesce(_settled, {side}) > 0"}
+        results = {"contained": f"coalesce(_settled, {border.line_side('shape.coords', _BOX, self._surface)}) > 0"}
         if count_ends:
-            exact = border.point_side(Position.of("tip"), self._surface)
-            results["ends_inside"] = " + ".join(
-                f"IF(coalesce({name}, {let('tip', self._position(vertex('shape')).struct(), exact)}) > 0, 1, 0)"
-                for name, vertex in tips.items()
-            )
-        return _finish(near, [*rows.columns, "fence"], **results)
+            sides = (border.vertex_side(end("shape"), self._surface) for end in (first_vertex, last_vertex))
+            results["ends_inside"] = " + ".join(f"IF(coalesce(_settled, {side}) > 0, 1, 0)" for side in sides)
+        return _finish(self._near_lines(rows), [*rows.columns, "fence"], **results)
 
     def clip_lines(self, rows: DataFrame) -> DataFrame:
         """Add ``total_m``, the line's length, and ``inside_m``, the part within the area or on its border.
@@ -87,34 +87,22 @@ class Geofence:
         Both are null without an area or a line.
         """
         self._require_sphere()
-        leg = distance_m(Position.of("shape.coords[i - 1]"), Position.of("shape.coords[i]"))
-        total = f"aggregate(sequence(1, size(shape.coords) - 1), 0D, (so_far, i) -> so_far + {leg})"
-        clipped = f"IF(_settled IS NULL, {border.metres_within('shape.coords', self._surface)}, NULL)"
-        measured = _finish(self._near_lines(rows), [*rows.columns, "_settled"], total_m=total, clipped_m=clipped)
-        return measured.selectExpr(*rows.columns, "total_m", "least(total_m, IF(_settled < 0, 0 * total_m, clipped_m)) AS inside_m")
+        total, clipped = length_m("shape.coords"), border.metres_within("shape.coords", _BOX, self._surface)
+        inside = f"CASE _settled WHEN -1 THEN 0D WHEN 1 THEN {total} ELSE least({total}, {clipped}) END"
+        return _finish(self._near_lines(rows), rows.columns, total_m=total, inside_m=inside)
 
     def measure_border(self, rows: DataFrame, reach_m: float | str) -> DataFrame:
         """Test points like :meth:`test_points`, and add ``border_m``: the distance to the border.
 
-        ``border_m`` is null where the border is farther away than ``reach_m``, a number or a column.
+        ``border_m`` is null unless the border is nearer than ``reach_m``, a number or a SQL expression.
         """
         self._require_sphere()
-        at = Position.of("geom")
-        angle = f"(CAST({reach_m} AS DOUBLE) / {EARTH_RADIUS_M}D)"
-        half_height = f"degrees({angle})"
-        half_width = f"degrees(asin(least(1D, sin({angle}) / cos(radians({at.lat})))))"
-        reach = Box(
-            f"({at.lon} - {half_width})",
-            f"({at.lon} + {half_width})",
-            f"({at.lat} - {half_height})",
-            f"({at.lat} + {half_height})",
-        ).all_around_if(f"abs({at.lat}) + {half_height} >= 90 OR abs({at.lon}) + {half_width} > 180")
-        nearest = border.metres_to_border(Position.of("shape"), _BOX)
+        at = Position.of("shape")
         return _finish(
-            self._with_strip(rows, reach, for_shapes=True),
+            self._with_strip(rows, circle_box(Position.of("geom"), str(reach_m)), for_shapes=True),
             [*rows.columns, "fence"],
-            contained=f"{self._side_of(Position.of('shape'))} > 0",
-            border_m=f"IF(_settled IS NULL, {let('metres', nearest, f'IF(metres <= {reach_m}, metres, NULL)')}, NULL)",
+            contained=f"coalesce(_settled, {border.point_side(at, self._surface)}) > 0",
+            border_m=f"IF(_settled IS NULL, {border.metres_to_border(at, _BOX)}, NULL)",
         )
 
     def areas_containing(self, rows: DataFrame) -> DataFrame:
@@ -122,37 +110,19 @@ class Geofence:
 
         Candidates come from an equi-join on the one-degree cells that an area may reach.
         """
-        columns = (
-            index.list_edges(self._areas, self._require_sphere())
-            .selectExpr("*", "explode(sequence(floor(edge.west), floor(edge.east))) AS _cell_x")
-            .groupBy(F.col("_area").alias("area_project_id"), "_cell_x", "_pole_side")
-            .agg(
-                F.expr("min(edge.south) AS south"),
-                F.expr("max(edge.north) AS north"),
-                F.expr("count_if(edge.west <= _cell_x AND _cell_x < edge.east) % 2 = 1 AS polar"),
-            )
-        )
-        south = "IF(polar AND _pole_side < 0, -90, greatest(south, -90))"
-        north = "IF(polar AND _pole_side > 0, 90, least(north, 90))"
-        cells, counts = materialize_counting(
-            columns.selectExpr("area_project_id", "_cell_x", f"explode(sequence(floor({south}), floor({north}))) AS _cell_y")
-        )
+        self._require_sphere()
+        cells, counts = materialize_counting(cover_with_cells(self._areas, self._surface))
         candidates = (
             rows.selectExpr("*", "floor(geom.lon) AS _cell_x", "floor(geom.lat) AS _cell_y")
             .join(broadcast_if_small(cells, counts["rows"]), ["_cell_x", "_cell_y"])
-            .select(*rows.columns, "area_project_id")
+            .selectExpr(*rows.columns, "_area AS area_project_id")
         )
         return self.test_points(candidates, on="area_project_id").where("contained").select(*candidates.columns)
 
     @cached_property
     def _headers(self) -> DataFrame:
-        header = self._areas.drop("_rings")
-        repeated = "raise_error(concat('several boundary rows for project ', _area))"
-        checked = header.groupBy("_area").agg(
-            F.expr(f"IF(count(*) > 1, {repeated}, first(_has_area)) AS _has_area"),
-            *(F.expr(f"first({name}) AS {name}") for name in header.columns if name not in ("_area", "_has_area")),
-        )
-        return broadcast_if_small(materialize(checked) if self._reuse else checked, self._n_areas)
+        headers = self._areas.drop("_rings")
+        return broadcast_if_small(materialize(headers) if self._reuse else headers, self._n_areas)
 
     @cached_property
     def _point_strips(self) -> DataFrame:
@@ -174,7 +144,7 @@ class Geofence:
     def _with_strip(self, rows: DataFrame, box: Box, for_shapes: bool, on: str = "project_id") -> DataFrame:
         """Join each row to the strip that holds its box. Only rows that aren't ``_settled`` keep edges."""
         joined = (
-            self._with_area(rows, on)
+            self._with_area(spread_if_small(rows) if for_shapes else rows, on)
             .selectExpr("*", *(f"{value} AS {name}" for name, value in zip(_BOX, box)))
             .selectExpr("*", f"{index.level_for(_BOX) if for_shapes else 0} AS _level")
             .selectExpr("*", f"{index.strip_of(_BOX.west)} AS _strip")
@@ -183,18 +153,11 @@ class Geofence:
         return index.narrow_to_bands(joined, _BOX, self._surface)
 
     def _near_lines(self, rows: DataFrame) -> DataFrame:
-        return self._with_strip(rows, border.line_box("geom.coords", self._surface), for_shapes=True)
-
-    def _position(self, vertex: str) -> Position:
-        return Position(self._surface.longitude(f"{vertex}.lon"), f"{vertex}.lat")
-
-    def _side_of(self, at: Position) -> str:
-        return f"coalesce(_settled, {border.point_side(at, self._surface)})"
+        return self._with_strip(rows, line_box("geom.coords", self._surface), for_shapes=True)
 
-    def _require_sphere(self):
+    def _require_sphere(self) -> None:
         if not self._surface.wraps_around:
-            raise ValueError("this measurement needs spherical edges")
-        return self._surface
+            raise ValueError("this needs a geofence with spherical edges")
 
 
 def _finish(near: DataFrame, keep: list[str], **results: str) -> DataFrame:

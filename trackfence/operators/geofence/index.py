@@ -1,117 +1,71 @@
-"""Cut boundaries into north-south strips, so that a row finds the edges near it by an equi-join.
+"""Cut areas into north-south strips, so that a row finds the edges near it by an equi-join.
 
 A strip holds every edge that reaches its longitudes, which is all that a ray to the north pole can
-cross. It is also divided into 64 bands of latitude and carries two bit masks: the bands that an edge
-touches (``_busy``), and the bands that lie on the other side of the border from the pole
-(``_flipped``). Most rows lie in untouched bands, and are settled without looking at any edge.
+cross. It is divided into 64 bands of latitude, and has one bit per band in each of three masks:
 
-Shapes with a width use several levels of ever wider, overlapping strips. Each shape fits into one
-strip of some level, so no row is multiplied and nothing has to be regrouped after the join.
+    _busy     an edge may touch the band
+    _flipped  the band lies on the other side of the border from the pole
+    _listed   some edges have their southern end in the band; ``_edges_by_band`` lists them
+
+Most rows lie in bands that aren't busy, and are settled by the masks alone. The others get only the
+edges of the bands around them.
+
+Points use one level of strips. Shapes with a width use several levels of ever wider strips that
+overlap by half, up to a top level that holds the whole area. Each shape fits into one strip of some
+level, so no row is multiplied and nothing has to be regrouped after the join.
 """
 
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfence.functions.sphere import Position, Vector, eastward_step
+from trackfence.operators.geofence.areas import list_edges
+from trackfence.operators.geofence.boxes import PADDING, Box
 from trackfence.operators.geofence.surfaces import Surface
 
-# Degrees by which boxes are widened, to absorb the rounding of computed positions.
-PADDING = 1e-12
-
 BANDS = 64
-EDGES_PER_STRIP = 4
-MIN_STRIPS = 512
 LEVEL_GROWTH = 4
 EDGE_BYTES = 96
 
-STRIP_KEY = ["_area", "_level", "_strip"]
-
-_WIDTH = f"(_strip_width * pow({LEVEL_GROWTH}, _level))"
-
-
-class Box(NamedTuple):
-    """SQL for the longitudes and latitudes that a shape stays within."""
-
-    west: str
-    east: str
-    south: str
-    north: str
-
-    @classmethod
-    def of(cls, struct: str) -> Box:
-        return cls(*(f"{struct}.{side}" for side in cls._fields))
-
-    def struct(self) -> str:
-        return "struct(" + ", ".join(f"{value} AS {side}" for side, value in self._asdict().items()) + ")"
+# Strips are counted along the border: walking it passes through this many of the finest, or one for
+# every few vertices if that is more. A level with fewer than TOP_STRIPS is the top one.
+MIN_STRIPS = 512
+VERTICES_PER_STRIP = 4
+TOP_STRIPS = 16
 
-    def overlaps(self, other: Box) -> str:
-        return (
-            f"{self.south} <= {other.north} AND {self.north} >= {other.south}"
-            f" AND {self.west} <= {other.east} AND {self.east} >= {other.west}"
-        )
+STRIP_KEY = ["_strip", "_level", "_area"]
 
-    def with_bulge(self) -> Box:
-        """Make room for arcs between points of the box, which bow towards the nearer pole."""
-        bulge = f"pow({self.east} - {self.west}, 2) / 360"
-        return self._replace(
-            south=f"({self.south} - IF({self.south} < 0, {bulge}, 0) - {PADDING})",
-            north=f"({self.north} + IF({self.north} > 0, {bulge}, 0) + {PADDING})",
-        )
-
-    def all_around_if(self, condition: str) -> Box:
-        """Take in all longitudes where a shape's own range of them isn't one interval."""
-        return self._replace(west=f"IF({condition}, -540D, {self.west})", east=f"IF({condition}, 540D, {self.east})")
+_WIDTH = f"(_strip_width * pow({LEVEL_GROWTH}, _level))"
 
 
 def most_entries(n_areas: int, n_vertices: int, for_shapes: bool) -> int:
-    """An upper bound on the edges stored in all strips.
+    """An upper bound on the edges stored in all strips, whatever the areas' shapes.
 
-    Strips are no narrower than an area's mean edge, apart from the least number of strips that every
-    area gets. So a level holds each edge at most four times on average, whatever the area's shape.
+    In a level, an edge is stored three times plus once for each strip's width that it spans. At worst,
+    every edge is listed on both sides of the 180th meridian.
     """
-    levels = 1 + math.ceil(math.log(max(n_vertices, MIN_STRIPS), LEVEL_GROWTH)) if for_shapes else 1
-    return 4 * n_vertices * levels + 2 * MIN_STRIPS * n_areas
-
-
-def describe_areas(boundaries: DataFrame, surface: Surface) -> DataFrame:
-    """One row per boundary: its rings, the size of its strips and bands, and the pole's side."""
-    if surface.wraps_around:
-        step, pole_side = eastward_step("ring[i - 1].lon", "ring[i].lon"), _pole_side()
-    else:
-        step, pole_side = f"{surface.longitude('ring[i].lon')} - {surface.longitude('ring[i - 1].lon')}", "-1"
-    return (
-        boundaries.selectExpr(
-            "project_id AS _area",
-            "flatten(area.polygons) AS _rings",
-            "flatten(flatten(area.polygons)).lat AS lats",
-            "get(flatten(flatten(area.polygons)), 0).lon AS _origin",
-        )
-        .selectExpr(
-            "*",
-            f"aggregate(_rings, 0D, (total, ring) -> total + {_sum_along_ring(f'abs({step})')}) AS travel",
-            f"greatest(array_size(lats) / {EDGES_PER_STRIP}, {MIN_STRIPS}) AS n_strips",
-        )
-        .selectExpr(
-            "_area",
-            "_rings",
-            "_origin",
-            "_rings IS NOT NULL AS _has_area",
-            "array_min(lats) AS _south",
-            f"greatest((array_max(lats) - array_min(lats)) / {BANDS - 4}, 1e-9) AS _band_height",
-            "greatest(travel / n_strips, 1e-9) AS _strip_width",
-            f"CAST(ceil(log({LEVEL_GROWTH}, n_strips / 16)) AS INT) AS _top_level",
-            f"{pole_side} AS _pole_side",
-        )
+    n_strips = n_vertices / VERTICES_PER_STRIP + MIN_STRIPS * n_areas
+    n_levels = 1 + math.ceil(math.log(max(n_strips, MIN_STRIPS) / TOP_STRIPS, LEVEL_GROWTH)) if for_shapes else 1
+    return 2 * math.ceil(3 * n_vertices * n_levels + 2 * n_strips)
+
+
+def lay_out(areas: DataFrame) -> DataFrame:
+    """Replace each area's extent by the size of its bands and finest strips, and its top level."""
+    n_strips = f"greatest(_n_vertices / {VERTICES_PER_STRIP}, {MIN_STRIPS})"
+    return areas.selectExpr(
+        "* EXCEPT (_n_vertices, _north, _travel)",
+        # Two bands at either end are left for what lies beyond the vertices.
+        f"greatest((_north - _south) / {BANDS - 4}, 1e-9) AS _band_height",
+        f"greatest(_travel / {n_strips}, 1e-9) AS _strip_width",
+        f"CAST(ceil(log({LEVEL_GROWTH}, {n_strips} / {TOP_STRIPS})) AS INT) AS _top_level",
     )
 
 
 def build_strips(areas: DataFrame, surface: Surface, for_shapes: bool) -> DataFrame:
-    """The strips of all areas, by ``_area``, ``_level`` and ``_strip``. Points need one level only."""
+    """The strips of all areas, by :data:`STRIP_KEY`."""
     overlap, levels = (1, "sequence(0, _top_level)") if for_shapes else (0, "array(0)")
     first, last = strip_of(f"edge.west - {PADDING}"), strip_of(f"edge.east + {PADDING}")
     meridian = _meridian(surface)
@@ -123,7 +77,8 @@ def build_strips(areas: DataFrame, surface: Surface, for_shapes: bool) -> DataFr
         .selectExpr(*STRIP_KEY, "edge", "low", "high", f"edge.west <= {meridian} AND {meridian} < edge.east AS flips")
         # Collecting edges shrinks nothing, so it is left until after the shuffle.
         .repartition(*STRIP_KEY)
-        .groupBy(*STRIP_KEY, "low")
+        # Spark sorts by the grouping columns, which is fastest if the first is a number that seldom ties.
+        .groupBy(F.expr(f"xxhash64(low, {', '.join(STRIP_KEY)})"), *STRIP_KEY, "low")
         .agg(
             F.expr("collect_list(edge) AS edges"),
             F.expr("max(high) AS high"),
@@ -140,53 +95,14 @@ def build_strips(areas: DataFrame, surface: Surface, for_shapes: bool) -> DataFr
     )
 
 
-def list_edges(areas: DataFrame, surface: Surface) -> DataFrame:
-    """One row per edge, running west to east, with its box and the unit normal of its plane.
-
-    The normal points to the edge's northern side. On the sphere, an edge that reaches the 180th
-    meridian is listed once for each side of it.
-    """
-    others = [column for column in areas.columns if column != "_rings"]
-    lon_a, lon_b = surface.longitude("a.lon"), surface.longitude("b.lon")
-    west, east = surface.vector(Position.of("w")), surface.vector(Position.of("e"))
-    normal = Vector.of("normal")
-    # Crossing with the short chord, not with the far end, keeps the normal of a tiny edge accurate.
-    accurate_normal = Vector.of("west").cross(Vector.of("east").minus(Vector.of("west")))
-    box = Box("(w.lon + turn)", "(e.lon + (turn + IF(wraps, 360, 0)))", "least(w.lat, e.lat)", "greatest(w.lat, e.lat)")
-    fields = {
-        **box.with_bulge()._asdict(),
-        "west_lat": "w.lat",
-        "east_lat": "e.lat",
-        **{axis: f"try_divide({value}, {normal.norm()})" for axis, value in normal._asdict().items()},
-    }
-    edges = (
-        areas.selectExpr(*others, "explode(_rings) AS a")
-        .selectExpr("*", "concat(slice(a, 2, size(a)), slice(a, 1, 1)) AS b")
-        .selectExpr(*others, "inline(arrays_zip(a, b)) AS (a, b)")
-        .where("a != b")
-        .selectExpr(
-            *others,
-            f"{Position(lon_a, 'a.lat').struct()} AS a",
-            f"{Position(lon_b, 'b.lat').struct()} AS b",
-            f"{surface.wraps_around} AND abs(a.lon - b.lon) > 180 AS wraps",
-        )
-        .selectExpr("*", "IF((a.lon <= b.lon) != wraps, a, b) AS w", "IF((a.lon <= b.lon) != wraps, b, a) AS e")
-        .selectExpr("*", f"explode({'array(-360, 0, 360)' if surface.wraps_around else 'array(0)'}) AS turn")
-        .where(f"turn = 0 OR ({box.west} <= 180 + {PADDING} AND {box.east} >= -180 - {PADDING})")
-        .selectExpr("*", f"{west.struct()} AS west", f"{east.struct()} AS east")
-        .selectExpr("*", f"{accurate_normal.struct()} AS normal")
-    )
-    return edges.selectExpr(*others, f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())}) AS edge")
-
-
 def level_for(box: Box) -> str:
-    """SQL for the finest level whose strips are as wide as the box."""
+    """SQL for the finest level in which a strip is sure to hold the box."""
     needed = f"ceil(log({LEVEL_GROWTH}, greatest(({box.east} - {box.west}) / _strip_width, 1D)))"
     return f"CAST(least({needed}, _top_level) AS INT)"
 
 
 def strip_of(lon: str) -> str:
-    """SQL for the strip of ``_level`` in which a longitude lies. The top level has a single one."""
+    """SQL for the last strip of ``_level`` that starts at or before a longitude."""
     return f"IF(_level < _top_level, floor(({lon}) / {_WIDTH}), 0L)"
 
 
@@ -195,7 +111,7 @@ def narrow_to_bands(joined: DataFrame, box: Box, surface: Surface) -> DataFrame:
 
     Adds ``_settled``, the side of the whole box (1 inside, -1 outside) if no edge comes near. Other
     rows get the ``_edges`` that may, and the ``_anchor`` side that the edges farther north give on
-    the strip's ``_meridian``.
+    the strip's ``_meridian``. A row beside the area finds no strip, and is settled too.
     """
     lowest = "greatest(_low - _tallest, 0)"
     skipped, taken = (f"bit_count(_listed & {bands})" for bands in (_bands_below(lowest), _bands(lowest, "_high")))
@@ -203,7 +119,7 @@ def narrow_to_bands(joined: DataFrame, box: Box, surface: Surface) -> DataFrame:
         joined.selectExpr("*", f"{_band_of(box.south)} AS _low", f"{_band_of(box.north)} AS _high")
         .selectExpr(
             "*",
-            f"{_side_of_band('_high')} AS _anchor",
+            "IF(getbit(_flipped, _high) = 1, -_pole_side, _pole_side) AS _anchor",
             f"_busy & {_bands('_low', '_high')} != 0 AS _is_near",
         )
         .selectExpr(
@@ -215,16 +131,6 @@ def narrow_to_bands(joined: DataFrame, box: Box, surface: Surface) -> DataFrame:
     )
 
 
-def clear_band_side(lat: str) -> str:
-    """SQL for the side of a point in a row's strip, or null if an edge touches its band."""
-    band = _band_of(lat)
-    return f"IF(getbit(_busy, {band}) = 1, NULL, {_side_of_band(band)})"
-
-
-def _side_of_band(band: str) -> str:
-    return f"IF(getbit(_flipped, {band}) = 1, -_pole_side, _pole_side)"
-
-
 def _meridian(surface: Surface) -> str:
     """The longitude along which a strip's ``_flipped`` bands are counted: its western end."""
     return f"greatest(_strip * {_WIDTH}, -180D)" if surface.wraps_around else f"(_strip * {_WIDTH})"
@@ -240,20 +146,3 @@ def _bands(low: str, high: str) -> str:
 
 def _bands_below(band: str) -> str:
     return f"(~shiftleft(-1L, {band}))"
-
-
-def _sum_along_ring(term: str) -> str:
-    return f"IF(size(ring) < 2, 0D, aggregate(sequence(1, size(ring) - 1), 0D, (so_far, i) -> so_far + {term}))"
-
-
-def _pole_side() -> str:
-    """1 if the north pole is inside the area, else -1.
-
-    A ring encloses the pole if its other side, summed as triangles from the south pole, covers more
-    than half of the sphere.
-    """
-    step = f"radians({eastward_step('ring[i - 1].lon', 'ring[i].lon')})"
-    before, after = "tan(radians(ring[i - 1].lat) / 2)", "tan(radians(ring[i].lat) / 2)"
-    triangle = f"{step} + 2 * atan2(tan({step} / 2) * ({before} + {after}), 1 + {before} * {after})"
-    encloses = f"array_max(ring.lon) - array_min(ring.lon) >= 180 AND abs({_sum_along_ring(triangle)}) > 2 * pi()"
-    return f"aggregate(_rings, -1, (side, ring) -> IF({encloses}, -side, side))"

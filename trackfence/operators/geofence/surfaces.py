@@ -1,15 +1,38 @@
-"""The two ways to draw an edge between vertices.
-
-Each surface maps positions to vectors in such a way that an edge lies in a plane through the
-origin. Sides and crossings then come from the same dot and cross products on both.
-"""
+"""The two ways to draw an edge between vertices, as Spark SQL text."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from trackfence.functions.sphere import Position, Vector, position_of, unit_vector
 
 
-class Sphere:
+class Surface(ABC):
+    """Maps positions to vectors in such a way that every edge lies in a plane through the origin.
+
+    Sides and crossings then come from the same dot and cross products on any surface.
+    """
+
+    wraps_around: bool
+
+    @abstractmethod
+    def longitude(self, lon: str) -> str:
+        """A stored longitude as the surface counts it."""
+
+    @abstractmethod
+    def vector(self, at: Position) -> Vector:
+        """The vector of a position on the surface."""
+
+    @abstractmethod
+    def position(self, vector: Vector) -> Position:
+        """The position of a vector, or of any point on the chord between two."""
+
+    def locate(self, vertex: str) -> Position:
+        """Where a stored point or vertex lies on the surface."""
+        return Position(self.longitude(f"{vertex}.lon"), f"{vertex}.lat")
+
+
+class Sphere(Surface):
     """Edges are the shorter great-circle arcs."""
 
     wraps_around = True
@@ -24,8 +47,8 @@ class Sphere:
         return position_of(vector)
 
 
-class Plane:
-    """Edges are straight on a longitude-latitude chart centred on the area's first vertex."""
+class Plane(Surface):
+    """Edges are straight on a longitude-latitude chart centred on the area's first vertex, ``_origin``."""
 
     wraps_around = False
 
@@ -39,6 +62,4 @@ class Plane:
         return Position(f"(degrees({vector.x}) + _origin)", f"degrees({vector.y})")
 
 
-Surface = Sphere | Plane
-
 SURFACES: dict[str, Surface] = {"spherical": Sphere(), "planar": Plane()}

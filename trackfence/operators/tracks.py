@@ -64,14 +64,18 @@ class Tracks:
     in_blocks: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str] = TRACK_ORDER, longest: int | None = None) -> Tracks:
+    def of(cls, rows: DataFrame, order: Sequence[str] = TRACK_ORDER, derived_from: DataFrame | None = None) -> Tracks:
         """Order rows within each animal. The ``order`` columns must leave no ties and hold no nulls.
 
-        Pass ``longest`` if a bound on the length of a track is cheaper to get than counting ``rows``.
+        If ``rows`` are costly to compute, name the table that they are ``derived_from``. It must have no
+        fewer rows per animal. That table is then counted in their place, and they are computed once.
         """
         spark = rows.sparkSession
-        if (longest_track(rows) if longest is None else longest) <= task_rows(spark):
+        if longest_track(rows if derived_from is None else derived_from) <= task_rows(spark):
             return cls(rows, order, in_blocks=False)
+        if derived_from is not None:
+            # Range partitioning reads its input twice, first to choose the ranges.
+            rows = materialize(rows)
         n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         blocks = rows.repartitionByRange(n_blocks, *ANIMAL, *order).withColumn("_block", F.spark_partition_id())
         return cls(materialize(blocks), order, in_blocks=True)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from trackfence.model import KINDS, MOVEMENT, STATE_TABLES, Kind
-from trackfence.operators.changes import changed_keys, retractions
-from trackfence.operators.constraints import require_sound_keys
+from trackfence.operators.changes import Action, changed_keys, retractions
+from trackfence.operators.constraints import ConstraintError
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.publishing import LACKS_A_LABEL, delete_keys, fill_labels, ready_to_publish
 from trackfence.operators.rules import unfenced_projects
@@ -21,7 +22,7 @@ from trackfence.runtime.parallel import in_parallel, side_by_side
 from trackfence.runtime.workspace import materialize, materialize_counting
 from trackfence.sources import schemas
 from trackfence.sources.store import Snapshot, StateStore, Update
-from trackfence.sources.tables import Source, open_all
+from trackfence.sources.tables import Source, empty_table, open_all
 
 QUARANTINE = "quarantined_movements"
 
@@ -45,12 +46,42 @@ class SyncCounts:
     added: int
 
 
+@dataclass(frozen=True)
+class ChangeSet:
+    """The changed keys of one kind, materialized and counted.
+
+    Only keys pass through the large shuffle that finds them. A day's changes are usually few enough to
+    broadcast, so the wide source and published rows are then filtered where they lie.
+    """
+
+    kind: Kind
+    source: DataFrame
+    actions: DataFrame
+    sizes: Mapping[Action, int]
+
+    def keys(self, action: Action) -> DataFrame:
+        """The keys that call for an action."""
+        return broadcast_if_small(self.actions.where(f"action = {action:d}").drop("action"), self.sizes[action])
+
+    def rows(self, action: Action) -> DataFrame:
+        """Their source rows."""
+        return self.source.join(self.keys(action), self.kind.key, "left_semi")
+
+
 @dataclass(frozen=True)
 class SyncResult:
-    """The state after a run, what changed, and the opted-in projects that no area limits."""
+    """The outcome of a run.
+
+    Attributes:
+        state: the tables as the run left them.
+        counts: what it did to each kind.
+        changes: the changes themselves, for passing on to a map that is kept elsewhere.
+        unfenced_projects: the opted-in projects that no area limits.
+    """
 
     state: Snapshot
     counts: dict[Kind, SyncCounts]
+    changes: dict[Kind, ChangeSet]
     unfenced_projects: list[str]
 
     def report(self) -> DataFrame:
@@ -66,14 +97,6 @@ class Takedown:
     deleted_rows: DataFrame
 
 
-@dataclass(frozen=True)
-class _Inputs:
-    tables: dict[str, DataFrame]
-    projects: DataFrame
-    geofence: Geofence
-    unfenced_projects: list[str]
-
-
 def run_sync(
     source: Source, store: StateStore, projects: DataFrame, kinds: Sequence[Kind] = KINDS, retract: bool = True
 ) -> SyncResult:
@@ -84,20 +107,34 @@ def run_sync(
     point can simply be started again. With ``retract`` off, only the publishing half is run.
 
     Raises:
+        SchemaError: a source table lacks a declared column.
         ConstraintError: a source table, a ledger or the boundaries have a null or repeated key.
         MissingTableError: the store was not set up.
     """
     state = store.snapshot()
-    inputs = _check_inputs(source, projects, kinds, ledgers={kind.ledger: state[kind.ledger] for kind in kinds})
-    return _sync(inputs, state, kinds, retract)
+    changes, unfenced = _find_changes(source, projects, {kind: state[kind.ledger] for kind in kinds})
+    return _apply_changes(changes, state, unfenced, retract)
+
+
+def rebuild(source: Source, store: StateStore, projects: DataFrame) -> SyncResult:
+    """Drop the published tables and ledgers, create them again, and publish everything anew.
+
+    This also clears stale values, repeated rows and projects that have opted out. Nothing is dropped
+    before the whole source has been read and checked. The map is then empty until the final commit.
+    """
+    changes, unfenced = _find_changes(source, projects, {kind: empty_table(store.spark, kind.ledger) for kind in KINDS})
+    store.drop([*STATE_TABLES, QUARANTINE])
+    return _apply_changes(changes, create_tables(store), unfenced, retract=False)
 
 
 def take_down(source: Source, store: StateStore) -> dict[Kind, Takedown]:
     """Run only the retraction half of a sync, for urgent cases. Nothing is added or labelled."""
-    state, geofence = store.snapshot(), Geofence(source["boundaries"])
+    state = store.snapshot()
+    tables = open_all(store.spark, source, ["boundaries", *(kind.source for kind in KINDS)])
+    geofence = Geofence(tables["boundaries"])
 
     def plan(kind: Kind) -> tuple[Takedown, Update]:
-        found, counts = materialize_counting(retractions(kind, source[kind.source], state[kind.ledger], geofence))
+        found, counts = materialize_counting(retractions(kind, tables[kind.source], state[kind.ledger], geofence))
         keys = broadcast_if_small(found.drop("reason"), counts["rows"])
         remaining = {table: delete_keys(state[table], kind, keys) for table in (kind.published, kind.ledger)}
         takedown = Takedown(counts["rows"], state[kind.published].join(keys, kind.key, "left_semi"))
@@ -110,86 +147,82 @@ def take_down(source: Source, store: StateStore) -> dict[Kind, Takedown]:
     return dict(zip(KINDS, takedowns))
 
 
-def rebuild(source: Source, store: StateStore, projects: DataFrame) -> SyncResult:
-    """Drop the published tables and ledgers, create them again, and publish everything anew.
-
-    This also clears stale values, repeated rows and projects that have opted out. The source is checked
-    before anything is dropped, but the map is then empty until the sync has committed.
-    """
-    inputs = _check_inputs(source, projects, KINDS, ledgers={})
-    store.drop([*STATE_TABLES, QUARANTINE])
-    return _sync(inputs, create_tables(store), KINDS, retract=False)
-
-
-def _check_inputs(source: Source, projects: DataFrame, kinds: Sequence[Kind], ledgers: dict[str, DataFrame]) -> _Inputs:
+def _find_changes(
+    source: Source, projects: DataFrame, ledgers: Mapping[Kind, DataFrame]
+) -> tuple[dict[Kind, ChangeSet], list[str]]:
+    """Read and check the source, without touching the state. Also name the unfenced projects."""
     spark = projects.sparkSession
-    tables = open_all(spark, source, ["boundaries", *(kind.source for kind in kinds)])
-    geofence, unfenced, _ = side_by_side(
-        spark,
-        lambda: Geofence(tables["boundaries"]),
+    tables = open_all(spark, source, ["boundaries", *(kind.source for kind in ledgers)])
+    geofence = Geofence(tables["boundaries"])
+
+    def find(kind: Kind) -> ChangeSet:
+        actions, counts = materialize_counting(
+            changed_keys(kind, tables[kind.source], ledgers[kind], geofence, projects),
+            **{action.name: f"action = {action:d}" for action in Action},
+        )
+        sizes = {action: counts[action.name] for action in Action}
+        for table, fault in ((kind.source, Action.BAD_IN_SOURCE), (kind.ledger, Action.BAD_IN_LEDGER)):
+            if sizes[fault]:
+                raise ConstraintError(f"{table} has {sizes[fault]} keys that are null or repeated")
+        return ChangeSet(kind, tables[kind.source], actions, sizes)
+
+    def name_unfenced() -> list[str]:
         # These are entries of the hand-kept project list, so there are few.
-        lambda: sorted(row.project_id for row in unfenced_projects(projects, tables["boundaries"]).collect()),
-        lambda: require_sound_keys(tables | ledgers),
-    )
+        return sorted(row.project_id for row in unfenced_projects(projects, tables["boundaries"]).collect())
+
+    unfenced, *changes = side_by_side(spark, name_unfenced, *(partial(find, kind) for kind in ledgers))
     if unfenced:
         log.warning("opted in without an area, so no position is withheld: %s", unfenced)
-    return _Inputs(tables, projects, geofence, unfenced)
-
-
-def _sync(inputs: _Inputs, state: Snapshot, kinds: Sequence[Kind], retract: bool) -> SyncResult:
-    def plan(kind: Kind) -> tuple[SyncCounts, list[Update]]:
-        source = inputs.tables[kind.source]
-        changes = changed_keys(kind, source, state[kind.ledger], inputs.geofence, inputs.projects)
-        return _plan(kind, changes if retract else changes.where("action != 'retract'"), source, state)
-
-    plans = in_parallel(state.store.spark, plan, kinds)
-    after = state.commit(*(update for _, updates in plans for update in updates))
-    counts = {kind: kind_counts for kind, (kind_counts, _) in zip(kinds, plans)}
-    for kind, kind_counts in counts.items():
+    return dict(zip(ledgers, changes)), unfenced
+
+
+def _apply_changes(changes: dict[Kind, ChangeSet], state: Snapshot, unfenced: list[str], retract: bool) -> SyncResult:
+    spark = state.store.spark
+
+    def plan(change_set: ChangeSet) -> tuple[SyncCounts, list[Update]]:
+        sizes = change_set.sizes
+        retracted = sizes[Action.RETRACT] if retract else 0
+        (rows_deleted, revision), addition, quarantine = side_by_side(
+            spark,
+            lambda: _revise_stored_rows(change_set, state, retract=retracted > 0),
+            lambda: _add_rows(change_set, state),
+            lambda: _quarantine(change_set, state) if change_set.kind is MOVEMENT else Update(),
+        )
+        counts = SyncCounts(retracted, rows_deleted, sizes[Action.QUARANTINE], sizes[Action.ADD])
+        return counts, [revision, addition, quarantine]
+
+    counts, updates = zip(*in_parallel(spark, plan, changes.values()))
+    after = state.commit(*(update for of_kind in updates for update in of_kind))
+    for kind, kind_counts in zip(changes, counts):
         log.info("%s: %s", kind.published, kind_counts)
-    return SyncResult(after, counts, inputs.unfenced_projects)
-
-
-def _plan(kind: Kind, changes: DataFrame, source: DataFrame, state: Snapshot) -> tuple[SyncCounts, list[Update]]:
-    """Turn one kind's changed keys into updates.
-
-    Only keys pass through the large shuffle. A day's changed keys are few enough to broadcast, so the
-    wide source and published rows are then filtered where they lie.
-    """
-    actions = {action: f"action = '{action}'" for action in ("retract", "add", "quarantine")}
-    changes, n = materialize_counting(changes, **actions)
+    return SyncResult(after, dict(zip(changes, counts)), changes, unfenced)
 
-    def keys_to(action: str) -> DataFrame:
-        return broadcast_if_small(changes.where(f"action = '{action}'").drop("action"), n[action])
 
-    def rows_to(action: str) -> DataFrame:
-        return source.join(keys_to(action), kind.key, "left_semi")
-
-    (rows_deleted, revision), addition, quarantine = side_by_side(
-        state.store.spark,
-        lambda: _revise_stored_rows(kind, state, keys_to("retract"), n["retract"]),
-        lambda: publish(state, kind, materialize(ready_to_publish(rows_to("add"), kind))) if n["add"] else Update(),
-        lambda: _quarantine(state, rows_to("quarantine"), n["quarantine"]) if kind is MOVEMENT else Update(),
-    )
-    return SyncCounts(n["retract"], rows_deleted, n["quarantine"], n["add"]), [revision, addition, quarantine]
-
-
-def _revise_stored_rows(kind: Kind, state: Snapshot, retracted: DataFrame, n_retracted: int) -> tuple[int, Update]:
+def _revise_stored_rows(changes: ChangeSet, state: Snapshot, retract: bool) -> tuple[int, Update]:
     """Delete retracted keys and fill labels. A table in which no row changes is not rewritten."""
+    kind, keys = changes.kind, changes.keys(Action.RETRACT)
     published, revised = state[kind.published], {}
-    rows_deleted = published.join(retracted, kind.key, "left_semi").count() if n_retracted else 0
-    if n_retracted:
-        revised[kind.ledger] = delete_keys(state[kind.ledger], kind, retracted)
+    rows_deleted = published.join(keys, kind.key, "left_semi").count() if retract else 0
+    if retract:
+        revised[kind.ledger] = delete_keys(state[kind.ledger], kind, keys)
     if rows_deleted:
-        published = revised[kind.published] = delete_keys(published, kind, retracted)
+        published = revised[kind.published] = delete_keys(published, kind, keys)
     if kind is MOVEMENT and (rows_deleted or not published.where(LACKS_A_LABEL).isEmpty()):
         revised[kind.published] = fill_labels(published)
     return rows_deleted, Update(replace=revised)
 
 
-def _quarantine(state: Snapshot, refused: DataFrame, n_refused: int) -> Update:
+def _add_rows(changes: ChangeSet, state: Snapshot) -> Update:
+    if not changes.sizes[Action.ADD]:
+        return Update()
+    return publish(state, changes.kind, materialize(ready_to_publish(changes.rows(Action.ADD), changes.kind)))
+
+
+def _quarantine(changes: ChangeSet, state: Snapshot) -> Update:
     """Make the quarantine hold exactly the movements that this run refused."""
-    refused = refused.selectExpr(*schemas.columns(QUARANTINE))
+    n_refused, refused = changes.sizes[Action.QUARANTINE], empty_table(state.store.spark, QUARANTINE)
+    if n_refused:
+        refused = materialize(changes.rows(Action.QUARANTINE).selectExpr(*schemas.columns(QUARANTINE)))
     if QUARANTINE in state:
         unchanged = state[QUARANTINE].count() == n_refused and refused.exceptAll(state[QUARANTINE]).isEmpty()
     else:

@@ -12,7 +12,7 @@ from trackfence.operators.geofence import EVICTED, Geofence
 from trackfence.operators.ledger import mark_tracked
 from trackfence.operators.rules import HIDDEN, VISIBLE, fenced, mark_opted_in
 from trackfence.operators.tallies import tally
-from trackfence.operators.tracks import Tracks, largest, longest_track, nearest
+from trackfence.operators.tracks import Tracks, largest, nearest
 
 
 def stale_labels(published_movements: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def broken_chains(locations: DataFrame, movements: DataFrame) -> DataFrame:
     """
     visible = locations.where(VISIBLE).selectExpr(*ANIMAL, "fix_date AS end_date")
     expected = (
-        Tracks.of(visible.distinct(), order=["end_date"], longest=longest_track(visible))
+        Tracks.of(visible.distinct(), order=["end_date"], derived_from=visible)
         .with_earlier(start_date=nearest("end_date"))
         .rows.where("start_date IS NOT NULL")
     )

@@ -1,4 +1,4 @@
-"""The two size limits at which jobs change strategy. Both are Spark settings."""
+"""The sizes at which jobs change strategy. No result depends on them."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # A generous size for one key or small record in a hash table.
 KEY_BYTES = 160
 
+SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group, such as an animal's track, that a single task may be given."""
@@ -23,3 +25,15 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int = KEY_BYTES)
     """Mark a join side of at most ``n_rows`` for broadcast if it fits, else for a shuffled join."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
     return rows.hint("broadcast" if n_rows * row_bytes <= limit else "merge")
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work per row. It may be a single file split.
+
+    A large input already has enough splits, and is not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackfence.runtime.parallel import in_parallel
 from trackfence.sources import schemas
 from trackfence.sources.commits import CommitLog
+from trackfence.sources.tables import empty_table
 
 
 class MissingTableError(LookupError):
@@ -46,10 +47,7 @@ class Snapshot:
     def get(self, table: str) -> DataFrame:
         """The rows of a table, or none if nothing has been written to it yet."""
         spark, paths = self.store.spark, self.paths(table)
-        if not paths:
-            nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schemas.TABLES[table].items())
-            return spark.sql(f"SELECT {nulls} WHERE false")
-        return spark.read.schema(schemas.ddl(table)).parquet(*paths)
+        return spark.read.schema(schemas.ddl(table)).parquet(*paths) if paths else empty_table(spark, table)
 
     def paths(self, table: str) -> list[str]:
         """The Parquet folders that make up a table, for readers outside this library."""

@@ -55,3 +55,9 @@ def open_all(spark: SparkSession, source: Source, tables: Collection[str]) -> di
     for table, rows in opened.items():
         schemas.require_schema(table, rows.schema)
     return opened
+
+
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """No rows, with a table's declared schema."""
+    nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schemas.TABLES[table].items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

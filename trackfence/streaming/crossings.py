@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackfence.model import ANIMAL, TRACK_ORDER
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.rules import sided_fixes
-from trackfence.operators.tracks import Tracks, longest_track, nearest
+from trackfence.operators.tracks import Tracks, nearest
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.workspace import materialize_counting
 from trackfence.sources.store import Snapshot, StateStore, Update
@@ -50,7 +50,7 @@ def _revise_alerts(state: Snapshot, batch: DataFrame) -> list[Update]:
     distinct = stretch.groupBy(*fix).agg(F.bool_and("is_new").alias("is_new"))
     # Only a new fix, or the one after it, can gain or lose an alert.
     revised = (
-        Tracks.of(distinct, longest=longest_track(stretch))
+        Tracks.of(distinct, derived_from=stretch)
         .with_earlier(previous=nearest("struct(fix_id, inside, is_new)"))
         .rows.where("IF(is_new, inside != previous.inside, previous.is_new)")
         .selectExpr("*", "IF(inside, 'entry', 'exit') AS direction", "previous.fix_id AS previous_fix_id")
