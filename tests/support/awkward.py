@@ -17,7 +17,8 @@ AREAS = {
     "": ((-0.001, 0.001), [[(-0.02, -0.021), (0.021, -0.02), (0.001, 0.03)]]),
     "opted out": ((5.02, 5.02), [[(5.01, 5.011), (5.06, 5.01), (5.03, 5.06)]]),
 }
-CENTRES = {**{project: centre for project, (centre, _) in AREAS.items()}, "no limit": (5.02, 5.02), "Ñø row": (60, 89.97)}
+CENTRES = {project: centre for project, (centre, _) in AREAS.items()}
+CENTRES |= {"no limit": (5.02, 5.02), "Ñø row": (60, 89.97)}
 ANIMALS = ["", " 01", "01 ", 'a,"b"\\', "two\r\nlines", "\N{BEAR FACE}", "Ａ"]
 ODD_NUMBERS = [None, float("nan"), float("inf"), 1e39, -181.0, 90.5, -0.0]
 
@@ -26,8 +27,12 @@ def write_awkward_tables(folder: Path) -> str:
     rng = random.Random(7)
     fixes = _fixes(rng)
     movements = _movements(rng, fixes)
-    shown_fixes, shown_movements = rng.sample(fixes, 200), [row for row in rng.sample(movements, 200) if None not in row.values()]
-    edited = [{**row, **rng.choice([{"geom": None}, {"animal_id": "renamed"}, {"project_id": "gone"}])} for row in shown_fixes[:15]]
+    shown_fixes = rng.sample(fixes, 200)
+    shown_movements = [row for row in rng.sample(movements, 200) if None not in row.values()]
+    edited = [
+        {**row, **rng.choice([{"geom": None}, {"animal_id": "renamed"}, {"project_id": "gone"}])}
+        for row in shown_fixes[:15]
+    ]
     labelled = [{**row, "speed_t": rng.choice([None, "", "1.0"]), "geom": None} for row in shown_movements[:15]]
     return write_tables(
         folder,
@@ -35,7 +40,9 @@ def write_awkward_tables(folder: Path) -> str:
         movements=movements[10:],
         boundaries=[*(boundary(project, polygon) for project, (_, polygon) in AREAS.items()), boundary("no limit")],
         boundary_drafts=[boundary("park"), boundary("no limit", AREAS["park"][1]), boundary("Ñø row"), boundary("new")],
-        opted_projects=listed(*(project for project in CENTRES if project != "opted out"), "park", "PARK", "opted out "),
+        opted_projects=listed(
+            *(project for project in CENTRES if project != "opted out"), "park", "PARK", "opted out "
+        ),
         location_ledger=shown_fixes[20:] + [{"fix_id": -1}],
         movement_ledger=[row for row in movements if row not in shown_movements[:20] and rng.random() < 0.6],
         published_locations=published(edited + shown_fixes[:180] + shown_fixes[50:51] * 90),
@@ -91,17 +98,30 @@ def _changes(rng: random.Random, fixes: list[dict]) -> list[dict]:
 
 def _transfers(rng: random.Random, fixes: list[dict], movements: list[dict]) -> list[dict]:
     # The text is corrupted on purpose.
-    times = [None, "", "2022-02-29 00:00:00", "0000-01-01 00:00:00", "2022-03-13 02:30:00.9999999", "2022-03-13 24:00:00"]
-    lines = [None, "LINESTRING (1 2)", " linestring( +1. .5e1,-180  9E1 ) ", "LINESTRING (1 2, 3 91)", "LINESTRING (1 2, 3 4"]
-    rows = [
-        {**row, "kind": "location", "fix_date": str(row["fix_date"]), "lon": 1.5, "lat": -2.5} for row in rng.choices(fixes[:60], k=80)
-    ] + [
-        {**row, "kind": "movement", "start_date": str(row["start_date"]), "end_date": str(row["end_date"]), "wkt": "LINESTRING (1 2, 3 4)"}
-        for row in rng.choices(movements[:60], k=80)
+    times = [
+        None, "", "2022-02-29 00:00:00", "0000-01-01 00:00:00", "2022-03-13 02:30:00.9999999", "2022-03-13 24:00:00"
+    ]
+    lines = [
+        None, "LINESTRING (1 2)", " linestring( +1. .5e1,-180  9E1 ) ", "LINESTRING (1 2, 3 91)", "LINESTRING (1 2, 3 4"
     ]
-    faults = {"project_id": [None], "fix_id": [None], "fix_date": times, "end_date": times, "lat": ODD_NUMBERS, "speed": ODD_NUMBERS, "wkt": lines}
+    sent = [row | {"kind": "location", "lon": 1.5, "lat": -2.5} for row in rng.choices(fixes[:60], k=80)]
+    sent += [row | {"kind": "movement", "wkt": "LINESTRING (1 2, 3 4)"} for row in rng.choices(movements[:60], k=80)]
+    rows = [{name: str(value) if name.endswith("_date") else value for name, value in row.items()} for row in sent]
+    faults = {
+        "project_id": [None],
+        "fix_id": [None],
+        "fix_date": times,
+        "end_date": times,
+        "lat": ODD_NUMBERS,
+        "speed": ODD_NUMBERS,
+        "wkt": lines,
+    }
     transfers = [
-        {**row, "transfer_id": transfer_id, **{name: rng.choice(bad) for name, bad in faults.items() if rng.random() < 0.15}}
+        {
+            **row,
+            "transfer_id": transfer_id,
+            **{name: rng.choice(bad) for name, bad in faults.items() if rng.random() < 0.15},
+        }
         for transfer_id, row in enumerate(rows)
     ]
     return transfers + transfers[::9]
@@ -109,7 +129,11 @@ def _transfers(rng: random.Random, fixes: list[dict], movements: list[dict]) ->
 
 def _corrections(rng: random.Random) -> list[dict]:
     corrections = [
-        {"correction_id": correction_id, "kind": rng.choice(["location", "movement"]), "row_id": rng.choice([-5, 3, 3, rng.randrange(30)])}
+        {
+            "correction_id": correction_id,
+            "kind": rng.choice(["location", "movement"]),
+            "row_id": rng.choice([-5, 3, 3, rng.randrange(30)]),
+        }
         | {name: rng.choice([*ODD_NUMBERS, *[rng.uniform(-90, 90)] * 12]) for name in ("lon", "lat", "speed")}
         for correction_id in range(90)
     ]

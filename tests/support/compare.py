@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import json
-import math
 import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 # Sums and distances, whose last digits depend on the order or the method of computing them.
-COMPUTED = {"distance_m", "total_m", "inside_m", "distance_7d", "mean_speed", "max_late_hours"}
+COMPUTED = {"distance_m", "total_m", "inside_m", "distance_7d", "mean_speed", "max_late_hours", "implied"}
 SUMMED_WITH = {"n_movements": {"distance", "duration"}}
 
 
@@ -24,27 +24,34 @@ def run_duckdb(sql: str, folder: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order. WKT and JSON may spell numbers differently."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     inexact = COMPUTED.union(*(SUMMED_WITH.get(name, ()) for name in actual.column_names)) & set(actual.column_names)
     for got, wanted in zip(_sorted_rows(actual, inexact), _sorted_rows(expected, inexact)):
         for name in inexact:
-            if None not in (got[name], wanted[name]) and math.isclose(got[name], wanted[name], rel_tol=1e-7, abs_tol=1e-2 if name.endswith("_m") else 0):
-                got[name] = wanted[name]
+            if wanted[name] is not None:
+                wanted[name] = pytest.approx(wanted[name], rel=1e-7, abs=0.01 if name.endswith("_m") else 1e-12)
         assert got == wanted
 
 
 def wkt_tokens(text: str) -> list:
-    return [token if token[0] in "()," or token.isalpha() else float(token) for token in re.findall(r"[(),]|[^ (),]+", text)]
+    return [
+        token if token[0] in "()," or token.isalpha() else float(token) for token in re.findall(r"[(),]|[^ (),]+", text)
+    ]
 
 
 def wkt_rings(text: str) -> list[list[tuple[float, float]]]:
     """The vertices of every ring of a WKT polygon or multipolygon."""
-    return [[tuple(map(float, vertex.split())) for vertex in ring.split(",")] for ring in re.findall(r"\(([^()]+)\)", text)]
+    return [
+        [tuple(map(float, vertex.split())) for vertex in ring.split(",")] for ring in re.findall(r"\(([^()]+)\)", text)
+    ]
 
 
 def _sorted_rows(table: pa.Table, inexact: set[str]) -> list[dict]:
     readers = {"wkt": wkt_tokens, "geojson": json.loads, "feature": json.loads}
     plain = [name for name in table.column_names if name not in inexact and name not in readers]
     rows = table.sort_by([(name, "ascending") for name in plain]).to_pylist()
-    return [{name: readers[name](value) if value and name in readers else value for name, value in row.items()} for row in rows]
+    return [
+        {name: readers[name](value) if value and name in readers else value for name, value in row.items()}
+        for row in rows
+    ]

@@ -63,5 +63,6 @@ def crossings(tail: complex, head: complex, rings: Sequence[np.ndarray]) -> list
     """The shares of the way from tail to head at which edges are crossed, sorted."""
     starts, spans = np.concatenate(rings), np.concatenate([np.roll(ring, -1) - ring for ring in rings])
     turn = (np.conj(head - tail) * spans).imag
-    along_line, along_edge = (np.conj(starts - tail) * spans).imag / turn, (np.conj(starts - tail) * (head - tail)).imag / turn
+    along_line = (np.conj(starts - tail) * spans).imag / turn
+    along_edge = (np.conj(starts - tail) * (head - tail)).imag / turn
     return sorted(along_line[(along_line > 0) & (along_line < 1) & (along_edge > 0) & (along_edge < 1)])

@@ -45,13 +45,17 @@ def boundary(project: str, *polygons: Sequence[Sequence[XY]]) -> dict:
     return {"project_id": project, "area": {"polygons": closed, "srid": 4326} if polygons else None}
 
 
-def fix(fix_id: int, xy: XY | None = INSIDE, hour: float | None = None, project: str = "park", animal: str = "01", **more) -> dict:
+def fix(
+    fix_id: int, xy: XY | None = INSIDE, hour: float | None = None, project: str = "park", animal: str = "01", **more
+) -> dict:
     """A source fix, by default one hour after the fix with the id before."""
     when = at(fix_id if hour is None else hour)
     return {"fix_id": fix_id, "project_id": project, "animal_id": animal, "fix_date": when, "geom": point(xy), **more}
 
 
-def movement(hour: float, points: Sequence[XY] | None = (INSIDE, ALSO_INSIDE), project: str = "park", animal: str = "01", **more) -> dict:
+def movement(
+    hour: float, points: Sequence[XY] | None = (INSIDE, ALSO_INSIDE), project: str = "park", animal: str = "01", **more
+) -> dict:
     """A source movement that lasts one hour."""
     key = {"project_id": project, "animal_id": animal, "start_date": at(hour), "end_date": at(hour + 1)}
     return {**key, "duration": 1.0, "distance": 12.345, "speed": 0.456, "geom": line(points), **more}

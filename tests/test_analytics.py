@@ -48,7 +48,10 @@ def published_tracks(spark, tracks):
     rows = []
     for number, (animal, points) in enumerate(tracks.items()):
         first = 100_000 * number
-        rows += [fix(first, None, 0, animal=animal), *(fix(first + i, xy, i // 2, animal=animal) for i, xy in enumerate(points))]
+        rows += [
+            fix(first, None, 0, animal=animal),
+            *(fix(first + i, xy, i // 2, animal=animal) for i, xy in enumerate(points)),
+        ]
         rows.append(fix(first, points[-1], 9999, animal=animal))
     return frame(spark, LOCATION.published, published(rows)[::-1])
 
@@ -70,7 +73,8 @@ def test_simplified_tracks_match_the_recursive_rule(spark, configure, task_rows)
         for animal, points in TRACKS.items()
         for seq, index in enumerate(sorted(douglas_peucker(globe.vectors(points), 0, len(points) - 1)), 1)
     ]
-    assert values(simplify_tracks(published_tracks(spark, TRACKS)), "animal_id", "seq", "fix_id % 100000") == sorted(expected)
+    kept = simplify_tracks(published_tracks(spark, TRACKS))
+    assert values(kept, "animal_id", "seq", "fix_id % 100000") == sorted(expected)
 
 
 def least_mean_distance(points: np.ndarray) -> float:
@@ -96,7 +100,9 @@ def test_centres_have_the_least_mean_distance(spark, configure, task_rows):
     for row in centres:
         points = globe.vectors(TRACKS[row.animal_id])
         assert row.n_fixes == len(points)
-        assert row.mean_distance_m == pytest.approx(globe.metres(globe.vectors((row.lon, row.lat)), points).mean(), abs=1e-3)
+        assert row.mean_distance_m == pytest.approx(
+            globe.metres(globe.vectors((row.lon, row.lat)), points).mean(), abs=1e-3
+        )
         assert row.mean_distance_m <= 1.001 * least_mean_distance(points) + 1
 
 
@@ -135,15 +141,17 @@ def test_speed_classes_are_close_to_the_best_split(spark):
         "one row": np.array([1e-30]),
     }
     rows = [movement(0, None, project, speed=speed) for project, own in speeds.items() for speed in [*own, 0, -1]]
-    classes = speed_classes(frame(spark, MOVEMENT.published, published([*rows, movement(0, project="still", speed=0)]))).collect()
+    rows.append(movement(0, project="still", speed=0))
+    classes = speed_classes(frame(spark, MOVEMENT.published, published(rows))).orderBy("class_no").collect()
 
     assert {row.project_id for row in classes} == set(speeds)
     for project, own in speeds.items():
         own = np.sort(own.astype(np.float32)).astype(float)
-        logs, found = np.log(own), sorted((row for row in classes if row.project_id == project), key=lambda row: row.class_no)
+        logs, found = np.log(own), [row for row in classes if row.project_id == project]
         assert [row.class_no for row in found] == list(range(1, min(5, len(set(own))) + 1))
         for row, members in zip(found, np.split(own, np.searchsorted(own, [row.min_speed for row in found[1:]]))):
-            assert (row.min_speed, row.max_speed, row.n_rows, row.project_rows) == (members[0], members[-1], len(members), len(own))
+            assert (row.min_speed, row.max_speed) == (members[0], members[-1])
+            assert (row.n_rows, row.project_rows) == (len(members), len(own))
             assert row.typical_speed == pytest.approx(np.exp(np.log(members).mean()))
         best = min(split_cost(logs, limits) for limits in combinations(np.unique(logs)[1:], len(found) - 1))
         assert split_cost(logs, np.log([row.min_speed for row in found[1:]])) <= 1.1 * best
@@ -154,7 +162,8 @@ def test_contours_hold_their_share_of_new_points_from_the_same_range(spark):
         return scatter(seed, (179.9, 60), 1000, 2000) + scatter(seed + 1, (-179.9, 60.05), 1000, 2000)
 
     tracks = {"bear": [*two_dens(10), (0, 0)], "rarely seen": scatter(12, (5, 5), 4, 100)}
-    contours = kernel_contours(published_tracks(spark, tracks), Geofence(frame(spark, "boundaries"))).orderBy("pct").collect()
+    no_limits = Geofence(frame(spark, "boundaries"))
+    contours = kernel_contours(published_tracks(spark, tracks), no_limits).orderBy("pct").collect()
 
     assert [(row.animal_id, row.pct) for row in contours] == [("bear", 50), ("bear", 95)]
     chart = globe.Chart((180, 60))
@@ -173,13 +182,18 @@ def test_contours_stay_within_the_boundary_and_around_its_holes(spark):
     park, pond = [(4.9, 4.9), (5.04, 4.9), (5.04, 5.1), (4.9, 5.1)], [(4.999, 5), (5, 5.001), (5.001, 5)]
     geofence = Geofence(frame(spark, "boundaries", [boundary("park", [park, pond])]))
     tracks = {"resident": scatter(13, (5, 5), 2000, 3000), "absent": scatter(14, (8, 8), 50, 500)}
-    contours = {row.animal_id: row for row in kernel_contours(published_tracks(spark, tracks), geofence, [95]).collect()}
+    contours = {
+        row.animal_id: row for row in kernel_contours(published_tracks(spark, tracks), geofence, [95]).collect()
+    }
 
     assert (contours["absent"].contour_wkt, contours["absent"].area_km2, contours["absent"].shown_share) == (None, 0, 0)
     assert 0.7 < contours["resident"].shown_share < 0.92
     chart = globe.Chart((5, 5))
-    area, rings = [chart.project(park), chart.project(pond)], [chart.project(ring) for ring in wkt_rings(contours["resident"].contour_wkt)]
-    assert all(globe.is_inside(a, area) and not globe.crossings(a, b, area) for ring in rings for a, b in zip(ring, ring[1:]))
+    area = [chart.project(park), chart.project(pond)]
+    rings = [chart.project(ring) for ring in wkt_rings(contours["resident"].contour_wkt)]
+    assert all(
+        globe.is_inside(a, area) and not globe.crossings(a, b, area) for ring in rings for a, b in zip(ring, ring[1:])
+    )
     assert not globe.is_inside(chart.project([(5, 5.0005)])[0], [ring[:-1] for ring in rings])
 
 
@@ -212,8 +226,10 @@ def test_percentiles_are_within_their_rank_error(spark):
 
 def test_coverage_is_close_to_the_exact_counts(spark, sample_folder):
     exact = """
-        SELECT project_id, period, count(*), count(DISTINCT animal_id), count(DISTINCT (floor(geom.lon * 128), floor(geom.lat * 128)))
-        FROM (SELECT *, unnest([strftime(fix_date, '%Y-%m'), 'all']) AS period FROM published_locations WHERE geom IS NOT NULL)
+        SELECT project_id, period, count(*), count(DISTINCT animal_id),
+               count(DISTINCT (floor(geom.lon * 128), floor(geom.lat * 128)))
+        FROM (SELECT *, unnest([strftime(fix_date, '%Y-%m'), 'all']) AS period FROM published_locations)
+        WHERE geom IS NOT NULL
         GROUP BY ALL ORDER BY ALL
     """
     expected = [tuple(row.values()) for row in run_duckdb(exact, sample_folder).to_pylist()]
@@ -238,4 +254,6 @@ def test_encounters_at_the_very_limits_of_time_and_distance(spark):
         fix(-3, north(-200.01), -ten_minutes, animal="too far"),
         fix(-4, north(-100), ten_minutes + microsecond, animal="too late"),
     ]
-    assert values(encounters(frame(spark, "locations", fixes)), "*") == [("park", "a", "park", "just", 6000, at(-ten_minutes), at(0))]
+    assert values(encounters(frame(spark, "locations", fixes)), "*") == [
+        ("park", "a", "park", "just", 6000, at(-ten_minutes), at(0))
+    ]

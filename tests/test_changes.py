@@ -72,7 +72,11 @@ def test_untracked_rows(spark, geofence, projects, kind):
 def test_tracked_rows(spark, geofence, projects, kind):
     rows = [row for row, _, _ in CASES[kind]]
     source, ledger = frame(spark, kind.source, rows), frame(spark, kind.ledger, [*rows, GONE[kind]])
-    expected = sorted((*key(kind, row), reason) for row, _, reason in [*CASES[kind], (GONE[kind], None, "deleted")] if reason)
+    expected = sorted(
+        (*key(kind, row), reason) for row, _, reason in [*CASES[kind], (GONE[kind], None, "deleted")] if reason
+    )
 
     assert values(retractions(kind, source, ledger, geofence), "*") == expected
-    assert values(changed_keys(kind, source, ledger, geofence, projects), "*") == [(*row[:-1], Action.RETRACT) for row in expected]
+    assert values(changed_keys(kind, source, ledger, geofence, projects), "*") == [
+        (*row[:-1], Action.RETRACT) for row in expected
+    ]

@@ -34,7 +34,18 @@ def test_set_up_sync_maintain_and_query(spark, tmp_path, capsys):
 
     main(["sql", "SELECT fix_id, geom.lon FROM published_locations", *state, "--output", str(tmp_path / "shown")])
     assert values(spark.read.parquet(str(tmp_path / "shown")), "*") == [(1, 2), (4, 1), (5, 5)]
-    main(["query", "locations_to_remove", "--source", source, "--with-state", state[1], "--output", str(tmp_path / "gone")])
+    main(
+        [
+            "query",
+            "locations_to_remove",
+            "--source",
+            source,
+            "--with-state",
+            state[1],
+            "--output",
+            str(tmp_path / "gone"),
+        ]
+    )
     assert values(spark.read.parquet(str(tmp_path / "gone")), "*") == [(4, "deleted"), (5, "deleted")]
 
     capsys.readouterr()

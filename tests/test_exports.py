@@ -29,31 +29,39 @@ def test_geojson_has_one_feature_per_line_and_one_folder_per_project(spark, tmp_
         "type": "Feature",
         "id": 1,
         "geometry": {"type": "Point", "coordinates": [-153.5, 58.25]},
-        "properties": {"project_id": "park", "animal_id": 'Ñu,"2"', "fix_id": 2, "fix_date": "2022-03-13T02:00:00.000000"},
+        "properties": {
+            "project_id": "park", "animal_id": 'Ñu,"2"', "fix_id": 2, "fix_date": "2022-03-13T02:00:00.000000"
+        },
     }
 
 
 def test_a_rerun_replaces_the_export_and_a_failed_one_does_not(spark, tmp_path):
     rows = frame(spark, LOCATION.published, published([fix(1), fix(2, project="withdrawn")]))
-    exports.write_geojson(rows, LOCATION, str(tmp_path))
+    first = exports.write_geojson(rows, LOCATION, str(tmp_path))
     exports.write_geojson(rows.where("fix_id = 1"), LOCATION, str(tmp_path))
     with pytest.raises(Exception, match="lost the source"):
         exports.write_geojson(rows.where("raise_error('lost the source') IS NULL"), LOCATION, str(tmp_path))
 
     assert folders(exports.current_export(spark, str(tmp_path))) == ["project_id=park"]
     assert values(exports.read_geojson(spark, LOCATION, str(tmp_path)), "fix_id") == [1]
+    superseded = exports.superseded_exports(spark, str(tmp_path))
+    assert first in superseded and exports.current_export(spark, str(tmp_path)) not in superseded
 
 
 def test_other_programs_can_read_the_csv(spark, tmp_path):
     animals = ["", " 007 ", 'a,"b"\\', "two\nlines", "Ñu"]
-    files = exports.write_wkt_csv(frame(spark, "movements", [movement(2, animal=name, speed=None) for name in animals]), str(tmp_path))
+    files = exports.write_wkt_csv(
+        frame(spark, "movements", [movement(2, animal=name, speed=None) for name in animals]), str(tmp_path)
+    )
     rows = []
     for file in Path(files).glob("part-*"):
         with file.open(newline="", encoding="utf-8") as text:
             rows += csv.DictReader(text)
 
     assert sorted(row["animal_id"] for row in rows) == animals
-    assert {(row["start_date"], row["speed"], row["wkt"]) for row in rows} == {("2022-03-13T02:00:00.000000", "", "LINESTRING (5.0 5.0, 6.0 4.0)")}
+    assert {(row["start_date"], row["speed"], row["wkt"]) for row in rows} == {
+        ("2022-03-13T02:00:00.000000", "", "LINESTRING (5.0 5.0, 6.0 4.0)")
+    }
 
 
 # These rows are corrupted on purpose, for the test.
@@ -61,7 +69,9 @@ def test_other_programs_can_read_the_csv(spark, tmp_path):
 def test_a_malformed_csv_line_fails_the_read(spark, tmp_path, ending):
     files = exports.write_wkt_csv(frame(spark, "movements", [movement(1)]), str(tmp_path))
     header = "project_id,animal_id,start_date,end_date,duration,distance,speed,wkt"
-    (Path(files) / "extra.csv").write_text(f"{header}\npark,01,2022-01-01T00:00:00.000000,2022-01-01T01:00:00.000000,{ending}\n")
+    (Path(files) / "extra.csv").write_text(
+        f"{header}\npark,01,2022-01-01T00:00:00.000000,2022-01-01T01:00:00.000000,{ending}\n"
+    )
     with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
         exports.read_wkt_csv(spark, str(tmp_path)).collect()
 

@@ -34,9 +34,24 @@ def exact_label(value: np.float32) -> str:
 
 def test_labels_of_known_values(spark):
     labels = {
-        24.0: "24.0", 12.345: "12.3", 0.456: "0.5", 0.04: "0.0", -0.04: "0.0", 0.25: "0.3", -0.25: "-0.3", 0.35: "0.4",
-        1.15: "1.2", 1234.549: "1234.6", 20000.25: "20000.2", 123456.7: "123457.0", 999999.5: "1000000.0",
-        1234565.0: "1234560.0", 1e10: "10000000000.0", None: None, float("inf"): "Infinity", float("nan"): "NaN",
+        24.0: "24.0",
+        12.345: "12.3",
+        0.456: "0.5",
+        0.04: "0.0",
+        -0.04: "0.0",
+        0.25: "0.3",
+        -0.25: "-0.3",
+        0.35: "0.4",
+        1.15: "1.2",
+        1234.549: "1234.6",
+        20000.25: "20000.2",
+        123456.7: "123457.0",
+        999999.5: "1000000.0",
+        1234565.0: "1234560.0",
+        1e10: "10000000000.0",
+        None: None,
+        float("inf"): "Infinity",
+        float("nan"): "NaN",
     }
     assert evaluate(spark, label("x"), x=list(labels)) == list(labels.values())
 
@@ -63,8 +78,12 @@ def test_times_are_read_strictly_and_cut_to_microseconds(spark):
         "0001-01-01 00:00:00.5": datetime(1, 1, 1, 0, 0, 0, 500000),
         "1582-10-10 12:00:00": datetime(1582, 10, 10, 12),
     }
-    invalid = [None, "", "2021-02-29 00:00:00", "0000-01-01 00:00:00", "2021-13-01 00:00:00", "2021-01-01", "1/2/2021 11:00"]
-    invalid += [f"2021-01-01{rest}" for rest in ("T00:00:00", " 24:00:00", " 00:00:60", " 00:00:00.", " 00:00:00.12345678")]
+    invalid = [
+        None, "", "2021-02-29 00:00:00", "0000-01-01 00:00:00", "2021-13-01 00:00:00", "2021-01-01", "1/2/2021 11:00"
+    ]
+    invalid += [
+        f"2021-01-01{rest}" for rest in ("T00:00:00", " 24:00:00", " 00:00:60", " 00:00:00.", " 00:00:00.12345678")
+    ]
     invalid += [" 2021-01-01 00:00:00", "2021-01-01 00:00:00\n", "2021-01-01 00:00:00Z", "２０２１-01-01 00:00:00"]
     assert evaluate(spark, try_parse_time("x"), x=[*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
 
@@ -80,8 +99,26 @@ def test_wkt_may_vary_in_case_spacing_and_spelling(spark):
 
 
 def test_anything_but_a_flat_line_on_the_globe_is_refused(spark):
-    bodies = ["1 2", "1 2, 3", "1 2 3, 4 5 6", "1 2, NaN NaN", "1 2, 181 0", "1 2, 0 -91", "1 2, 1e999 0", "1 2, 3 4,", "1d 2, 3 4"]
-    texts = [None, "", "LINESTRING EMPTY", "POINT (1 2)", "LINESTRING (1 2, 3 4", "LINESTRING Z (1 2, 3 4)", "LINESTRING (1 2, 3 4)x"]
+    bodies = [
+        "1 2",
+        "1 2, 3",
+        "1 2 3, 4 5 6",
+        "1 2, NaN NaN",
+        "1 2, 181 0",
+        "1 2, 0 -91",
+        "1 2, 1e999 0",
+        "1 2, 3 4,",
+        "1d 2, 3 4",
+    ]
+    texts = [
+        None,
+        "",
+        "LINESTRING EMPTY",
+        "POINT (1 2)",
+        "LINESTRING (1 2, 3 4",
+        "LINESTRING Z (1 2, 3 4)",
+        "LINESTRING (1 2, 3 4)x",
+    ]
     texts += [f"LINESTRING ({body})" for body in bodies]
     assert evaluate(spark, try_parse_vertices("x"), x=texts) == [None] * len(texts)
 
@@ -112,5 +149,7 @@ def test_distance_bearing_and_destination_agree_with_vectors(spark):
     metres, course = sphere.distance_m(a, b), f"radians({sphere.bearing(a, b)})"
     arrival = sphere.destination(a, f"{metres} * sin({course})", f"{metres} * cos({course})")
 
-    assert evaluate(spark, F.expr(metres), **columns) == pytest.approx(globe.metres(globe.vectors(starts), globe.vectors(ends)))
+    assert evaluate(spark, F.expr(metres), **columns) == pytest.approx(
+        globe.metres(globe.vectors(starts), globe.vectors(ends))
+    )
     assert max(evaluate(spark, F.expr(sphere.distance_m(arrival, b)), **columns)) < 1e-3

@@ -73,7 +73,9 @@ def respelled(ring):
 
 
 @pytest.mark.parametrize("edges", ["spherical", "planar"])
-@pytest.mark.parametrize("polygons", [([NOTCHED, HOLE], [ISLAND]), ([respelled(ISLAND)], [respelled(NOTCHED), respelled(HOLE)])])
+@pytest.mark.parametrize(
+    "polygons", [([NOTCHED, HOLE], [ISLAND]), ([respelled(ISLAND)], [respelled(NOTCHED), respelled(HOLE)])]
+)
 def test_interior_border_holes_and_notches(spark, edges, polygons):
     geofence = Geofence(frame(spark, "boundaries", [boundary("park", *polygons)]), edges)
     assert dict(zip(POINTS, in_order(geofence.test_points(points_of(spark, POINTS)), "contained"))) == POINTS
@@ -109,7 +111,9 @@ def test_lines_between_grid_points_match_exact_fractions(spark):
     lines = [(grid[a], grid[b]) for a, b in np.random.default_rng(3).integers(len(grid), size=(3000, 2))]
     geofence = Geofence(frame(spark, "boundaries", [boundary("park", [NOTCHED, HOLE], [ISLAND])]), "planar")
 
-    tested = values(geofence.test_lines(lines_of(spark, lines), count_ends=True), "start_date", "contained", "ends_inside")
+    tested = values(
+        geofence.test_lines(lines_of(spark, lines), count_ends=True), "start_date", "contained", "ends_inside"
+    )
     assert [row[1:] for row in tested] == [
         (exactly_contained(*line, edges), sum(exact_side(*end, edges) > 0 for end in line)) for line in lines
     ]
@@ -135,32 +139,43 @@ PLACES = {
 def test_random_shapes_match_brute_force(spark, place):
     (centre, radius), rng = PLACES[place], np.random.default_rng(4)
     chart = globe.Chart(centre)
-    rings = [jagged_ring(rng, 700, radius), jagged_ring(rng, 9, 0.2 * radius), jagged_ring(rng, 4, 0.2 * radius, 1.3 * radius)]
+    rings = [
+        jagged_ring(rng, 700, radius),
+        jagged_ring(rng, 9, 0.2 * radius),
+        jagged_ring(rng, 4, 0.2 * radius, 1.3 * radius),
+    ]
     outer, hole, island = map(chart.positions, rings)
     geofence = Geofence(frame(spark, "boundaries", [boundary("park", [outer, hole], [island])]), reuse=True)
 
     tails = radius * rng.uniform(0, 1.6, 400) * np.exp(2j * np.pi * rng.uniform(size=400))
     heads = tails + radius * 10 ** rng.uniform(-3, 0.3, 400) * np.exp(2j * np.pi * rng.uniform(size=400))
-    points, lines = points_of(spark, chart.positions(tails)), lines_of(spark, zip(chart.positions(tails), chart.positions(heads)))
+    points = points_of(spark, chart.positions(tails))
+    lines = lines_of(spark, zip(chart.positions(tails), chart.positions(heads)))
     inside = [globe.is_inside(tail, rings) for tail in tails]
     cuts = [globe.crossings(tail, head, rings) for tail, head in zip(tails, heads)]
 
     assert in_order(geofence.test_points(points), "contained") == inside
     assert values(geofence.areas_containing(points), "fix_id") == list(np.flatnonzero(inside))
-    assert in_order(geofence.test_lines(lines), "contained") == [starts_in and not cut for starts_in, cut in zip(inside, cuts)]
+    assert in_order(geofence.test_lines(lines), "contained") == [
+        starts_in and not cut for starts_in, cut in zip(inside, cuts)
+    ]
 
     def metres_inside(tail, head, starts_inside, shares) -> float:
         stops = globe.vectors(chart.positions(tail + np.array([0, *shares, 1]) * (head - tail)))
         return globe.metres(stops[:-1], stops[1:])[0 if starts_inside else 1 :: 2].sum()
 
-    assert in_order(geofence.clip_lines(lines), "inside_m") == pytest.approx(list(map(metres_inside, tails, heads, inside, cuts)), abs=1e-3)
+    assert in_order(geofence.clip_lines(lines), "inside_m") == pytest.approx(
+        list(map(metres_inside, tails, heads, inside, cuts)), abs=1e-3
+    )
 
     reach = 0.1 * radius * globe.RADIUS_M
     corners = [globe.vectors(ring) for ring in (outer, hole, island)]
     starts, ends = np.concatenate(corners), np.concatenate([np.roll(ring, 1, axis=0) for ring in corners])
     nearest = [globe.metres_to_arcs(p, starts, ends).min() for p in globe.vectors(chart.positions(tails))]
     measured = values(geofence.measure_border(points, reach), "fix_id", "border_m", "contained")
-    assert [row[1] for row in measured] == pytest.approx([metres if metres <= reach else None for metres in nearest], abs=1e-2)
+    assert [row[1] for row in measured] == pytest.approx(
+        [metres if metres <= reach else None for metres in nearest], abs=1e-2
+    )
     assert [row[2] for row in measured] == inside
 
 
@@ -210,4 +225,5 @@ def test_the_index_is_broadcast_only_within_the_limit(spark, configure):
 def test_filtering_on_a_verdict_does_not_repeat_the_test(spark):
     tested = Geofence(frame(spark, "boundaries", [boundary("park", [SQUARE])])).test_lines(lines_of(spark, LINES))
     plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in (tested, tested.where("contained"))]
-    assert plans[0].count("exists(") == plans[1].count("exists(") == 1
+    sorting_of_cuts = "sort_array(concat("
+    assert plans[0].count(sorting_of_cuts) == plans[1].count(sorting_of_cuts) == 1

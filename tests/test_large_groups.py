@@ -12,8 +12,9 @@ from tests.support.tables import fix, frame, values
 from trackfence.model import LOCATION
 from trackfence.operators.components import connected_components
 from trackfence.operators.row_ids import number_rows
+from trackfence.operators.skew import join_per_key
 from trackfence.operators.tracks import Tracks, largest, nearest
-from trackfence.runtime.limits import TASK_ROWS
+from trackfence.runtime.limits import BROADCAST_BYTES, KEY_BYTES, TASK_ROWS
 
 KEEP_PARTITIONS = ("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
@@ -23,7 +24,12 @@ def fixes() -> list[dict]:
     """Most belong to one animal, and most of those to one instant."""
     rng = random.Random(6)
     rows = [
-        fix(i, hour=rng.choice([5, 5, 5, rng.randrange(10)]), animal=rng.choice(["busy"] * 8 + ["", "z"]), status=rng.choice([None] * 99 + ["H"]))
+        fix(
+            i,
+            hour=rng.choice([5, 5, 5, rng.randrange(10)]),
+            animal=rng.choice(["busy"] * 8 + ["", "z"]),
+            status=rng.choice([None] * 99 + ["H"]),
+        )
         for i in range(600)
     ]
     return rng.sample(rows, len(rows))
@@ -34,19 +40,25 @@ def test_running_values_along_tracks(spark, configure, fixes, task_rows):
     configure(TASK_ROWS, task_rows)
     tracks = Tracks.of(frame(spark, "locations", fixes))
     scanned = (
-        tracks.with_earlier(before=nearest("fix_id"), hidden=nearest("IF(status IS NULL, NULL, fix_id)"), highest=largest("fix_id"))
+        tracks.with_earlier(
+            before=nearest("fix_id"), hidden=nearest("IF(status IS NULL, NULL, fix_id)"), highest=largest("fix_id")
+        )
         .with_later(after=nearest("fix_id"))
         .with_count("descents", "fix_id < before")
     )
 
     expected = []
     for animal in ("busy", "", "z"):
-        track = sorted((row for row in fixes if row["animal_id"] == animal), key=lambda row: (row["fix_date"], row["fix_id"]))
+        track = sorted(
+            (row for row in fixes if row["animal_id"] == animal), key=lambda row: (row["fix_date"], row["fix_id"])
+        )
         ids = [row["fix_id"] for row in track]
         for i, fix_id in enumerate(ids):
             hidden = [None, *(row["fix_id"] for row in track[:i] if row["status"])][-1]
             descents = sum(b < a for a, b in zip(ids, ids[1 : i + 1]))
-            expected.append((fix_id, [None, *ids][i], hidden, max(ids[:i], default=None), [*ids, None][i + 1], descents))
+            expected.append(
+                (fix_id, [None, *ids][i], hidden, max(ids[:i], default=None), [*ids, None][i + 1], descents)
+            )
     assert values(scanned.rows, "fix_id", "before", "hidden", "highest", "after", "descents") == sorted(expected)
     assert tracks.in_blocks == (task_rows == 50)
 
@@ -57,9 +69,22 @@ def test_blocks_divide_even_a_single_instant(spark, configure, fixes):
     assert max(sizes) < len(fixes) / 4
 
 
+def test_a_summary_too_large_to_broadcast_is_joined_without_gathering_a_heavy_key(spark, configure):
+    configure(*KEEP_PARTITIONS)
+    configure(TASK_ROWS, 100)
+    configure(BROADCAST_BYTES, 10 * KEY_BYTES)
+    rows = spark.range(2000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
+    joined = join_per_key(rows, rows.groupBy("key").count(), ["key"])
+
+    assert values(joined, "id", "count") == [(i, 1 if i % 2 else 1000) for i in range(2000)]
+    assert max(joined.rdd.glom().map(len).collect()) < 300
+
+
 def test_row_ids_are_consecutive_and_ordered_across_partitions(spark, configure, fixes):
     configure(*KEEP_PARTITIONS)
-    numbered, highest = number_rows(frame(spark, "locations", fixes).repartition(5), LOCATION.creation_order, after=2**40)
+    numbered, highest = number_rows(
+        frame(spark, "locations", fixes).repartition(5), LOCATION.creation_order, after=2**40
+    )
     in_order = sorted(fixes, key=lambda row: [row[name] for name in LOCATION.creation_order])
     assert numbered.rdd.getNumPartitions() > 1
     assert values(numbered, "row_id", "fix_id") == list(enumerate((row["fix_id"] for row in in_order), 2**40 + 1))

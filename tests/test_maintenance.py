@@ -5,7 +5,21 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from tests.support.tables import ALSO_INSIDE, INSIDE, OUTSIDE, SQUARE, at, boundary, change, fix, frame, frames, movement, published, values
+from tests.support.tables import (
+    ALSO_INSIDE,
+    INSIDE,
+    OUTSIDE,
+    SQUARE,
+    at,
+    boundary,
+    change,
+    fix,
+    frame,
+    frames,
+    movement,
+    published,
+    values,
+)
 from trackfence.model import LOCATION, MOVEMENT
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.rules import project_list
@@ -23,19 +37,29 @@ def park_fence(spark) -> Geofence:
 
 def test_loading_stores_whole_lines_and_quarantines_faulty_rows_as_sent(spark, store):
     start_from(spark, store, published_movements=published([movement(0)]), movement_ledger=[])
-    sent = movement(1) | {"kind": "movement", "start_date": "2015-05-27 23:30:45.0000009", "end_date": "2015-05-28 23:30:45"}
+    sent = movement(1) | {
+        "kind": "movement", "start_date": "2015-05-27 23:30:45.0000009", "end_date": "2015-05-28 23:30:45"
+    }
     sent["wkt"] = "LINESTRING(1 2, 3 4, 5 6)"
-    rows = [sent | {"transfer_id": 1, "speed": None}, sent | {"transfer_id": 2}, sent | {"transfer_id": 2}, sent | {"transfer_id": 3}]
+    rows = [
+        sent | {"transfer_id": 1, "speed": None},
+        sent | {"transfer_id": 2},
+        sent | {"transfer_id": 2},
+        sent | {"transfer_id": 3},
+    ]
     transfers = frame(spark, "transfer_rows", rows)
 
     outcomes = loading.load_transfers(transfers, MOVEMENT, store)
     state = store.snapshot()
     assert values(outcomes, "transfer_id", "outcome") == [(1, "bad_measure"), (2, "loaded"), (3, "repeat")]
-    assert values(state[MOVEMENT.published], "row_id", "geom.coords.lat", "geom.srid", "speed_t")[1] == (2, [2, 4, 6], 4326, None)
+    loaded = state[MOVEMENT.published].where("row_id = 2")
+    assert values(loaded, "geom.coords.lat", "geom.srid", "speed_t") == [([2, 4, 6], 4326, None)]
     assert values(state[MOVEMENT.ledger], "CAST(start_date AS STRING)") == ["2015-05-27 23:30:45"]
     assert values(state[loading.QUARANTINE], "*") == values(transfers.where("transfer_id = 1"), "*", "'bad_measure'")
 
-    assert values(loading.load_transfers(transfers, MOVEMENT, store), "outcome") == ["bad_measure", "tracked", "tracked"]
+    assert values(loading.load_transfers(transfers, MOVEMENT, store), "outcome") == [
+        "bad_measure", "tracked", "tracked"
+    ]
     assert store.snapshot() == state
 
 
@@ -43,7 +67,9 @@ def test_loaded_points_are_stored_longitude_first(spark, store):
     start_from(spark, store, published_locations=[], location_ledger=[])
     sent = fix(9) | {"transfer_id": 1, "kind": "location", "fix_date": str(at(2.5)), "lat": 58.8, "lon": -153.4}
     loading.load_transfers(frame(spark, "transfer_rows", [sent]), LOCATION, store)
-    assert values(store.snapshot()[LOCATION.published], "row_id", "fix_date", "geom") == [(1, at(2.5), (-153.4, 58.8, 4326))]
+    assert values(store.snapshot()[LOCATION.published], "row_id", "fix_date", "geom") == [
+        (1, at(2.5), (-153.4, 58.8, 4326))
+    ]
     assert values(store.snapshot()[LOCATION.ledger], "fix_id") == [9]
 
 
@@ -53,19 +79,26 @@ def test_the_latest_usable_correction_wins_and_the_rest_are_reported(spark, stor
     rows = frame(
         spark,
         "corrections",
-        [{"correction_id": number, "kind": "location", "row_id": row_id, "lon": lon, "lat": 0} for number, row_id, lon in edits],
+        [
+            {"correction_id": number, "kind": "location", "row_id": row_id, "lon": lon, "lat": 0}
+            for number, row_id, lon in edits
+        ],
     )
     for _ in range(2):
         assert values(corrections.correct_points(rows, store), "row_id", "correction_id") == [(1, 2)]
         state = store.snapshot()
-        assert values(state[LOCATION.published], "row_id", "fix_date", "geom") == [(1, at(7), (2, 0, 4326)), (2, at(7), (5, 5, 4326))]
+        assert values(state[LOCATION.published], "row_id", "fix_date", "geom") == [
+            (1, at(7), (2, 0, 4326)), (2, at(7), (5, 5, 4326))
+        ]
         assert values(state[corrections.REJECTED], "correction_id", "reason") == [(3, "unusable"), (4, "unmatched")]
 
 
 def test_backfill_fills_only_null_labels(spark, store):
     start_from(spark, store, published_movements=published([movement(1, duration_t="", speed_t="99.9")]))
     state = maintenance.backfill_labels(store)
-    assert values(state[MOVEMENT.published], "duration_t", "distance_t", "speed_t", "geom.coords.lon") == [("", "12.3", "99.9", [5, 6])]
+    assert values(state[MOVEMENT.published], "duration_t", "distance_t", "speed_t", "geom.coords.lon") == [
+        ("", "12.3", "99.9", [5, 6])
+    ]
     assert maintenance.backfill_labels(store) == state
 
 
@@ -92,7 +125,9 @@ def test_refresh_takes_over_only_edits_that_may_be_shown(spark, store):
     edited = [fix(1, ALSO_INSIDE), fix(2, OUTSIDE), fix(3, ALSO_INSIDE, status="H"), fix(4, None, project="unbounded")]
     locations = frame(spark, "locations", edited)
     assert values(maintenance.refresh_locations(locations, park_fence(spark), store), "row_id") == [1, 4]
-    assert values(store.snapshot()[LOCATION.published], "row_id", "geom.lon") == [(1, 6), (2, 5), (3, 5), (4, None), (5, 5)]
+    assert values(store.snapshot()[LOCATION.published], "row_id", "geom.lon") == [
+        (1, 6), (2, 5), (3, 5), (4, None), (5, 5)
+    ]
     assert maintenance.refresh_locations(locations, park_fence(spark), store).isEmpty()
 
 
@@ -106,7 +141,9 @@ def test_withdrawal_keeps_a_fix_tracked_while_a_listed_project_shows_it(spark, s
         movement_ledger=[movement(1), movement(2, project="left")],
     )
     arguments = frame(spark, "locations", [fix(3, project="left"), fix(4)]), project_list(spark, ["park"]), store
-    assert values(maintenance.withdraw_unlisted_projects(*arguments), "*") == [("location", 1, 2, 2, 1, 2), ("movement", 1, 1, 1, 1, 1)]
+    assert values(maintenance.withdraw_unlisted_projects(*arguments), "*") == [
+        ("location", 1, 2, 2, 1, 2), ("movement", 1, 1, 1, 1, 1)
+    ]
     state = store.snapshot()
     assert values(state[LOCATION.ledger], "fix_id") == [1, 4]
     maintenance.withdraw_unlisted_projects(*arguments)
@@ -115,7 +152,12 @@ def test_withdrawal_keeps_a_fix_tracked_while_a_listed_project_shows_it(spark, s
 
 def test_merging_a_feed_twice_gives_the_same_table(spark, store):
     start_from(spark, store, locations=[fix(1), fix(2, status="H"), fix(3)])
-    feed = [change(2, "delete", 0, fix(1)), change(1, "update", 5, fix(1)), change(3, "insert", 0, fix(2, None)), change(4, "update", 0, fix(4))]
+    feed = [
+        change(2, "delete", 0, fix(1)),
+        change(1, "update", 5, fix(1)),
+        change(3, "insert", 0, fix(2, None)),
+        change(4, "update", 0, fix(4)),
+    ]
     for _ in range(2):
         merged = backlog.merge_feed(frame(spark, "location_changes", feed), store)["locations"]
         assert values(merged, "fix_id", "geom.lon", "status") == [(2, None, None), (3, 5, None), (4, 5, None)]
@@ -129,18 +171,34 @@ def test_replay_matches_one_sync_per_day(spark, store):
         return fix(fix_id, where, project=project, status=rng.choice([None, None, "H"]))
 
     snapshot, ledger = [random_fix(i) for i in range(80)], set(rng.sample(range(120), 60))
-    feed = [change(i, rng.choice(["insert", "update", "delete"]), rng.choice([0, 1, 2, 5, 6]), random_fix(rng.randrange(20, 100))) for i in range(300)]
+    feed = [
+        change(
+            i,
+            rng.choice(["insert", "update", "delete"]),
+            rng.choice([0, 1, 2, 5, 6]),
+            random_fix(rng.randrange(20, 100)),
+        )
+        for i in range(300)
+    ]
     feed += [*feed[::10], change(300, "delete", 9, fix(999))]
     start_from(spark, store, location_ledger=map(fix, ledger))
     report = backlog.replay_daily_syncs(
-        frame(spark, "locations", snapshot), frame(spark, "location_changes", feed), park_fence(spark), project_list(spark, ["park"]), store
+        frame(spark, "locations", snapshot),
+        frame(spark, "location_changes", feed),
+        park_fence(spark),
+        project_list(spark, ["park"]),
+        store,
     )
 
     days, journal = [], []
     for now in sorted({row["changed_at"] for row in feed}):
         known = sorted((row for row in feed if row["changed_at"] <= now), key=lambda row: row["change_id"])
         latest = {row["fix_id"]: row for row in [*snapshot, *known]}
-        visible = {i: (row["project_id"], row["geom"]) for i, row in latest.items() if row.get("op") != "delete" and row["status"] is None}
+        visible = {
+            i: (row["project_id"], row["geom"])
+            for i, row in latest.items()
+            if row.get("op") != "delete" and row["status"] is None
+        }
         retracted = {i for i in ledger if i not in visible or visible[i] == ("park", fix(0, OUTSIDE)["geom"])}
         added = {i for i in visible if visible[i] == ("park", fix(0, INSIDE)["geom"])} - ledger
         ledger = ledger - retracted | added

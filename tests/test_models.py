@@ -7,7 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import globe
-from tests.support.tables import INSIDE, OUTSIDE, SQUARE, boundary, fix, frame, movement, published, values, write_tables
+from tests.support.tables import (
+    INSIDE,
+    OUTSIDE,
+    SQUARE,
+    boundary,
+    fix,
+    frame,
+    movement,
+    published,
+    values,
+    write_tables,
+)
 from trackfence.model import MOVEMENT
 from trackfence.models import behaviour, boundary_exit, classifier, hidden_fixes
 from trackfence.operators.geofence import Geofence
@@ -28,8 +39,10 @@ def test_hidden_fixes_are_predicted_without_looking_at_later_statuses(spark, sam
     assert area_under_roc(scored, "hidden") > 0.8
 
     flipped = F.expr("IF(year(fix_date) < 2023, status, IF(status IS NULL, 'H', NULL))")
-    spark.read.parquet(f"{sample_folder}/locations.parquet").withColumn("status", flipped).write.parquet(f"{tmp_path}/locations.parquet")
-    assert values(ecology.predict_hidden_fixes(spark, str(tmp_path)), "fix_id", "score") == values(scored, "fix_id", "score")
+    locations = spark.read.parquet(f"{sample_folder}/locations.parquet")
+    locations.withColumn("status", flipped).write.parquet(f"{tmp_path}/locations.parquet")
+    rescored = ecology.predict_hidden_fixes(spark, str(tmp_path))
+    assert values(rescored, "fix_id", "score") == values(scored, "fix_id", "score")
 
 
 def test_exits_are_predicted(spark, sample_folder):
@@ -37,7 +50,8 @@ def test_exits_are_predicted(spark, sample_folder):
 
 
 def test_exit_features_do_not_depend_on_later_fixes(spark):
-    geofence, past = Geofence(frame(spark, "boundaries", [boundary("park", [SQUARE])])), [fix(1, OUTSIDE), fix(2, (9.99, 5))]
+    geofence = Geofence(frame(spark, "boundaries", [boundary("park", [SQUARE])]))
+    past = [fix(1, OUTSIDE), fix(2, (9.99, 5))]
     features = [feature.value for feature in boundary_exit.FEATURES]
     stays, leaves = (
         values(boundary_exit.examples(frame(spark, "locations", [*past, later]), geofence), "exits", *features)
@@ -58,7 +72,10 @@ def test_a_stored_model_scores_like_the_trained_one(spark, tmp_path):
     model = classifier.train(examples, hidden_fixes.FEATURES, hidden_fixes.LABEL)
     model.save(str(tmp_path / "model"))
 
-    fresh, stored = (classifier.score(examples, hidden_fixes.FEATURES, one) for one in (model, classifier.load(str(tmp_path / "model"))))
+    fresh, stored = (
+        classifier.score(examples, hidden_fixes.FEATURES, one)
+        for one in (model, classifier.load(str(tmp_path / "model")))
+    )
     assert values(stored, "fix_id", "score") == values(fresh, "fix_id", "score")
     assert values(stored.where("score > 0.5"), "fix_id") == list(range(5, 200, 10))
 

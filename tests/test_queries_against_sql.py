@@ -22,7 +22,9 @@ TIGHT_LIMITS = {TASK_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJ
 
 def run_selected(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> dict[str, Future]:
     """Run, a few at a time, the queries of all selected tests that use the calling fixture."""
-    names: Sequence[str] = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    names: Sequence[str] = [
+        item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames
+    ]
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
 

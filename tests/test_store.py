@@ -41,6 +41,7 @@ def test_an_earlier_snapshot_stays_readable(spark, store):
     first = store.snapshot().commit(appending(spark, 1))
     first.commit(Update(replace={LEDGER: first[LEDGER].selectExpr("fix_id + 10 AS fix_id")}), appending(spark, 2))
     assert (values(first[LEDGER], "fix_id"), values(store.snapshot()[LEDGER], "fix_id")) == ([1], [2, 11])
+    assert store.leftovers() == first.paths(LEDGER)
 
 
 def test_the_second_of_two_concurrent_runs_is_refused(spark, store):

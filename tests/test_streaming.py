@@ -11,7 +11,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, run_duckdb
-from tests.support.tables import ALSO_INSIDE, INSIDE, OUTSIDE, SQUARE, arrow_table, at, boundary, change, fix, frame, movement, values
+from tests.support.tables import (
+    ALSO_INSIDE,
+    INSIDE,
+    OUTSIDE,
+    SQUARE,
+    arrow_table,
+    at,
+    boundary,
+    change,
+    fix,
+    frame,
+    movement,
+    values,
+)
 from trackfence.model import LOCATION, MOVEMENT
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.rules import project_list
@@ -73,15 +86,23 @@ def test_a_stream_appends_what_a_sync_would(spark, sample_folder, kind):
 
 
 @pytest.mark.parametrize("failing_store", [DiesBeforeCommit, DiesAfterCommit])
-def test_a_batch_that_is_replayed_after_a_failure_is_published_once(spark, store, geofence, park, deliver, failing_store):
+def test_a_batch_that_is_replayed_after_a_failure_is_published_once(
+    spark, store, geofence, park, deliver, failing_store
+):
     create_tables(store)
     first = [movement(5), movement(5), movement(6, speed=None)]
     with pytest.raises(StreamingQueryException):
-        publish_arrivals(deliver("movements", first), MOVEMENT, geofence, park, failing_store(spark, store.folder)).awaitTermination()
-    publish_arrivals(deliver("movements", [*first, movement(-9000)]), MOVEMENT, geofence, park, store).awaitTermination()
+        publish_arrivals(
+            deliver("movements", first), MOVEMENT, geofence, park, failing_store(spark, store.folder)
+        ).awaitTermination()
+    publish_arrivals(
+        deliver("movements", [*first, movement(-9000)]), MOVEMENT, geofence, park, store
+    ).awaitTermination()
 
     state = store.snapshot()
-    assert values(state[MOVEMENT.published], "row_id", "start_date", "speed_t") == [(1, at(5), "0.5"), (2, at(-9000), "0.5")]
+    assert values(state[MOVEMENT.published], "row_id", "start_date", "speed_t") == [
+        (1, at(5), "0.5"), (2, at(-9000), "0.5")
+    ]
     assert values(state[MOVEMENT.ledger], "start_date") == [at(-9000), at(5)]
     assert values(state[QUARANTINE], "start_date") == [at(6)]
 
@@ -91,7 +112,9 @@ def test_a_batch_that_is_replayed_after_a_failure_is_counted_once(spark, store,
     first = deliver("locations", [fix(1), fix(2, OUTSIDE), fix(3, hour=A_MONTH)])
     with pytest.raises(StreamingQueryException):
         live_views.count_fixes_daily(first, geofence, failing_store(spark, store.folder)).awaitTermination()
-    live_views.count_fixes_daily(deliver("locations", [fix(4, None), fix(5, OUTSIDE, status="")]), geofence, store).awaitTermination()
+    live_views.count_fixes_daily(
+        deliver("locations", [fix(4, None), fix(5, OUTSIDE, status="")]), geofence, store
+    ).awaitTermination()
     assert values(live_views.DAILY_COUNTS.read(store.snapshot()), "*") == [
         ("park", at(0).date(), 4, 1, 1, 1),
         ("park", at(A_MONTH).date(), 1, 0, 0, 0),
@@ -105,13 +128,19 @@ def test_late_changes_neither_undo_newer_ones_nor_revive_a_deleted_fix(spark, st
         ([change(6, "update", 0, fix(2, status="H")), change(8, "update", 0, fix(3, OUTSIDE))], [(2, 6, 7)]),
     ]
     for changes, expected in batches:
-        live_views.fill_live_locations(frame(spark, "locations", [fix(1), fix(2), fix(3), fix(4, None)]), geofence, park, store)
-        live_views.follow_location_changes(deliver("location_changes", changes), geofence, park, store).awaitTermination()
+        live_views.fill_live_locations(
+            frame(spark, "locations", [fix(1), fix(2), fix(3), fix(4, None)]), geofence, park, store
+        )
+        live_views.follow_location_changes(
+            deliver("location_changes", changes), geofence, park, store
+        ).awaitTermination()
         assert values(live_views.LIVE_LOCATIONS.read(store.snapshot()), "fix_id", "geom.lon", "change_id") == expected
 
 
 def test_the_latest_position_ignores_late_and_withheld_fixes(store, geofence, park, deliver):
-    batches = [([fix(1, hour=5), fix(2, hour=5)], 2), ([fix(3, hour=1), fix(8, OUTSIDE), fix(9, None)], 2), ([fix(6)], 6)]
+    batches = [
+        ([fix(1, hour=5), fix(2, hour=5)], 2), ([fix(3, hour=1), fix(8, OUTSIDE), fix(9, None)], 2), ([fix(6)], 6)
+    ]
     for fixes, expected in batches:
         live_views.track_latest_positions(deliver("locations", fixes), geofence, park, store).awaitTermination()
         assert values(live_views.LATEST_POSITIONS.read(store.snapshot()), "fix_id") == [expected]
@@ -135,7 +164,8 @@ def test_late_fixes_add_change_and_cancel_alerts(store, geofence, deliver):
 
 def test_folding_upserts_into_a_live_table_keeps_its_rows(spark, store):
     table, state, expected = replace(live_views.LATEST_POSITIONS, fold_after=2), store.snapshot(), {}
-    for fix_id, (animal, status) in enumerate([("a", None), ("b", None), ("a", "H"), ("b", None), ("c", None), ("a", None)]):
+    upserts = [("a", None), ("b", None), ("a", "H"), ("b", None), ("c", None), ("a", None)]
+    for fix_id, (animal, status) in enumerate(upserts):
         rows = frame(spark, "locations", [fix(fix_id, animal=animal, status=status)])
         state = state.commit(table.upsert(state, rows, deleted="status IS NOT NULL"))
         expected[animal] = None if status else fix_id

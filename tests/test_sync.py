@@ -45,7 +45,9 @@ def test_a_first_run_publishes_and_a_second_writes_nothing(spark, store):
     assert values(first.report(), "*") == [("location", 0, 0, 0, 2, 2, 2), ("movement", 0, 0, 1, 1, 1, 1)]
     assert first.unfenced_projects == ["unbounded"]
     assert values(first.state[LOCATION.published], "row_id", "fix_id", "geom.srid") == [(1, 1, 4326), (2, 2, 4326)]
-    assert values(first.state[MOVEMENT.published], "row_id", "duration_t", "distance_t", "speed_t") == [(1, "1.0", "12.3", "0.5")]
+    assert values(first.state[MOVEMENT.published], "row_id", "duration_t", "distance_t", "speed_t") == [
+        (1, "1.0", "12.3", "0.5")
+    ]
     assert values(first.state[MOVEMENT.ledger], "start_date") == [at(1)]
     assert values(first.state[QUARANTINE], "start_date") == [at(2)]
 

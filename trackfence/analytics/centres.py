@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackfence.functions.sphere import EARTH_RADIUS_M, Position, Vector, bearing, distance_m, position_of, unit_vector
 from trackfence.model import ANIMAL
 from trackfence.operators.publishing import mapped_fixes
-from trackfence.operators.tracks import animals_with_long_tracks
+from trackfence.operators.skew import HeavyKeys
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.workspace import materialize, materialize_counting
 
@@ -28,15 +28,17 @@ SAME_PLACE = 1e-9
 WIDE_RANGE = 0.1
 
 _HERE = Position("lon", "lat")
+_MEDIAN = "project_id string, animal_id string, n_fixes bigint, x double, y double, z double, angle double"
 
 
 def range_centres(published_locations: DataFrame) -> DataFrame:
     """For each animal, the place with the least mean distance to its fixes, and that distance."""
-    points = mapped_fixes(published_locations).selectExpr(*ANIMAL, *_HERE, *unit_vector(_HERE).columns(), "1L AS weight")
-    long_tracks = animals_with_long_tracks(published_locations)
-    if long_tracks is None:
+    fixes = mapped_fixes(published_locations)
+    points = fixes.selectExpr(*ANIMAL, *_HERE, *unit_vector(_HERE).columns(), "1L AS weight")
+    long_tracks = HeavyKeys(published_locations, ANIMAL)
+    if not long_tracks:
         return _solve(points)
-    short, long = (points.join(long_tracks, ANIMAL, how) for how in ("left_anti", "left_semi"))
+    short, long = long_tracks.split(points)
     return _solve(short).unionByName(_solve_from_summaries(long))
 
 
@@ -45,7 +47,7 @@ def _solve(points: DataFrame) -> DataFrame:
     return (
         points.select(*ANIMAL, "x", "y", "z", "weight")
         .groupBy(*ANIMAL)
-        .applyInArrow(_median, "project_id string, animal_id string, n_fixes bigint, x double, y double, z double, angle double")
+        .applyInArrow(_median, _MEDIAN)
         .selectExpr(*ANIMAL, "n_fixes", *centre.columns(), f"angle * {EARTH_RADIUS_M}D AS mean_distance_m")
     )
 
@@ -59,19 +61,8 @@ def _solve_from_summaries(points: DataFrame) -> DataFrame:
     """
     mean_direction = position_of(Vector("avg(x)", "avg(y)", "avg(z)"))
     guesses, counts = materialize_counting(points.groupBy(*ANIMAL).agg(F.expr(f"{mean_direction.struct()} AS guess")))
-    guess = Position.of("guess")
     for _ in range(MAX_PASSES):
-        cells = materialize(
-            points.join(broadcast_if_small(guesses, counts["rows"]), ANIMAL)
-            .selectExpr("*", f"{distance_m(guess, _HERE)} AS metres")
-            .groupBy(
-                *ANIMAL,
-                "guess",
-                F.expr(f"floor(log1p(metres) / {CELL_SIZE})"),
-                F.expr(f"floor(radians({bearing(guess, _HERE)}) / {CELL_SIZE})"),
-            )
-            .agg(*(F.avg(axis).alias(axis) for axis in "xyz"), F.count("*").alias("weight"), F.sum("metres").alias("metres"))
-        )
+        cells = materialize(_summarise(points.join(broadcast_if_small(guesses, counts["rows"]), ANIMAL)))
         exact = cells.groupBy(*ANIMAL, "guess").agg(F.expr("sum(metres) / sum(weight) AS exact_m"))
         solved, counts = materialize_counting(
             exact.join(_solve(cells), ANIMAL), open=f"exact_m > mean_distance_m * {1 + TOLERANCE} + 0.1"
@@ -82,6 +73,21 @@ def _solve_from_summaries(points: DataFrame) -> DataFrame:
     return solved.selectExpr(*ANIMAL, "n_fixes", "guess.*", "exact_m AS mean_distance_m")
 
 
+def _summarise(points: DataFrame) -> DataFrame:
+    """The centroid and weight of each cell around ``guess``, and the summed ``metres`` to its points."""
+    guess = Position.of("guess")
+    ring, sector = f"floor(log1p(metres) / {CELL_SIZE})", f"floor(radians({bearing(guess, _HERE)}) / {CELL_SIZE})"
+    return (
+        points.selectExpr("*", f"{distance_m(guess, _HERE)} AS metres")
+        .groupBy(*ANIMAL, "guess", F.expr(ring), F.expr(sector))
+        .agg(
+            *(F.avg(axis).alias(axis) for axis in Vector._fields),
+            F.count("*").alias("weight"),
+            F.sum("metres").alias("metres"),
+        )
+    )
+
+
 def _median(animal: pa.Table) -> pa.Table:
     ordered = animal.sort_by([(axis, "ascending") for axis in "xyz"])
     points = np.column_stack([ordered[axis].to_numpy() for axis in "xyz"])

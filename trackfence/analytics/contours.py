@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackfence.analytics.outlines import outline_cells
 from trackfence.functions.sphere import Position, Vector, bearing, destination, distance_m, position_of, unit_vector
 from trackfence.functions.wkt import vertices_text
 from trackfence.model import ANIMAL
 from trackfence.operators.geofence import ALLOWED, Geofence
 from trackfence.operators.publishing import mapped_fixes
-from trackfence.runtime.limits import broadcast_if_small
-from trackfence.runtime.workspace import materialize, materialize_counting
+from trackfence.operators.skew import join_per_key
+from trackfence.runtime.workspace import materialize
 
 # With fewer fixes or a narrower kernel, a contour would point at single positions.
 MIN_FIXES = 5
@@ -31,9 +31,12 @@ DENSITY_STEPS = 100
 OUTLINE_REACH = 0.8
 
 _HERE, _CENTRE = Position("lon", "lat"), Position.of("centre")
+_CONTOUR = ["grid", "pct"]
 
 
-def kernel_contours(published_locations: DataFrame, geofence: Geofence, percents: Sequence[int] = (50, 95)) -> DataFrame:
+def kernel_contours(
+    published_locations: DataFrame, geofence: Geofence, percents: Sequence[int] = (50, 95)
+) -> DataFrame:
     """For each animal and ``pct``, the densest region that holds that share of its smoothed fixes.
 
     Fixes are counted on a sparse grid around the animal and blurred with a Gaussian kernel. The densest
@@ -42,45 +45,40 @@ def kernel_contours(published_locations: DataFrame, geofence: Geofence, percents
     MULTIPOLYGON, or null if nothing is. Every step up to the outline is an aggregation or a join.
     """
     fixes = materialize(mapped_fixes(published_locations).select(*ANIMAL, *_HERE))
-    charts, counts = materialize_counting(_charts(fixes))
-    charts = broadcast_if_small(charts, counts["rows"])
-    density = materialize(_density(fixes.join(charts, ANIMAL)))
-
-    contour = [*ANIMAL, "pct"]
-    cutoffs = _cutoffs(density, percents)
-    chosen = (
-        density.join(cutoffs, ANIMAL)
-        .where("step >= cutoff")
-        .join(charts, ANIMAL)
-        .selectExpr(*contour, "x", "y", "share", "cell_m", f"{destination(_CENTRE, 'x * cell_m', 'y * cell_m').struct()} AS geom")
+    grids = materialize(_lay_grids(fixes).withColumn("grid", F.monotonically_increasing_id()))
+    density = materialize(_smooth(join_per_key(fixes, grids, ANIMAL)))
+
+    middle = destination(_CENTRE, "x * cell_m", "y * cell_m")
+    dense = (
+        join_per_key(density, grids.join(_cutoffs(density, percents), "grid"), ["grid"])
+        .where("step >= array_min(cutoffs.step)")
+        .selectExpr("*", f"{middle.struct()} AS geom")
     )
     shown = materialize(
-        geofence.measure_border(chosen, f"(cell_m * {OUTLINE_REACH})")
+        geofence.measure_border(dense, f"cell_m * {OUTLINE_REACH}")
         .where(f"{ALLOWED} AND border_m IS NULL")
-        .select(*contour, "x", "y", "share")
+        .selectExpr("*", "explode(cutoffs) AS cutoff")
+        .where("step >= cutoff.step")
+        .select("grid", "cutoff.pct", "x", "y", "share")
     )
-
-    vertex = destination(_CENTRE, "corner[0] * cell_m / 2", "corner[1] * cell_m / 2")
-    rounded = Position(f"round({vertex.lon}, 6)", f"round({vertex.lat}, 6)").struct()
-    ring = vertices_text(f"transform(ring, corner -> {rounded})")
-    polygon = f"concat('(', array_join(transform(rings, ring -> {ring}), ', '), ')')"
     return (
-        charts.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS pct")
-        .join(shown.groupBy(*contour).agg(F.sum("share").alias("share")), contour, "left")
-        .join(_outlines(shown), contour, "left")
+        grids.withColumn("pct", F.explode(F.lit(list(percents))))
+        .join(shown.groupBy(*_CONTOUR).agg(F.sum("share").alias("share")), _CONTOUR, "left")
+        .join(outline_cells(shown, _CONTOUR), _CONTOUR, "left")
         .selectExpr(
-            *contour,
+            *ANIMAL,
+            "pct",
             "n_fixes",
             f"cell_m * {CELLS_PER_BANDWIDTH} AS bandwidth_m",
             "coalesce(share, 0) AS shown_share",
-            "coalesce(n_cells, 0) * pow(cell_m / 1000, 2) AS area_km2",
-            f"concat('MULTIPOLYGON (', array_join(transform(polygons, rings -> {polygon}), ', '), ')') AS contour_wkt",
+            "coalesce(area, 0) * pow(cell_m / 1000, 2) AS area_km2",
+            f"{_multipolygon_text()} AS contour_wkt",
         )
     )
 
 
-def _charts(fixes: DataFrame) -> DataFrame:
-    """Each animal's grid: its ``centre`` and ``cell_m``.
+def _lay_grids(fixes: DataFrame) -> DataFrame:
+    """The ``centre`` and ``cell_m`` of each animal's grid.
 
     The bandwidth follows Silverman's rule for two dimensions. The spread is taken from the median
     distance to the centre, which wild points don't inflate.
@@ -90,92 +88,53 @@ def _charts(fixes: DataFrame) -> DataFrame:
     spread = f"percentile_approx({distance_m(_CENTRE, _HERE)}, 0.5) / sqrt(2 * ln(2))"
     bandwidth = f"greatest({spread} * pow(n_fixes, -1 / 6), {MIN_BANDWIDTH_M})"
     return (
-        fixes.join(centres.where(f"n_fixes >= {MIN_FIXES}"), ANIMAL)
+        join_per_key(fixes, centres.where(f"n_fixes >= {MIN_FIXES}"), ANIMAL)
         .groupBy(*ANIMAL, "centre", "n_fixes")
         .agg(F.expr(f"{bandwidth} / {CELLS_PER_BANDWIDTH} AS cell_m"))
     )
 
 
-def _density(charted_fixes: DataFrame) -> DataFrame:
+def _smooth(fixes_on_grids: DataFrame) -> DataFrame:
     """Each cell's ``share`` of an animal's smoothed fixes. The kernel is applied one axis at a time."""
     offsets = np.arange(-KERNEL_CELLS, KERNEL_CELLS + 1)
     weights = np.exp(-((offsets / CELLS_PER_BANDWIDTH) ** 2) / 2)
     kernel = ", ".join(f"({offset}, {weight}D)" for offset, weight in zip(offsets, weights / weights.sum()))
 
     cells_away, course = f"{distance_m(_CENTRE, _HERE)} / cell_m", f"radians({bearing(_CENTRE, _HERE)})"
-    cells = charted_fixes.groupBy(
-        *ANIMAL,
+    cells = fixes_on_grids.groupBy(
+        "grid",
         F.expr(f"CAST(rint({cells_away} * sin({course})) AS INT) AS x"),
         F.expr(f"CAST(rint({cells_away} * cos({course})) AS INT) AS y"),
     ).agg(F.expr("count(*) / max(n_fixes) AS share"))
-    for along, across in ("xy", "yx"):
+    for along, across in (("x", "y"), ("y", "x")):
+        # A line of cells is blurred within its task, so the rows are shuffled before they multiply.
         cells = (
-            cells.selectExpr("*", f"inline(array({kernel})) AS (shift, weight)")
-            .groupBy(*ANIMAL, across, F.expr(f"{along} + shift AS {along}"))
+            cells.repartition("grid", across)
+            .selectExpr("*", f"inline(array({kernel})) AS (shift, weight)")
+            .groupBy("grid", across, F.expr(f"{along} + shift AS {along}"))
             .agg(F.expr("sum(share * weight) AS share"))
         )
     return cells.selectExpr("*", f"floor(ln(share) * {DENSITY_STEPS}) AS step")
 
 
 def _cutoffs(density: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """The highest density step whose cells, with all denser ones, hold each percentage.
+    """For each grid and ``pct``, the highest ``step`` whose cells, with all denser ones, hold that much.
 
-    The window runs over an animal's steps, of which there are a few thousand at most.
+    The window runs over a grid's steps, of which there are a few thousand at most.
     """
-    downwards = Window.partitionBy(*ANIMAL).orderBy(F.desc("step"))
+    cutoffs = ", ".join(f"struct({pct} AS pct, max(IF(held >= {pct / 100}, step, NULL)) AS step)" for pct in percents)
     return (
-        density.groupBy(*ANIMAL, "step")
+        density.groupBy("grid", "step")
         .agg(F.sum("share").alias("share"))
-        .withColumn("held", F.sum("share").over(downwards))
-        .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS pct")
-        .where("held * 100 >= pct")
-        .groupBy(*ANIMAL, "pct")
-        .agg(F.max("step").alias("cutoff"))
+        .withColumn("held", F.sum("share").over(Window.partitionBy("grid").orderBy(F.desc("step"))))
+        .groupBy("grid")
+        .agg(F.expr(f"array({cutoffs}) AS cutoffs"))
     )
 
 
-def _outlines(cells: DataFrame) -> DataFrame:
-    """The ``polygons`` around each contour's cells, in half cells, and their area in ``n_cells``.
-
-    A side that two cells share cancels out, so only the sides on the outline reach the tracing task.
-    """
-    contour = [*ANIMAL, "pct"]
-    sides = (
-        cells.selectExpr("*", "inline(array((1, 0), (0, 1), (-1, 0), (0, -1))) AS (out_x, out_y)")
-        .groupBy(*contour, F.expr("2 * x + out_x AS x"), F.expr("2 * y + out_y AS y"))
-        .agg(F.sum("out_x").alias("out_x"), F.sum("out_y").alias("out_y"))
-        .where("out_x != 0 OR out_y != 0")
-    )
-    traced = "project_id string, animal_id string, pct int, n_cells double, polygons array<array<array<array<double>>>>"
-    return sides.groupBy(*contour).applyInArrow(_trace, traced)
-
-
-def _trace(sides: pa.Table) -> pa.Table:
-    """Link the middles of cell sides into rings, and give each hole to the smallest ring around it."""
-    middles, outwards = ((sides[f"{name}x"].to_numpy() + 1j * sides[f"{name}y"].to_numpy()) for name in ("", "out_"))
-    order = np.argsort(middles)
-    facing = dict(zip(middles[order].tolist(), outwards[order].tolist()))
-
-    rings, visited = [], set()
-    for here in facing:
-        ring = []
-        while here not in visited:
-            visited.add(here)
-            ring.append(here)
-            # With the region on the left, try a left turn, straight on, then a right turn.
-            here = next(here + facing[here] * move for move in (1j - 1, 2j, 1j + 1) if here + facing[here] * move in facing)
-        if ring:
-            rings.append(np.array([*ring, ring[0]]))
-
-    def area(ring: np.ndarray) -> float:
-        return (ring[:-1].conj() * ring[1:]).imag.sum() / 2
-
-    def surrounds(ring: np.ndarray, point: complex) -> bool:
-        return np.angle((ring[1:] - point) / (ring[:-1] - point)).sum() > np.pi
-
-    polygons = [[ring] for ring in sorted(rings, key=area) if area(ring) > 0]
-    for hole in (ring for ring in rings if area(ring) < 0):
-        next(polygon for polygon in polygons if surrounds(polygon[0], hole[0])).append(hole)
-    corners = [[np.column_stack([ring.real, ring.imag]).tolist() for ring in polygon] for polygon in polygons]
-    contour = {name: sides[name][:1] for name in [*ANIMAL, "pct"]}
-    return pa.table({**contour, "n_cells": [sum(map(area, rings)) / 4], "polygons": [corners]})
+def _multipolygon_text() -> str:
+    lon, lat = destination(_CENTRE, "corner[0] * cell_m", "corner[1] * cell_m")
+    vertex = Position(f"round({lon}, 6)", f"round({lat}, 6)").struct()
+    ring = vertices_text(f"transform(ring, corner -> {vertex})")
+    polygon = f"concat('(', array_join(transform(rings, ring -> {ring}), ', '), ')')"
+    return f"concat('MULTIPOLYGON (', array_join(transform(polygons, rings -> {polygon}), ', '), ')')"

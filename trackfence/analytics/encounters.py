@@ -10,6 +10,7 @@ from trackfence.functions.times import whole_seconds
 from trackfence.model import ANIMAL
 from trackfence.operators.components import connected_components
 from trackfence.operators.rules import VISIBLE
+from trackfence.operators.skew import join_per_key
 from trackfence.operators.tallies import tally
 from trackfence.runtime.workspace import materialize
 
@@ -60,7 +61,9 @@ def meetings(locations: DataFrame, max_metres: float = 200, max_seconds: int = 6
         .join(hosts, ["cell", "b", "lot"])
         .where(f"abs(guest.fix_date - host.fix_date) <= INTERVAL {max_seconds} SECONDS")
         .where(f"{distance_m(Position.of('guest'), Position.of('host'))} <= {max_metres}")
-        .selectExpr("a", "b", "least(guest.fix_date, host.fix_date) AS met_at", "guest.n_fixes * host.n_fixes AS n_pairs")
+        .selectExpr(
+            "a", "b", "least(guest.fix_date, host.fix_date) AS met_at", "guest.n_fixes * host.n_fixes AS n_pairs"
+        )
     )
 
 
@@ -68,8 +71,17 @@ def encounters(locations: DataFrame, max_metres: float = 200, max_seconds: int =
     """One row per pair of animals that met: how many pairs of fixes did, and the first and last time."""
     return (
         meetings(locations, max_metres, max_seconds)
-        .groupBy(*(F.expr(f"{side}.{part}_id AS {part}_{side}") for side in "ab" for part in ("project", "animal")))
-        .agg(F.sum("n_pairs").alias("n_meetings"), F.min("met_at").alias("first_met"), F.max("met_at").alias("last_met"))
+        .groupBy(
+            F.expr("a.project_id AS project_a"),
+            F.expr("a.animal_id AS animal_a"),
+            F.expr("b.project_id AS project_b"),
+            F.expr("b.animal_id AS animal_b"),
+        )
+        .agg(
+            F.sum("n_pairs").alias("n_meetings"),
+            F.min("met_at").alias("first_met"),
+            F.max("met_at").alias("last_met"),
+        )
     )
 
 
@@ -78,11 +90,12 @@ def contact_groups(locations: DataFrame, max_metres: float = 200, max_seconds: i
     links = materialize(meetings(locations, max_metres, max_seconds).select("a", "b").distinct())
     members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("group_size"))
+    grouped = join_per_key(members, groups, ["component"]).selectExpr("node.*", "smallest", "group_size")
     contacts = tally(links.selectExpr("inline(array(a, b))"), ANIMAL, n_contacts="true")
     return (
         locations.select(*ANIMAL)
         .distinct()
-        .join(members.join(groups, "component").selectExpr("node.*", "smallest", "group_size"), ANIMAL, "left")
+        .join(grouped, ANIMAL, "left")
         .join(contacts, ANIMAL, "left")
         .selectExpr(
             *ANIMAL,

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfence.model import ANIMAL
-from trackfence.operators.components import connected_components
 from trackfence.operators.publishing import mapped_fixes
-from trackfence.runtime.workspace import materialize
 
 CELLS_PER_DEGREE = 128
 
@@ -27,9 +25,10 @@ def tile_counts(published_locations: DataFrame, max_zoom: int = 14) -> DataFrame
         return f"CAST(least(greatest({share} * {n_tiles}, 0D), {n_tiles - 1}D) AS INT)"
 
     northing = "sign(lat) * asinh(tan(radians(abs(lat))))"
+    x, y = tile("(lon + 180) / 360"), tile(f"(1 - {northing} / pi()) / 2")
     finest = (
         mapped_fixes(published_locations)
-        .groupBy(*ANIMAL, F.expr(f"{tile('(lon + 180) / 360')} AS x"), F.expr(f"{tile(f'(1 - {northing} / pi()) / 2')} AS y"))
+        .groupBy(*ANIMAL, F.expr(f"{x} AS x"), F.expr(f"{y} AS y"))
         .agg(F.count("*").alias("n_fixes"), F.max("fix_date").alias("last_fix_date"))
     )
     return (
@@ -48,6 +47,8 @@ def coverage(published_locations: DataFrame) -> DataFrame:
 
     The overall figures merge the monthly sketches, so the table is read once.
     """
+    cell = f"xxhash64({cell_of('geom.lon')}, {cell_of('geom.lat')})"
+    periods = "array(format_string('%04d-%02d', year(month), month(month)), 'all')"
     months = (
         published_locations.where("geom IS NOT NULL")
         .groupBy("project_id", F.trunc("fix_date", "month").alias("month"))
@@ -55,11 +56,11 @@ def coverage(published_locations: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             # A sketch would skip an empty id, but not its hash.
             F.hll_sketch_agg(F.xxhash64("animal_id"), SKETCH_BITS).alias("animals"),
-            F.hll_sketch_agg(F.expr(f"xxhash64({_cell('geom.lon')}, {_cell('geom.lat')})"), SKETCH_BITS).alias("cells"),
+            F.hll_sketch_agg(F.expr(cell), SKETCH_BITS).alias("cells"),
         )
     )
     return (
-        months.selectExpr("*", "explode(array(format_string('%04d-%02d', year(month), month(month)), 'all')) AS period")
+        months.selectExpr("*", f"explode({periods}) AS period")
         .groupBy("project_id", "period")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -69,47 +70,6 @@ def coverage(published_locations: DataFrame) -> DataFrame:
     )
 
 
-def hotspots(published_locations: DataFrame) -> DataFrame:
-    """Merge touching cells that hold more fixes than their project's mean occupied cell.
-
-    A hotspot is named by its smallest cell. Cells touch by an edge or a corner, also across the 180th
-    meridian.
-    """
-    cell = ["project_id", "cell_x", "cell_y"]
-    visits = materialize(
-        mapped_fixes(published_locations)
-        .groupBy(*ANIMAL, F.expr(f"{_wrapped(_cell('lon'))} AS cell_x"), F.expr(f"{_cell('lat')} AS cell_y"))
-        .agg(F.count("*").alias("n_fixes"))
-    )
-    cells = visits.groupBy(*cell).agg(F.sum("n_fixes").alias("n_fixes"))
-    # A whole number exceeds the mean exactly if it exceeds the mean rounded down.
-    means = cells.groupBy("project_id").agg(F.expr("sum(n_fixes) DIV count(*) AS mean"))
-    busy = materialize(cells.join(means, "project_id").where("n_fixes > mean").select(*cell))
-
-    neighbours = busy.selectExpr("struct(*) AS a", "inline(array((0, 1), (1, -1), (1, 0), (1, 1))) AS (dx, dy)").selectExpr(
-        "a", "a.project_id", f"{_wrapped('a.cell_x + dx')} AS cell_x", "a.cell_y + dy AS cell_y"
-    )
-    links = neighbours.join(busy, cell).select("a", F.struct(*cell).alias("b"))
-    lone = busy.selectExpr("struct(*) AS a", "struct(*) AS b")
-    return (
-        connected_components(links.union(lone))
-        .selectExpr("node.*", "component")
-        .join(visits, cell)
-        .groupBy("project_id", "component")
-        .agg(
-            F.expr("min(struct(cell_x, cell_y)) AS smallest"),
-            F.count_distinct("cell_x", "cell_y").alias("n_cells"),
-            F.sum("n_fixes").alias("n_fixes"),
-            F.count_distinct("animal_id").alias("n_animals"),
-        )
-        .selectExpr("project_id", "smallest.*", "n_cells", "n_fixes", "n_animals")
-    )
-
-
-def _cell(degrees: str) -> str:
+def cell_of(degrees: str) -> str:
+    """SQL for the column or row of the grid in which a longitude or latitude lies."""
     return f"CAST(floor({degrees} * {CELLS_PER_DEGREE}) AS INT)"
-
-
-def _wrapped(cell_x: str) -> str:
-    half_turn = 180 * CELLS_PER_DEGREE
-    return f"(pmod({cell_x} + {half_turn}, {2 * half_turn}) - {half_turn})"

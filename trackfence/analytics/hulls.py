@@ -10,20 +10,44 @@ from pyspark.sql import functions as F
 from trackfence.functions.sphere import EARTH_RADIUS_M
 from trackfence.functions.wkt import vertices_text
 from trackfence.model import ANIMAL
+from trackfence.operators.skew import join_per_key
 from trackfence.operators.tracks import longest_track
 from trackfence.runtime.limits import task_rows
+from trackfence.sources.schemas import VERTEX
 
 EARTH_RADIUS_KM = EARTH_RADIUS_M / 1000
 SQUARE_METRE_KM2 = 1e-6
 
+_OUTLINE = f"project_id string, animal_id string, n_points bigint, area double, ring array<{VERTEX}>"
+
 
 def convex_ranges(published_locations: DataFrame) -> DataFrame:
     """Each animal's distinct published points, and the area and WKT outline of their convex hull.
 
-    The hull is taken on a cylindrical equal-area plane centred on the animal's first published point.
-    The hull of a set is the hull of the corners of its parts, so an animal with too many points for one
-    task is first reduced in shares.
+    The hull of a set is the hull of the corners of its parts. So if an animal has too many points for
+    one task, they are first reduced in shares.
     """
+    points = _on_equal_area_plane(published_locations)
+    limit = task_rows(points.sparkSession)
+    if longest_track(published_locations) > limit:
+        shares = points.selectExpr("*", f"pmod(xxhash64(vertex), ceil(n_points / {limit})) AS share")
+        points = shares.groupBy(*ANIMAL, "share").applyInArrow(_corners, shares.schema)
+
+    is_flat = f"area < {SQUARE_METRE_KM2}"
+    return (
+        points.groupBy(*ANIMAL)
+        .applyInArrow(_outline, _OUTLINE)
+        .selectExpr(
+            *ANIMAL,
+            "n_points",
+            f"IF({is_flat}, 0D, area) AS area_km2",
+            f"IF({is_flat}, NULL, concat('POLYGON (', {vertices_text('ring')}, ')')) AS hull_wkt",
+        )
+    )
+
+
+def _on_equal_area_plane(published_locations: DataFrame) -> DataFrame:
+    """Each distinct ``vertex`` with ``x`` and ``y`` in km, centred on the animal's first published point."""
     distinct = (
         published_locations.where("geom IS NOT NULL")
         .groupBy(*ANIMAL, "geom.lon", "geom.lat")
@@ -31,7 +55,7 @@ def convex_ranges(published_locations: DataFrame) -> DataFrame:
     )
     animals = distinct.groupBy(*ANIMAL).agg(F.count("*").alias("n_points"), F.min_by("lon", "row_id").alias("origin"))
     offset = "lon - origin + CASE WHEN lon - origin >= 180 THEN -360 WHEN lon - origin < -180 THEN 360 ELSE 0 END"
-    points = distinct.join(animals, ANIMAL).selectExpr(
+    return join_per_key(distinct, animals, ANIMAL).selectExpr(
         *ANIMAL,
         "n_points",
         "struct(lon, lat) AS vertex",
@@ -39,35 +63,21 @@ def convex_ranges(published_locations: DataFrame) -> DataFrame:
         f"{EARTH_RADIUS_KM}D * sin(radians(lat)) AS y",
     )
 
-    limit = task_rows(points.sparkSession)
-    if longest_track(published_locations) > limit:
-        shares = points.selectExpr("*", f"pmod(xxhash64(vertex), ceil(n_points / {limit})) AS share")
-        points = shares.groupBy(*ANIMAL, "share").applyInArrow(lambda share: share.take(_corners(share)), shares.schema)
-
-    outline = "project_id string, animal_id string, n_points bigint, area double, ring array<struct<lon:double,lat:double>>"
-    return (
-        points.groupBy(*ANIMAL)
-        .applyInArrow(_outline, outline)
-        .selectExpr(
-            *ANIMAL,
-            "n_points",
-            f"IF(area < {SQUARE_METRE_KM2}, 0D, area) AS area_km2",
-            f"IF(area < {SQUARE_METRE_KM2}, NULL, concat('POLYGON (', {vertices_text('ring')}, ')')) AS hull_wkt",
-        )
-    )
-
 
 def _outline(points: pa.Table) -> pa.Table:
     corners = _corners(points)
-    ring = points.take(np.r_[corners, corners[:1]])
-    x, y = (ring[axis].to_numpy() - ring[axis][0].as_py() for axis in "xy")
-    area = (x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
-    animal = {name: points[name][:1] for name in [*ANIMAL, "n_points"]}
-    return pa.table({**animal, "area": [area], "ring": pa.array([ring["vertex"].to_pylist()], pa.list_(ring["vertex"].type))})
+    ring = pa.concat_tables([corners, corners[:1]])
+    x, y = ring["x"].to_numpy(), ring["y"].to_numpy()
+    area = (x[:-1] - x[0]) @ np.diff(y) - (y[:-1] - y[0]) @ np.diff(x)
+    return (
+        points.select([*ANIMAL, "n_points"])[:1]
+        .append_column("area", pa.array([area / 2]))
+        .append_column("ring", pa.array([ring["vertex"].to_pylist()], pa.list_(ring["vertex"].type)))
+    )
 
 
-def _corners(points: pa.Table) -> np.ndarray:
-    """The row numbers of the hull's corners, anticlockwise: the lower chain, then the upper one."""
+def _corners(points: pa.Table) -> pa.Table:
+    """The corners of the hull, anticlockwise: its lower chain, then its upper one."""
     x, y = points["x"].to_numpy(), points["y"].to_numpy()
     _, west_to_east = np.unique(x + 1j * y, return_index=True)
 
@@ -79,4 +89,4 @@ def _corners(points: pa.Table) -> np.ndarray:
                 return chain
             chain = chain[np.r_[True, turns_left, True]]
 
-    return np.r_[left_turns_only(west_to_east), left_turns_only(west_to_east[::-1])[1:-1]]
+    return points.take(np.r_[left_turns_only(west_to_east), left_turns_only(west_to_east[::-1])[1:-1]])

@@ -22,6 +22,21 @@ def overview(published: DataFrame, kind: Kind) -> DataFrame:
     return published.selectExpr("count(*) AS n_rows", f"min({date}) AS first_date", f"max({date}) AS last_date")
 
 
+def extent_per_animal(published_locations: DataFrame, published_movements: DataFrame) -> DataFrame:
+    """Each animal's published fixes and movements, and the range of its fixes' dates."""
+    return (
+        published_locations.select(*ANIMAL, "fix_date")
+        .unionByName(published_movements.select(*ANIMAL), allowMissingColumns=True)
+        .groupBy(*ANIMAL)
+        .agg(
+            F.expr("count(fix_date) AS n_locations"),
+            F.expr("count_if(fix_date IS NULL) AS n_movements"),
+            F.expr("min(fix_date) AS first_fix_date"),
+            F.expr("max(fix_date) AS last_fix_date"),
+        )
+    )
+
+
 def first_created(published: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows that were published first."""
     return published.orderBy("row_id").limit(k)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from trackfence.functions.sphere import EARTH_RADIUS_M, Position, Vector, distance_to_arc_m, unit_vector
 from trackfence.model import ANIMAL, TRACK_ORDER
 from trackfence.operators.publishing import mapped_fixes
-from trackfence.operators.tracks import Tracks, animals_with_long_tracks
+from trackfence.operators.skew import HeavyKeys
+from trackfence.operators.tracks import Tracks
 from trackfence.runtime.limits import broadcast_if_small, task_rows
 from trackfence.runtime.workspace import materialize, materialize_counting
 
 _FIX = ["fix_id", "fix_date", "lon", "lat"]
+_SPAN = [*ANIMAL, "first", "last"]
 _KEPT = "project_id string, animal_id string, seq int, fix_id bigint, fix_date timestamp_ntz, lon double, lat double"
 
 
@@ -30,11 +32,63 @@ def simplify_tracks(published_locations: DataFrame, tolerance_m: float = 500) ->
     aggregation per level, until its spans fit. So the result doesn't depend on the size of a task.
     """
     fixes = mapped_fixes(published_locations).drop("row_id")
-    long_tracks = animals_with_long_tracks(published_locations)
-    if long_tracks is None:
+    long_tracks = HeavyKeys(published_locations, ANIMAL)
+    if not long_tracks:
         return _thin(fixes, ANIMAL, tolerance_m)
-    short, long = (fixes.join(long_tracks, ANIMAL, how) for how in ("left_anti", "left_semi"))
-    return _thin(short, ANIMAL, tolerance_m).unionByName(_thin_in_spans(long, tolerance_m))
+    short, long = long_tracks.split(fixes)
+    return _thin(short, ANIMAL, tolerance_m).unionByName(_LongTracks(long, tolerance_m).thin())
+
+
+class _LongTracks:
+    """Tracks that are thinned in spans. A span runs from the kept fix ``first`` to the kept fix ``last``.
+
+    Both are structs like a fix's own ``at``: its place in the track, and its unit vector.
+    """
+
+    def __init__(self, fixes: DataFrame, tolerance_m: float):
+        at = ", ".join(["place", *unit_vector(Position("lon", "lat")).columns()])
+        self._fixes = materialize(Tracks.of(fixes).with_count("place").rows.selectExpr("*", f"struct({at}) AS at"))
+        self._tolerance_m = tolerance_m
+        self._limit = max(task_rows(fixes.sparkSession), 2)
+        self._too_long = f"last.place - first.place >= {self._limit}"
+
+    def thin(self) -> DataFrame:
+        spans = self._divide()
+        in_short_spans = self._fixes_of(spans.where(f"NOT {self._too_long}")).selectExpr("*", "first.place AS span")
+        inner = _thin(in_short_spans, [*ANIMAL, "span"], self._tolerance_m).drop("seq")
+        # A long span that needed no dividing keeps just its ends.
+        ends = spans.selectExpr(*ANIMAL, "explode(array(first, last)) AS first").selectExpr("*", "first AS last")
+        outer = self._fixes_of(ends.distinct()).select(*ANIMAL, *_FIX)
+        kept = materialize(inner.union(outer).dropDuplicates(["fix_id"]))
+        return Tracks.of(kept).with_count("seq").rows.withColumn("seq", F.col("seq").cast("int"))
+
+    def _divide(self) -> DataFrame:
+        """The spans of all levels, from whole tracks down to those that fit a task."""
+        offset = distance_to_arc_m(Vector.of("at"), Vector.of("first"), Vector.of("last"))
+        halves = "inline(array(struct(first, farthest.at AS last), struct(farthest.at AS first, last)))"
+        level, levels = self._fixes.groupBy(*ANIMAL).agg(F.min("at").alias("first"), F.max("at").alias("last")), []
+        while True:
+            level, counts = materialize_counting(level, too_long=self._too_long)
+            levels.append(level)
+            if not counts["too_long"]:
+                return reduce(DataFrame.union, levels)
+            level = (
+                self._fixes_of(level.where(self._too_long))
+                .groupBy(*_SPAN)
+                .agg(F.expr(f"max(struct({offset} AS offset, -place, at)) AS farthest"))
+                .where(f"farthest.offset > {self._tolerance_m}")
+                .selectExpr(*ANIMAL, halves)
+            )
+
+    def _fixes_of(self, spans: DataFrame) -> DataFrame:
+        """Join spans to their fixes, by way of the blocks of places that they reach into."""
+        reached = f"sequence(first.place DIV {self._limit}, last.place DIV {self._limit})"
+        blocks, counts = materialize_counting(spans.selectExpr(*_SPAN, f"explode({reached}) AS block"))
+        return (
+            self._fixes.selectExpr("*", f"place DIV {self._limit} AS block")
+            .join(broadcast_if_small(blocks, counts["rows"]), [*ANIMAL, "block"])
+            .where("place BETWEEN first.place AND last.place")
+        )
 
 
 def _thin(fixes: DataFrame, group: list[str], tolerance_m: float) -> DataFrame:
@@ -48,42 +102,6 @@ def _thin(fixes: DataFrame, group: list[str], tolerance_m: float) -> DataFrame:
     return fixes.select(*group, *_FIX).groupBy(*group).applyInArrow(thin, _KEPT)
 
 
-def _thin_in_spans(fixes: DataFrame, tolerance_m: float) -> DataFrame:
-    """Thin long tracks. A span runs from the kept fix ``first`` to the kept fix ``last``."""
-    limit = max(task_rows(fixes.sparkSession), 2)
-    numbered = Tracks.of(fixes).with_count("place").rows
-    fixes = materialize(numbered.selectExpr("*", f"struct(place, {', '.join(unit_vector(Position('lon', 'lat')).columns())}) AS at"))
-    span, fits = [*ANIMAL, "first", "last"], f"last.place - first.place < {limit}"
-
-    def fixes_of(spans: DataFrame) -> DataFrame:
-        blocks = spans.selectExpr(*span, f"explode(sequence(first.place DIV {limit}, last.place DIV {limit})) AS block")
-        blocks, n = materialize_counting(blocks)
-        in_blocks = fixes.selectExpr("*", f"place DIV {limit} AS block")
-        return in_blocks.join(broadcast_if_small(blocks, n["rows"]), [*ANIMAL, "block"]).where("place BETWEEN first.place AND last.place")
-
-    offset = distance_to_arc_m(Vector.of("at"), Vector.of("first"), Vector.of("last"))
-    halves = "inline(array(struct(first, farthest.at AS last), struct(farthest.at AS first, last)))"
-    whole = fixes.groupBy(*ANIMAL).agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    spans, counts = materialize_counting(whole, too_long=f"NOT {fits}")
-    levels = [spans]
-    while counts["too_long"]:
-        divided = (
-            fixes_of(spans.where(f"NOT {fits}"))
-            .groupBy(*span)
-            .agg(F.expr(f"max(struct({offset} AS offset, -place, at)) AS farthest"))
-            .where(f"farthest.offset > {tolerance_m}")
-            .selectExpr(*ANIMAL, halves)
-        )
-        spans, counts = materialize_counting(divided, too_long=f"NOT {fits}")
-        levels.append(spans)
-
-    all_spans = reduce(DataFrame.union, levels)
-    ends = all_spans.selectExpr(*ANIMAL, "explode(array(first, last)) AS first").selectExpr("*", "first AS last").distinct()
-    inner = _thin(fixes_of(all_spans.where(fits)).selectExpr("*", "first.place AS span"), [*ANIMAL, "span"], tolerance_m)
-    kept = materialize(inner.drop("seq").union(fixes_of(ends).select(*ANIMAL, *_FIX)).dropDuplicates(["fix_id"]))
-    return Tracks.of(kept).with_count("seq").rows.withColumn("seq", F.col("seq").cast("int"))
-
-
 def _keep(points: np.ndarray, tolerance: float) -> np.ndarray:
     """Which unit vectors to keep. All spans of one level of the recursion are handled at once."""
     kept = np.zeros(len(points), dtype=bool)

@@ -48,7 +48,8 @@ def speed_classes(published_movements: DataFrame, n_classes: int = 5) -> DataFra
         finished.append(classes.where("proven").drop("proven"))
         if not counts["unproven"]:
             return reduce(DataFrame.union, finished)
-        speeds = speeds.join(broadcast_if_small(classes.where("NOT proven"), counts["unproven"]), "project_id", "left_semi")
+        unproven = broadcast_if_small(classes.where("NOT proven"), counts["unproven"])
+        speeds = speeds.join(unproven, "project_id", "left_semi")
         width /= REFINEMENT
 
 

@@ -40,10 +40,8 @@ def daily_travel(published_movements: DataFrame) -> DataFrame:
 def measure_percentiles(published_movements: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Estimate percentiles of each measure per project, from mergeable summaries of bounded size."""
     shares = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
-    summaries = published_movements.groupBy("project_id").agg(
-        F.count("*").alias("n_rows"),
-        *(F.expr(f"percentile_approx({measure}, {shares}, {PERCENTILE_ACCURACY}) AS {measure}") for measure in MEASURES),
-    )
+    estimates = [F.expr(f"percentile_approx({name}, {shares}, {PERCENTILE_ACCURACY}) AS {name}") for name in MEASURES]
+    summaries = published_movements.groupBy("project_id").agg(F.count("*").alias("n_rows"), *estimates)
     return (
         summaries.unpivot(["project_id", "n_rows"], MEASURES, "measure", "estimates")
         .selectExpr("*", f"inline(arrays_zip(array({', '.join(map(str, percents))}), estimates)) AS (pct, estimate)")
@@ -61,25 +59,16 @@ def track_lines(published_movements: DataFrame) -> DataFrame:
         "row_id", *MOVEMENT.key, "distance", f"{first_vertex()} AS tail", f"{last_vertex()} AS head"
     )
     begins = "NOT (start_date <=> previous_end)"
+    text = f"concat_ws(', ', IF({begins}, {vertex_text('tail')}, NULL), {vertex_text('head')})"
     numbered = (
         Tracks.of(first_copies(steps, MOVEMENT), STEP_ORDER, derived_from=published_movements)
         .with_earlier(previous_end=nearest("end_date"))
         .with_count("track_no", begins)
         .with_count("place")
-        .rows.selectExpr("*", f"concat_ws(', ', IF({begins}, {vertex_text('tail')}, NULL), {vertex_text('head')}) AS text", "1L AS n_movements")
+        .rows.selectExpr("*", f"{text} AS text", "1L AS n_movements", f"place DIV {MOVEMENTS_PER_STRETCH} AS stretch")
     )
-
-    def join_up(parts: DataFrame, *within: str) -> DataFrame:
-        return parts.groupBy(*ANIMAL, "track_no", *map(F.expr, within)).agg(
-            F.expr("min_by(start_date, place) AS start_date"),
-            F.expr("max_by(end_date, place) AS end_date"),
-            F.expr("sum(n_movements) AS n_movements"),
-            F.expr("sum(distance) AS distance"),
-            F.expr("array_join(sort_array(collect_list(struct(place, text))).text, ', ') AS text"),
-            F.expr("min(place) AS place"),
-        )
-
-    return join_up(join_up(numbered, f"place DIV {MOVEMENTS_PER_STRETCH}")).selectExpr(
+    stretches = _join_up(numbered, [*ANIMAL, "track_no", "stretch"])
+    return _join_up(stretches, [*ANIMAL, "track_no"]).selectExpr(
         *ANIMAL,
         "CAST(track_no AS INT) AS track_no",
         *STEP_ORDER,
@@ -87,3 +76,15 @@ def track_lines(published_movements: DataFrame) -> DataFrame:
         "distance",
         "concat('LINESTRING (', text, ')') AS wkt",
     )
+
+
+def _join_up(parts: DataFrame, whole: Sequence[str]) -> DataFrame:
+    """Merge the parts of each whole, in order of ``place``, into one part with the same columns."""
+    return parts.groupBy(*whole).agg(
+        F.expr("min_by(start_date, place) AS start_date"),
+        F.expr("max_by(end_date, place) AS end_date"),
+        F.expr("sum(n_movements) AS n_movements"),
+        F.expr("sum(distance) AS distance"),
+        F.expr("array_join(sort_array(collect_list(struct(place, text))).text, ', ') AS text"),
+        F.expr("min(place) AS place"),
+    )

@@ -24,6 +24,13 @@ from trackfence.streaming.runner import read_inbox
 
 STREAMS = ["locations", "movements", "changes", "crossings", "daily-counts", "latest-positions"]
 
+LIVE_TABLES = [
+    live_views.LIVE_LOCATIONS,
+    live_views.LATEST_POSITIONS,
+    live_views.DAILY_COUNTS,
+    crossings.CROSSING_ALERTS,
+]
+
 OPTIONS = {
     "--source": {"required": True, "help": "folder of source tables, each named <table>.parquet"},
     "--state": {"required": True, "help": "state folder with the published tables and ledgers"},
@@ -155,6 +162,13 @@ def _compact(job: Job) -> None:
     maintenance.compact(job.store)
 
 
+@command("leftovers", "--state")
+def _leftovers(job: Job) -> None:
+    """List the folders that the state no longer uses. They may be deleted while no job is running."""
+    for path in job.store.leftovers():
+        print(path)
+
+
 @command("export-map", "--state", "--to")
 def _export_map(job: Job) -> None:
     """Export the published tables as GeoJSON and as counts per map tile, and print where they are."""
@@ -205,13 +219,17 @@ def _query(job: Job) -> None:
     if job.options.with_state:
         state = StateStore(job.spark, job.options.with_state).snapshot()
         stored = {table: state.paths(table) for table in state.parts}
-    job.deliver(all_queries()[job.options.query](job.spark, ParquetSource(job.spark, job.options.source, elsewhere=stored)))
+    tables = ParquetSource(job.spark, job.options.source, elsewhere=stored)
+    job.deliver(all_queries()[job.options.query](job.spark, tables))
 
 
 @command("sql", "statement", "--state", "--output")
 def _sql(job: Job) -> None:
     """Run Spark SQL on the tables of the state folder."""
-    job.store.snapshot().create_views()
+    state = job.store.snapshot()
+    state.create_views()
+    for table in LIVE_TABLES:
+        table.read(state).createOrReplaceTempView(table.name)
     job.deliver(job.spark.sql(job.options.statement))
 
 

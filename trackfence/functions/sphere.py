@@ -97,7 +97,7 @@ def distance_m(a: Position, b: Position) -> str:
 def length_m(coords: str) -> str:
     """The length in metres of the line through an array of vertices."""
     leg = distance_m(Position.of(f"{coords}[i - 1]"), Position.of(f"{coords}[i]"))
-    return f"aggregate(sequence(1, size({coords}) - 1), 0D, (so_far, i) -> so_far + {leg})"
+    return f"aggregate(sequence(1, array_size({coords}) - 1), 0D, (so_far, i) -> so_far + {leg})"
 
 
 def bearing(a: Position, b: Position) -> str:

@@ -19,6 +19,7 @@ from trackfence.functions.geometry import first_vertex, last_vertex
 from trackfence.functions.sphere import Position, bearing
 from trackfence.model import ANIMAL, MOVEMENT, STEP_ORDER
 from trackfence.operators.publishing import first_copies
+from trackfence.operators.skew import join_per_key
 from trackfence.operators.tracks import Tracks, nearest
 from trackfence.runtime.workspace import materialize
 
@@ -88,7 +89,9 @@ def make_bursts(published_movements: DataFrame) -> DataFrame:
         f"IF({has_course}, {bearing(tail, head)}, NULL) AS course_out",
         f"IF({has_course}, {bearing(head, tail)} + 180, NULL) AS course_in",
     )
-    scales = steps.groupBy("project_id").agg(F.avg("log_speed").alias("mean"), F.stddev_pop("log_speed").alias("deviation"))
+    scales = steps.groupBy("project_id").agg(
+        F.avg("log_speed").alias("mean"), F.stddev_pop("log_speed").alias("deviation")
+    )
     follows = "start_date <=> before.end_date"
     step = f"""
         struct(
@@ -98,7 +101,7 @@ def make_bursts(published_movements: DataFrame) -> DataFrame:
         )
     """
     return materialize(
-        Tracks.of(steps.join(scales, "project_id"), STEP_ORDER, derived_from=published_movements)
+        Tracks.of(join_per_key(steps, scales, ["project_id"]), STEP_ORDER, derived_from=published_movements)
         .with_earlier(before=nearest("struct(end_date, course_in)"))
         .with_count("place")
         .rows.groupBy(*ANIMAL, F.expr(f"(place - 1) DIV {STEPS_PER_BURST} AS burst"))
@@ -159,9 +162,10 @@ def _forward_backward(bursts: pa.ListArray, model: BehaviourModel) -> tuple[np.n
     A step that doesn't follow on from the one before starts a new sequence.
     """
     steps = bursts.flatten()
-    follows, pace, straightness = (steps.field(name).to_numpy(zero_copy_only=False) for name in ("follows", "pace", "straightness"))
-    follows = follows & (np.diff(bursts.value_parent_indices().to_numpy(), prepend=-1) == 0)
-    has_turn, straightness = ~np.isnan(straightness), np.nan_to_num(straightness)
+    in_same_burst = np.diff(bursts.value_parent_indices().to_numpy(), prepend=-1) == 0
+    follows = steps.field("follows").to_numpy(zero_copy_only=False) & in_same_burst
+    pace, straightness = steps.field("pace").to_numpy(), steps.field("straightness").fill_null(0).to_numpy()
+    has_turn = steps.field("straightness").is_valid().to_numpy(zero_copy_only=False)
 
     log_fit = -(((pace[:, None] - model.pace) / model.spread) ** 2) / 2 - np.log(model.spread)
     log_fit += straightness[:, None] * model.persistence - has_turn[:, None] * np.log(np.i0(model.persistence))

@@ -19,12 +19,15 @@ class Feature(NamedTuple):
     value: str
     limits: Sequence[float]
 
-    def bin(self) -> str:
-        below = " ".join(f"WHEN {self.value} < {limit} THEN {number}" for number, limit in enumerate(self.limits, 1))
-        return f"CASE WHEN ({self.value}) IS NULL THEN 0 {below} ELSE {len(self.limits) + 1} END"
+    @property
+    def bins(self) -> range:
+        """The numbers of its bins."""
+        return range(len(self.limits) + 2)
 
-    def n_bins(self) -> int:
-        return len(self.limits) + 2
+    def bin_number(self) -> str:
+        """SQL for the number of the bin that the value falls into."""
+        below = " ".join(f"WHEN {self.value} < {limit} THEN {number}" for number, limit in enumerate(self.limits, 1))
+        return f"CASE WHEN ({self.value}) IS NULL THEN 0 {below} ELSE {self.bins[-1]} END"
 
 
 def train(examples: DataFrame, features: Sequence[Feature], label: str) -> LogisticRegressionModel:
@@ -34,14 +37,20 @@ def train(examples: DataFrame, features: Sequence[Feature], label: str) -> Logis
     that table, whose size doesn't depend on the data. One imagined example of either label keeps the
     fit defined when there are few or no real ones.
     """
-    bins = [F.expr(f"{feature.bin()} AS bin_{i}") for i, feature in enumerate(features)]
+    named = {f"bin_{i}": feature for i, feature in enumerate(features)}
+    bins = [F.expr(f"{feature.bin_number()} AS {name}") for name, feature in named.items()]
     counts = examples.groupBy(F.expr(f"CAST({label} AS DOUBLE) AS label"), *bins).count()
-    imagined = examples.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS DOUBLE)", *["0"] * len(features), "1L")
-    # A fixed order of summation makes the fit repeatable to the last digit.
-    table = counts.union(imagined).repartition(1).sortWithinPartitions(*counts.columns)
-    flags = [f"IF(bin_{i} = {number}, 1D, 0D)" for i, feature in enumerate(features) for number in range(feature.n_bins())]
-    solver = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
-    return solver.fit(materialize(table.withColumn("features", array_to_vector(F.expr(f"array({', '.join(flags)})")))))
+    imagined = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1L AS count")
+
+    flags = [f"IF({name} = {number}, 1D, 0D)" for name, feature in named.items() for number in feature.bins]
+    table = (
+        counts.unionByName(imagined, allowMissingColumns=True)
+        # A fixed order of these few thousand rows makes the fit repeatable to the last digit.
+        .repartition(1)
+        .sortWithinPartitions(*counts.columns)
+        .withColumn("features", array_to_vector(F.expr(f"array({', '.join(flags)})")))
+    )
+    return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(materialize(table))
 
 
 def load(path: str) -> LogisticRegressionModel:
@@ -50,7 +59,22 @@ def load(path: str) -> LogisticRegressionModel:
 
 
 def score(examples: DataFrame, features: Sequence[Feature], model: LogisticRegressionModel) -> DataFrame:
-    """Add ``score``: the estimated chance that the label is true."""
-    weights = iter(model.coefficients.toArray())
-    terms = [f"array({', '.join(f'{next(weights)}D' for _ in range(feature.n_bins()))})[{feature.bin()}]" for feature in features]
-    return examples.selectExpr("*", f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)}))) AS score")
+    """Add ``score``: the estimated chance that the label is true. It takes one lookup per feature."""
+    weights, terms = iter(model.coefficients.toArray()), [f"{model.intercept}D"]
+    for feature in features:
+        own_weights = ", ".join(f"{next(weights)}D" for _ in feature.bins)
+        terms.append(f"array({own_weights})[{feature.bin_number()}]")
+    return examples.selectExpr("*", f"1 / (1 + exp(-({' + '.join(terms)}))) AS score")
+
+
+def backtest(
+    examples: DataFrame, features: Sequence[Feature], label: str, known_on: str, cutoff: str, model_path: str
+) -> DataFrame:
+    """Train on the past, store the model, and score the examples whose ``fix_date`` is from ``cutoff`` on.
+
+    The past is the examples whose label was known before the cutoff, by their date in ``known_on``.
+    """
+    examples, start = materialize(examples), F.lit(cutoff).cast("timestamp_ntz")
+    model = train(examples.where(F.col(known_on) < start), features, label)
+    model.save(model_path)
+    return score(examples.where(F.col("fix_date") >= start), features, model).select("fix_id", label, "score")

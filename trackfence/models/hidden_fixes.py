@@ -7,14 +7,13 @@ collar, which keeps sending from the place where the track ends. No feature look
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackfence.functions.sphere import Position, distance_m
 from trackfence.functions.times import seconds_between
 from trackfence.model import ANIMAL, TRACK_ORDER
 from trackfence.models.classifier import Feature
 from trackfence.operators.rules import HIDDEN
-from trackfence.operators.tracks import Tracks, nearest
+from trackfence.operators.tracks import Tracks, largest, nearest
 
 LABEL = "hidden"
 
@@ -28,16 +27,16 @@ FEATURES = [
 
 def examples(locations: DataFrame) -> DataFrame:
     """Every fix with a point, with its label and the values that :data:`FEATURES` need."""
-    fixes = locations.where("geom IS NOT NULL").selectExpr(*ANIMAL, *TRACK_ORDER, "geom.lon", "geom.lat", f"{HIDDEN} AS {LABEL}")
-    ends = fixes.groupBy(*ANIMAL).agg(F.expr("max(struct(fix_date, fix_id, lon, lat)) AS track_end"))
-    neighbour = nearest("struct(fix_date, lon, lat)")
+    fixes = locations.where("geom IS NOT NULL").selectExpr(
+        *ANIMAL, *TRACK_ORDER, "geom.lon", "geom.lat", f"{HIDDEN} AS {LABEL}"
+    )
+    this_fix = "struct(fix_date, fix_id, lon, lat)"
     here, before, after = Position("lon", "lat"), Position.of("before"), Position.of("after")
     return (
         Tracks.of(fixes)
-        .with_earlier(before=neighbour)
-        .with_later(after=neighbour)
-        .rows.join(ends, ANIMAL)
-        .selectExpr(
+        .with_earlier(before=nearest(this_fix))
+        .with_later(after=nearest(this_fix), track_end=largest(this_fix))
+        .rows.selectExpr(
             "*",
             f"{distance_m(before, here)} AS metres_in",
             f"{distance_m(here, after)} AS metres_out",

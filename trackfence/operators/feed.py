@@ -47,39 +47,45 @@ def daily_ledger_changes(
     ``add`` or ``retract``, is a day on which the forced state differs from the one before. Changes are
     first reduced to one per fix and day, so a window never holds more rows than the feed has days.
     """
-    rules = RULES[LOCATION]
-    forced = f"""
-        CASE
-            WHEN {IS_DELETE} OR {rules.retraction} IS NOT NULL THEN false
-            WHEN opted_in AND {rules.may_show} THEN true
-        END
-    """
-
-    def judged(fixes: DataFrame) -> DataFrame:
-        return mark_opted_in(geofence.test_points(fixes), projects).selectExpr("*", f"{forced} AS forced")
-
-    # The greatest state counts: a change outranks the snapshot, which outranks the fix being absent.
-    absent = ledger.selectExpr("fix_id", "struct(0 AS rank, 0L AS change_id, false AS forced) AS state", "true AS tracked")
-    present = judged(locations.selectExpr("*", "'snapshot' AS op")).selectExpr(
-        "fix_id", "struct(1 AS rank, 0L AS change_id, forced) AS state"
-    )
-    changed = (
-        judged(changes)
-        .groupBy("fix_id", F.expr(f"{_DAY} AS run_date"))
-        .agg(F.expr("max(struct(2 AS rank, change_id, forced)) AS state"))
-    )
     first_day = changes.selectExpr(f"min({_DAY})").scalar()
     days = Window.partitionBy("fix_id").orderBy("run_date")
-    earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
+    last_forced = F.last("forced", ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        absent.unionByName(present, allowMissingColumns=True)
-        .unionByName(changed, allowMissingColumns=True)
+        _states(locations, changes, ledger, geofence, projects)
         .repartition("fix_id")
         .withColumn("run_date", F.coalesce("run_date", first_day))
         .groupBy("fix_id", "run_date")
         .agg(F.max("state").alias("state"), F.expr("count(tracked) > 0 AS tracked"))
         .withColumn("forced", F.max("state").over(days)["forced"])
-        .withColumn("before", F.coalesce(F.last("forced", ignorenulls=True).over(earlier_days), F.first("tracked").over(days)))
+        .withColumn("before", F.coalesce(last_forced, F.first("tracked").over(days)))
         .where("forced != before AND run_date IS NOT NULL")
         .selectExpr("run_date", "fix_id", "IF(forced, 'add', 'retract') AS action")
     )
+
+
+def _states(
+    locations: DataFrame, changes: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame
+) -> DataFrame:
+    """The states of each fix, with a ``run_date`` unless they hold from the start.
+
+    The greatest state so far is the one in force. A change outranks the snapshot, which outranks the
+    state that every ``tracked`` fix begins with, that of being absent from the source.
+    """
+    rules = RULES[LOCATION]
+    forced = f"""
+        CASE
+            WHEN {IS_DELETE} OR {rules.retraction} IS NOT NULL THEN false
+            WHEN opted_in AND {rules.may_show} THEN true
+        END
+    """
+
+    def judged(fixes: DataFrame, rank: int) -> DataFrame:
+        state = f"struct({rank} AS rank, change_id, {forced} AS forced) AS state"
+        return mark_opted_in(geofence.test_points(fixes), projects).selectExpr("*", state)
+
+    absent = ledger.selectExpr(
+        "fix_id", "struct(0 AS rank, 0L AS change_id, false AS forced) AS state", "true AS tracked"
+    )
+    present = judged(locations.selectExpr("*", "'snapshot' AS op", "0L AS change_id"), 1).select("fix_id", "state")
+    changed = judged(changes, 2).groupBy("fix_id", F.expr(f"{_DAY} AS run_date")).agg(F.max("state").alias("state"))
+    return absent.unionByName(present, allowMissingColumns=True).unionByName(changed, allowMissingColumns=True)

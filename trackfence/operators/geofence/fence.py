@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from trackfence.functions.binding import let
 from trackfence.functions.geometry import first_vertex, last_vertex
 from trackfence.functions.sphere import Position, length_m
 from trackfence.operators.constraints import ConstraintError

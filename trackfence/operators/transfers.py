@@ -31,10 +31,15 @@ def decide_outcomes(converted: DataFrame, kind: Kind, ledger: DataFrame) -> Data
     Of the sound rows with one untracked key, the first that was sent is loaded.
     """
     sound = converted.where("fault IS NULL").drop("fault")
-    firsts = mark_tracked(sound.groupBy(*kind.key).agg(F.min("transfer_id").alias("first_id")), kind, ledger)
-    outcome = "CASE WHEN tracked THEN 'tracked' WHEN transfer_id > first_id THEN 'repeat' ELSE 'loaded' END"
-    decided = sound.join(firsts, kind.key).selectExpr(*sound.columns, f"{outcome} AS outcome")
-    return decided.unionByName(converted.where("fault IS NOT NULL").withColumnRenamed("fault", "outcome"))
+    # Joining back by transfer id, not by key, keeps a key that was sent very often spread out.
+    firsts = sound.groupBy(*kind.key).agg(F.min("transfer_id").alias("transfer_id"), F.lit(True).alias("is_first"))
+    outcome = "CASE WHEN tracked THEN 'tracked' WHEN is_first THEN 'loaded' ELSE 'repeat' END"
+    return (
+        mark_tracked(sound, kind, ledger)
+        .join(firsts.drop(*kind.key), "transfer_id", "left")
+        .selectExpr(*sound.columns, f"{outcome} AS outcome")
+        .unionByName(converted.where("fault IS NOT NULL").withColumnRenamed("fault", "outcome"))
+    )
 
 
 def _convert_locations(transfers: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def _convert_movements(transfers: DataFrame) -> DataFrame:
         .when(~(fits_float("duration") & fits_float("distance") & fits_float("speed")), "bad_measure")
         .when(F.isnull("coords"), "bad_line")
     )
-    parsed = transfers.withColumns({**{name: try_parse_time(name) for name in dates}, "coords": try_parse_vertices("wkt")})
-    return parsed.select(
+    parsed = {name: try_parse_time(name) for name in dates} | {"coords": try_parse_vertices("wkt")}
+    return transfers.withColumns(parsed).select(
         "transfer_id", *ANIMAL, *dates, *MEASURES, line("coords").alias("geom"), fault.alias("fault"), "sent"
     )

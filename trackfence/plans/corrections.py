@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfence.functions.geometry import is_on_globe, point
@@ -26,8 +26,8 @@ def correct_points(corrections: DataFrame, store: StateStore) -> DataFrame:
 
     Returns the ``row_id`` and ``correction_id`` of each applied correction.
     """
-    usable = is_on_globe(F.col("lon"), F.col("lat"))
-    return _correct(corrections, store, LOCATION, usable, column="geom", value=point("lon", "lat"))
+    edits = corrections.withColumns({"usable": is_on_globe(F.col("lon"), F.col("lat")), "value": point("lon", "lat")})
+    return _correct(edits, store, LOCATION, "geom")
 
 
 def correct_speeds(corrections: DataFrame, store: StateStore) -> DataFrame:
@@ -35,28 +35,30 @@ def correct_speeds(corrections: DataFrame, store: StateStore) -> DataFrame:
 
     Returns the ``row_id`` and ``correction_id`` of each applied correction.
     """
-    return _correct(corrections, store, MOVEMENT, fits_float("speed"), column="speed", value=F.col("speed").cast("float"))
+    edits = corrections.withColumns({"usable": fits_float("speed"), "value": F.col("speed").cast("float")})
+    return _correct(edits, store, MOVEMENT, "speed")
 
 
-def _correct(corrections: DataFrame, store: StateStore, kind: Kind, usable: Column, column: str, value: Column) -> DataFrame:
-    """Apply each row's latest usable correction. Unusable and unmatched ones are stored with a reason."""
+def _correct(edits: DataFrame, store: StateStore, kind: Kind, column: str) -> DataFrame:
+    """Set a column to each row's latest ``usable`` ``value``. Edits that cannot apply are stored with why."""
     state = store.snapshot()
-    published = state[kind.published]
-    received = corrections.where(F.col("kind") == kind.name).withColumn("usable", usable)
+    published, received = state[kind.published], edits.where(F.col("kind") == kind.name)
 
-    latest, wanted = materialize_counting(
+    latest, counts = materialize_counting(
         received.where("usable")
         .groupBy("row_id")
-        .agg(F.max("correction_id").alias("correction_id"), F.max_by(value, "correction_id").alias(column))
+        .agg(F.max("correction_id").alias("correction_id"), F.max_by("value", "correction_id").alias(column))
     )
-    matched, found = materialize_counting(published.select("row_id").join(broadcast_if_small(latest, wanted["rows"]), "row_id"))
-    applied = broadcast_if_small(matched, found["rows"])
+    matched, counts = materialize_counting(
+        published.select("row_id").join(broadcast_if_small(latest, counts["rows"]), "row_id")
+    )
+    applied, n_applied = broadcast_if_small(matched, counts["rows"]), counts["rows"]
 
     unusable = received.where("NOT usable").selectExpr("*", "'unusable' AS reason")
     unmatched = received.where("usable").join(applied, "row_id", "left_anti").selectExpr("*", "'unmatched' AS reason")
     state.commit(
-        Update(replace={kind.published: update_rows(published, applied.drop("correction_id"))} if found["rows"] else {}),
+        Update(replace={kind.published: update_rows(published, applied.drop("correction_id"))} if n_applied else {}),
         set_aside(state, REJECTED, unusable.unionByName(unmatched).distinct(), ["correction_id"]),
     )
-    log.info("%s: corrected %d rows; unusable and unmatched corrections are in %s", kind.published, found["rows"], REJECTED)
+    log.info("%s: corrected %d rows; see %s for unusable and unmatched edits", kind.published, n_applied, REJECTED)
     return applied.drop(column)

@@ -46,8 +46,11 @@ def repair(store: StateStore) -> dict[Kind, DataFrame]:
             repaired[kind.ledger] = survivors
         if counts["repeated"]:
             repeated = broadcast_if_small(keys.where("copies > 1"), counts["repeated"])
-            repaired[kind.published] = published.join(repeated, kind.key, "left").where("copies IS NULL OR row_id = first_row_id")
-        report = survivors.selectExpr("first_row_id AS row_id", "copies - 1 AS copies_deleted", "NOT tracked AS newly_tracked")
+            marked = published.join(repeated, kind.key, "left")
+            repaired[kind.published] = marked.where("copies IS NULL OR row_id = first_row_id")
+        report = survivors.selectExpr(
+            "first_row_id AS row_id", "copies - 1 AS copies_deleted", "NOT tracked AS newly_tracked"
+        )
         return report, Update(replace=repaired)
 
     reports, updates = zip(*in_parallel(store.spark, plan, KINDS))
@@ -71,7 +74,9 @@ def refresh_locations(locations: DataFrame, geofence: Geofence, store: StateStor
         .where(f"moved OR NOT ({same_owner_and_date})")
         .drop("shown")
     )
-    refreshed, counts = materialize_counting(showable(differing, LOCATION, geofence).select("row_id", "fix_id", *values, "moved"))
+    refreshed, counts = materialize_counting(
+        showable(differing, LOCATION, geofence).select("row_id", "fix_id", *values, "moved")
+    )
     if counts["rows"]:
         edits = broadcast_if_small(refreshed.select("row_id", *values), counts["rows"])
         state.commit(Update(replace={LOCATION.published: update_rows(published, edits)}))

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfence.functions.measures import label
+from trackfence.functions.sphere import length_m
 from trackfence.functions.times import seconds_between
-from trackfence.model import ANIMAL, LABEL_OF, LOCATION, MOVEMENT_KEY, Kind
+from trackfence.model import ANIMAL, LABEL_OF, LOCATION, MEASURES, MOVEMENT, MOVEMENT_KEY, Kind
 from trackfence.operators.geofence import EVICTED, Geofence
 from trackfence.operators.ledger import mark_tracked
+from trackfence.operators.publishing import to_published_layout
 from trackfence.operators.rules import HIDDEN, VISIBLE, fenced, mark_opted_in
+from trackfence.operators.skew import join_per_key
 from trackfence.operators.tallies import tally
 from trackfence.operators.tracks import Tracks, largest, nearest
 
@@ -28,6 +31,38 @@ def stale_labels(published_movements: DataFrame) -> DataFrame:
     )
 
 
+def stale_movements(published_movements: DataFrame, movements: DataFrame) -> DataFrame:
+    """One row for each ``field`` in which a published movement differs from its source row.
+
+    A sync takes movements to be immutable, and never notices an edit on either side.
+    """
+    fields = [*MEASURES, "geom"]
+    source = to_published_layout(movements, MOVEMENT).select(*MOVEMENT_KEY, F.struct(*fields).alias("source"))
+    comparisons = ", ".join(f"('{name}', {name} <=> source.{name})" for name in fields)
+    return (
+        published_movements.join(source, MOVEMENT_KEY)
+        .selectExpr("row_id", *MOVEMENT_KEY, f"inline(array({comparisons})) AS (field, is_same)")
+        .where("NOT is_same")
+        .drop("is_same")
+    )
+
+
+def implausible_measures(movements: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """One row for each source measure that disagrees with what the movement itself implies.
+
+    The dates imply the duration, the line the distance, and those two stored measures the speed. Apart
+    from the relative ``tolerance``, a measure may be off by the 0.1 that its label cannot show.
+    """
+    implied = {
+        "duration": f"{seconds_between('start_date', 'end_date')} / 3600",
+        "distance": length_m("geom.coords"),
+        "speed": "try_divide(distance, duration)",
+    }
+    triples = ", ".join(f"'{measure}', {measure}, {value}" for measure, value in implied.items())
+    compared = movements.selectExpr(*MOVEMENT_KEY, f"stack({len(implied)}, {triples}) AS (measure, stored, implied)")
+    return compared.where(f"abs(stored - implied) > {tolerance} * abs(implied) + 0.1")
+
+
 def exposed_rows(
     kind: Kind, published: DataFrame, source: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame
 ) -> DataFrame:
@@ -67,7 +102,7 @@ def ends_at_hidden_fixes(published_movements: DataFrame, locations: DataFrame) -
     ends = published_movements.where("geom IS NOT NULL").selectExpr(
         "row_id", *ANIMAL, "stack(2, 'start', start_date, 'end', end_date) AS (line_end, fix_date)"
     )
-    return ends.join(hidden_instants, instant).select("row_id", "line_end", "fix_id", "status")
+    return join_per_key(ends, hidden_instants, instant).select("row_id", "line_end", "fix_id", "status")
 
 
 def late_fixes(locations: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackfence.model import ANIMAL, LOCATION, MEASURES, Kind
 from trackfence.operators.geofence import EVICTED, HAS_BOUNDARY_ROW, Geofence
 from trackfence.operators.ledger import mark_tracked
 from trackfence.operators.publishing import count_copies
-from trackfence.operators.rules import DEGENERATE, HIDDEN
+from trackfence.operators.rules import DEGENERATE, HIDDEN, RULES, mark_opted_in
 from trackfence.operators.tallies import combine_tallies, tally
 
 _CANNOT_BE_TESTED = "(fence = 'area' AND contained IS NULL)"
@@ -29,8 +30,8 @@ MOVEMENT_CLASSES = {
 def reconcile_locations(locations: DataFrame, ledger: DataFrame, published: DataFrame, geofence: Geofence) -> DataFrame:
     """Per animal: its source fixes by class, how many of them are tracked, and its published rows."""
     classed = geofence.test_points(locations).selectExpr(*ANIMAL, "fix_id", _class_number(LOCATION_CLASSES))
-    in_source = tally(mark_tracked(classed, LOCATION, ledger), ANIMAL, **_class_counts(LOCATION_CLASSES), tracked="tracked")
-    return _against_published(published, in_source)
+    marked = mark_tracked(classed, LOCATION, ledger)
+    return _against_published(published, tally(marked, ANIMAL, **_class_counts(LOCATION_CLASSES), tracked="tracked"))
 
 
 def reconcile_movements(movements: DataFrame, ledger: DataFrame, published: DataFrame, geofence: Geofence) -> DataFrame:
@@ -40,12 +41,33 @@ def reconcile_movements(movements: DataFrame, ledger: DataFrame, published: Data
     return _against_published(published, in_source, tally(ledger, ANIMAL, tracked="true"))
 
 
+def explain_locations(locations: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame) -> DataFrame:
+    """For each source fix: whether it is ``tracked``, and what the ``next_sync`` will do about it.
+
+    ``obstacle`` is the first thing that keeps it from being published, or null: it is ``hidden``,
+    ``outside`` its area, has ``no_point`` to test, or its project is ``not_opted_in``.
+    """
+    retraction = RULES[LOCATION].retraction
+    delay = f"CASE WHEN {_CANNOT_BE_TESTED} THEN 'no_point' WHEN NOT opted_in THEN 'not_opted_in' END"
+    judged = mark_opted_in(geofence.test_points(locations), projects).selectExpr(
+        "fix_id", *ANIMAL, f"coalesce({retraction}, {delay}) AS obstacle", f"{retraction} IS NOT NULL AS must_go"
+    )
+    action = """
+        CASE WHEN tracked AND must_go THEN 'retract' WHEN NOT tracked AND obstacle IS NULL THEN 'add' ELSE 'leave' END
+    """
+    return mark_tracked(judged, LOCATION, ledger).selectExpr(
+        "fix_id", *ANIMAL, "tracked", "obstacle", f"{action} AS next_sync"
+    )
+
+
 def ledger_drift(kind: Kind, ledger: DataFrame, published: DataFrame) -> DataFrame:
     """The keys that are not both tracked and published exactly once.
 
     ``problem`` is ``missing`` from the map, ``untracked`` in the ledger, or ``repeated``.
     """
-    problem = "CASE WHEN copies IS NULL THEN 'missing' WHEN NOT tracked THEN 'untracked' WHEN copies > 1 THEN 'repeated' END"
+    problem = """
+        CASE WHEN copies IS NULL THEN 'missing' WHEN NOT tracked THEN 'untracked' WHEN copies > 1 THEN 'repeated' END
+    """
     return (
         mark_tracked(count_copies(published, kind), kind, ledger, "full")
         .selectExpr(*kind.key, f"{problem} AS problem", "coalesce(copies, 0) AS copies", "first_row_id")
@@ -53,6 +75,40 @@ def ledger_drift(kind: Kind, ledger: DataFrame, published: DataFrame) -> DataFra
     )
 
 
+def keys_per_animal(kind: Kind, ledger: DataFrame, published: DataFrame) -> DataFrame:
+    """Per animal on the map: its rows, its distinct keys, and how many of those are tracked."""
+    keys = tally(published, _with_key(ANIMAL, kind), copies="true")
+    return (
+        mark_tracked(keys, kind, ledger)
+        .groupBy(*ANIMAL)
+        .agg(
+            F.expr("sum(copies) AS published_rows"),
+            F.expr("count(*) AS published_keys"),
+            F.expr("count_if(tracked) AS tracked_keys"),
+        )
+    )
+
+
+def turnover(kind: Kind, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per project, its rows in two states of a published table, and the keys that it lost and gained."""
+    key = _with_key(["project_id"], kind)
+    rows = before.selectExpr(*key, "true AS is_old").union(after.selectExpr(*key, "false"))
+    return (
+        tally(rows, key, before="is_old", after="NOT is_old")
+        .groupBy("project_id")
+        .agg(
+            F.expr("sum(before) AS rows_before"),
+            F.expr("sum(after) AS rows_after"),
+            F.expr("count_if(after = 0) AS keys_lost"),
+            F.expr("count_if(before = 0) AS keys_gained"),
+        )
+    )
+
+
+def _with_key(columns: list[str], kind: Kind) -> list[str]:
+    return columns + [name for name in kind.key if name not in columns]
+
+
 def _class_number(classes: Mapping[str, str]) -> str:
     return f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in enumerate(classes.values()))} END AS class"
 

@@ -35,9 +35,10 @@ def duckdb_sql() -> dict[str, str]:
     """
     results = _read_folder(_SQL)
     texts = results | _read_folder(_SQL / "shared")
+    uses = re.compile(rf"(?<=FROM |JOIN )(?:{'|'.join(texts)})\b")
 
     def expand(name: str) -> str:
-        return re.sub(r"(?<=FROM |JOIN )\w+", lambda used: f"(\n{expand(used[0])})" if used[0] in texts else used[0], texts[name])
+        return uses.sub(lambda used: f"(\n{expand(used[0])})", texts[name])
 
     return {name: expand(name) for name in results}
 

@@ -28,7 +28,9 @@ def qc_outside_by_status(spark: SparkSession, folder: Folder) -> DataFrame:
 def qc_movement_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each opted-in project's total, degenerate and outside movements, beside the size of their ledger."""
     tables = for_reading(spark, folder)
-    return counts.movement_counts(tables["movements"], tables[MOVEMENT.ledger], Geofence(tables["boundaries"]), tables["opted_projects"])
+    return counts.movement_counts(
+        tables["movements"], tables[MOVEMENT.ledger], Geofence(tables["boundaries"]), tables["opted_projects"]
+    )
 
 
 def qc_unpublished_locations(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -65,6 +67,14 @@ def qc_reconcile_movements(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
+def explain_locations(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Why each source fix is or isn't on the map, and what the next sync will do about it."""
+    tables = for_reading(spark, folder)
+    return reconcile.explain_locations(
+        tables["locations"], tables[LOCATION.ledger], Geofence(tables["boundaries"]), tables["opted_projects"]
+    )
+
+
 def check_constraints(spark: SparkSession, folder: Folder) -> DataFrame:
     """Check the schemas of source and state, and count their missing values and repeated keys."""
     return constraint_report(open_all(spark, for_publishing(spark, folder), NATURAL_KEYS))
@@ -87,13 +97,25 @@ def stale_labels(spark: SparkSession, folder: Folder) -> DataFrame:
     return audits.stale_labels(for_reading(spark, folder)[MOVEMENT.published])
 
 
+def stale_movements(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The measures and lines in which published movements no longer match the source."""
+    tables = for_reading(spark, folder)
+    return audits.stale_movements(tables[MOVEMENT.published], tables["movements"])
+
+
+def movement_measure_audit(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The source's durations, distances and speeds that disagree with the movement's own dates and line."""
+    return audits.implausible_measures(for_reading(spark, folder)["movements"])
+
+
 def exposure_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Everything on the map that should not be there, and whether a sync could retract it."""
     tables = for_reading(spark, folder)
     geofence, projects = Geofence(tables["boundaries"]), tables["opted_projects"]
 
     def audit(kind: Kind) -> DataFrame:
-        return audits.exposed_rows(kind, tables[kind.published], tables[kind.source], tables[kind.ledger], geofence, projects)
+        published, source, ledger = tables[kind.published], tables[kind.source], tables[kind.ledger]
+        return audits.exposed_rows(kind, published, source, ledger, geofence, projects)
 
     return both_kinds(spark, audit)
 

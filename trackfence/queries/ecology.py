@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackfence.analytics.centres import range_centres
 from trackfence.analytics.contours import kernel_contours
 from trackfence.analytics.encounters import contact_groups, encounters
-from trackfence.analytics.grids import hotspots
+from trackfence.analytics.hotspots import hotspots
 from trackfence.analytics.hulls import convex_ranges
 from trackfence.model import LOCATION, MOVEMENT
 from trackfence.models import behaviour, boundary_exit, classifier, hidden_fixes
 from trackfence.operators.geofence import Geofence
 from trackfence.queries.inputs import Folder, for_reading
-from trackfence.runtime.workspace import materialize, new_folder
+from trackfence.runtime.workspace import new_folder
 
 
 def home_range_polygons(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -59,19 +56,13 @@ def movement_behaviour_states(spark: SparkSession, folder: Folder) -> DataFrame:
 def predict_hidden_fixes(spark: SparkSession, folder: Folder, cutoff: str = "2023-01-01") -> DataFrame:
     """Learn from the fixes before a date which ones get hidden, and score those from then on."""
     examples = hidden_fixes.examples(for_reading(spark, folder)["locations"])
-    return _hold_out(examples, hidden_fixes.FEATURES, hidden_fixes.LABEL, known_on="fix_date", cutoff=cutoff)
+    model_path = new_folder(spark, "hidden-fix-model")
+    return classifier.backtest(examples, hidden_fixes.FEATURES, hidden_fixes.LABEL, "fix_date", cutoff, model_path)
 
 
 def predict_boundary_exit(spark: SparkSession, folder: Folder, cutoff: str = "2023-01-01") -> DataFrame:
     """Learn from the fixes before a date when animals leave their area, and score those from then on."""
     tables = for_reading(spark, folder)
     examples = boundary_exit.examples(tables["locations"], Geofence(tables["boundaries"]))
-    return _hold_out(examples, boundary_exit.FEATURES, boundary_exit.LABEL, known_on="next_date", cutoff=cutoff)
-
-
-def _hold_out(examples: DataFrame, features: Sequence[classifier.Feature], label: str, known_on: str, cutoff: str) -> DataFrame:
-    """Train on the examples whose label was known before the cutoff, store the model, and score later ones."""
-    examples, start = materialize(examples), F.lit(cutoff).cast("timestamp_ntz")
-    model = classifier.train(examples.where(F.col(known_on) < start), features, label)
-    model.save(new_folder(examples.sparkSession, f"model-{label}"))
-    return classifier.score(examples.where(F.col("fix_date") >= start), features, model).select("fix_id", label, "score")
+    model_path = new_folder(spark, "boundary-exit-model")
+    return classifier.backtest(examples, boundary_exit.FEATURES, boundary_exit.LABEL, "next_date", cutoff, model_path)

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfence.model import KINDS, Kind
+from trackfence.operators.changes import additions, retractions
+from trackfence.operators.geofence import Geofence
 from trackfence.plans.setup import link_tables
 from trackfence.runtime.parallel import in_parallel
 from trackfence.runtime.workspace import new_folder
 from trackfence.sources.store import StateStore
-from trackfence.sources.tables import ParquetSource
+from trackfence.sources.tables import ParquetSource, Source
 
 # The path of a folder of tables, or a source that is already open.
 Folder = str | ParquetSource
@@ -35,6 +37,18 @@ def rehearsal(spark: SparkSession, folder: Folder, *state_tables: str) -> tuple[
     return tables, store
 
 
+def next_additions(tables: Source, kind: Kind) -> DataFrame:
+    """The source rows that the next sync will try to publish."""
+    geofence = Geofence(tables["boundaries"])
+    return additions(kind, tables[kind.source], tables[kind.ledger], geofence, tables["opted_projects"])
+
+
+def next_retractions(tables: Source, kind: Kind) -> DataFrame:
+    """The keys that the next sync will retract, with the reason."""
+    return retractions(kind, tables[kind.source], tables[kind.ledger], Geofence(tables["boundaries"]))
+
+
 def both_kinds(spark: SparkSession, rows_of: Callable[[Kind], DataFrame]) -> DataFrame:
     """The rows for locations and for movements in one table, told apart by a first column ``kind``."""
-    return reduce(DataFrame.union, in_parallel(spark, lambda kind: rows_of(kind).selectExpr(f"'{kind.name}' AS kind", "*"), KINDS))
+    parts = in_parallel(spark, lambda kind: rows_of(kind).selectExpr(f"'{kind.name}' AS kind", "*"), KINDS)
+    return reduce(DataFrame.union, parts)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackfence.analytics import previews
 from trackfence.functions.geometry import coordinates, line_ends
 from trackfence.model import ANIMAL, LABEL_OF, LOCATION, MEASURES, MOVEMENT, MOVEMENT_KEY, STATE_TABLES, Kind
 from trackfence.operators.geofence import Geofence
-from trackfence.operators.ledger import mark_tracked, untracked
-from trackfence.operators.tallies import tally
+from trackfence.operators.ledger import untracked
 from trackfence.plans import backlog, corrections, loading, maintenance, setup, sync
 from trackfence.plans.drill import stop_sync_halfway
 from trackfence.plans.updates import row_id_counter, with_new_row_ids
+from trackfence.quality import reconcile
 from trackfence.queries.inputs import Folder, both_kinds, rehearsal
 
 
@@ -29,7 +30,8 @@ def sync_locations(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def sync_movements(spark: SparkSession, folder: Folder) -> DataFrame:
     """Sync the movements alone, and return the published table with its new rows marked."""
-    return _synced(spark, folder, MOVEMENT).select("row_id", *MOVEMENT_KEY, *MEASURES, *LABEL_OF.values(), *line_ends(), "is_new")
+    published = _synced(spark, folder, MOVEMENT)
+    return published.select("row_id", *MOVEMENT_KEY, *MEASURES, *LABEL_OF.values(), *line_ends(), "is_new")
 
 
 def sync_restart_after_stop(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -39,16 +41,7 @@ def sync_restart_after_stop(spark: SparkSession, folder: Folder) -> DataFrame:
     stop_sync_halfway(tables, store, tables["opted_projects"], unwritten=MOVEMENT.ledger)
     sync.run_sync(tables, store, tables["opted_projects"])
     state = store.snapshot()
-
-    def count(kind: Kind) -> DataFrame:
-        keys = tally(state[kind.published], list(dict.fromkeys([*ANIMAL, *kind.key])), copies="true")
-        return (
-            mark_tracked(keys, kind, state[kind.ledger])
-            .groupBy(*ANIMAL)
-            .agg(F.sum("copies").alias("published_rows"), F.count("*").alias("published_keys"), F.count_if("tracked").alias("tracked_keys"))
-        )
-
-    return both_kinds(spark, count)
+    return both_kinds(spark, lambda kind: reconcile.keys_per_animal(kind, state[kind.ledger], state[kind.published]))
 
 
 def setup_and_first_publish(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -57,17 +50,7 @@ def setup_and_first_publish(spark: SparkSession, folder: Folder) -> DataFrame:
     setup.create_tables(store)
     sync.run_sync(tables, store, tables["opted_projects"])
     state = setup.create_tables(store)
-    fixes, movements = state[LOCATION.published].select(*ANIMAL, "fix_date"), state[MOVEMENT.published].select(*ANIMAL)
-    return (
-        fixes.unionByName(movements, allowMissingColumns=True)
-        .groupBy(*ANIMAL)
-        .agg(
-            F.expr("count(fix_date) AS n_locations"),
-            F.expr("count_if(fix_date IS NULL) AS n_movements"),
-            F.expr("min(fix_date) AS first_fix_date"),
-            F.expr("max(fix_date) AS last_fix_date"),
-        )
-    )
+    return previews.extent_per_animal(state[LOCATION.published], state[MOVEMENT.published])
 
 
 def rebuild_published_tables(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -75,22 +58,7 @@ def rebuild_published_tables(spark: SparkSession, folder: Folder) -> DataFrame:
     tables, store = rehearsal(spark, folder)
     setup.copy_tables(store, tables)
     state = sync.rebuild(tables, store, tables["opted_projects"]).state
-
-    def compare(kind: Kind) -> DataFrame:
-        key = list(dict.fromkeys(["project_id", *kind.key]))
-        rows = tables[kind.published].selectExpr(*key, "true AS is_old").union(state[kind.published].selectExpr(*key, "false"))
-        return (
-            tally(rows, key, before="is_old", after="NOT is_old")
-            .groupBy("project_id")
-            .agg(
-                F.expr("sum(before) AS rows_before"),
-                F.expr("sum(after) AS rows_after"),
-                F.expr("count_if(after = 0) AS keys_lost"),
-                F.expr("count_if(before = 0) AS keys_gained"),
-            )
-        )
-
-    return both_kinds(spark, compare)
+    return both_kinds(spark, lambda kind: reconcile.turnover(kind, tables[kind.published], state[kind.published]))
 
 
 def apply_removals(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -102,7 +70,8 @@ def apply_removals(spark: SparkSession, folder: Folder) -> DataFrame:
 def apply_additions(spark: SparkSession, folder: Folder) -> DataFrame:
     """Run the sync without retracting anything, and report per kind what it added."""
     tables, store = rehearsal(spark, folder, *STATE_TABLES)
-    return sync.run_sync(tables, store, tables["opted_projects"], retract=False).report().drop("retracted", "rows_deleted")
+    result = sync.run_sync(tables, store, tables["opted_projects"], retract=False)
+    return result.report().drop("retracted", "rows_deleted")
 
 
 def backfill_labels(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -130,14 +99,16 @@ def correct_location_points(spark: SparkSession, folder: Folder) -> DataFrame:
     """Move published fixes to corrected positions, and return every row with the correction it got."""
     tables, store = rehearsal(spark, folder, LOCATION.published)
     applied = corrections.correct_points(tables["corrections"], store)
-    return store.snapshot()[LOCATION.published].select("row_id", "fix_id", *coordinates()).join(applied, "row_id", "left")
+    stored = store.snapshot()[LOCATION.published]
+    return stored.select("row_id", "fix_id", *coordinates()).join(applied, "row_id", "left")
 
 
 def correct_movement_speeds(spark: SparkSession, folder: Folder) -> DataFrame:
     """Replace the speeds of published movements, and return every row with the correction it got."""
     tables, store = rehearsal(spark, folder, MOVEMENT.published)
     applied = corrections.correct_speeds(tables["corrections"], store)
-    return store.snapshot()[MOVEMENT.published].select("row_id", "speed", "speed_t").join(applied, "row_id", "left")
+    stored = store.snapshot()[MOVEMENT.published]
+    return stored.select("row_id", "speed", "speed_t").join(applied, "row_id", "left")
 
 
 def assign_row_ids(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -191,6 +162,6 @@ def _synced(spark: SparkSession, folder: Folder, kind: Kind) -> DataFrame:
     return state[kind.published].selectExpr("*", f"row_id > {last_old_id} AS is_new")
 
 
-def _outcomes(decided: DataFrame, *stored_values) -> DataFrame:
+def _outcomes(decided: DataFrame, *stored_values: Column | str) -> DataFrame:
     stored = F.when(F.expr(loading.LOADED), F.struct(*stored_values)).alias("stored")
     return decided.select("transfer_id", "outcome", stored).select("transfer_id", "outcome", "stored.*")

@@ -5,37 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfence.functions.wkt import line_to_wkt
-from trackfence.model import ANIMAL, LOCATION, MEASURES, MOVEMENT, MOVEMENT_KEY, Kind
-from trackfence.operators import changes
-from trackfence.operators.geofence import Geofence
-from trackfence.queries.inputs import Folder, for_reading
+from trackfence.model import ANIMAL, LOCATION, MEASURES, MOVEMENT, MOVEMENT_KEY
+from trackfence.queries.inputs import Folder, for_reading, next_additions, next_retractions
 
 
 def locations_to_add(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fixes that the next sync will publish."""
-    return _additions(spark, folder, LOCATION).select(*ANIMAL, "fix_id", "fix_date", "geom.lat", "geom.lon")
+    fixes = next_additions(for_reading(spark, folder), LOCATION)
+    return fixes.select(*ANIMAL, "fix_id", "fix_date", "geom.lat", "geom.lon")
 
 
 def movements_to_add(spark: SparkSession, folder: Folder) -> DataFrame:
     """The movements that the next sync will try to publish, with their lines as WKT."""
-    return _additions(spark, folder, MOVEMENT).select(*MOVEMENT_KEY, *MEASURES, line_to_wkt().alias("wkt"))
+    movements = next_additions(for_reading(spark, folder), MOVEMENT)
+    return movements.select(*MOVEMENT_KEY, *MEASURES, line_to_wkt().alias("wkt"))
 
 
 def locations_to_remove(spark: SparkSession, folder: Folder) -> DataFrame:
     """The tracked fixes that the next sync will retract, and why."""
-    return _retractions(spark, folder, LOCATION)
+    return next_retractions(for_reading(spark, folder), LOCATION)
 
 
 def movements_to_remove(spark: SparkSession, folder: Folder) -> DataFrame:
     """The tracked movements that the next sync will retract, and why."""
-    return _retractions(spark, folder, MOVEMENT)
-
-
-def _additions(spark: SparkSession, folder: Folder, kind: Kind) -> DataFrame:
-    tables = for_reading(spark, folder)
-    return changes.additions(kind, tables[kind.source], tables[kind.ledger], Geofence(tables["boundaries"]), tables["opted_projects"])
-
-
-def _retractions(spark: SparkSession, folder: Folder, kind: Kind) -> DataFrame:
-    tables = for_reading(spark, folder)
-    return changes.retractions(kind, tables[kind.source], tables[kind.ledger], Geofence(tables["boundaries"]))
+    return next_retractions(for_reading(spark, folder), MOVEMENT)

@@ -10,10 +10,10 @@ from trackfence.functions.measures import label
 from trackfence.functions.times import try_parse_time
 from trackfence.functions.wkt import try_parse_vertices
 from trackfence.model import ANIMAL, LABEL_OF, LOCATION, MEASURES, MOVEMENT, MOVEMENT_KEY, Kind
-from trackfence.operators import changes, ledger, publishing, rules
+from trackfence.operators import ledger, publishing, rules
 from trackfence.operators.geofence import ALLOWED, EVICTED, HAS_BOUNDARY_ROW, Geofence
 from trackfence.operators.row_ids import highest_row_id, number_rows
-from trackfence.queries.inputs import Folder, for_reading
+from trackfence.queries.inputs import Folder, for_reading, next_additions, next_retractions
 from trackfence.runtime.workspace import materialize
 from trackfence.sources.tables import Source
 
@@ -50,7 +50,8 @@ def join_boundary_optional(spark: SparkSession, folder: Folder) -> DataFrame:
 def join_boundary_required(spark: SparkSession, folder: Folder) -> DataFrame:
     """The movements whose project has a boundary row. No others are ever published."""
     tables = for_reading(spark, folder)
-    return Geofence(tables["boundaries"]).attach(tables["movements"]).where(HAS_BOUNDARY_ROW).select(*MOVEMENT_KEY, "fence")
+    attached = Geofence(tables["boundaries"]).attach(tables["movements"])
+    return attached.where(HAS_BOUNDARY_ROW).select(*MOVEMENT_KEY, "fence")
 
 
 def geofence_keep(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -92,7 +93,8 @@ def lookup_ledger_locations(spark: SparkSession, folder: Folder) -> DataFrame:
 def lookup_ledger_movements(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each key in the movement ledger with what the source says about it now, if anything."""
     tables = for_reading(spark, folder)
-    return ledger.look_up(tables[MOVEMENT.ledger], MOVEMENT, tables["movements"]).select(*MOVEMENT_KEY, *MEASURES, "in_source")
+    found = ledger.look_up(tables[MOVEMENT.ledger], MOVEMENT, tables["movements"])
+    return found.select(*MOVEMENT_KEY, *MEASURES, "in_source")
 
 
 def shape_location_rows(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -156,13 +158,15 @@ def ledger_remove_movements(spark: SparkSession, folder: Folder) -> DataFrame:
 def build_points(spark: SparkSession, folder: Folder) -> DataFrame:
     """The point that each handed-over fix would get; null where its coordinates are off the globe."""
     geom = F.when(is_on_globe(F.col("lon"), F.col("lat")), point("lon", "lat"))
-    return _flat(_transfers(spark, folder).where("kind = 'location'").select("transfer_id", geom.alias("geom")), LOCATION)
+    fixes = _transfers(spark, folder).where("kind = 'location'")
+    return _flat(fixes.select("transfer_id", geom.alias("geom")), LOCATION)
 
 
 def ingest_wkt(spark: SparkSession, folder: Folder) -> DataFrame:
     """The line that each handed-over movement would get; null where its WKT is malformed."""
-    parsed = _transfers(spark, folder).where("kind = 'movement'").select("transfer_id", try_parse_vertices("wkt").alias("coords"))
-    return _flat(parsed.select("transfer_id", F.array_size("coords").alias("n_vertices"), line("coords").alias("geom")), MOVEMENT)
+    movements = _transfers(spark, folder).where("kind = 'movement'").withColumn("coords", try_parse_vertices("wkt"))
+    lines = movements.select("transfer_id", F.array_size("coords").alias("n_vertices"), line("coords").alias("geom"))
+    return _flat(lines, MOVEMENT)
 
 
 def ingest_timestamps(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -180,8 +184,7 @@ def _flat(rows: DataFrame, kind: Kind) -> DataFrame:
 
 
 def _additions(tables: Source, kind: Kind) -> DataFrame:
-    found = changes.additions(kind, tables[kind.source], tables[kind.ledger], Geofence(tables["boundaries"]), tables["opted_projects"])
-    return found.where(rules.RULES[kind].storable)
+    return next_additions(tables, kind).where(rules.RULES[kind].storable)
 
 
 def _with_additions(tables: Source, kind: Kind) -> DataFrame:
@@ -191,5 +194,4 @@ def _with_additions(tables: Source, kind: Kind) -> DataFrame:
 
 
 def _without_retractions(tables: Source, kind: Kind, table: str) -> DataFrame:
-    keys = changes.retractions(kind, tables[kind.source], tables[kind.ledger], Geofence(tables["boundaries"]))
-    return publishing.delete_keys(tables[table], kind, keys)
+    return publishing.delete_keys(tables[table], kind, next_retractions(tables, kind))

@@ -9,8 +9,16 @@ from trackfence.model import ANIMAL, LABEL_OF, LOCATION, MEASURES, MOVEMENT, MOV
 from trackfence.operators.geofence import Geofence
 from trackfence.plans.updates import row_id_counter
 from trackfence.queries.inputs import Folder, rehearsal
-from trackfence.streaming import live_views
 from trackfence.streaming.crossings import CROSSING_ALERTS, alert_on_crossings
+from trackfence.streaming.live_views import (
+    DAILY_COUNTS,
+    LATEST_POSITIONS,
+    LIVE_LOCATIONS,
+    count_fixes_daily,
+    fill_live_locations,
+    follow_location_changes,
+    track_latest_positions,
+)
 from trackfence.streaming.publisher import publish_arrivals
 from trackfence.streaming.runner import backfill
 
@@ -29,9 +37,9 @@ def stream_sync_location_changes(spark: SparkSession, folder: Folder) -> DataFra
     """Keep a live table of showable fixes in step with the feed of changes, and return it."""
     tables, store = rehearsal(spark, folder)
     geofence, projects = Geofence(tables["boundaries"], reuse=True), tables["opted_projects"]
-    live_views.fill_live_locations(tables["locations"], geofence, projects, store)
-    backfill(tables, "location_changes", lambda changes: live_views.follow_location_changes(changes, geofence, projects, store))
-    return live_views.LIVE_LOCATIONS.read(store.snapshot()).select("fix_id", *ANIMAL, "fix_date", *coordinates(), "change_id")
+    fill_live_locations(tables["locations"], geofence, projects, store)
+    backfill(tables, "location_changes", lambda changes: follow_location_changes(changes, geofence, projects, store))
+    return LIVE_LOCATIONS.read(store.snapshot()).select("fix_id", *ANIMAL, "fix_date", *coordinates(), "change_id")
 
 
 def stream_boundary_crossings(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -46,16 +54,16 @@ def stream_daily_qc_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Keep quality counts per project and day while fixes arrive, and return them."""
     tables, store = rehearsal(spark, folder)
     geofence = Geofence(tables["boundaries"], reuse=True)
-    backfill(tables, "locations", lambda arrivals: live_views.count_fixes_daily(arrivals, geofence, store))
-    return live_views.DAILY_COUNTS.read(store.snapshot())
+    backfill(tables, "locations", lambda arrivals: count_fixes_daily(arrivals, geofence, store))
+    return DAILY_COUNTS.read(store.snapshot())
 
 
 def stream_latest_positions(spark: SparkSession, folder: Folder) -> DataFrame:
     """Keep each animal's last showable position while fixes arrive, and return them."""
     tables, store = rehearsal(spark, folder)
     geofence, projects = Geofence(tables["boundaries"], reuse=True), tables["opted_projects"]
-    backfill(tables, "locations", lambda arrivals: live_views.track_latest_positions(arrivals, geofence, projects, store))
-    return live_views.LATEST_POSITIONS.read(store.snapshot()).select(*ANIMAL, "fix_id", "fix_date", *coordinates())
+    backfill(tables, "locations", lambda arrivals: track_latest_positions(arrivals, geofence, projects, store))
+    return LATEST_POSITIONS.read(store.snapshot()).select(*ANIMAL, "fix_id", "fix_date", *coordinates())
 
 
 def _appended(spark: SparkSession, folder: Folder, kind: Kind) -> DataFrame:

@@ -21,10 +21,14 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int, row_bytes: int = KEY_BYTES) -> bool:
+    """Whether a table of at most ``n_rows`` is within the broadcast limit."""
+    return n_rows * row_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int = KEY_BYTES) -> DataFrame:
     """Mark a join side of at most ``n_rows`` for broadcast if it fits, else for a shuffled join."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    return rows.hint("broadcast" if n_rows * row_bytes <= limit else "merge")
+    return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, n_rows, row_bytes) else "merge")
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,12 @@ class CommitLog:
         for part in self._own_parts.pop(name, []):
             self._files.delete(self._path(self.path_of(part)), True)
 
+    def paths_other_than(self, parts: Collection[str]) -> list[str]:
+        """Where all other parts in the folder lie: superseded ones, and those of unfinished runs."""
+        found = (status.getPath() for status in self._files.globStatus(self._path(self.folder, "[^_]*/*")) or [])
+        stored = (f"{path.getParent().getName()}/{path.getName()}" for path in found)
+        return [self.path_of(part) for part in stored if part not in parts]
+
     def path_of(self, part: str) -> str:
         """Where a part lies."""
         return part if ":" in part else f"{self.folder}/{part}"

@@ -44,6 +44,12 @@ def current_export(spark: SparkSession, folder: str) -> str:
     return log.path_of(note["files"])
 
 
+def superseded_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all other exports in ``folder``, for deleting once their readers are done."""
+    log = CommitLog(spark, folder)
+    return log.paths_other_than(log.latest()[1].values())
+
+
 def write_geojson(published: DataFrame, kind: Kind, folder: str) -> str:
     """Export published rows as one GeoJSON Feature per line, in one folder per project.
 
@@ -63,10 +69,13 @@ def read_geojson(spark: SparkSession, kind: Kind, folder: str) -> DataFrame:
         f"id bigint, geometry struct<coordinates: {coordinates}>,"
         f" properties struct<{_ddl(kind.published, PROPERTIES[kind])}>"
     )
-    lines = spark.read.schema("feature string").text(current_export(spark, folder), lineSep="\n", recursiveFileLookup=True)
-    decoded = lines.select("feature", F.from_json("feature", layout, {**geojson.JSON_OPTIONS, "mode": "FAILFAST"}).alias("json"))
-    flat = decoded.selectExpr("json.id AS row_id", "json.properties.*", "json.geometry.coordinates", "feature")
-    return flat.select("row_id", *PROPERTIES[kind], _decoded_geometry(kind).alias("geom"), "feature")
+    return (
+        spark.read.schema("feature string")
+        .text(current_export(spark, folder), lineSep="\n", recursiveFileLookup=True)
+        .withColumn("json", F.from_json("feature", layout, {**geojson.JSON_OPTIONS, "mode": "FAILFAST"}))
+        .selectExpr("json.id AS row_id", "json.properties.*", "json.geometry.coordinates", "feature")
+        .select("row_id", *PROPERTIES[kind], _decoded_geometry(kind).alias("geom"), "feature")
+    )
 
 
 def write_wkt_csv(movements: DataFrame, folder: str) -> str:

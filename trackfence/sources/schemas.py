@@ -54,7 +54,13 @@ TABLES: dict[str, dict[str, str]] = {
     "corrections": _CORRECTION,
     "boundary_drafts": _BOUNDARY,
     # What is on the map, and the ledgers of keys that were sent there.
-    "published_locations": {"row_id": "bigint", **_ANIMAL, "fix_date": "timestamp_ntz", "fix_id": "bigint", "geom": POINT},
+    "published_locations": {
+        "row_id": "bigint",
+        **_ANIMAL,
+        "fix_date": "timestamp_ntz",
+        "fix_id": "bigint",
+        "geom": POINT,
+    },
     "published_movements": {
         "row_id": "bigint",
         **_MOVEMENT_KEY,

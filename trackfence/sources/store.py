@@ -125,6 +125,10 @@ class StateStore:
             self.log.delete_own_parts(table)
         return after
 
+    def leftovers(self) -> list[str]:
+        """The parts that the last state doesn't use. They still hold rows that have since been retracted."""
+        return self.log.paths_other_than({part for parts in self.snapshot().parts.values() for part in parts})
+
     def write_part(self, table: str, rows: DataFrame) -> str:
         """Write rows to a new folder, which no reader sees before a commit names it."""
         schemas.require_schema(table, rows.schema)

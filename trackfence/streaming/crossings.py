@@ -21,10 +21,13 @@ CROSSING_ALERTS = LiveTable("crossing_alerts", ["fix_id"])
 HISTORY = "sided_fixes"
 MONTH_ENDS = "month_end_fixes"
 
+_FIX = [*ANIMAL, *TRACK_ORDER, "inside"]
 _MONTH = "trunc(fix_date, 'month')"
 
 
-def alert_on_crossings(arrivals: DataFrame, geofence: Geofence, store: StateStore, every: str | None = None) -> StreamingQuery:
+def alert_on_crossings(
+    arrivals: DataFrame, geofence: Geofence, store: StateStore, every: str | None = None
+) -> StreamingQuery:
     """Keep one alert for each fix that is on the other side of the border from the fix before it.
 
     A late fix can land anywhere in a track, so the side of every fix is stored in a table, which unlike
@@ -38,16 +41,9 @@ def _revise_alerts(state: Snapshot, batch: DataFrame) -> list[Update]:
     arrived, counts = materialize_counting(batch)
     if not counts["rows"]:
         return []
-    starts = broadcast_if_small(arrived.groupBy(*ANIMAL).agg(F.expr(f"min({_MONTH}) AS since")), counts["rows"])
-    # As a literal, the oldest month lets Parquet skip the files that end before it.
-    oldest = arrived.selectExpr(f"CAST(min({_MONTH}) AS STRING)").collect()[0][0]
-    recent = state.get(HISTORY).where(f"fix_date >= TIMESTAMP_NTZ '{oldest}'").join(starts, ANIMAL).where("fix_date >= since")
-    before = _last_fixes(state.get(MONTH_ENDS).join(starts, ANIMAL).where("fix_date < since"))
-
-    fix = [*ANIMAL, *TRACK_ORDER, "inside"]
-    known = recent.select(*fix).union(before.select(*fix))
-    stretch = arrived.selectExpr(*fix, "true AS is_new").union(known.selectExpr("*", "false"))
-    distinct = stretch.groupBy(*fix).agg(F.bool_and("is_new").alias("is_new"))
+    known = _known_fixes(state, arrived, counts["rows"])
+    stretch = arrived.selectExpr(*_FIX, "true AS is_new").union(known.selectExpr(*_FIX, "false"))
+    distinct = stretch.groupBy(*_FIX).agg(F.bool_and("is_new").alias("is_new"))
     # Only a new fix, or the one after it, can gain or lose an alert.
     revised = (
         Tracks.of(distinct, derived_from=stretch)
@@ -61,6 +57,17 @@ def _revise_alerts(state: Snapshot, batch: DataFrame) -> list[Update]:
     ]
 
 
+def _known_fixes(state: Snapshot, arrived: DataFrame, n_arrived: int) -> DataFrame:
+    """The stored fixes that can be next to an arrived one in its track."""
+    starts = broadcast_if_small(arrived.groupBy(*ANIMAL).agg(F.expr(f"min({_MONTH}) AS since")), n_arrived)
+    # As a literal, the oldest month lets Parquet skip the files that end before it.
+    oldest = arrived.selectExpr(f"CAST(min({_MONTH}) AS STRING)").collect()[0][0]
+    recent = state.get(HISTORY).where(f"fix_date >= TIMESTAMP_NTZ '{oldest}'")
+    since_start = recent.join(starts, ANIMAL).where("fix_date >= since")
+    before_start = _last_fixes(state.get(MONTH_ENDS).join(starts, ANIMAL).where("fix_date < since"))
+    return since_start.select(*_FIX).union(before_start.select(*_FIX))
+
+
 def _last_fixes(fixes: DataFrame, *per: str) -> DataFrame:
     last = fixes.groupBy(*ANIMAL, *map(F.expr, per)).agg(F.expr("max(struct(fix_date, fix_id, inside)) AS fix"))
     return last.selectExpr(*ANIMAL, "fix.*")

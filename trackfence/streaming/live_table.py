@@ -34,7 +34,7 @@ class LiveTable:
     def upsert(self, state: Snapshot, rows: DataFrame, deleted: str = "false") -> Update:
         """Insert or replace rows, at most one per key. Those that meet ``deleted`` remove their key."""
         recent = schemas.upserts_of(self.name)
-        upserts = rows.selectExpr(*schemas.columns(self.name), f"{deleted} AS deleted", f"{state.version + 1}L AS version")
+        upserts = rows.selectExpr("*", f"{deleted} AS deleted", f"{state.version + 1}L AS version")
         if len(state.paths(recent)) < self.fold_after:
             return Update(append={recent: upserts})
         return Update(replace={self.name: self.read(state), recent: upserts})

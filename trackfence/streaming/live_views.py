@@ -25,8 +25,9 @@ def fill_live_locations(locations: DataFrame, geofence: Geofence, projects: Data
     state = store.snapshot()
     if LIVE_LOCATIONS.name in state:
         return state
-    shown = showable(opted_in(locations, projects), LOCATION, geofence).selectExpr("*", "CAST(NULL AS BIGINT) AS change_id")
-    return state.commit(Update(replace={LIVE_LOCATIONS.name: shown}))
+    shown = showable(opted_in(locations, projects), LOCATION, geofence)
+    unchanged = shown.selectExpr("*", "CAST(NULL AS BIGINT) AS change_id")
+    return state.commit(Update(replace={LIVE_LOCATIONS.name: unchanged}))
 
 
 def follow_location_changes(
@@ -38,10 +39,11 @@ def follow_location_changes(
     therefore never undoes a newer one.
     """
     shown = f"opted_in AND NOT {IS_DELETE} AND {RULES[LOCATION].may_show}"
+    fix = f"struct(change_id, project_id, animal_id, fix_date, geom, {shown} AS shown)"
     newest = (
         mark_opted_in(geofence.test_points(changes), projects)
         .groupBy("fix_id")
-        .agg(F.expr(f"max_by(struct(change_id, project_id, animal_id, fix_date, geom, {shown} AS shown), change_id) AS fix"))
+        .agg(F.expr(f"max_by({fix}, change_id) AS fix"))
         .selectExpr("fix_id", "fix.*")
     )
     return _upsert_into(LIVE_LOCATIONS, newest, store, every, deleted="NOT shown")
@@ -60,7 +62,9 @@ def track_latest_positions(
     return _upsert_into(LATEST_POSITIONS, latest, store, every)
 
 
-def count_fixes_daily(arrivals: DataFrame, geofence: Geofence, store: StateStore, every: str | None = None) -> StreamingQuery:
+def count_fixes_daily(
+    arrivals: DataFrame, geofence: Geofence, store: StateStore, every: str | None = None
+) -> StreamingQuery:
     """Keep quality counts per project and day. A late fix counts under its own date, so no day closes."""
     counts = tally(
         geofence.test_points(arrivals).selectExpr("*", "CAST(fix_date AS DATE) AS fix_day"),

@@ -19,7 +19,12 @@ from trackfence.streaming.runner import start_stream
 
 
 def publish_arrivals(
-    arrivals: DataFrame, kind: Kind, geofence: Geofence, projects: DataFrame, store: StateStore, every: str | None = None
+    arrivals: DataFrame,
+    kind: Kind,
+    geofence: Geofence,
+    projects: DataFrame,
+    store: StateStore,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append the arriving rows that a sync would add. Retraction is left to the sync.
 
