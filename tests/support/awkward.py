@@ -1,6 +1,7 @@
 """A small, complete set of tables with every oddity that the schemas allow, made up for the tests.
 
 One animal has about half of the fixes, and one fix and one movement are published many times over.
+The movement ledger is damaged: it repeats some of its keys.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ def write_awkward_tables(folder: Path) -> str:
         for row in shown_fixes[:15]
     ]
     labelled = [{**row, "speed_t": rng.choice([None, "", "1.0"]), "geom": None} for row in shown_movements[:15]]
+    tracked_movements = [row for row in movements if row not in shown_movements[:20] and rng.random() < 0.6]
     return write_tables(
         folder,
         locations=fixes[10:],
@@ -44,7 +46,7 @@ def write_awkward_tables(folder: Path) -> str:
             *(project for project in CENTRES if project != "opted out"), "park", "PARK", "opted out "
         ),
         location_ledger=shown_fixes[20:] + [{"fix_id": -1}],
-        movement_ledger=[row for row in movements if row not in shown_movements[:20] and rng.random() < 0.6],
+        movement_ledger=tracked_movements + tracked_movements[::4],
         published_locations=published(edited + shown_fixes[:180] + shown_fixes[50:51] * 90),
         published_movements=published(labelled + shown_movements + shown_movements[50:51] * 90),
         location_changes=_changes(rng, fixes),

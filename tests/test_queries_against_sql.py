@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_same_rows, run_duckdb
+from trackfence.operators.constraints import ConstraintError
 from trackfence.queries import steps
 from trackfence.queries.catalog import all_queries, duckdb_sql
 from trackfence.runtime.limits import BROADCAST_BYTES, TASK_ROWS
@@ -55,6 +57,15 @@ def test_on_the_sample_tables(name, sample_results, sample_folder):
     assert_same_rows(sample_results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in SQL if QUERIES[name].__module__ != steps.__name__])
+@pytest.mark.parametrize("name", [name for name in SQL if name not in vars(steps) and name != "sync_run"])
 def test_on_awkward_rows_without_broadcasts_or_whole_tracks(name, awkward_results, awkward_folder):
     assert_same_rows(awkward_results[name].result(), run_duckdb(SQL[name], awkward_folder))
+
+
+def test_the_scheduled_sync_refuses_the_awkward_rows_until_their_ledger_is_sound(spark, tmp_path):
+    folder = write_awkward_tables(tmp_path)
+    with pytest.raises(ConstraintError, match="movement_ledger"):
+        QUERIES["sync_run"](spark, folder)
+
+    pq.write_table(run_duckdb("SELECT DISTINCT * FROM movement_ledger", folder), tmp_path / "movement_ledger.parquet")
+    assert_same_rows(QUERIES["sync_run"](spark, folder).toArrow(), run_duckdb(SQL["sync_run"], folder))

@@ -45,16 +45,17 @@ def retractions(kind: Kind, source: DataFrame, ledger: DataFrame, geofence: Geof
         look_up(ledger, kind, verdicts)
         .selectExpr(*kind.key, "IF(in_source, reason, 'deleted') AS reason")
         .where("reason IS NOT NULL")
+        .distinct()
     )
 
 
 def changed_keys(
-    kind: Kind, source: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame
+    kind: Kind, source: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame, strict: bool = True
 ) -> DataFrame:
     """Every key that calls for an :class:`Action`, with that ``action``.
 
     One scan of the source and one shuffle of keys find the additions, the retractions, and any broken
-    key in the source or the ledger.
+    key in the source or the ledger. Unless ``strict``, a key that the ledger repeats is simply tracked.
     """
     rules = RULES[kind]
     verdict = f"""
@@ -63,11 +64,11 @@ def changed_keys(
             WHEN opted_in AND {rules.may_show} THEN IF({rules.storable}, {Action.ADD:d}, {Action.QUARANTINE:d})
         END
     """
-    allowed_rows = f"IF({' OR '.join(f'{name} IS NULL' for name in kind.key)}, 0, 1)"
+    null_key = " OR ".join(f"{name} IS NULL" for name in kind.key)
     action = f"""
         CASE
-            WHEN n_source > {allowed_rows} THEN {Action.BAD_IN_SOURCE:d}
-            WHEN n_ledger > {allowed_rows} THEN {Action.BAD_IN_LEDGER:d}
+            WHEN n_source > 1 OR (n_source = 1 AND ({null_key})) THEN {Action.BAD_IN_SOURCE:d}
+            WHEN (n_ledger > 1 AND {strict}) OR {null_key} THEN {Action.BAD_IN_LEDGER:d}
             WHEN n_ledger = 0 THEN nullif(verdict, {Action.RETRACT:d})
             WHEN n_source = 0 OR verdict = {Action.RETRACT:d} THEN {Action.RETRACT:d}
         END

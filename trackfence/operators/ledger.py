@@ -1,8 +1,12 @@
-"""Joins with a ledger: the unique keys of the rows that are recorded as published, or tracked."""
+"""Joins with a ledger: the keys of the rows that are recorded as published, or tracked.
+
+A ledger should hold each key once, but none of these joins multiplies rows if a damaged one doesn't.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackfence.model import Kind
 
@@ -19,10 +23,24 @@ def tracked(rows: DataFrame, kind: Kind, ledger: DataFrame) -> DataFrame:
 
 def mark_tracked(rows: DataFrame, kind: Kind, ledger: DataFrame, how: str = "left") -> DataFrame:
     """Add ``tracked``. With ``how="full"``, ledger keys without a row get one of nulls."""
-    marked = rows.join(ledger.selectExpr(*kind.key, "true AS tracked"), kind.key, how)
+    marked = rows.join(ledger.distinct().selectExpr(*kind.key, "true AS tracked"), kind.key, how)
     return marked.selectExpr(*rows.columns, "tracked IS NOT NULL AS tracked")
 
 
+def count_copies(published: DataFrame, kind: Kind, ledger: DataFrame) -> DataFrame:
+    """For each key of either table: its published ``copies``, their ``first_row_id``, and its ledger ``entries``."""
+    return (
+        published.select(*kind.key, "row_id")
+        .unionByName(ledger, allowMissingColumns=True)
+        .groupBy(*kind.key)
+        .agg(
+            F.expr("count(row_id) AS copies"),
+            F.expr("min(row_id) AS first_row_id"),
+            F.expr("count_if(row_id IS NULL) AS entries"),
+        )
+    )
+
+
 def look_up(keys: DataFrame, kind: Kind, source: DataFrame) -> DataFrame:
     """Attach to each key its row in the source, and ``in_source``, which is false if that is gone."""
     found = keys.join(source.selectExpr("*", "true AS in_source"), kind.key, "left")

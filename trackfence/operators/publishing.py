@@ -67,8 +67,3 @@ def mapped_fixes(published_locations: DataFrame) -> DataFrame:
     """Each fix that has a point on the map, once, with plain ``lon`` and ``lat`` columns."""
     points = published_locations.where("geom IS NOT NULL")
     return first_copies(points.selectExpr("row_id", *ANIMAL, "fix_id", "fix_date", "geom.lon", "geom.lat"), LOCATION)
-
-
-def count_copies(published: DataFrame, kind: Kind) -> DataFrame:
-    """One row per published key, with its number of ``copies`` and their ``first_row_id``."""
-    return published.groupBy(*kind.key).agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row_id"))

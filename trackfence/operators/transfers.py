@@ -11,6 +11,7 @@ from trackfence.functions.times import try_parse_time
 from trackfence.functions.wkt import try_parse_vertices
 from trackfence.model import ANIMAL, LOCATION, MEASURES, Kind
 from trackfence.operators.ledger import mark_tracked
+from trackfence.operators.skew import join_per_key
 
 
 def convert_transfers(transfers: DataFrame, kind: Kind) -> DataFrame:
@@ -31,12 +32,10 @@ def decide_outcomes(converted: DataFrame, kind: Kind, ledger: DataFrame) -> Data
     Of the sound rows with one untracked key, the first that was sent is loaded.
     """
     sound = converted.where("fault IS NULL").drop("fault")
-    # Joining back by transfer id, not by key, keeps a key that was sent very often spread out.
-    firsts = sound.groupBy(*kind.key).agg(F.min("transfer_id").alias("transfer_id"), F.lit(True).alias("is_first"))
-    outcome = "CASE WHEN tracked THEN 'tracked' WHEN is_first THEN 'loaded' ELSE 'repeat' END"
+    keys = mark_tracked(sound.groupBy(*kind.key).agg(F.min("transfer_id").alias("first_id")), kind, ledger)
+    outcome = "CASE WHEN tracked THEN 'tracked' WHEN transfer_id = first_id THEN 'loaded' ELSE 'repeat' END"
     return (
-        mark_tracked(sound, kind, ledger)
-        .join(firsts.drop(*kind.key), "transfer_id", "left")
+        join_per_key(sound, keys, kind.key)
         .selectExpr(*sound.columns, f"{outcome} AS outcome")
         .unionByName(converted.where("fault IS NOT NULL").withColumnRenamed("fault", "outcome"))
     )

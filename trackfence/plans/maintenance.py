@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trackfence.model import ANIMAL, KINDS, LOCATION, MOVEMENT, Kind
 from trackfence.operators.geofence import Geofence
-from trackfence.operators.ledger import mark_tracked, tracked
-from trackfence.operators.publishing import LACKS_A_LABEL, count_copies, delete_keys, fill_labels, update_rows
+from trackfence.operators.ledger import count_copies, tracked
+from trackfence.operators.publishing import LACKS_A_LABEL, delete_keys, fill_labels, update_rows
 from trackfence.operators.rules import mark_opted_in, opted_in, showable
 from trackfence.plans.updates import report_with_sizes
 from trackfence.runtime.limits import broadcast_if_small
@@ -27,7 +27,7 @@ def backfill_labels(store: StateStore) -> Snapshot:
 
 
 def repair(store: StateStore) -> dict[Kind, DataFrame]:
-    """Keep the first published copy of each key, and make the ledgers hold exactly those keys.
+    """Keep the first published copy of each key, and make the ledgers hold exactly those keys, once.
 
     A tracked key without a published row leaves the ledger, so the next sync can publish it. Returns
     for each kind the surviving ``row_id``, with ``copies_deleted`` and ``newly_tracked``.
@@ -37,9 +37,9 @@ def repair(store: StateStore) -> dict[Kind, DataFrame]:
     def plan(kind: Kind) -> tuple[DataFrame, Update]:
         published = state[kind.published]
         keys, counts = materialize_counting(
-            mark_tracked(count_copies(published, kind), kind, state[kind.ledger], "full"),
+            count_copies(published, kind, state[kind.ledger]),
             repeated="copies > 1",
-            misrecorded="copies IS NULL OR NOT tracked",
+            misrecorded="copies = 0 OR entries != 1",
         )
         survivors, repaired = keys.where("copies > 0"), {}
         if counts["misrecorded"]:
@@ -49,7 +49,7 @@ def repair(store: StateStore) -> dict[Kind, DataFrame]:
             marked = published.join(repeated, kind.key, "left")
             repaired[kind.published] = marked.where("copies IS NULL OR row_id = first_row_id")
         report = survivors.selectExpr(
-            "first_row_id AS row_id", "copies - 1 AS copies_deleted", "NOT tracked AS newly_tracked"
+            "first_row_id AS row_id", "copies - 1 AS copies_deleted", "entries = 0 AS newly_tracked"
         )
         return report, Update(replace=repaired)
 
@@ -95,7 +95,7 @@ def withdraw_unlisted_projects(locations: DataFrame, projects: DataFrame, store:
         if kind is LOCATION:
             released = _released_fix_ids(published, locations, ledger, projects)
         else:
-            released = ledger.join(projects, "project_id", "left_anti")
+            released = ledger.join(projects, "project_id", "left_anti").distinct()
         per_project = published.join(projects, "project_id", "left_anti").groupBy("project_id").count()
         (n_projects, rows_deleted), (keys, counts) = side_by_side(
             spark,

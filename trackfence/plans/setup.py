@@ -23,11 +23,18 @@ def link_tables(store: StateStore, existing: ParquetSource, tables: Sequence[str
 
 
 def copy_tables(store: StateStore, existing: Source, tables: Sequence[str] = STATE_TABLES) -> Snapshot:
-    """Take over tables from any source as the store's own copies. Row ids go on from their largest."""
+    """Take over tables from any source as the store's own copies. Row ids go on from their largest.
+
+    A ledger is a set of keys, so its copy holds each of them once.
+    """
     state = store.snapshot()
     state.require_absent(tables)
+    counters = _row_id_counters(store, existing, tables)
     copies = {table: existing[table] for table in tables}
-    return state.commit(Update(replace=copies, counters=_row_id_counters(store, existing, tables)))
+    for kind in KINDS:
+        if kind.ledger in copies:
+            copies[kind.ledger] = copies[kind.ledger].dropDuplicates(kind.key)
+    return state.commit(Update(replace=copies, counters=counters))
 
 
 def _row_id_counters(store: StateStore, existing: Source, tables: Sequence[str]) -> dict[str, int]:

@@ -98,13 +98,24 @@ class Takedown:
 
 
 def run_sync(
-    source: Source, store: StateStore, projects: DataFrame, kinds: Sequence[Kind] = KINDS, retract: bool = True
+    source: Source,
+    store: StateStore,
+    projects: DataFrame,
+    kinds: Sequence[Kind] = KINDS,
+    *,
+    retract: bool = True,
+    strict: bool = True,
 ) -> SyncResult:
     """Bring the published tables and ledgers up to date with the source, in one commit.
 
     The ledger alone says what is published. Retraction applies to all projects, publication only to
     those in ``projects``. A run that finds nothing to do writes nothing, and one that fails at any
-    point can simply be started again. With ``retract`` off, only the publishing half is run.
+    point can simply be started again.
+
+    Args:
+        retract: turn this off to run only the publishing half.
+        strict: turn this off to go ahead although a ledger holds a key twice. That does no harm to the
+            run, but shows that something else has written to the ledger. A repair removes the repeats.
 
     Raises:
         SchemaError: a source table lacks a declared column.
@@ -112,7 +123,7 @@ def run_sync(
         MissingTableError: the store was not set up.
     """
     state = store.snapshot()
-    changes, unfenced = _find_changes(source, projects, {kind: state[kind.ledger] for kind in kinds})
+    changes, unfenced = _find_changes(source, projects, {kind: state[kind.ledger] for kind in kinds}, strict)
     return _apply_changes(changes, state, unfenced, retract)
 
 
@@ -148,7 +159,7 @@ def take_down(source: Source, store: StateStore) -> dict[Kind, Takedown]:
 
 
 def _find_changes(
-    source: Source, projects: DataFrame, ledgers: Mapping[Kind, DataFrame]
+    source: Source, projects: DataFrame, ledgers: Mapping[Kind, DataFrame], strict: bool = True
 ) -> tuple[dict[Kind, ChangeSet], list[str]]:
     """Read and check the source, without touching the state. Also name the unfenced projects."""
     spark = projects.sparkSession
@@ -157,7 +168,7 @@ def _find_changes(
 
     def find(kind: Kind) -> ChangeSet:
         actions, counts = materialize_counting(
-            changed_keys(kind, tables[kind.source], ledgers[kind], geofence, projects),
+            changed_keys(kind, tables[kind.source], ledgers[kind], geofence, projects, strict),
             **{action.name: f"action = {action:d}" for action in Action},
         )
         sizes = {action: counts[action.name] for action in Action}

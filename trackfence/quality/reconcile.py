@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from trackfence.model import ANIMAL, LOCATION, MEASURES, Kind
 from trackfence.operators.geofence import EVICTED, HAS_BOUNDARY_ROW, Geofence
-from trackfence.operators.ledger import mark_tracked
-from trackfence.operators.publishing import count_copies
+from trackfence.operators.ledger import count_copies, mark_tracked
 from trackfence.operators.rules import DEGENERATE, HIDDEN, RULES, mark_opted_in
 from trackfence.operators.tallies import combine_tallies, tally
 
@@ -65,13 +64,11 @@ def ledger_drift(kind: Kind, ledger: DataFrame, published: DataFrame) -> DataFra
 
     ``problem`` is ``missing`` from the map, ``untracked`` in the ledger, or ``repeated``.
     """
-    problem = """
-        CASE WHEN copies IS NULL THEN 'missing' WHEN NOT tracked THEN 'untracked' WHEN copies > 1 THEN 'repeated' END
-    """
+    problem = "CASE WHEN copies = 0 THEN 'missing' WHEN entries = 0 THEN 'untracked' ELSE 'repeated' END"
     return (
-        mark_tracked(count_copies(published, kind), kind, ledger, "full")
-        .selectExpr(*kind.key, f"{problem} AS problem", "coalesce(copies, 0) AS copies", "first_row_id")
-        .where("problem IS NOT NULL")
+        count_copies(published, kind, ledger)
+        .where("copies != 1 OR entries = 0")
+        .selectExpr(*kind.key, f"{problem} AS problem", "copies", "first_row_id")
     )
 
 

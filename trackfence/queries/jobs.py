@@ -70,7 +70,7 @@ def apply_removals(spark: SparkSession, folder: Folder) -> DataFrame:
 def apply_additions(spark: SparkSession, folder: Folder) -> DataFrame:
     """Run the sync without retracting anything, and report per kind what it added."""
     tables, store = rehearsal(spark, folder, *STATE_TABLES)
-    result = sync.run_sync(tables, store, tables["opted_projects"], retract=False)
+    result = sync.run_sync(tables, store, tables["opted_projects"], retract=False, strict=False)
     return result.report().drop("retracted", "rows_deleted")
 
 
@@ -158,7 +158,7 @@ def replay_daily_syncs(spark: SparkSession, folder: Folder) -> DataFrame:
 def _synced(spark: SparkSession, folder: Folder, kind: Kind) -> DataFrame:
     tables, store = rehearsal(spark, folder, kind.published, kind.ledger)
     last_old_id = store.snapshot().counters[row_id_counter(kind)]
-    state = sync.run_sync(tables, store, tables["opted_projects"], kinds=[kind]).state
+    state = sync.run_sync(tables, store, tables["opted_projects"], [kind], strict=False).state
     return state[kind.published].selectExpr("*", f"row_id > {last_old_id} AS is_new")
 
 

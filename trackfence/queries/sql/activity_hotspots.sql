@@ -3,7 +3,8 @@ WITH RECURSIVE fixes AS MATERIALIZED (
     SELECT project_id, animal_id, {'x': floor(if(lon = 180, -180, lon) * 128)::INT, 'y': floor(lat * 128)::INT} AS cell
     FROM mapped_fixes f
 ), busy AS MATERIALIZED (
-    SELECT project_id, cell FROM fixes GROUP BY project_id, cell QUALIFY count(*) > avg(count(*)) OVER (PARTITION BY project_id)
+    SELECT project_id, cell
+    FROM fixes GROUP BY project_id, cell QUALIFY count(*) > avg(count(*)) OVER (PARTITION BY project_id)
 ), links AS MATERIALIZED (
     SELECT project_id, a.cell AS reached, b.cell AS neighbour FROM busy a JOIN busy b USING (project_id)
     WHERE abs(a.cell.y - b.cell.y) <= 1 AND abs(a.cell.x - b.cell.x) IN (0, 1, 360 * 128 - 1)

@@ -4,7 +4,8 @@ WITH fixes AS (
     FROM locations WHERE status IS NULL AND geom IS NOT NULL
 )
 SELECT a.project_id AS project_a, a.animal_id AS animal_a, b.project_id AS project_b, b.animal_id AS animal_b,
-       count(*) AS n_meetings, min(least(a.fix_date, b.fix_date)) AS first_met, max(least(a.fix_date, b.fix_date)) AS last_met
+       count(*) AS n_meetings, min(least(a.fix_date, b.fix_date)) AS first_met,
+       max(least(a.fix_date, b.fix_date)) AS last_met
 FROM fixes a JOIN fixes b ON b.fix_date BETWEEN a.fix_date - INTERVAL 600 SECONDS AND a.fix_date + INTERVAL 600 SECONDS
 WHERE (a.project_id, a.animal_id) < (b.project_id, b.animal_id)
   AND sin((a.lat - b.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ^ 2 <= sin(100 / 6371008.8) ^ 2

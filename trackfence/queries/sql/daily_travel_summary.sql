@@ -6,5 +6,6 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (max_speed), if(duration > 0, distance / duration, NULL) AS mean_speed, max_speed,
-       sum(distance) OVER (PARTITION BY project_id, animal_id ORDER BY travel_date RANGE INTERVAL 6 DAYS PRECEDING) AS distance_7d
+       sum(distance)
+           OVER (PARTITION BY project_id, animal_id ORDER BY travel_date RANGE INTERVAL 6 DAYS PRECEDING) AS distance_7d
 FROM days

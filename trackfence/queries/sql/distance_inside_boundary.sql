@@ -1,8 +1,10 @@
 -- The length of the lines, and of their stretches inside. A line changes sides at each edge that it crosses.
 WITH lines AS MATERIALIZED (
     SELECT row_number() OVER () AS id, project_id, animal_id, start_date, tail,
-           [cos(radians(tail.lat)) * cos(radians(tail.lon)), cos(radians(tail.lat)) * sin(radians(tail.lon)), sin(radians(tail.lat))]::DOUBLE[3] AS p,
-           [cos(radians(head.lat)) * cos(radians(head.lon)), cos(radians(head.lat)) * sin(radians(head.lon)), sin(radians(head.lat))]::DOUBLE[3] AS q,
+           [cos(radians(tail.lat)) * cos(radians(tail.lon)), cos(radians(tail.lat)) * sin(radians(tail.lon)),
+            sin(radians(tail.lat))]::DOUBLE[3] AS p,
+           [cos(radians(head.lat)) * cos(radians(head.lon)), cos(radians(head.lat)) * sin(radians(head.lon)),
+            sin(radians(head.lat))]::DOUBLE[3] AS q,
            2 * asin(least(1, array_distance(p, q) / 2)) AS angle
     FROM (SELECT *, geom.coords[1] AS tail, geom.coords[2] AS head FROM movements WHERE geom IS NOT NULL)
 ), probes AS (

@@ -4,6 +4,7 @@ SELECT row_id, project_id, animal_id, fix_id, fix_date, geom.lon AS lon, geom.la
            'type': 'Feature',
            'id': row_id,
            'geometry': if(geom IS NULL, NULL, {'type': 'Point', 'coordinates': [geom.lon, geom.lat]}),
-           'properties': struct_pack(project_id, animal_id, fix_id, fix_date := strftime(fix_date, '%Y-%m-%dT%H:%M:%S.%f'))
+           'properties': struct_pack(project_id, animal_id, fix_id,
+               fix_date := strftime(fix_date, '%Y-%m-%dT%H:%M:%S.%f'))
        })::VARCHAR AS feature
 FROM published_locations

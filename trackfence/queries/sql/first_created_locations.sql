@@ -1,2 +1,3 @@
 -- The first ten published fixes.
-SELECT * EXCLUDE (geom), geom.lon AS lon, geom.lat AS lat, geom.srid AS srid FROM published_locations ORDER BY row_id LIMIT 10
+SELECT * EXCLUDE (geom), geom.lon AS lon, geom.lat AS lat, geom.srid AS srid
+FROM published_locations ORDER BY row_id LIMIT 10

@@ -9,5 +9,6 @@ WITH checked AS (
     SELECT transfer_id, project_id, animal_id, fix_id, fix_date, lon, lat FROM checked WHERE refusal IS NULL
     QUALIFY transfer_id = min(transfer_id) OVER (PARTITION BY fix_id)
 )
-SELECT transfer_id, coalesce(refusal, if(loaded.fix_id IS NULL, 'repeat', 'loaded')) AS outcome, loaded.* EXCLUDE (transfer_id)
+SELECT transfer_id, coalesce(refusal, if(loaded.fix_id IS NULL, 'repeat', 'loaded')) AS outcome,
+       loaded.* EXCLUDE (transfer_id)
 FROM checked LEFT JOIN loaded USING (transfer_id)

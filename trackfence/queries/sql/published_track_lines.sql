@@ -1,6 +1,7 @@
 -- The published movements, joined into continuous lines.
 WITH steps AS (
-    SELECT DISTINCT ON (project_id, animal_id, start_date, end_date) * FROM published_movements WHERE geom IS NOT NULL ORDER BY row_id
+    SELECT DISTINCT ON (project_id, animal_id, start_date, end_date) *
+    FROM published_movements WHERE geom IS NOT NULL ORDER BY row_id
 ), flagged AS (
     SELECT *, row_number() OVER track AS place, start_date IS DISTINCT FROM lag(end_date) OVER track AS begins
     FROM steps WINDOW track AS (PARTITION BY project_id, animal_id ORDER BY start_date, end_date)

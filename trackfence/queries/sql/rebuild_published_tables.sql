@@ -1,6 +1,7 @@
 -- What each project gains and loses when everything is published anew.
 WITH before AS (
-    SELECT 'location' AS kind, project_id, fix_id::VARCHAR AS key, count(*) AS copies FROM published_locations GROUP BY ALL
+    SELECT 'location' AS kind, project_id, fix_id::VARCHAR AS key, count(*) AS copies
+    FROM published_locations GROUP BY ALL
     UNION ALL
     SELECT 'movement', project_id, to_json((animal_id, start_date, end_date))::VARCHAR, count(*)
     FROM published_movements GROUP BY ALL

@@ -3,5 +3,5 @@ SELECT 'location' AS kind, min(row_id) AS row_id, count(*) - 1 AS copies_deleted
 FROM published_locations LEFT JOIN location_ledger l USING (fix_id) GROUP BY fix_id
 UNION ALL
 SELECT 'movement', min(row_id), count(*) - 1, count(l.end_date) = 0
-FROM published_movements LEFT JOIN movement_ledger l USING (project_id, animal_id, start_date, end_date)
+FROM published_movements LEFT JOIN tracked_movement_keys l USING (project_id, animal_id, start_date, end_date)
 GROUP BY project_id, animal_id, start_date, end_date

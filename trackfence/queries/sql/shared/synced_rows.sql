@@ -5,4 +5,4 @@ FROM sync_locations s
 UNION ALL
 SELECT 'movement', project_id, animal_id, is_new, to_json((project_id, animal_id, start_date, end_date))::VARCHAR,
        is_new OR l.project_id IS NOT NULL
-FROM sync_movements s LEFT JOIN movement_ledger l USING (project_id, animal_id, start_date, end_date)
+FROM sync_movements s LEFT JOIN tracked_movement_keys l USING (project_id, animal_id, start_date, end_date)
