@@ -13,7 +13,6 @@ from pyspark.errors import AnalysisException
 
 from tests.support.tables import fix, frame, published, values, write_tables
 from trackfence.model import LOCATION
-from trackfence.plans.maintenance import compact
 from trackfence.plans.setup import create_tables, link_tables
 from trackfence.plans.updates import row_id_counter
 from trackfence.runtime.workspace import CHECKPOINT_DIR, materialize_counting, new_folder, shared_folder
@@ -52,12 +51,14 @@ def test_the_second_of_two_concurrent_runs_is_refused(spark, store):
     assert values(store.snapshot()[LEDGER], "fix_id") == [1]
 
 
-def test_the_newest_of_any_number_of_notes_is_found(spark, tmp_path):
+def test_the_newest_note_is_found_even_after_old_ones_were_cleared_out(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     assert log.latest() == (0, {})
     for version in range(1, 20):
         log.add(version, {"n": version})
         assert log.latest() == (version, {"n": version})
+    (tmp_path / "_commits" / "0000000001.json").unlink()
+    assert log.latest() == (19, {"n": 19})
 
 
 def test_rows_of_the_wrong_type_are_not_stored(spark, store):
@@ -67,12 +68,21 @@ def test_rows_of_the_wrong_type_are_not_stored(spark, store):
 
 def test_compaction_keeps_the_rows_and_a_copied_folder_works(spark, store, tmp_path):
     store.snapshot().commit(appending(spark, 1)).commit(appending(spark, 2))
-    assert len(compact(store).paths(LEDGER)) == 1
+    assert len(store.snapshot().compact().paths(LEDGER)) == 1
     copy = StateStore(spark, str(shutil.copytree(store.folder, tmp_path / "copy"))).snapshot()
     assert copy.paths(LEDGER)[0].startswith(str(tmp_path / "copy"))
     assert values(copy[LEDGER], "fix_id") == [1, 2]
 
 
+def test_compaction_within_a_limit_leaves_large_parts_alone(spark, store):
+    state = store.snapshot().commit(appending(spark, *range(1000, 9000)))
+    [large] = state.paths(LEDGER)
+    for fix_id in range(4):
+        state = state.commit(appending(spark, fix_id)).compact(max_parts=3)
+        assert large in state.paths(LEDGER) and len(state.paths(LEDGER)) <= 3
+    assert values(state[LEDGER], "fix_id") == [*range(4), *range(1000, 9000)]
+
+
 def test_dropping_deletes_neither_linked_data_nor_that_of_earlier_runs(spark, store, tmp_path):
     folder = write_tables(tmp_path / "given", published_locations=published([fix(5), fix(6)]))
     link_tables(store, ParquetSource(spark, folder), [LOCATION.published]).commit(appending(spark, 5))

@@ -162,12 +162,13 @@ def test_late_fixes_add_change_and_cancel_alerts(store, geofence, deliver):
         assert values(CROSSING_ALERTS.read(store.snapshot()), "fix_id", "direction", "previous_fix_id") == expected
 
 
-def test_folding_upserts_into_a_live_table_keeps_its_rows(spark, store):
-    table, state, expected = replace(live_views.LATEST_POSITIONS, fold_after=2), store.snapshot(), {}
+@pytest.mark.parametrize("fold_bytes", [0, 10**9], ids=["folded", "overlaid"])
+def test_a_live_table_reads_the_same_whether_or_not_its_upserts_are_folded_in(spark, store, fold_bytes):
+    table, state, expected = replace(live_views.LATEST_POSITIONS, fold_bytes=fold_bytes), store.snapshot(), {}
     upserts = [("a", None), ("b", None), ("a", "H"), ("b", None), ("c", None), ("a", None)]
     for fix_id, (animal, status) in enumerate(upserts):
         rows = frame(spark, "locations", [fix(fix_id, animal=animal, status=status)])
         state = state.commit(table.upsert(state, rows, deleted="status IS NOT NULL"))
         expected[animal] = None if status else fix_id
         assert values(table.read(state), "fix_id") == sorted(set(expected.values()) - {None})
-        assert len(state.paths(schemas.upserts_of(table.name))) <= 2
+        assert len(state.paths(schemas.upserts_of(table.name))) == (fix_id + 1 if fold_bytes else 1)

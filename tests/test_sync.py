@@ -14,7 +14,7 @@ from trackfence.plans.drill import stop_sync_halfway
 from trackfence.plans.setup import copy_tables, create_tables
 from trackfence.plans.sync import QUARANTINE, SyncCounts, rebuild, run_sync, take_down
 from trackfence.sources.schemas import SchemaError
-from trackfence.sources.store import MissingTableError, StateStore
+from trackfence.sources.store import MissingTableError, StateStore, Update
 
 PARK = boundary("park", [SQUARE])
 
@@ -110,8 +110,9 @@ def test_a_stopped_run_changes_nothing_and_a_restart_finishes_it(spark, store, p
     ],
 )
 def test_null_or_repeated_keys_stop_the_run_before_it_writes(spark, store, park, table, rows):
-    start_from(spark, store, **({table: rows} if table in STATE_TABLES else {}))
-    source, written = source_of(spark, [fix(7)]) | frames(spark, **{table: rows}), files(store)
+    damaged = frames(spark, **{table: rows})
+    create_tables(store).commit(Update(append=damaged if table in STATE_TABLES else {}))
+    source, written = source_of(spark, [fix(7)]) | damaged, files(store)
     with pytest.raises(ConstraintError, match=table):
         run_sync(source, store, park)
     assert files(store) == written

@@ -159,7 +159,7 @@ def _withdraw(job: Job) -> None:
 @command("compact", "--state")
 def _compact(job: Job) -> None:
     """Rewrite each table that appends have scattered as one folder."""
-    maintenance.compact(job.store)
+    job.store.snapshot().compact()
 
 
 @command("leftovers", "--state")

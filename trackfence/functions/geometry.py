@@ -1,4 +1,4 @@
-"""Build and take apart the point and line structs of the track tables."""
+"""Build and take apart the point, line and area structs of the track tables."""
 
 from __future__ import annotations
 
@@ -20,6 +20,11 @@ def line(coords: str) -> Column:
     return with_srid(F.expr(f"IF({coords} IS NULL, NULL, named_struct('coords', {coords}))"))
 
 
+def area(polygons: str) -> Column:
+    """A WGS 84 area from a column of polygons; null if that is."""
+    return with_srid(F.expr(f"IF({polygons} IS NULL, NULL, named_struct('polygons', {polygons}))"))
+
+
 def with_srid(geometry: Column, srid: int = WGS84) -> Column:
     """Tag a geometry with a coordinate system. The coordinates stay as they are."""
     return geometry.withField("srid", F.lit(srid))

@@ -1,7 +1,13 @@
-"""Lines as well-known text (WKT), the form in which spatial databases exchange them."""
+"""Lines and areas as well-known text (WKT), the form in which spatial databases exchange them.
+
+Case and extra spaces don't matter. Each vertex is matched on its own, because a single pattern for a
+whole shape would overflow the regex stack on a long one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +15,12 @@ from trackfence.functions.geometry import is_on_globe
 
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _VERTEX = rf"\A *+{_NUMBER} ++{_NUMBER} *+\z"
+
 _LINESTRING = r"(?i)\A *+LINESTRING *+\(([^()]*+)\) *+\z"
+_POLYGON = r"(?i)\A *+POLYGON *+\( *+\((.*)\) *+\) *+\z"
+_MULTIPOLYGON = r"(?i)\A *+MULTIPOLYGON *+\( *+\( *+\((.*)\) *+\) *+\) *+\z"
+_BETWEEN_RINGS = r"\) *+, *+\("
+_BETWEEN_POLYGONS = r"\) *+\) *+, *+\( *+\("
 
 
 def vertex_text(vertex: str) -> str:
@@ -28,24 +39,46 @@ def line_to_wkt(geom: str = "geom") -> Column:
 
 
 def try_parse_vertices(text: str) -> Column:
-    """The vertices of a two-dimensional LINESTRING, or null if the text is anything else.
+    """The vertices of a LINESTRING, or null unless it has two or more, all flat and on the globe."""
+    return _only_if(_vertices(F.regexp_extract(text, _LINESTRING, 1)), _is_line)
+
+
+def parse_vertices(text: str) -> Column:
+    """Like :func:`try_parse_vertices`, but malformed text fails the job. Null stays null."""
+    return _or_fail(try_parse_vertices(text), text)
+
+
+def parse_polygons(text: str) -> Column:
+    """The polygons of a POLYGON or MULTIPOLYGON, each a list of closed rings. Null stays null.
 
-    Case and extra spaces don't matter. There must be two vertices or more, all on the globe. Each is
-    matched on its own, as a single pattern would overflow the regex stack on a long line.
+    Malformed text fails the job. There is no lenient version, since a null area would withhold nothing.
     """
-    items = F.split(F.regexp_extract(text, _LINESTRING, 1), ",")
-    numbers = F.transform(items, lambda item: F.when(item.rlike(_VERTEX), F.split(F.trim(item), " +")))
-    vertices = F.transform(
-        numbers, lambda pair: F.struct(pair[0].cast("double").alias("lon"), pair[1].cast("double").alias("lat"))
+    several = F.split(F.regexp_extract(text, _MULTIPOLYGON, 1), _BETWEEN_POLYGONS)
+    texts = F.when(F.col(text).rlike(_MULTIPOLYGON), several).otherwise(F.array(F.regexp_extract(text, _POLYGON, 1)))
+    polygons = F.transform(texts, lambda polygon: F.transform(F.split(polygon, _BETWEEN_RINGS), _vertices))
+    return _or_fail(_only_if(polygons, lambda parsed: F.forall(F.flatten(parsed), _is_ring)), text)
+
+
+def _vertices(listing: Column) -> Column:
+    """The comma-separated vertices of a text. One that isn't two numbers has null coordinates."""
+    pairs = F.transform(F.split(listing, ","), lambda item: F.when(item.rlike(_VERTEX), F.split(F.trim(item), " +")))
+    return F.transform(
+        pairs, lambda pair: F.struct(pair[0].cast("double").alias("lon"), pair[1].cast("double").alias("lat"))
     )
 
-    def is_valid(coords: Column) -> Column:
-        return (F.size(coords) >= 2) & F.forall(coords, lambda vertex: is_on_globe(vertex["lon"], vertex["lat"]))
 
-    return F.get(F.filter(F.array(vertices), is_valid), 0)
+def _is_line(coords: Column) -> Column:
+    return (F.size(coords) >= 2) & F.forall(coords, lambda vertex: is_on_globe(vertex["lon"], vertex["lat"]))
 
 
-def parse_vertices(text: str) -> Column:
-    """Like :func:`try_parse_vertices`, but malformed text fails the job. Null stays null."""
-    failure = F.raise_error(F.concat(F.lit("malformed WKT line: "), text))
-    return F.when(F.isnotnull(text), F.coalesce(try_parse_vertices(text), failure))
+def _is_ring(coords: Column) -> Column:
+    return _is_line(coords) & (F.size(coords) >= 4) & (F.element_at(coords, 1) == F.element_at(coords, -1))
+
+
+def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """The value if it passes the test, otherwise null. It is computed once."""
+    return F.get(F.filter(F.array(value), test), 0)
+
+
+def _or_fail(parsed: Column, text: str) -> Column:
+    return F.when(F.isnotnull(text), F.coalesce(parsed, F.raise_error(F.concat(F.lit("malformed WKT: "), text))))

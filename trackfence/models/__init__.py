@@ -1 +1 @@
-"""Models that are learnt from the tracks, stored, and applied to later rows."""
+"""Models that are learnt from the tracks and applied to later rows."""

@@ -30,8 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _find_roots(links: DataFrame) -> DataFrame:
     limit = task_rows(links.sparkSession)
-    stars = links.selectExpr("a", "b", "xxhash64(a) AS rank_a", "xxhash64(b) AS rank_b").mapInPandas(
-        lambda batches: map(_contract, _regroup(batches, limit)), "node string, root string"
+    stars = (
+        # Sorting makes a task that is run again after a failure form the very same batches.
+        links.sortWithinPartitions("a", "b")
+        .selectExpr("a", "b", "xxhash64(a) AS rank_a", "xxhash64(b) AS rank_b")
+        .mapInPandas(lambda batches: map(_contract, _regroup(batches, limit)), "node string, root string")
     )
     choices, counts = materialize_counting(
         stars.groupBy("node").agg(F.expr("sort_array(collect_set(struct(xxhash64(root), root))).root AS roots")),

@@ -115,13 +115,6 @@ def withdraw_unlisted_projects(locations: DataFrame, projects: DataFrame, store:
     return report.select("kind", *figures[0], "published_rows", "ledger_rows")
 
 
-def compact(store: StateStore, max_parts: int = 1) -> Snapshot:
-    """Rewrite each table that appends have spread over more than ``max_parts`` folders as one."""
-    state = store.snapshot()
-    scattered = [table for table, parts in state.parts.items() if len(parts) > max_parts]
-    return state.commit(Update(replace={table: state[table] for table in scattered}))
-
-
 def _released_fix_ids(published: DataFrame, locations: DataFrame, ledger: DataFrame, projects: DataFrame) -> DataFrame:
     """Tracked ids that an unlisted project has published or owns, and no listed one still shows."""
     shown = mark_opted_in(published, projects).select("fix_id", "opted_in")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,23 +31,19 @@ class CommitLog:
 
     def latest(self) -> tuple[int, dict]:
         """The number and content of the newest note; 0 and an empty one before the first commit."""
-        # Numbers have no gaps, so a doubling search finds the last without listing the folder.
-        version, stride = 0, 1
-        while self._files.exists(self._note(version + stride)):
-            version, stride = version + stride, stride * 2
-        while stride := stride // 2:
-            if self._files.exists(self._note(version + stride)):
-                version += stride
-        return version, self._read(version) if version else {}
+        in_order = self._files.globStatus(self._path(self._notes, "*.json"))
+        if not in_order:
+            return 0, {}
+        newest = in_order[-1].getPath()
+        with closing(self._files.open(newest)) as stream:
+            return int(newest.getName().removesuffix(".json")), json.loads(bytes(stream.readAllBytes()))
 
     def add(self, version: int, content: dict) -> None:
         """Write a note under a private name, then rename it into place."""
-        draft, note = self._path(self._notes, f"draft-{uuid.uuid4().hex}"), self._note(version)
-        stream = self._files.create(draft, False)
-        try:
+        draft = self._path(self._notes, f"draft-{uuid.uuid4().hex}")
+        note = self._path(self._notes, f"{version:010d}.json")
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
         if self._files.exists(note) or not self._files.rename(draft, note):
             self._files.delete(draft, False)
             raise ConcurrentRunError(f"{note} was written by another run")
@@ -72,17 +69,12 @@ class CommitLog:
         """Where a part lies."""
         return part if ":" in part else f"{self.folder}/{part}"
 
+    def size_of(self, part: str) -> int:
+        """The bytes that a part takes up."""
+        path = self._path(self.path_of(part))
+        return path.getFileSystem(self._hadoop_conf).getContentSummary(path).getLength()
+
     def outside_part(self, path: str) -> str:
         """Name data that lies elsewhere by its full URI, which means the same from any directory."""
         given = self._path(path)
         return given.getFileSystem(self._hadoop_conf).makeQualified(given).toString()
-
-    def _note(self, version: int):
-        return self._path(self._notes, f"{version:010d}.json")
-
-    def _read(self, version: int) -> dict:
-        stream = self._files.open(self._note(version))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()

@@ -13,6 +13,9 @@ from trackfence.sources import schemas
 from trackfence.sources.commits import CommitLog
 from trackfence.sources.tables import empty_table
 
+# For each table, its parts with their sizes in bytes.
+Parts = Mapping[str, Mapping[str, int]]
+
 
 class MissingTableError(LookupError):
     """The state folder has no such table. It was not set up, or the path is wrong."""
@@ -33,7 +36,7 @@ class Snapshot:
 
     store: StateStore = field(compare=False)
     version: int
-    parts: Mapping[str, list[str]]
+    parts: Parts
     counters: Mapping[str, int]
 
     def __contains__(self, table: str) -> bool:
@@ -46,13 +49,16 @@ class Snapshot:
 
     def get(self, table: str) -> DataFrame:
         """The rows of a table, or none if nothing has been written to it yet."""
-        spark, paths = self.store.spark, self.paths(table)
-        return spark.read.schema(schemas.ddl(table)).parquet(*paths) if paths else empty_table(spark, table)
+        return self._read(table, self.paths(table)) if table in self else empty_table(self.store.spark, table)
 
     def paths(self, table: str) -> list[str]:
         """The Parquet folders that make up a table, for readers outside this library."""
         return [self.store.log.path_of(part) for part in self.parts.get(table, [])]
 
+    def size(self, table: str) -> int:
+        """The bytes that a table takes up."""
+        return sum(self.parts.get(table, {}).values())
+
     def require_absent(self, tables: Iterable[str]) -> None:
         """Raise if any of the tables exists, so that taking over others cannot discard its rows."""
         if taken := [table for table in tables if table in self]:
@@ -71,17 +77,34 @@ class Snapshot:
         parts, counters = dict(self.parts), dict(self.counters)
         pending: dict[str, list[DataFrame]] = {}
         for update in updates:
-            parts.update({table: [] for table in update.replace})
+            parts.update({table: {} for table in update.replace})
             counters.update(update.counters)
             for table, rows in [*update.replace.items(), *update.append.items()]:
                 pending.setdefault(table, []).append(rows.selectExpr(*schemas.columns(table)))
+        return self._add_parts(parts, {table: reduce(DataFrame.union, pending[table]) for table in pending}, counters)
+
+    def compact(self, max_parts: int = 1) -> Snapshot:
+        """Merge the smallest parts of each table that has more than ``max_parts``, leaving half as many.
+
+        Large parts stay as they are, so under constant appends a row is rewritten only a few times.
+        """
+        parts, merged = dict(self.parts), {}
+        for table, sizes in self.parts.items():
+            if len(sizes) > max_parts:
+                largest_first, n_kept = sorted(sizes, key=sizes.get, reverse=True), max_parts // 2
+                parts[table] = {part: sizes[part] for part in largest_first[:n_kept]}
+                merged[table] = self._read(table, map(self.store.log.path_of, largest_first[n_kept:]))
+        return self._add_parts(parts, merged, self.counters)
 
-        def write(table: str) -> str:
-            return self.store.write_part(table, reduce(DataFrame.union, pending[table]))
+    def _read(self, table: str, paths: Iterable[str]) -> DataFrame:
+        return self.store.spark.read.schema(schemas.ddl(table)).parquet(*paths)
 
-        for table, part in zip(pending, in_parallel(self.store.spark, write, pending)):
-            parts[table] = [*parts.get(table, []), part]
-        return self.store.advance(self, parts, counters)
+    def _add_parts(self, kept: Parts, new_rows: Mapping[str, DataFrame], counters: Mapping[str, int]) -> Snapshot:
+        store, parts = self.store, dict(kept)
+        written = in_parallel(store.spark, lambda table: store.write_part(table, new_rows[table]), new_rows)
+        for table, part in zip(new_rows, written):
+            parts[table] = {**parts.get(table, {}), part: store.log.size_of(part)}
+        return store.advance(self, parts, counters)
 
 
 class StateStore:
@@ -110,7 +133,10 @@ class StateStore:
         """Start tables from Parquet data that lies elsewhere. It is neither copied nor ever changed."""
         state = self.snapshot()
         state.require_absent(paths)
-        linked = {table: [self.log.outside_part(path) for path in paths[table]] for table in paths}
+        linked = {
+            table: {part: self.log.size_of(part) for part in map(self.log.outside_part, paths[table])}
+            for table in paths
+        }
         return self.advance(state, {**state.parts, **linked}, {**state.counters, **counters})
 
     def drop(self, tables: Iterable[str]) -> Snapshot:
@@ -136,7 +162,7 @@ class StateStore:
         rows.write.parquet(self.log.path_of(part))
         return part
 
-    def advance(self, state: Snapshot, parts: Mapping[str, list[str]], counters: Mapping[str, int]) -> Snapshot:
+    def advance(self, state: Snapshot, parts: Parts, counters: Mapping[str, int]) -> Snapshot:
         """Record the state that follows ``state``, unless it is the same."""
         if (parts, counters) == (state.parts, state.counters):
             return state

@@ -12,7 +12,7 @@ from trackfence.sources import schemas
 
 
 class Source(Protocol):
-    """Tables by name. A dict of DataFrames will do, such as partitioned JDBC reads of a database."""
+    """Tables by name. A dict of DataFrames with the declared schemas will do."""
 
     def __getitem__(self, table: str) -> DataFrame: ...
 

@@ -15,12 +15,13 @@ from trackfence.sources.store import Snapshot, Update
 class LiveTable:
     """A stored table with its recent upserts beside it, which readers lay over it.
 
-    After ``fold_after`` batches the upserts are folded into the table, which keeps reading cheap.
+    The upserts are folded into the table once they exceed ``fold_bytes`` and a quarter of its size. That
+    keeps reading cheap, and makes the cost of rewriting proportional to what has changed.
     """
 
     name: str
     key: list[str]
-    fold_after: int = 50
+    fold_bytes: int = 64 * 1024 * 1024
 
     def read(self, state: Snapshot) -> DataFrame:
         """The table's current rows."""
@@ -35,6 +36,6 @@ class LiveTable:
         """Insert or replace rows, at most one per key. Those that meet ``deleted`` remove their key."""
         recent = schemas.upserts_of(self.name)
         upserts = rows.selectExpr("*", f"{deleted} AS deleted", f"{state.version + 1}L AS version")
-        if len(state.paths(recent)) < self.fold_after:
+        if state.size(recent) <= max(self.fold_bytes, state.size(self.name) / 4):
             return Update(append={recent: upserts})
         return Update(replace={self.name: self.read(state), recent: upserts})

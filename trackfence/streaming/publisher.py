@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackfence.model import Kind
@@ -29,15 +30,13 @@ def publish_arrivals(
     """Append the arriving rows that a sync would add. Retraction is left to the sync.
 
     The ledger is the only state, so a row is recognised however long after its first delivery it comes
-    again. A batch's keys are looked up in it by a broadcast, which spares the ledger a shuffle.
+    again.
     """
     storable = RULES[kind].storable
 
     def plan(state: Snapshot, batch: DataFrame) -> list[Update]:
-        eligible, counts = materialize_counting(batch.dropDuplicates(kind.key))
-        known = state[kind.ledger].join(broadcast_if_small(eligible, counts["rows"]), kind.key, "left_semi")
         new, counts = materialize_counting(
-            untracked(eligible, kind, broadcast_if_small(known, counts["rows"])), add=storable, refuse=f"NOT {storable}"
+            _untracked_once(batch, kind, state[kind.ledger]), add=storable, refuse=f"NOT {storable}"
         )
         return [
             publish(state, kind, ready_to_publish(new.where(storable), kind)) if counts["add"] else Update(),
@@ -45,3 +44,15 @@ def publish_arrivals(
         ]
 
     return start_stream(kind.published, showable(opted_in(arrivals, projects), kind, geofence), store, plan, every)
+
+
+def _untracked_once(batch: DataFrame, kind: Kind, ledger: DataFrame) -> DataFrame:
+    """One row for each untracked key of a batch, found without shuffling the much larger ledger.
+
+    The last column of either key rises over time, so Parquet can skip the older parts of the ledger.
+    """
+    rows, counts = materialize_counting(batch.dropDuplicates(kind.key))
+    rising = kind.key[-1]
+    recent = ledger.where(F.col(rising) >= rows.select(F.min(rising)).scalar())
+    known = recent.join(broadcast_if_small(rows, counts["rows"]), kind.key, "left_semi")
+    return untracked(rows, kind, broadcast_if_small(known, counts["rows"]))

@@ -15,9 +15,15 @@ from trackfence.sources.tables import Source
 
 BatchPlan = Callable[[Snapshot, DataFrame], Iterable[Update]]
 
+# Every batch appends parts to its tables. Beyond this many, the smaller ones are merged.
+MAX_PARTS = 32
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, as a stream with a table's declared schema."""
+    """The files that arrive in a folder, as a stream with a table's declared schema.
+
+    Their own schemas are not checked, and a column that a file lacks reads as null.
+    """
     reader = spark.readStream.schema(schemas.ddl(table))
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
@@ -42,7 +48,7 @@ def start_stream(
             # An aggregation still has to run, for Spark to bring its own state up to this batch.
             batch.write.format("noop").mode("append").save()
         else:
-            state.commit(*plan(state, batch), Update(counters={counter: batch_id + 1}))
+            state.commit(*plan(state, batch), Update(counters={counter: batch_id + 1})).compact(MAX_PARTS)
 
     return (
         rows.writeStream.outputMode("update")
