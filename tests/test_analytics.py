@@ -18,6 +18,7 @@ from trackfence.analytics.hulls import convex_ranges
 from trackfence.analytics.simplify import simplify_tracks
 from trackfence.analytics.speed_classes import speed_classes
 from trackfence.model import LOCATION, MOVEMENT
+from trackfence.operators import proximity
 from trackfence.operators.geofence import Geofence
 from trackfence.queries import maps
 from trackfence.runtime.limits import TASK_ROWS
@@ -238,11 +239,50 @@ def test_coverage_is_close_to_the_exact_counts(spark, sample_folder):
     assert np.array([row[3:] for row in estimated]) == pytest.approx(np.array([row[3:] for row in expected]), rel=0.03)
 
 
+def test_coverage_beyond_the_exact_range_is_close_and_unmoved_by_copies_or_order(spark):
+    rows = spark.range(50_000).selectExpr(
+        "'park' AS project_id",
+        "'01' AS animal_id",
+        "make_timestamp_ntz(2022, CAST(1 + id % 2 AS INT), 1, 0, 0, 0) AS fix_date",
+        "named_struct('lon', id % 250 / 128, 'lat', id DIV 250 / 128) AS geom",
+    )
+    estimates = values(grids.coverage(rows), "period", "n_cells")
+    assert [n_cells for _, n_cells in estimates] == pytest.approx([25_000, 25_000, 50_000], rel=0.05)
+    assert values(grids.coverage(rows.union(rows).repartition(3)), "period", "n_cells") == estimates
+
+
 def test_coverage_counts_an_empty_animal_id_and_no_copies(spark):
     rows = frame(spark, LOCATION.published, published([fix(1, animal=""), fix(1, animal=""), fix(2, None)]))
     assert values(grids.coverage(rows), "*") == [("park", "2022-03", 2, 1, 1), ("park", "all", 2, 1, 1)]
 
 
+@pytest.mark.parametrize("place", [(180, 60), (0, 90), (0, 0)])
+def test_encounters_in_a_crowd_match_a_comparison_of_all_pairs(spark, monkeypatch, place):
+    monkeypatch.setattr(proximity, "SPOTS_PER_SHARE", 2)
+    rng, points = np.random.default_rng(16), scatter(17, place, 900, 120)
+    points += points[:100]
+    seconds, animals = rng.integers(0, 1800, 900)[np.arange(1000) % 900], rng.choice(list("aaabbc"), 1000)
+    fixes = [fix(i, xy, seconds[i] / 3600, animal=animals[i]) for i, xy in enumerate(points)]
+
+    vectors, expected = globe.vectors(points), []
+    close = (globe.metres(vectors[:, None], vectors) <= 200) & (np.abs(seconds[:, None] - seconds) <= 600)
+    for a, b in combinations("abc", 2):
+        hours = np.minimum.outer(seconds, seconds)[close & np.outer(animals == a, animals == b)] / 3600
+        expected.append(("park", a, "park", b, len(hours), at(hours.min()), at(hours.max())))
+    assert values(encounters(frame(spark, "locations", fixes)), "*") == expected
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    crowd = spark.range(400_000).selectExpr(
+        "'park' AS project_id",
+        "IF(id % 2 = 0, 'a', 'b') AS animal_id",
+        "TIMESTAMP_NTZ '2022-01-01' + id * INTERVAL 1 MILLISECOND AS fix_date",
+        "named_struct('lon', 5 + id * 1e-9, 'lat', 5D) AS geom",
+        "CAST(NULL AS STRING) AS status",
+    )
+    assert values(encounters(crowd), "n_meetings") == [200_000**2]
+
+
 def test_encounters_at_the_very_limits_of_time_and_distance(spark):
     def north(metres: float) -> tuple[float, float]:
         return 180, 60 + np.degrees(metres / globe.RADIUS_M)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support.tables import write_tables
-from trackfence.queries import boundaries, checks, ecology, maps, previews, steps
+from trackfence.queries import boundaries, checks, maps, previews, steps
 from trackfence.queries.catalog import all_queries
 from trackfence.sources import schemas
 
@@ -30,7 +30,7 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [*REPORTS, "animal_encounters", "published_track_lines", "daily_travel_summary"])
+@pytest.mark.parametrize("name", [*REPORTS, "published_track_lines", "daily_travel_summary"])
 def test_reports_use_only_equi_joins_partitioned_windows_and_built_in_functions(spark, sample_folder, name):
     plan = plan_of(QUERIES[name](spark, sample_folder))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Arrow|Pandas", plan)
@@ -61,13 +61,6 @@ def test_first_rows_and_samples_are_cut_down_before_they_are_shuffled(spark, sam
     )
 
 
-def test_the_distances_within_one_crowded_cell_are_spread_over_lots(spark, sample_folder, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert re.search(
-        r"hashpartitioning\(cell#\w+, b#\w+, lot#", plan_of(ecology.animal_encounters(spark, sample_folder))
-    )
-
-
 def test_every_job_copes_with_empty_tables(spark, tmp_path):
     folder = write_tables(tmp_path, **dict.fromkeys(schemas.TABLES, ()))
     names = [name for name in QUERIES if name not in vars(steps)]

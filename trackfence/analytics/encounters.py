@@ -5,89 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfence.functions.sphere import EARTH_RADIUS_M, Position, distance_m, unit_vector
-from trackfence.functions.times import whole_seconds
 from trackfence.model import ANIMAL
 from trackfence.operators.components import connected_components
+from trackfence.operators.proximity import meetings
 from trackfence.operators.rules import VISIBLE
 from trackfence.operators.skew import join_per_key
 from trackfence.operators.tallies import tally
 from trackfence.runtime.workspace import materialize
 
-# A cell is this many times as long as the reach, so that few fixes have to look into the next one.
-CELL_TO_REACH = 5
-
-# One animal's fixes in one cell are spread over up to this many join keys.
-LOTS = 32
-
-
-def meetings(locations: DataFrame, max_metres: float = 200, max_seconds: int = 600) -> DataFrame:
-    """The meetings of visible fixes of two animals ``a`` < ``b``: when, and how many pairs of fixes.
-
-    Fixes are matched by cells of time and of space around the earth's centre, which have no seam at
-    the 180th meridian or the poles. Three things keep crowded cells in check without losing a pair:
-    identical fixes are merged and weighted; a fix first looks up which other animals were in a cell,
-    so a dropped collar is never paired with itself; and the distances are then computed per cell,
-    animal and lot, so that the work of one cell is spread over many tasks.
-    """
-    here = unit_vector(Position("lon", "lat"))
-    axes = {name: (f"{EARTH_RADIUS_M}D * {value}", max_metres) for name, value in here._asdict().items()}
-    axes["t"] = (whole_seconds("fix_date"), max_seconds)
-
-    def cell_at(axis: str, offset: int) -> str:
-        value, reach = axes[axis]
-        return f"floor(({value} + {offset * reach}) / {max(CELL_TO_REACH * reach, 1)})"
-
-    spots = (
-        locations.where(f"{VISIBLE} AND geom IS NOT NULL")
-        .groupBy(*ANIMAL, "fix_date", "geom.lon", "geom.lat")
-        .agg(F.count("*").alias("n_fixes"))
-        .selectExpr("*", f"struct({', '.join(ANIMAL)}) AS animal", "struct(fix_date, lon, lat, n_fixes) AS spot")
-    )
-    hosts = spots.selectExpr(
-        f"xxhash64({', '.join(cell_at(axis, 0) for axis in axes)}) AS cell",
-        "animal AS b",
-        f"pmod(xxhash64(fix_date, lon, lat), {LOTS}) AS lot",
-        "spot AS host",
-    )
-    guests = spots
-    for axis in axes:
-        guests = guests.selectExpr("*", f"explode(sequence({cell_at(axis, -1)}, {cell_at(axis, 1)})) AS {axis}")
-    guests = guests.selectExpr(f"xxhash64({', '.join(axes)}) AS cell", "animal AS a", "spot AS guest")
-
-    return (
-        guests.join(hosts.drop("host").distinct(), "cell")
-        .where("a < b")
-        .join(hosts, ["cell", "b", "lot"])
-        .where(f"abs(guest.fix_date - host.fix_date) <= INTERVAL {max_seconds} SECONDS")
-        .where(f"{distance_m(Position.of('guest'), Position.of('host'))} <= {max_metres}")
-        .selectExpr(
-            "a", "b", "least(guest.fix_date, host.fix_date) AS met_at", "guest.n_fixes * host.n_fixes AS n_pairs"
-        )
-    )
-
 
 def encounters(locations: DataFrame, max_metres: float = 200, max_seconds: int = 600) -> DataFrame:
-    """One row per pair of animals that met: how many pairs of fixes did, and the first and last time."""
-    return (
-        meetings(locations, max_metres, max_seconds)
-        .groupBy(
-            F.expr("a.project_id AS project_a"),
-            F.expr("a.animal_id AS animal_a"),
-            F.expr("b.project_id AS project_b"),
-            F.expr("b.animal_id AS animal_b"),
-        )
-        .agg(
-            F.sum("n_pairs").alias("n_meetings"),
-            F.min("met_at").alias("first_met"),
-            F.max("met_at").alias("last_met"),
-        )
+    """One row per pair of animals that met: how many pairs of visible fixes did, and the first and last time."""
+    return meetings(locations.where(VISIBLE), max_metres, max_seconds).selectExpr(
+        "a.project_id AS project_a",
+        "a.animal_id AS animal_a",
+        "b.project_id AS project_b",
+        "b.animal_id AS animal_b",
+        "* EXCEPT (a, b)",
     )
 
 
 def contact_groups(locations: DataFrame, max_metres: float = 200, max_seconds: int = 600) -> DataFrame:
     """Every animal with the group that chains of meetings put it in, named by its smallest member."""
-    links = materialize(meetings(locations, max_metres, max_seconds).select("a", "b").distinct())
+    links = materialize(meetings(locations.where(VISIBLE), max_metres, max_seconds).select("a", "b"))
     members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("group_size"))
     grouped = join_per_key(members, groups, ["component"]).selectExpr("node.*", "smallest", "group_size")

@@ -10,8 +10,8 @@ from trackfence.operators.publishing import mapped_fixes
 
 CELLS_PER_DEGREE = 128
 
-# Sketches of 2^14 buckets have a standard error below one percent.
-SKETCH_BITS = 14
+# Sketches count exactly up to 2^13 values, and beyond that with a standard error of 1.1 percent.
+SKETCH_BITS = 13
 
 
 def tile_counts(published_locations: DataFrame, max_zoom: int = 14) -> DataFrame:
@@ -45,7 +45,8 @@ def tile_counts(published_locations: DataFrame, max_zoom: int = 14) -> DataFrame
 def coverage(published_locations: DataFrame) -> DataFrame:
     """Estimate each project's animals and occupied cells, per month and for the period ``all``.
 
-    The overall figures merge the monthly sketches, so the table is read once.
+    The overall figures merge the monthly sketches, so the table is read once. A theta sketch keeps the
+    smallest hashes, so neither copies nor the order of rows can change an estimate.
     """
     cell = f"xxhash64({cell_of('geom.lon')}, {cell_of('geom.lat')})"
     periods = "array(format_string('%04d-%02d', year(month), month(month)), 'all')"
@@ -55,8 +56,8 @@ def coverage(published_locations: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             # A sketch would skip an empty id, but not its hash.
-            F.hll_sketch_agg(F.xxhash64("animal_id"), SKETCH_BITS).alias("animals"),
-            F.hll_sketch_agg(F.expr(cell), SKETCH_BITS).alias("cells"),
+            F.theta_sketch_agg(F.xxhash64("animal_id"), SKETCH_BITS).alias("animals"),
+            F.theta_sketch_agg(F.expr(cell), SKETCH_BITS).alias("cells"),
         )
     )
     return (
@@ -64,8 +65,8 @@ def coverage(published_locations: DataFrame) -> DataFrame:
         .groupBy("project_id", "period")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("animals")).alias("n_animals"),
-            F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("n_cells"),
+            F.theta_sketch_estimate(F.theta_union_agg("animals", SKETCH_BITS)).alias("n_animals"),
+            F.theta_sketch_estimate(F.theta_union_agg("cells", SKETCH_BITS)).alias("n_cells"),
         )
     )
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from trackfence.functions.sphere import EARTH_RADIUS_M
 from trackfence.functions.wkt import vertices_text
 from trackfence.model import ANIMAL
-from trackfence.operators.skew import join_per_key
-from trackfence.operators.tracks import longest_track
+from trackfence.operators.skew import HeavyKeys, join_per_key
 from trackfence.runtime.limits import task_rows
 from trackfence.sources.schemas import VERTEX
 
@@ -28,10 +27,11 @@ def convex_ranges(published_locations: DataFrame) -> DataFrame:
     one task, they are first reduced in shares.
     """
     points = _on_equal_area_plane(published_locations)
-    limit = task_rows(points.sparkSession)
-    if longest_track(published_locations) > limit:
-        shares = points.selectExpr("*", f"pmod(xxhash64(vertex), ceil(n_points / {limit})) AS share")
-        points = shares.groupBy(*ANIMAL, "share").applyInArrow(_corners, shares.schema)
+    if long_tracks := HeavyKeys(published_locations, ANIMAL):
+        short, long = long_tracks.split(points)
+        n_shares = f"ceil(n_points / {task_rows(points.sparkSession)})"
+        shares = long.selectExpr("*", f"pmod(xxhash64(vertex), {n_shares}) AS share")
+        points = short.union(shares.groupBy(*ANIMAL, "share").applyInArrow(_corners, shares.schema).drop("share"))
 
     is_flat = f"area < {SQUARE_METRE_KM2}"
     return (

@@ -38,18 +38,13 @@ def total(value: str) -> Running:
     return Running("sum", value)
 
 
-def longest_track(rows: DataFrame) -> int:
-    """The number of rows of the animal that has the most."""
-    return rows.groupBy(*ANIMAL).count().selectExpr("coalesce(max(count), 0)").collect()[0][0]
-
-
 @dataclass(frozen=True)
 class Tracks:
     """Rows in order within each animal, to which running values can be added.
 
-    While every track fits a task, this is a plain window per animal. Otherwise range partitioning cuts
-    the rows into blocks of about equal size, and the windows run within blocks. A track that continues
-    from earlier blocks has a summary of them carried in, so the results are the same.
+    While no track exceeds a task's share of the rows, this is a plain window per animal. Otherwise range
+    partitioning cuts the rows into blocks of about equal size, and the windows run within blocks. A track
+    that continues from earlier blocks has a summary of them carried in, so the results are the same.
     """
 
     frame: DataFrame
@@ -64,7 +59,10 @@ class Tracks:
         fewer rows per animal. That table is then counted in their place, and they are computed once.
         """
         spark = rows.sparkSession
-        if longest_track(rows if derived_from is None else derived_from) <= task_rows(spark):
+        n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        lengths = (rows if derived_from is None else derived_from).groupBy(*ANIMAL).count()
+        longest, n_rows = lengths.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").collect()[0]
+        if longest <= max(task_rows(spark), n_rows / n_blocks):
             return cls(rows, order, in_blocks=False)
         if derived_from is not None:
             # Range partitioning reads its input twice, first to choose the ranges.
