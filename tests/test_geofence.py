@@ -171,7 +171,10 @@ def test_random_shapes_match_brute_force(spark, place):
     reach = 0.1 * radius * globe.RADIUS_M
     corners = [globe.vectors(ring) for ring in (outer, hole, island)]
     starts, ends = np.concatenate(corners), np.concatenate([np.roll(ring, 1, axis=0) for ring in corners])
-    nearest = [globe.metres_to_arcs(p, starts, ends).min() for p in globe.vectors(chart.positions(tails))]
+    nearest = []
+    for p in globe.vectors(chart.positions(tails)):
+        could_reach = globe.metres(p, starts) <= reach + globe.metres(starts, ends)
+        nearest.append(globe.metres_to_arcs(p, starts[could_reach], ends[could_reach]).min(initial=np.inf))
     measured = values(geofence.measure_border(points, reach), "fix_id", "border_m", "contained")
     assert [row[1] for row in measured] == pytest.approx(
         [metres if metres <= reach else None for metres in nearest], abs=1e-2
