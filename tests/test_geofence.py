@@ -104,16 +104,31 @@ def exactly_contained(tail, head, edges) -> bool:
     return 1 in sides and -1 not in sides
 
 
-def test_lines_between_grid_points_match_exact_fractions(spark):
+def on_globe(centre, origin: complex, unit: complex):
+    """Lay the grid on a gnomonic chart with ``origin`` at its centre, so that straight lines become arcs."""
+    return lambda points: globe.Chart(centre).positions((np.array(points) @ [1, 1j] - origin) * unit)
+
+
+GRIDS = {
+    "flat": ("planar", list),
+    "slanted": ("spherical", on_globe((12.3, 47.1), 5 + 5j, 1e-3 * np.exp(0.3j))),
+    "with a corner on the date line": ("spherical", on_globe((-180, 0), 6 + 6j, 1e-3 * np.exp(0.5j))),
+    "with an edge over the pole": ("spherical", on_globe((10, 90), 5, 1e-3)),
+}
+
+
+@pytest.mark.parametrize("name", GRIDS)
+def test_lines_between_grid_points_match_exact_fractions(spark, name):
     """On a grid, lines often follow edges, end on them and pass through corners."""
+    surface, place = GRIDS[name]
     edges = [(ring[i - 1], ring[i]) for ring in (NOTCHED, HOLE, ISLAND) for i in range(len(ring))]
     grid = list(product(range(14), range(11)))
-    lines = [(grid[a], grid[b]) for a, b in np.random.default_rng(3).integers(len(grid), size=(3000, 2))]
-    geofence = Geofence(frame(spark, "boundaries", [boundary("park", [NOTCHED, HOLE], [ISLAND])]), "planar")
+    lines = [(grid[a], grid[b]) for a, b in np.random.default_rng(3).integers(len(grid), size=(3000, 2))] + edges
+    area = boundary("park", [place(NOTCHED), place(HOLE)], [place(ISLAND)])
+    geofence = Geofence(frame(spark, "boundaries", [area]), surface)
 
-    tested = values(
-        geofence.test_lines(lines_of(spark, lines), count_ends=True), "start_date", "contained", "ends_inside"
-    )
+    verdicts = geofence.test_lines(lines_of(spark, map(place, lines)), count_ends=True)
+    tested = values(verdicts, "start_date", "contained", "ends_inside")
     assert [row[1:] for row in tested] == [
         (exactly_contained(*line, edges), sum(exact_side(*end, edges) > 0 for end in line)) for line in lines
     ]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trackfence.functions.sphere import EARTH_RADIUS_M, Position, Vector, unit_vector
 from trackfence.functions.times import whole_seconds
 from trackfence.model import ANIMAL
+from trackfence.operators.skew import join_per_key
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.workspace import materialize, materialize_counting
 
@@ -39,11 +40,12 @@ def meetings(fixes: DataFrame, max_metres: float, max_seconds: int) -> DataFrame
     A meeting is a pair of fixes within both limits, which must be positive. Its time is the earlier one's.
     """
     placed = _place(fixes, max_metres, max_seconds)
-    may_meet, all_meet = (_within(*ends, max_metres, max_seconds) for ends in (("low", "high"), ("high", "low")))
+    may_meet = _within("low", "high", max_metres, max_seconds)
+    all_meet = _within("high", "low", max_metres, max_seconds)
     pairs, counts = materialize_counting(_neighbouring_lots(placed).where(may_meet), partly=f"NOT {all_meet}")
     met = pairs.where(all_meet)
     if counts["partly"]:
-        met = met.union(_open_lots(pairs.where(f"NOT {all_meet}"), counts["partly"], placed).where(all_meet))
+        met = met.union(_open_lots(pairs.where(f"NOT {all_meet}"), placed).where(all_meet))
     return met.groupBy(F.expr("a.lot.animal AS a"), F.expr("b.lot.animal AS b")).agg(
         F.expr("sum(a.size * b.size) AS n_meetings"),
         F.expr("min(least(a.low.t, b.low.t)) AS first_met"),
@@ -99,17 +101,17 @@ def _neighbouring_lots(placed: DataFrame) -> DataFrame:
     several_animals = "min(xxhash64(lot.animal)) != max(xxhash64(lot.animal))"
     cells = visits.groupBy("cell").agg(F.expr(f"{several_animals} AS is_shared"))
     shared, counts = materialize_counting(cells.where("is_shared").select("cell"))
-    lots = _extents(visits.join(broadcast_if_small(shared, counts["rows"]), "cell", "left_semi"), "cell", "lot")
+    # Catalyst moves a broadcast join ahead of the aggregation, and leaves a shuffled one behind it.
+    lots = _extents(visits, "cell", "lot").join(broadcast_if_small(shared, counts["rows"]), "cell", "left_semi")
 
     guests, hosts = lots.selectExpr("cell", "extent AS a"), lots.where(at_home).selectExpr("cell", "extent AS b")
     return guests.join(hosts, "cell").where("a.lot.animal < b.lot.animal").select("a", "b")
 
 
-def _open_lots(pairs: DataFrame, n_pairs: int, placed: DataFrame) -> DataFrame:
+def _open_lots(pairs: DataFrame, placed: DataFrame) -> DataFrame:
     """Replace pairs of lots by the pairs of their spots. A spot is the fixes of one place and instant."""
     sizes = pairs.selectExpr("inline(array(a, b))").select("lot", "size").distinct()
-    opened = placed.join(broadcast_if_small(sizes, 2 * n_pairs), "lot")
-    spots = materialize(_extents(opened, "lot", "size", *_AXES))
+    spots = materialize(_extents(join_per_key(placed, sizes, ["lot"]), "lot", "size", *_AXES))
 
     share = f"pmod(xxhash64({', '.join(_AXES)}), ceil(size / {SPOTS_PER_SHARE})) AS share"
     all_shares = f"explode(sequence(0, ceil(b.size / {SPOTS_PER_SHARE}) - 1)) AS share"

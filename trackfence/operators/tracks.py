@@ -67,7 +67,6 @@ class Tracks:
         if derived_from is not None:
             # Range partitioning reads its input twice, first to choose the ranges.
             rows = materialize(rows)
-        n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         blocks = rows.repartitionByRange(n_blocks, *ANIMAL, *order).withColumn("_block", F.spark_partition_id())
         return cls(materialize(blocks), order, in_blocks=True)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master != "local" and not context.master.startswith("local["):
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="trackfence-")
+            folder = _own_temporary_folder()
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -47,3 +49,10 @@ def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame,
     counts = Observation()
     metrics = [F.expr(f"count_if({test}) AS {name}") for name, test in {"rows": "true", **conditions}.items()]
     return materialize(rows.observe(counts, *metrics)), counts.get
+
+
+def _own_temporary_folder() -> str:
+    """Make a new local folder that lasts as long as this process."""
+    made = tempfile.mkdtemp(prefix="trackfence-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
