@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trackfence.runtime.limits import broadcast_if_small, fits_broadcast, task_rows
+from trackfence.runtime.limits import broadcast_if_small, fits_broadcast, shuffle_partitions, task_rows
 from trackfence.runtime.workspace import materialize_counting
 
+# How often a key that is just hot shows up in a sample that looks for hot keys.
+SIGHTINGS = 32
+
 
 class HeavyKeys:
     """The keys that have more rows than one task may be given. False if there are none.
@@ -31,6 +37,34 @@ class HeavyKeys:
         return rows.join(self._keys, key, "left_anti"), rows.join(self._keys, key, "left_semi")
 
 
+class Salting:
+    """Splits the hot values of ``key`` among ``n_rows`` rows: those with over half of an average task's share.
+
+    There are at most a few of them per shuffle partition, whatever the size of the table. They are found
+    in a sample, which decides only where rows are joined. Every row is joined.
+    """
+
+    def __init__(self, rows: DataFrame, n_rows: int, key: Sequence[str]):
+        self._key = list(key)
+        self._ways: dict[int, int] = {}
+        hot_rows = max(4 * SIGHTINGS, n_rows / shuffle_partitions(rows.sparkSession) / 2)
+        if n_rows > hot_rows:
+            sample = rows.select(*key).sample(SIGHTINGS / hot_rows, seed=0)
+            hot = sample.groupBy(F.xxhash64(*key)).count().where(f"count >= {SIGHTINGS}")
+            self._ways = {hashed: math.ceil(4 * seen / SIGHTINGS) for hashed, seen in hot.collect()}
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Shuffle-join rows to a table with few rows per key, which is copied for each part of a hot key."""
+        if not self._ways:
+            return rows.join(table.hint("merge"), self._key, how)
+        hashed = F.xxhash64(*self._key)
+        ways_by_hash = F.from_json(F.lit(json.dumps(self._ways)), "map<string, int>")
+        is_hot, ways = hashed.isin(list(self._ways)), ways_by_hash[hashed.cast("string")]
+        salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), ways)).otherwise(0))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+        return salted.join(copied.hint("merge"), [*self._key, "_salt"], how).drop("_salt")
+
+
 def join_per_key(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
     """Inner-join rows to a table that has at most one small row per key, typically their own aggregate.
 

@@ -21,6 +21,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(spark: SparkSession, n_rows: int, row_bytes: int = KEY_BYTES) -> bool:
     """Whether a table of at most ``n_rows`` is within the broadcast limit."""
     return n_rows * row_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
