@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from trackfence.functions.binding import let
 from trackfence.llm.support.documents import DOCUMENT_TYPE, named_texts, requested, unpack, with_findings
 from trackfence.llm.support.ragged import SpanHasher, blocks, owners, ranges, row_sums, run_offsets
-from trackfence.llm.support.stages import Stage, shuffle_partitions, spread_join, stage
+from trackfence.llm.support.stages import Stage, spread_join, stage
 from trackfence.llm.support.texts import CHUNK_BYTES, Columns, Texts, Words, map_batches, map_chunks
+from trackfence.runtime.limits import shuffle_partitions
 
 _SPAN = f"document {DOCUMENT_TYPE}, start int, end int"
 _STRETCH = f"{_SPAN}, seed long, content long"

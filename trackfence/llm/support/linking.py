@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfence.llm.support.stages import Salting, Stage, shuffle_partitions, spread_join, stage
+from trackfence.llm.support.stages import Stage, spread_join, stage
 from trackfence.llm.support.texts import Columns, map_batches
 from trackfence.llm.support.union_find import union_find
+from trackfence.operators.skew import Salting
+from trackfence.runtime.limits import shuffle_partitions
 
 # Members on each side of the tiles in which a long list's open pairs are dealt to tasks.
 TILE = 128
@@ -68,7 +70,7 @@ class _Verdicts:
         loaded = new.rows
         for end in "ba":
             texts = self._texts.selectExpr(f"node AS {end}", f"CAST(text AS binary) AS text_{end}")
-            loaded = Salting(new, [end]).join(loaded, texts)
+            loaded = Salting(new.rows, new.count, [end]).join(loaded, texts)
         judged = stage(map_batches(loaded, self._compare, "a long, b long, similar boolean"), links="int(similar)")
         self._known = judged.rows if self._known is None else self._known.union(judged.rows)
         self._n_links += judged.totals["links"]

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfence.llm.support.ragged import changes, mix, row_sums, run_offsets
-from trackfence.llm.support.stages import SIGHTINGS, shuffle_partitions
 from trackfence.llm.support.texts import Columns, Texts, map_batches, map_chunks, slices
+from trackfence.operators.skew import SIGHTINGS
+from trackfence.runtime.limits import shuffle_partitions
 
 POSTINGS_PER_TASK = 1_000_000
 

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trackfence.operators.skew import Salting
 from trackfence.runtime.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# How often a key that is just hot shows up in the sample that looks for hot keys.
-SIGHTINGS = 32
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -44,38 +40,6 @@ def stage(rows: DataFrame, **summands: str) -> Stage:
     return Stage(stored, totals.pop("n_rows"), totals)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-class Salting:
-    """Splits the hot values of ``key`` in ``source``: those with over half of an average task's rows.
-
-    There are at most a few of them per shuffle partition, whatever the size of the table. They are found
-    in a sample, which decides only where rows are joined. Every row is joined.
-    """
-
-    def __init__(self, source: Stage, key: Sequence[str]):
-        self._key = list(key)
-        self._ways: dict[int, int] = {}
-        hot_rows = max(4 * SIGHTINGS, source.count / shuffle_partitions(source.rows.sparkSession) / 2)
-        if source.count > hot_rows:
-            sample = source.rows.sample(SIGHTINGS / hot_rows, seed=0)
-            hot = sample.groupBy(F.xxhash64(*key)).count().where(f"count >= {SIGHTINGS}")
-            self._ways = {hashed: math.ceil(4 * seen / SIGHTINGS) for hashed, seen in hot.collect()}
-
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to a table with few rows per key, which is copied once for each part of a hot key."""
-        if not self._ways:
-            return rows.join(table.hint("merge"), self._key, how)
-        hashed = F.xxhash64(*self._key)
-        ways_by_hash = F.from_json(F.lit(json.dumps(self._ways)), "map<string, int>")
-        is_hot, ways = hashed.isin(list(self._ways)), ways_by_hash[hashed.cast("string")]
-        salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), ways)).otherwise(0))
-        copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-        return salted.join(copied.hint("merge"), [*self._key, "salt"], how).drop("salt")
-
-
 def spread_join(source: Stage, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stage to a table with few rows per key, without bringing a hot key's rows together."""
-    return Salting(source, key).join(source.rows, table, how)
+    return Salting(source.rows, source.count, key).join(source.rows, table, how)
