@@ -127,7 +127,7 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     cut = "transform(wanted, one -> struct(one, substring(whole, one.start + 1, one.end - one.start) AS text))"
     fetched = requested(docs, stage(wanted, list_bytes="64 * size(wanted)"))
     fetched = fetched.selectExpr("document", f"inline({let('whole', 'binary(text)', cut)})")
-    stretches = stage(fetched.select("document", "one.*", "text"), crowded="int(crowded)")
+    stretches = stage(fetched.select("document", "one.*", "text").distinct(), crowded="int(crowded)")
 
     by_seed = stretches.rows.where("NOT crowded").repartition(shuffle_partitions(docs.sparkSession), "seed")
     matches = map_batches(
