@@ -121,7 +121,7 @@ class SentenceMachine:
     bias: float
 
     def summariser(self) -> Callable[[pa.Array], np.ndarray]:
-        """A function that gives each text its two highest margins and the logarithm of its length in sentences."""
+        """A function that gives each text the margins of its two worst sentences. An only one counts twice."""
         word_margins = WordCache(lambda words: self.landmarks.weighted_similarities(words, self.coefficients))
 
         def summarise(texts: pa.Array) -> np.ndarray:
@@ -129,8 +129,8 @@ class SentenceMachine:
             margins = self.bias + row_sums(word_margins(sentences.vocabulary)[sentences.words], sentences.offsets)
             margins, bounds = margins[np.lexsort((-margins, sentences.text))], run_offsets(sentences.text)
             worst, second = bounds[:-1], np.minimum(bounds[:-1] + 1, bounds[1:] - 1)
-            summary = np.tile([self.bias, self.bias, 0.0], (len(texts), 1))
-            summary[sentences.text[worst]] = np.column_stack([margins[worst], margins[second], np.log(np.diff(bounds))])
+            summary = np.full((len(texts), 2), self.bias)
+            summary[sentences.text[worst]] = np.column_stack([margins[worst], margins[second]])
             return summary
 
         return summarise
@@ -177,7 +177,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     summary = text_function(lambda texts: pa.array(summarise(texts).tolist()), "array<double>")
     seen = sorted(sample.select(summary("text"), "toxic").collect())
     if not any(is_toxic for _, is_toxic in seen):
-        return ToxicityModel(machine, np.array([0, 0, 0, -np.inf]))
+        return ToxicityModel(machine, np.array([0, 0, -np.inf]))
     return ToxicityModel(machine, fit_logistic(*map(np.array, zip(*seen))))
 
 
