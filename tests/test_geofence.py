@@ -240,6 +240,36 @@ def test_the_index_is_broadcast_only_within_the_limit(spark, configure):
     assert "Broadcast" not in plan()
 
 
+@pytest.mark.parametrize("dominant", ["park", "unfenced"])
+def test_a_dominant_project_is_spread_out_when_the_index_is_too_large_to_broadcast(spark, configure, dominant):
+    configure(BROADCAST_BYTES, 1000)
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.enabled", False)
+    lines = frame(spark, "movements", [movement(hour, project=dominant) for hour in range(8000)])
+    tested = Geofence(frame(spark, "boundaries", [boundary("park", [SQUARE])])).test_lines(lines)
+    tasks = tested.selectExpr("spark_partition_id() AS task", "contained")
+    sizes = values(tasks.groupBy("task", "contained").count(), "count")
+    assert "SortMergeJoin" in tested._jdf.queryExecution().executedPlan().toString()
+    assert sum(sizes) == 8000 and max(sizes) < 3 * 8000 / 16
+
+
+@pytest.mark.parametrize("north", [1, -1], ids=["north", "south"])
+def test_the_longitude_written_for_a_pole_changes_no_verdict(spark, north):
+    points = [(lon, north * lat) for lon in (-180, -135, -90, -20, 0, 45, 90, 135, 180) for lat in (60, 72, 77, 85, 90)]
+    ends = [(a, b) for a, b in product(points[1::7], points[3::5])]
+    spellings = {str(lon): lon for lon in (-180, -90, -30, 0, 45, 90, 180)}
+    rings = {name: [(0, 80), (lon, 90), (90, 80), (180, 70), (-90, 70)] for name, lon in spellings.items()}
+    areas = [boundary(name, [[(lon, north * lat) for lon, lat in ring]]) for name, ring in rings.items()]
+    geofence = Geofence(frame(spark, "boundaries", areas))
+    fixes = frame(spark, "locations", [fix(i, xy, project=name) for name in rings for i, xy in enumerate(points)])
+    lines = frame(spark, "movements", [movement(i, pair, name) for name in rings for i, pair in enumerate(ends)])
+
+    verdicts = set(values(geofence.test_points(fixes), "fix_id", "contained"))
+    assert len(verdicts) == len(points) and (points.index((180, north * 85)), True) in verdicts
+    tested = geofence.test_lines(lines, count_ends=True)
+    assert len(set(values(tested, "start_date", "contained", "ends_inside"))) == len(ends)
+
+
 def test_filtering_on_a_verdict_does_not_repeat_the_test(spark):
     tested = Geofence(frame(spark, "boundaries", [boundary("park", [SQUARE])])).test_lines(lines_of(spark, LINES))
     plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in (tested, tested.where("contained"))]

@@ -40,7 +40,8 @@ def retractions(kind: Kind, source: DataFrame, ledger: DataFrame, geofence: Geof
     ``reason`` is ``deleted``, ``hidden`` or ``outside``. Rows are judged before the join, so that no
     geometry is shuffled.
     """
-    verdicts = fenced(source, kind, geofence).selectExpr(*kind.key, f"{RULES[kind].retraction} AS reason")
+    tested = fenced(source, kind, geofence, RULES[kind].place_matters)
+    verdicts = tested.selectExpr(*kind.key, f"{RULES[kind].retraction} AS reason")
     return (
         look_up(ledger, kind, verdicts)
         .selectExpr(*kind.key, "IF(in_source, reason, 'deleted') AS reason")
@@ -74,7 +75,7 @@ def changed_keys(
         END
     """
     return (
-        mark_opted_in(fenced(source, kind, geofence), projects)
+        mark_opted_in(fenced(source, kind, geofence, rules.place_matters), projects)
         .selectExpr(*kind.key, "true AS in_source", f"{verdict} AS verdict")
         .union(ledger.selectExpr(*kind.key, "false", "NULL"))
         .groupBy(*kind.key)

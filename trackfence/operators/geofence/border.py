@@ -21,6 +21,11 @@ _EAST_END = Position("edge.east", "edge.east_lat")
 _A, _B = Vector.of("leg.a"), Vector.of("leg.b")
 
 
+def at_pole_vertex(lat: str, surface: Surface) -> str:
+    """A pole is one place under any longitude, so it is on the border if the area has a vertex there."""
+    return f"({surface.wraps_around} AND abs({lat}) >= 90 - {PADDING} AND 90 * sign({lat}) IN (_south, _north))"
+
+
 def point_side(at: Position, surface: Surface) -> str:
     """The side of a point, found by counting the edges due north of it.
 
@@ -30,14 +35,18 @@ def point_side(at: Position, surface: Surface) -> str:
     """
     lon, lat = at
     offset = _NORMAL.dot(surface.vector(at))
-    on_edge = f"{lon} >= edge.west - {PADDING} AND {lon} <= edge.east + {PADDING} AND abs({offset}) <= {ON_BORDER}"
-    due_north = f"({lon} >= edge.west AND {lon} < edge.east AND {offset} < 0)"
+    # An edge between opposite meridians runs along them through a pole. Their other parts share its plane and box.
+    through_pole, pole = f"({surface.wraps_around} AND edge.east - edge.west >= 180)", "(edge.west_lat + edge.east_lat)"
+    beyond_end = f"sign({pole}) * ({lat} - IF({lon} - edge.west < 90, edge.west_lat, edge.east_lat)) < -{PADDING}"
+    in_plane = f"{lon} >= edge.west - {PADDING} AND {lon} <= edge.east + {PADDING} AND abs({offset}) <= {ON_BORDER}"
+    on_edge = f"{in_plane} AND NOT ({through_pole} AND {beyond_end})"
+    due_north = f"({lon} >= edge.west AND {lon} < edge.east AND IF({through_pole}, {pole} > 0, {offset} < 0))"
 
     def hands_over(end: Position) -> str:
         return f"({end.lat} > {lat} AND ({end.lon} <= _meridian) != ({end.lon} <= {lon}))"
 
     return f"""
-        aggregate(_edges, _anchor, (side, edge) -> CASE
+        aggregate(_edges, IF({at_pole_vertex(lat, surface)}, 0, _anchor), (side, edge) -> CASE
             WHEN {lat} > edge.north THEN side
             WHEN {lat} < edge.south THEN IF(edge.west <= _meridian AND _meridian < edge.east, -side, side)
             WHEN {on_edge} THEN 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,8 @@ from trackfence.operators.geofence import border, index
 from trackfence.operators.geofence.areas import cover_with_cells, describe_areas
 from trackfence.operators.geofence.boxes import Box, circle_box, line_box
 from trackfence.operators.geofence.surfaces import SURFACES
-from trackfence.runtime.limits import broadcast_if_small, spread_if_small
+from trackfence.operators.skew import Salting
+from trackfence.runtime.limits import broadcast_if_small, fits_broadcast, spread_if_small
 from trackfence.runtime.workspace import materialize, materialize_counting
 
 # Conditions on tested rows. A null geometry under an area is neither allowed nor evicted.
@@ -24,13 +26,26 @@ HAS_BOUNDARY_ROW = "(fence != 'no_row')"
 _BOX = Box("_box_west", "_box_east", "_box_south", "_box_north")
 
 
+class _Lookup(NamedTuple):
+    """A table with one row per ``key``, and whether it is known to fit the broadcast limit."""
+
+    table: DataFrame
+    key: list[str]
+    is_small: bool
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        if self.is_small or rows.isStreaming:
+            return rows.join(self.table.hint("broadcast" if self.is_small else "merge"), self.key, "left")
+        return Salting(rows, rows.count(), self.key).join(rows, self.table, "left")
+
+
 class Geofence:
     """Tests the ``geom`` of rows against the area of their ``project_id``.
 
-    Rows are joined to a strip index of the boundaries. The index is broadcast while a bound on its
-    size, taken from the number of vertices, fits the broadcast limit. So the rows need no shuffle, and
-    a dominant project causes no skew. Beyond the limit the same joins are shuffled, and Spark's
-    adaptive execution splits hot strips. Streams can be tested like tables.
+    Rows are joined to a strip index of the boundaries. The index is broadcast if it fits the limit,
+    by a bound from the number of vertices or else as measured. So the rows need no shuffle. Beyond the
+    limit the same joins are shuffled, and hot strips and projects are salted, whether or not they have an
+    area. Either way a dominant project causes no skew. Streams can be tested like tables.
 
     Args:
         boundaries: at most one row per ``project_id``, with its ``area`` or null for no limit.
@@ -58,27 +73,29 @@ class Geofence:
         """Add ``fence``: ``area``, ``null_area`` or ``no_row``, by what the project's boundary is."""
         return self._with_area(rows, "project_id").select(*rows.columns, "fence")
 
-    def test_points(self, rows: DataFrame, on: str = "project_id") -> DataFrame:
+    def test_points(self, rows: DataFrame, on: str = "project_id", only_if: str = "true") -> DataFrame:
         """Add ``fence``, and ``contained``: whether the point is strictly inside the area.
 
-        Holes and the border are not inside. ``contained`` is null without an area or a point.
+        Holes and the border are not inside. ``contained`` is null without an area or a point,
+        and for rows that fail the SQL condition ``only_if``, which are spared the test.
         """
         lon, lat = self._surface.locate("geom")
         near = self._with_strip(rows, Box(lon, lon, lat, lat), for_shapes=False, on=on)
         side = border.point_side(Position(_BOX.west, _BOX.south), self._surface)
-        return _finish(near, [*rows.columns, "fence"], contained=f"coalesce(_settled, {side}) > 0")
+        return _finish(near, [*rows.columns, "fence"], only_if, contained=self._is_inside("shape", side))
 
-    def test_lines(self, rows: DataFrame, count_ends: bool = False) -> DataFrame:
+    def test_lines(self, rows: DataFrame, count_ends: bool = False, only_if: str = "true") -> DataFrame:
         """Add ``fence``, and ``contained``: whether the line enters the area and never leaves it.
 
-        A line may touch or follow the border. ``contained`` is null without an area or a line.
-        With ``count_ends``, ``ends_inside`` tells how many of its two ends are strictly inside.
+        A line may touch or follow the border. ``contained`` is null without an area or a line, and
+        unless ``only_if``. With ``count_ends``, ``ends_inside`` tells how many of its ends are strictly inside.
         """
         results = {"contained": f"coalesce(_settled, {border.line_side('shape.coords', _BOX, self._surface)}) > 0"}
         if count_ends:
-            sides = (border.vertex_side(end("shape"), self._surface) for end in (first_vertex, last_vertex))
-            results["ends_inside"] = " + ".join(f"IF(coalesce(_settled, {side}) > 0, 1, 0)" for side in sides)
-        return _finish(self._near_lines(rows), [*rows.columns, "fence"], **results)
+            ends = first_vertex("shape"), last_vertex("shape")
+            inside = (self._is_inside(end, border.vertex_side(end, self._surface)) for end in ends)
+            results["ends_inside"] = " + ".join(f"IF({verdict}, 1, 0)" for verdict in inside)
+        return _finish(self._near_lines(rows), [*rows.columns, "fence"], only_if, **results)
 
     def clip_lines(self, rows: DataFrame) -> DataFrame:
         """Add ``total_m``, the line's length, and ``inside_m``, the part within the area or on its border.
@@ -100,7 +117,7 @@ class Geofence:
         return _finish(
             self._with_strip(rows, circle_box(Position.of("geom"), str(reach_m)), for_shapes=True),
             [*rows.columns, "fence"],
-            contained=f"coalesce(_settled, {border.point_side(at, self._surface)}) > 0",
+            contained=self._is_inside("shape", border.point_side(at, self._surface)),
             border_m=f"IF(_settled IS NULL, {border.metres_to_border(at, _BOX)}, NULL)",
         )
 
@@ -119,37 +136,44 @@ class Geofence:
         return self.test_points(candidates, on="area_project_id").where("contained").select(*candidates.columns)
 
     @cached_property
-    def _headers(self) -> DataFrame:
+    def _headers(self) -> _Lookup:
         headers = self._areas.drop("_rings")
-        return broadcast_if_small(materialize(headers) if self._reuse else headers, self._n_areas)
+        is_small = fits_broadcast(headers.sparkSession, self._n_areas)
+        return _Lookup(materialize(headers) if self._reuse else headers, ["_area"], is_small)
 
     @cached_property
-    def _point_strips(self) -> DataFrame:
+    def _point_strips(self) -> _Lookup:
         return self._build_strips(for_shapes=False)
 
     @cached_property
-    def _shape_strips(self) -> DataFrame:
+    def _shape_strips(self) -> _Lookup:
         return self._build_strips(for_shapes=True)
 
-    def _build_strips(self, for_shapes: bool) -> DataFrame:
-        strips = index.build_strips(self._areas, self._surface, for_shapes)
+    def _build_strips(self, for_shapes: bool) -> _Lookup:
+        spark, strips = self._areas.sparkSession, index.build_strips(self._areas, self._surface, for_shapes)
         n_entries = index.most_entries(self._n_areas, self._n_vertices, for_shapes)
-        return broadcast_if_small(materialize(strips) if self._reuse else strips, n_entries, index.EDGE_BYTES)
+        if self._reuse or not fits_broadcast(spark, n_entries, index.EDGE_BYTES):
+            strips = materialize(strips)
+            n_entries = index.count_entries(strips)
+        return _Lookup(strips, index.STRIP_KEY, fits_broadcast(spark, n_entries, index.EDGE_BYTES))
 
     def _with_area(self, rows: DataFrame, on: str) -> DataFrame:
         fence = "CASE _has_area WHEN true THEN 'area' WHEN false THEN 'null_area' ELSE 'no_row' END AS fence"
-        return rows.selectExpr("*", f"{on} AS _area").join(self._headers, "_area", "left").selectExpr("*", fence)
+        return self._headers.attach_to(rows.selectExpr("*", f"{on} AS _area")).selectExpr("*", fence)
 
     def _with_strip(self, rows: DataFrame, box: Box, for_shapes: bool, on: str = "project_id") -> DataFrame:
         """Join each row to the strip that holds its box. Only rows that aren't ``_settled`` keep edges."""
-        joined = (
+        placed = (
             self._with_area(spread_if_small(rows) if for_shapes else rows, on)
             .selectExpr("*", *(f"{value} AS {name}" for name, value in zip(_BOX, box)))
             .selectExpr("*", f"{index.level_for(_BOX) if for_shapes else 0} AS _level")
             .selectExpr("*", f"{index.strip_of(_BOX.west)} AS _strip")
-            .join(self._shape_strips if for_shapes else self._point_strips, index.STRIP_KEY, "left")
         )
-        return index.narrow_to_bands(joined, _BOX, self._surface)
+        strips = self._shape_strips if for_shapes else self._point_strips
+        return index.narrow_to_bands(strips.attach_to(placed), _BOX, self._surface)
+
+    def _is_inside(self, point: str, side: str) -> str:
+        return f"(coalesce(_settled, {side}) > 0 AND NOT {border.at_pole_vertex(f'{point}.lat', self._surface)})"
 
     def _near_lines(self, rows: DataFrame) -> DataFrame:
         return self._with_strip(rows, line_box("geom.coords", self._surface), for_shapes=True)
@@ -159,7 +183,7 @@ class Geofence:
             raise ValueError("this needs a geofence with spherical edges")
 
 
-def _finish(near: DataFrame, keep: list[str], **results: str) -> DataFrame:
+def _finish(near: DataFrame, keep: list[str], only_if: str = "true", **results: str) -> DataFrame:
     """Select ``keep`` and the results, which are null for rows that cannot be tested.
 
     The results come out of a one-row generator. Catalyst doesn't push filters through one, so a later
@@ -167,5 +191,5 @@ def _finish(near: DataFrame, keep: list[str], **results: str) -> DataFrame:
     as ``shape``, because Spark 4.1 prunes the wrong columns if a generator names a column's fields.
     """
     fields = ", ".join(f"{sql} AS {name}" for name, sql in results.items())
-    tested = f"IF(_has_area AND shape IS NOT NULL, struct({fields}), NULL)"
+    tested = f"IF(_has_area AND shape IS NOT NULL AND {only_if}, struct({fields}), NULL)"
     return near.selectExpr(*keep, f"inline(transform(array(geom), shape -> {tested}))")

@@ -52,11 +52,16 @@ def most_entries(n_areas: int, n_vertices: int, for_shapes: bool) -> int:
     return 2 * math.ceil(3 * n_vertices * n_levels + 2 * n_strips)
 
 
+def count_entries(strips: DataFrame) -> int:
+    """The edges that all strips really store, which is usually a small share of :func:`most_entries`."""
+    return strips.selectExpr("coalesce(sum(size(flatten(_edges_by_band))), 0)").first()[0]
+
+
 def lay_out(areas: DataFrame) -> DataFrame:
     """Replace each area's extent by the size of its bands and finest strips, and its top level."""
     n_strips = f"greatest(_n_vertices / {VERTICES_PER_STRIP}, {MIN_STRIPS})"
     return areas.selectExpr(
-        "* EXCEPT (_n_vertices, _north, _travel)",
+        "* EXCEPT (_n_vertices, _travel)",
         # Two bands at either end are left for what lies beyond the vertices.
         f"greatest((_north - _south) / {BANDS - 4}, 1e-9) AS _band_height",
         f"greatest(_travel / {n_strips}, 1e-9) AS _strip_width",

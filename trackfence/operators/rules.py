@@ -33,12 +33,14 @@ class Rules:
         passes: its project's boundary lets it through.
         storable: it has every value that the published table requires.
         retraction: why it may no longer be shown, or null.
+        place_matters: where it lies can decide whether it is added or retracted.
     """
 
     candidate: str
     passes: str
     storable: str
     retraction: str
+    place_matters: str = "true"
 
     @property
     def may_show(self) -> str:
@@ -51,6 +53,7 @@ RULES = {
         passes=ALLOWED,
         storable="true",
         retraction=f"CASE WHEN {HIDDEN} THEN 'hidden' WHEN {EVICTED} THEN 'outside' END",
+        place_matters=VISIBLE,
     ),
     # A project without a boundary row shows its fixes but none of its movements.
     MOVEMENT: Rules(
@@ -62,9 +65,9 @@ RULES = {
 }
 
 
-def fenced(rows: DataFrame, kind: Kind, geofence: Geofence) -> DataFrame:
+def fenced(rows: DataFrame, kind: Kind, geofence: Geofence, only_if: str = "true") -> DataFrame:
     """Test rows of either kind against their project's boundary, adding ``fence`` and ``contained``."""
-    return geofence.test_points(rows) if kind is LOCATION else geofence.test_lines(rows)
+    return (geofence.test_points if kind is LOCATION else geofence.test_lines)(rows, only_if=only_if)
 
 
 def showable(rows: DataFrame, kind: Kind, geofence: Geofence) -> DataFrame:

@@ -20,7 +20,7 @@ def location_counts(locations: DataFrame, ledger: DataFrame, projects: DataFrame
 
 def movement_counts(movements: DataFrame, ledger: DataFrame, geofence: Geofence, projects: DataFrame) -> DataFrame:
     """Each opted-in project's total, degenerate and outside movements, beside the size of the whole ledger."""
-    tested = geofence.test_lines(opted_in(movements, projects))
+    tested = geofence.test_lines(opted_in(movements, projects), only_if=HAS_MOVED)
     outside = f"{HAS_MOVED} AND {EVICTED}"
     counts = tally(tested, ["project_id"], in_project="true", degenerate=DEGENERATE, outside=outside)
     return _beside_ledger_size(counts, ledger, projects)

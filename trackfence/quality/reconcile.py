@@ -35,7 +35,8 @@ def reconcile_locations(locations: DataFrame, ledger: DataFrame, published: Data
 
 def reconcile_movements(movements: DataFrame, ledger: DataFrame, published: DataFrame, geofence: Geofence) -> DataFrame:
     """Per animal: its source movements by class, its ledger keys, and its published rows."""
-    classed = geofence.test_lines(movements).selectExpr(*ANIMAL, _class_number(MOVEMENT_CLASSES))
+    tested = geofence.test_lines(movements, only_if=f"NOT {DEGENERATE}")
+    classed = tested.selectExpr(*ANIMAL, _class_number(MOVEMENT_CLASSES))
     in_source = tally(classed, ANIMAL, **_class_counts(MOVEMENT_CLASSES))
     return _against_published(published, in_source, tally(ledger, ANIMAL, tracked="true"))
 
