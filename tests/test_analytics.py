@@ -10,7 +10,7 @@ import pytest
 from tests.support import globe
 from tests.support.compare import run_duckdb, wkt_rings
 from tests.support.tables import at, boundary, fix, frame, movement, published, values
-from trackfence.analytics import grids, previews, travel
+from trackfence.analytics import grids, hulls, previews, travel
 from trackfence.analytics.centres import range_centres
 from trackfence.analytics.contours import kernel_contours
 from trackfence.analytics.encounters import encounters
@@ -166,6 +166,9 @@ def test_contours_hold_their_share_of_new_points_from_the_same_range(spark):
     no_limits = Geofence(frame(spark, "boundaries"))
     contours = kernel_contours(published_tracks(spark, tracks), no_limits).orderBy("pct").collect()
 
+    withheld = [(row.animal_id, row.n_fixes, row.contour_wkt, row.withheld) for row in contours if row.withheld]
+    assert withheld == [("rarely seen", 4, None, "too_few_fixes")] * 2
+    contours = [row for row in contours if not row.withheld]
     assert [(row.animal_id, row.pct) for row in contours] == [("bear", 50), ("bear", 95)]
     chart = globe.Chart((180, 60))
     for row in contours:
@@ -259,6 +262,7 @@ def test_coverage_counts_an_empty_animal_id_and_no_copies(spark):
 @pytest.mark.parametrize("place", [(180, 60), (0, 90), (0, 0)])
 def test_encounters_in_a_crowd_match_a_comparison_of_all_pairs(spark, monkeypatch, place):
     monkeypatch.setattr(proximity, "SPOTS_PER_SHARE", 2)
+    monkeypatch.setattr(proximity, "LOTS_PER_TILE", 40)
     rng, points = np.random.default_rng(16), scatter(17, place, 900, 120)
     points += points[:100]
     seconds, animals = rng.integers(0, 1800, 900)[np.arange(1000) % 900], rng.choice(list("aaabbc"), 1000)
@@ -297,3 +301,26 @@ def test_encounters_at_the_very_limits_of_time_and_distance(spark):
     assert values(encounters(frame(spark, "locations", fixes)), "*") == [
         ("park", "a", "park", "just", 6000, at(-ten_minutes), at(0))
     ]
+
+
+def test_a_wild_point_beside_a_curved_track_costs_the_hull_only_linear_work():
+    class Counted(np.ndarray):
+        n_read = 0
+
+        def __getitem__(self, places):
+            Counted.n_read += np.size(places)
+            return np.asarray(self)[places]
+
+    x = np.arange(20_000.0)
+    y = np.append(x[:-1] ** 2, -1e12)
+    assert hulls._left_turns_only(np.arange(len(x)), x.view(Counted), y).tolist() == [0, len(x) - 1]
+    assert Counted.n_read < 20 * len(x)
+
+
+def test_the_pairs_of_a_loose_crowd_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "LOTS_PER_TILE", 50)
+    points = scatter(18, (5, 5), 1000, 100)
+    crowd = frame(spark, "locations", [fix(i, xy, 0, animal=str(i)) for i, xy in enumerate(points)])
+    pairs = proximity._neighbouring_lots(proximity._place(crowd, 200, 600))
+    sizes = values(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert max(sizes) < 2 * sum(sizes) / 8

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,9 +19,6 @@ from trackfence.runtime.workspace import materialize, materialize_counting
 # The search ends once the mean distance is known to be within this share of the least possible.
 TOLERANCE = 2e-4
 
-MAX_STEPS = 500
-MAX_PASSES = 10
-
 # The size of a summary cell, relative to its distance from the centre. It allows 265,000 cells.
 CELL_SIZE = 0.02
 
@@ -57,20 +56,26 @@ def _solve_from_summaries(points: DataFrame) -> DataFrame:
 
     Cells are small near the guess and grow with distance. Moving points to their cell's centroid can
     only lower the least mean distance, so the summary gives a better guess and also a lower bound.
-    The search ends when the exact mean distance from the guess is close to that bound.
+    The search ends when the exact mean distance from the guess is close to that bound. Each
+    pass goes on with only the animals that are still open, and raises if one of them has stopped improving.
     """
     mean_direction = position_of(Vector("avg(x)", "avg(y)", "avg(z)"))
     guesses, counts = materialize_counting(points.groupBy(*ANIMAL).agg(F.expr(f"{mean_direction.struct()} AS guess")))
-    for _ in range(MAX_PASSES):
-        cells = materialize(_summarise(points.join(broadcast_if_small(guesses, counts["rows"]), ANIMAL)))
-        exact = cells.groupBy(*ANIMAL, "guess").agg(F.expr("sum(metres) / sum(weight) AS exact_m"))
+    guesses, n_open, finished = guesses.withColumn("before_m", F.lit(np.inf)), counts["rows"], []
+    is_open = f"exact_m > mean_distance_m * {1 + TOLERANCE} + 0.1"
+    while True:
+        cells = materialize(_summarise(points.join(broadcast_if_small(guesses, n_open), ANIMAL)))
+        exact = cells.groupBy(*ANIMAL).agg(F.expr("sum(metres) / sum(weight) AS exact_m")).join(guesses, ANIMAL)
         solved, counts = materialize_counting(
-            exact.join(_solve(cells), ANIMAL), open=f"exact_m > mean_distance_m * {1 + TOLERANCE} + 0.1"
+            exact.join(_solve(cells), ANIMAL), open=is_open, stuck=f"{is_open} AND exact_m >= before_m"
         )
-        if not counts["open"]:
-            break
-        guesses = solved.selectExpr(*ANIMAL, f"{_HERE.struct()} AS guess")
-    return solved.selectExpr(*ANIMAL, "n_fixes", "guess.*", "exact_m AS mean_distance_m")
+        if counts["stuck"]:
+            raise ArithmeticError(f"the centres of {counts['stuck']} animals cannot be brought within the tolerance")
+        done = solved.where(f"NOT {is_open}")
+        finished.append(done.selectExpr(*ANIMAL, "n_fixes", "guess.*", "exact_m AS mean_distance_m"))
+        if not (n_open := counts["open"]):
+            return reduce(DataFrame.union, finished)
+        guesses = solved.where(is_open).selectExpr(*ANIMAL, f"{_HERE.struct()} AS guess", "exact_m AS before_m")
 
 
 def _summarise(points: DataFrame) -> DataFrame:
@@ -112,10 +117,10 @@ def _descend(centre: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.
     """Weiszfeld's iteration on the sphere, with steps that are doubled for as long as that helps.
 
     The optimum is within twice the mean distance of any place, so a slope below half the tolerance
-    proves that the mean distance is within the tolerance.
+    proves that the mean distance is within the tolerance. It ends only then, or where no step can lower it.
     """
     angles, headings = _angles_and_headings(centre, points)
-    for _ in range(MAX_STEPS):
+    while True:
         away = angles > SAME_PLACE
         pull = weights[away] @ headings[away]
         slope = np.linalg.norm(pull) - weights[~away].sum()

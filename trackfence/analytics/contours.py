@@ -35,18 +35,23 @@ _CONTOUR = ["grid", "pct"]
 
 
 def kernel_contours(
-    published_locations: DataFrame, geofence: Geofence, percents: Sequence[int] = (50, 95)
+    published_locations: DataFrame, geofence: Geofence, percents: Sequence[int] = (50, 95), min_fixes: int = MIN_FIXES
 ) -> DataFrame:
     """For each animal and ``pct``, the densest region that holds that share of its smoothed fixes.
 
     Fixes are counted on a sparse grid around the animal and blurred with a Gaussian kernel. The densest
     cells are chosen, those that come near the outside of the project's area are cut away, and the rest
     is outlined. ``shown_share`` is the share of the density that is left, and ``contour_wkt`` is a
-    MULTIPOLYGON, or null if nothing is. Every step up to the outline is an aggregation or a join.
+    MULTIPOLYGON. Every step up to the outline is an aggregation or a join.
+
+    Every published animal gets its rows. Where the contour is null, ``withheld`` says why: the animal has
+    ``too_few_fixes``, fewer than ``min_fixes`` points, or its range lies ``outside_boundary``.
     """
     fixes = materialize(mapped_fixes(published_locations).select(*ANIMAL, *_HERE))
-    grids = materialize(_lay_grids(fixes).withColumn("grid", F.monotonically_increasing_id()))
-    density = materialize(_smooth(join_per_key(fixes, grids, ANIMAL)))
+    animals = published_locations.select(*ANIMAL).distinct().join(_lay_grids(fixes), ANIMAL, "left")
+    grids = materialize(animals.fillna(0, ["n_fixes"]).withColumn("grid", F.monotonically_increasing_id()))
+    has_enough = f"n_fixes >= {max(min_fixes, 1)}"
+    density = materialize(_smooth(join_per_key(fixes, grids.where(has_enough), ANIMAL)))
 
     middle = destination(_CENTRE, "x * cell_m", "y * cell_m")
     dense = (
@@ -71,8 +76,9 @@ def kernel_contours(
             "n_fixes",
             f"cell_m * {CELLS_PER_BANDWIDTH} AS bandwidth_m",
             "coalesce(share, 0) AS shown_share",
-            "coalesce(area, 0) * pow(cell_m / 1000, 2) AS area_km2",
+            "coalesce(area * pow(cell_m / 1000, 2), 0) AS area_km2",
             f"{_multipolygon_text()} AS contour_wkt",
+            f"CASE WHEN NOT {has_enough} THEN 'too_few_fixes' WHEN share IS NULL THEN 'outside_boundary' END withheld",
         )
     )
 
@@ -88,7 +94,7 @@ def _lay_grids(fixes: DataFrame) -> DataFrame:
     spread = f"percentile_approx({distance_m(_CENTRE, _HERE)}, 0.5) / sqrt(2 * ln(2))"
     bandwidth = f"greatest({spread} * pow(n_fixes, -1 / 6), {MIN_BANDWIDTH_M})"
     return (
-        join_per_key(fixes, centres.where(f"n_fixes >= {MIN_FIXES}"), ANIMAL)
+        join_per_key(fixes, centres, ANIMAL)
         .groupBy(*ANIMAL, "centre", "n_fixes")
         .agg(F.expr(f"{bandwidth} / {CELLS_PER_BANDWIDTH} AS cell_m"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackfence.model import ANIMAL
 from trackfence.operators.components import connected_components
-from trackfence.operators.proximity import meetings
+from trackfence.operators.proximity import contacts, meetings
 from trackfence.operators.rules import VISIBLE
 from trackfence.operators.skew import join_per_key
 from trackfence.operators.tallies import tally
@@ -27,16 +27,16 @@ def encounters(locations: DataFrame, max_metres: float = 200, max_seconds: int =
 
 def contact_groups(locations: DataFrame, max_metres: float = 200, max_seconds: int = 600) -> DataFrame:
     """Every animal with the group that chains of meetings put it in, named by its smallest member."""
-    links = materialize(meetings(locations.where(VISIBLE), max_metres, max_seconds).select("a", "b"))
+    links = materialize(contacts(locations.where(VISIBLE), max_metres, max_seconds))
     members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("group_size"))
     grouped = join_per_key(members, groups, ["component"]).selectExpr("node.*", "smallest", "group_size")
-    contacts = tally(links.selectExpr("inline(array(a, b))"), ANIMAL, n_contacts="true")
+    degrees = tally(links.selectExpr("inline(array(a, b))"), ANIMAL, n_contacts="true")
     return (
         locations.select(*ANIMAL)
         .distinct()
         .join(grouped, ANIMAL, "left")
-        .join(contacts, ANIMAL, "left")
+        .join(degrees, ANIMAL, "left")
         .selectExpr(
             *ANIMAL,
             *(f"coalesce(smallest.{name}, {name}) AS group_{name}" for name in ANIMAL),

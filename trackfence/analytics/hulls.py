@@ -80,13 +80,20 @@ def _corners(points: pa.Table) -> pa.Table:
     """The corners of the hull, anticlockwise: its lower chain, then its upper one."""
     x, y = points["x"].to_numpy(), points["y"].to_numpy()
     _, west_to_east = np.unique(x + 1j * y, return_index=True)
+    return points.take(np.r_[_left_turns_only(west_to_east, x, y), _left_turns_only(west_to_east[::-1], x, y)[1:-1]])
 
-    def left_turns_only(chain: np.ndarray) -> np.ndarray:
-        while True:
-            a, b, c = chain[:-2], chain[1:-1], chain[2:]
-            turns_left = (x[b] - x[a]) * (y[c] - y[a]) > (y[b] - y[a]) * (x[c] - x[a])
-            if turns_left.all():
-                return chain
-            chain = chain[np.r_[True, turns_left, True]]
 
-    return points.take(np.r_[left_turns_only(west_to_east), left_turns_only(west_to_east[::-1])[1:-1]])
+def _left_turns_only(chain: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Drop all right turns at once while that removes a good share, and finish with a stack. Both are linear."""
+
+    def turns_left(a: np.ndarray | int, b: np.ndarray | int, c: np.ndarray | int) -> np.ndarray:
+        return (x[b] - x[a]) * (y[c] - y[a]) > (y[b] - y[a]) * (x[c] - x[a])
+
+    while len(chain) > 2 and (stays := turns_left(chain[:-2], chain[1:-1], chain[2:])).mean() < 0.9:
+        chain = chain[np.r_[True, stays, True]]
+    corners: list[int] = []
+    for point in chain.tolist():
+        while len(corners) > 1 and not turns_left(corners[-2], corners[-1], point):
+            corners.pop()
+        corners.append(point)
+    return np.array(corners)

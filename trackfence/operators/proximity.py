@@ -6,6 +6,7 @@ poles. No pair is lost, yet a crowd is not compared fix by fix:
 1. Only the cells of space and time that two or more animals can reach are looked at.
 2. An animal's fixes in one much smaller box are reduced to a *lot*: a count and an extent.
 3. Lots of different animals are matched by an equi-join on the cell, and dropped if out of reach.
+   A crowded cell is joined in tiles of bounded size, which go to different tasks.
 4. Two lots that are wholly within reach of each other count as the product of their sizes.
 5. Only the lots that straddle the limit are opened, and their fixes are compared in bounded shares.
 """
@@ -14,20 +15,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfence.functions.sphere import EARTH_RADIUS_M, Position, Vector, unit_vector
 from trackfence.functions.times import whole_seconds
 from trackfence.model import ANIMAL
 from trackfence.operators.skew import join_per_key
-from trackfence.runtime.limits import broadcast_if_small
+from trackfence.runtime.limits import broadcast_if_small, shuffle_partitions
 from trackfence.runtime.workspace import materialize, materialize_counting
 
 # Along each axis: lots per reach, and lots per cell. Few lots of a large cell have to look next door.
 LOTS_PER_REACH = 4
 LOTS_PER_CELL = 20
 
+LOTS_PER_TILE = 256
 SPOTS_PER_SHARE = 1000
 
 _SPACE = list(Vector._fields)
@@ -40,13 +42,38 @@ def meetings(fixes: DataFrame, max_metres: float, max_seconds: int) -> DataFrame
     A meeting is a pair of fixes within both limits, which must be positive. Its time is the earlier one's.
     """
     placed = _place(fixes, max_metres, max_seconds)
-    may_meet = _within("low", "high", max_metres, max_seconds)
-    all_meet = _within("high", "low", max_metres, max_seconds)
-    pairs, counts = materialize_counting(_neighbouring_lots(placed).where(may_meet), partly=f"NOT {all_meet}")
-    met = pairs.where(all_meet)
-    if counts["partly"]:
-        met = met.union(_open_lots(pairs.where(f"NOT {all_meet}"), placed).where(all_meet))
-    return met.groupBy(F.expr("a.lot.animal AS a"), F.expr("b.lot.animal AS b")).agg(
+    met, straddling = _match_lots(placed, max_metres, max_seconds)
+    if straddling is not None:
+        met = met.union(_sum_up(_open_lots(straddling, placed).where(_within("high", "low", max_metres, max_seconds))))
+    return met.groupBy("a", "b").agg(
+        F.sum("n_meetings").alias("n_meetings"),
+        F.min("first_met").alias("first_met"),
+        F.max("last_met").alias("last_met"),
+    )
+
+
+def contacts(fixes: DataFrame, max_metres: float, max_seconds: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of :func:`meetings`. No lots are opened for two animals that are known to have met."""
+    placed = _place(fixes, max_metres, max_seconds)
+    met, straddling = _match_lots(placed, max_metres, max_seconds)
+    if straddling is not None:
+        known = met.selectExpr("a AS animal_a", "b AS animal_b")
+        undecided = straddling.join(known, F.expr("a.lot.animal = animal_a AND b.lot.animal = animal_b"), "left_anti")
+        met = met.union(_sum_up(_open_lots(undecided, placed).where(_within("high", "low", max_metres, max_seconds))))
+    return met.select("a", "b")
+
+
+def _match_lots(placed: DataFrame, max_metres: float, max_seconds: int) -> tuple[DataFrame, DataFrame | None]:
+    """The meetings of whole lots, summed before they are stored, and any pairs of lots that straddle the limit."""
+    pairs = _neighbouring_lots(placed).where(_within("low", "high", max_metres, max_seconds))
+    undecided = F.expr(f"IF({_within('high', 'low', max_metres, max_seconds)}, NULL, struct(a, b)) AS lots")
+    summed, counts = materialize_counting(_sum_up(pairs, undecided), partly="lots IS NOT NULL")
+    straddling = summed.where("lots IS NOT NULL").select("lots.*")
+    return summed.where("lots IS NULL").drop("lots"), straddling if counts["partly"] else None
+
+
+def _sum_up(pairs: DataFrame, *also_by: Column) -> DataFrame:
+    return pairs.groupBy(F.expr("a.lot.animal AS a"), F.expr("b.lot.animal AS b"), *also_by).agg(
         F.expr("sum(a.size * b.size) AS n_meetings"),
         F.expr("min(least(a.low.t, b.low.t)) AS first_met"),
         F.expr("max(least(a.high.t, b.high.t)) AS last_met"),
@@ -103,9 +130,18 @@ def _neighbouring_lots(placed: DataFrame) -> DataFrame:
     shared, counts = materialize_counting(cells.where("is_shared").select("cell"))
     # Catalyst moves a broadcast join ahead of the aggregation, and leaves a shuffled one behind it.
     lots = _extents(visits, "cell", "lot").join(broadcast_if_small(shared, counts["rows"]), "cell", "left_semi")
-
-    guests, hosts = lots.selectExpr("cell", "extent AS a"), lots.where(at_home).selectExpr("cell", "extent AS b")
-    return guests.join(hosts, "cell").where("a.lot.animal < b.lot.animal").select("a", "b")
+    lots = materialize(lots)
+    n_shares = lots.groupBy("cell").agg(F.expr(f"ceil(count(*) / {LOTS_PER_TILE}) AS n_shares"))
+    lots = join_per_key(lots, n_shares, ["cell"])
+
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+        shares = f"pmod(xxhash64(lot), n_shares) AS share_{name}", f"explode(sequence(0, n_shares - 1)) share_{other}"
+        # A fixed number of tasks, since the few bytes of a tile say little about the pairs in it.
+        return rows.selectExpr("cell", *shares, f"extent AS {name}").repartition(n_tasks, *tile)
+
+    tile, n_tasks = ["cell", "share_a", "share_b"], shuffle_partitions(placed.sparkSession)
+    guests, hosts = side(lots, "a", "b"), side(lots.where(at_home), "b", "a")
+    return guests.join(hosts.hint("merge"), tile).where("a.lot.animal < b.lot.animal").select("a", "b")
 
 
 def _open_lots(pairs: DataFrame, placed: DataFrame) -> DataFrame:
