@@ -13,6 +13,7 @@ import pytest
 # Sums and distances, whose last digits depend on the order or the method of computing them.
 COMPUTED = {"distance_m", "total_m", "inside_m", "distance_7d", "mean_speed", "max_late_hours", "implied"}
 SUMMED_WITH = {"n_movements": {"distance", "duration"}}
+DRAWN = ["duration", "distance", "speed", "lon1", "lat1", "lon2", "lat2"]
 
 
 def run_duckdb(sql: str, folder: str) -> pa.Table:
@@ -27,6 +28,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     inexact = COMPUTED.union(*(SUMMED_WITH.get(name, ()) for name in actual.column_names)) & set(actual.column_names)
+    if actual.column_names[4:] == DRAWN:
+        inexact |= {"duration", "distance", "speed"}
     for got, wanted in zip(_sorted_rows(actual, inexact), _sorted_rows(expected, inexact)):
         for name in inexact:
             if wanted[name] is not None:

@@ -23,6 +23,7 @@ ALWAYS_REPORTED = {
     "withdraw_opted_out_projects": 2,
     "published_overview": 2,
     "check_constraints": 7,
+    "drop_published_tables": 12,
 }
 
 

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support.tables import fix, frame, published, values, write_tables
+from tests.support.tables import arrow_table, fix, frame, published, values, write_tables
 from trackfence.model import LOCATION
 from trackfence.plans.setup import create_tables, link_tables
-from trackfence.plans.updates import row_id_counter
+from trackfence.plans.updates import delete, row_id_counter
+from trackfence.queries.steps import scan_source
 from trackfence.runtime.workspace import CHECKPOINT_DIR, materialize_counting, new_folder, shared_folder
 from trackfence.sources import schemas
 from trackfence.sources.commits import CommitLog, ConcurrentRunError
@@ -74,23 +75,42 @@ def test_compaction_keeps_the_rows_and_a_copied_folder_works(spark, store, tmp_p
     assert values(copy[LEDGER], "fix_id") == [1, 2]
 
 
-def test_compaction_within_a_limit_leaves_large_parts_alone(spark, store):
-    state = store.snapshot().commit(appending(spark, *range(1000, 9000)))
-    [large] = state.paths(LEDGER)
-    for fix_id in range(4):
-        state = state.commit(appending(spark, fix_id)).compact(max_parts=3)
-        assert large in state.paths(LEDGER) and len(state.paths(LEDGER)) <= 3
-    assert values(state[LEDGER], "fix_id") == [*range(4), *range(1000, 9000)]
+@pytest.mark.parametrize("folder", ["state", "a state with 100% spaces"])
+def test_a_deletion_rewrites_only_the_file_that_holds_the_row(spark, tmp_path, folder):
+    store = StateStore(spark, str(tmp_path / folder))
+    before = store.snapshot().commit(Update(append={LEDGER: spark.range(0, 400, numPartitions=4).toDF("fix_id")}))
+    after = before.commit(delete(before, LEDGER, frame(spark, LEDGER, [fix(250)])))
+
+    assert values(after[LEDGER], "fix_id") == [*range(250), *range(251, 400)]
+    assert len(set(before[LEDGER].inputFiles()) & set(after[LEDGER].inputFiles())) == 3
+    assert values(spark.read.parquet(*store.leftovers()), "fix_id") == list(range(200, 300))
+    assert after.commit(delete(after, LEDGER, frame(spark, LEDGER, [fix(250)]))) == after
+    copy = StateStore(spark, str(shutil.copytree(store.folder, tmp_path / "copy"))).snapshot()
+    assert all(path.startswith(str(tmp_path / "copy")) for path in copy.paths(LEDGER))
 
 
 def test_dropping_deletes_neither_linked_data_nor_that_of_earlier_runs(spark, store, tmp_path):
     folder = write_tables(tmp_path / "given", published_locations=published([fix(5), fix(6)]))
     link_tables(store, ParquetSource(spark, folder), [LOCATION.published]).commit(appending(spark, 5))
+    inherited = StateStore(spark, str(shutil.copytree(store.folder, tmp_path / "from an earlier run")))
     before = set(tmp_path.rglob("*.parquet"))
-    state = StateStore(spark, store.folder).drop([LOCATION.published, LEDGER])
+    state = inherited.drop([LOCATION.published, LEDGER])
 
     assert (state.parts, state.counters) == ({}, {row_id_counter(LOCATION): 2})
     assert set(tmp_path.rglob("*.parquet")) == before
+    assert values(spark.read.parquet(*inherited.leftovers(LEDGER)), "fix_id") == [5]
+
+
+@pytest.mark.parametrize(("damaged", "column"), [(0, "status"), (2, "status"), (1, "geom"), (2, "fix_date")])
+def test_one_file_that_lacks_a_column_fails_the_read(spark, tmp_path, damaged, column):
+    (folder := tmp_path / "locations.parquet").mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("locations", [fix(number, status="H"), fix(9, None)]), folder / f"{number}.parquet")
+    assert scan_source(spark, str(tmp_path)).count() == 6
+
+    pq.write_table(arrow_table("locations", [fix(1, status="H")]).drop(column), folder / f"{damaged}.parquet")
+    with pytest.raises(schemas.SchemaError, match=f"{column} is missing in .*{damaged}.parquet"):
+        scan_source(spark, str(tmp_path))
 
 
 def test_taking_over_tables_never_discards_stored_ones(spark, store, tmp_path):

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Callable, Iterable
-from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -31,9 +31,8 @@ from trackfence.operators.rules import project_list
 from trackfence.plans.setup import create_tables
 from trackfence.plans.sync import QUARANTINE
 from trackfence.queries.catalog import all_queries, duckdb_sql
-from trackfence.sources import schemas
 from trackfence.sources.store import StateStore
-from trackfence.streaming import live_views
+from trackfence.streaming import crossings, live_views
 from trackfence.streaming.crossings import CROSSING_ALERTS, alert_on_crossings
 from trackfence.streaming.publisher import publish_arrivals
 from trackfence.streaming.runner import read_inbox
@@ -115,7 +114,7 @@ def test_a_batch_that_is_replayed_after_a_failure_is_counted_once(spark, store,
     live_views.count_fixes_daily(
         deliver("locations", [fix(4, None), fix(5, OUTSIDE, status="")]), geofence, store
     ).awaitTermination()
-    assert values(live_views.DAILY_COUNTS.read(store.snapshot()), "*") == [
+    assert values(store.snapshot().get(live_views.DAILY_COUNTS), "*") == [
         ("park", at(0).date(), 4, 1, 1, 1),
         ("park", at(A_MONTH).date(), 1, 0, 0, 0),
     ]
@@ -134,7 +133,7 @@ def test_late_changes_neither_undo_newer_ones_nor_revive_a_deleted_fix(spark, st
         live_views.follow_location_changes(
             deliver("location_changes", changes), geofence, park, store
         ).awaitTermination()
-        assert values(live_views.LIVE_LOCATIONS.read(store.snapshot()), "fix_id", "geom.lon", "change_id") == expected
+        assert values(store.snapshot().get(live_views.LIVE_LOCATIONS), "fix_id", "geom.lon", "change_id") == expected
 
 
 def test_the_latest_position_ignores_late_and_withheld_fixes(store, geofence, park, deliver):
@@ -143,7 +142,7 @@ def test_the_latest_position_ignores_late_and_withheld_fixes(store, geofence, pa
     ]
     for fixes, expected in batches:
         live_views.track_latest_positions(deliver("locations", fixes), geofence, park, store).awaitTermination()
-        assert values(live_views.LATEST_POSITIONS.read(store.snapshot()), "fix_id") == [expected]
+        assert values(store.snapshot().get(live_views.LATEST_POSITIONS), "fix_id") == [expected]
 
 
 def test_late_fixes_add_change_and_cancel_alerts(store, geofence, deliver):
@@ -159,16 +158,35 @@ def test_late_fixes_add_change_and_cancel_alerts(store, geofence, deliver):
     ]
     for fixes, expected in batches:
         alert_on_crossings(deliver("locations", fixes), geofence, store).awaitTermination()
-        assert values(CROSSING_ALERTS.read(store.snapshot()), "fix_id", "direction", "previous_fix_id") == expected
-
-
-@pytest.mark.parametrize("fold_bytes", [0, 10**9], ids=["folded", "overlaid"])
-def test_a_live_table_reads_the_same_whether_or_not_its_upserts_are_folded_in(spark, store, fold_bytes):
-    table, state, expected = replace(live_views.LATEST_POSITIONS, fold_bytes=fold_bytes), store.snapshot(), {}
-    upserts = [("a", None), ("b", None), ("a", "H"), ("b", None), ("c", None), ("a", None)]
-    for fix_id, (animal, status) in enumerate(upserts):
-        rows = frame(spark, "locations", [fix(fix_id, animal=animal, status=status)])
-        state = state.commit(table.upsert(state, rows, deleted="status IS NOT NULL"))
-        expected[animal] = None if status else fix_id
-        assert values(table.read(state), "fix_id") == sorted(set(expected.values()) - {None})
-        assert len(state.paths(schemas.upserts_of(table.name))) == (fix_id + 1 if fold_bytes else 1)
+        assert values(store.snapshot().get(CROSSING_ALERTS), "fix_id", "direction", "previous_fix_id") == expected
+
+
+def test_a_late_fix_reads_only_its_own_month_and_the_ends_of_the_others(store, geofence, deliver):
+    fixes = [fix(100 * m + n, hour=m * A_MONTH + n, animal=f"0{n % 2}") for m in range(6) for n in range(40)]
+    crossings.alert_on_crossings(deliver("locations", fixes), geofence, store).awaitTermination()
+    state = store.snapshot()
+    month = state[crossings.HISTORY].where("fix_id = 101").select("slice", "project_id", "animal_id")
+    ends = {100 * month + n for month in range(6) for n in (1, 39)}
+    assert set(values(crossings.neighbours(state, month), "fix_id")) == {*range(101, 140, 2), *ends}
+
+
+@pytest.mark.parametrize("restored", ["_streams", "_commits"])
+def test_a_checkpoint_and_a_state_that_do_not_belong_together_are_refused(
+    spark, store, geofence, park, deliver, tmp_path, restored
+):
+    create_tables(store)
+    backup = shutil.copytree(store.folder, tmp_path / "backup")
+    publish_arrivals(deliver("locations", [fix(1)]), LOCATION, geofence, park, store).awaitTermination()
+    shutil.copytree(store.folder, backup, ignore=shutil.ignore_patterns(restored), dirs_exist_ok=True)
+    arrivals = deliver("locations", [fix(2)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="CheckpointError"):
+            publish_arrivals(arrivals, LOCATION, geofence, park, StateStore(spark, str(backup))).awaitTermination()
+
+
+def test_an_arriving_file_without_a_status_publishes_nothing(spark, store, geofence, park, deliver, tmp_path):
+    before, arrivals = create_tables(store), deliver("locations", [])
+    pq.write_table(arrow_table("locations", [fix(1, status="H")]).drop("status"), tmp_path / "inbox" / "0.parquet")
+    with pytest.raises(StreamingQueryException, match="status is missing"):
+        publish_arrivals(arrivals, LOCATION, geofence, park, store).awaitTermination()
+    assert store.snapshot() == before

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.support.tables import ALSO_INSIDE, OUTSIDE, SQUARE, at, boundary, fix, frames, movement, published, values
-from trackfence.model import LOCATION, MOVEMENT, STATE_TABLES
+from trackfence.model import KINDS, LOCATION, MOVEMENT, STATE_TABLES
 from trackfence.operators.constraints import ConstraintError
 from trackfence.operators.rules import project_list
+from trackfence.plans import handover
 from trackfence.plans.drill import stop_sync_halfway
 from trackfence.plans.setup import copy_tables, create_tables
 from trackfence.plans.sync import QUARANTINE, SyncCounts, rebuild, run_sync, take_down
@@ -165,3 +166,37 @@ def test_a_rebuild_from_a_broken_source_drops_nothing(spark, store, park):
     with pytest.raises(ConstraintError):
         rebuild(source_of(spark, boundaries=[PARK, PARK]), store, park)
     assert values(store.snapshot()[LOCATION.published], "fix_id") == [1]
+
+
+def test_a_retraction_and_a_new_label_leave_all_other_files_in_place(spark, store, park):
+    start_from(spark, store, published_movements=published([movement(1)]), movement_ledger=[movement(1)])
+    store.snapshot().commit(Update(append={LOCATION.ledger: frames(spark, location_ledger=[fix(9)])[LOCATION.ledger]}))
+    for n_fixes in (2, 4):
+        fixes = [fix(9), *map(fix, range(n_fixes))]
+        before = run_sync(source_of(spark, fixes), store, park, [LOCATION]).state
+    after = run_sync(source_of(spark, fixes[:-1], [movement(1)]), store, park).state
+
+    for table, n_rewritten in zip(STATE_TABLES, (1, 1, 1, 0)):
+        assert len(set(before[table].inputFiles()) - set(after[table].inputFiles())) == n_rewritten
+    assert values(after[LOCATION.published], "fix_id") == [0, 1, 2]
+
+
+def test_a_copy_follows_several_runs_from_their_change_sets_alone(spark, store, park, tmp_path):
+    copy = StateStore(spark, str(tmp_path / "copy"))
+    for one in (store, copy):
+        start_from(spark, one, published_movements=published([movement(1), movement(1), movement(7)]))
+    run_sync(source_of(spark, [fix(1), fix(2)], [movement(2)]), store, park)
+    take_down(source_of(spark, [fix(1, status="H"), fix(2)], [movement(2)]), store)
+    state = run_sync(source_of(spark, [fix(1), fix(2)], [movement(3)]), store, park).state
+
+    changes = values(handover.changes_after(state, LOCATION, 0), "run", "op", "fix_id", "row_id")
+    assert [row[1:] for row in changes] == [("insert", 1, 1), ("insert", 2, 2), ("delete", 1, None), ("insert", 1, 3)]
+    caught_up = handover.catch_up(copy, state)
+    last = {kind: handover.changes_after(state, kind, state.version - 1) for kind in KINDS}
+    applied_twice = caught_up.commit(*(handover.apply_changes(caught_up, kind, last[kind], 9) for kind in KINDS))
+    handover.require_in_step(applied_twice, state)
+
+    rebuilt = rebuild(source_of(spark, [fix(2)]), store, park).state
+    with pytest.raises(RuntimeError, match="differs"):
+        handover.require_in_step(copy.snapshot(), rebuilt)
+    handover.require_in_step(handover.catch_up(copy, rebuilt), rebuilt)

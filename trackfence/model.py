@@ -23,6 +23,7 @@ class Kind:
     source: str
     ledger: str
     published: str
+    handover: str
 
 
 LOCATION = Kind(
@@ -32,6 +33,7 @@ LOCATION = Kind(
     source="locations",
     ledger="location_ledger",
     published="published_locations",
+    handover="location_handover",
 )
 MOVEMENT = Kind(
     name="movement",
@@ -40,6 +42,7 @@ MOVEMENT = Kind(
     source="movements",
     ledger="movement_ledger",
     published="published_movements",
+    handover="movement_handover",
 )
 KINDS = (LOCATION, MOVEMENT)
 

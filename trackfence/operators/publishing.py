@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackfence.functions.geometry import with_srid
+from trackfence.functions.geometry import line_ends, with_srid
 from trackfence.functions.measures import label
 from trackfence.model import ANIMAL, LABEL_OF, LOCATION, MEASURES, MOVEMENT, Kind
 from trackfence.sources import schemas
@@ -33,6 +33,15 @@ def ready_to_publish(rows: DataFrame, kind: Kind) -> DataFrame:
     return fill_labels(shaped) if kind is MOVEMENT else shaped
 
 
+def in_common_layout(published: DataFrame, kind: Kind, *leading: str) -> DataFrame:
+    """Published rows of either kind under the same flat columns. A fix's point is ``lon1``, ``lat1``."""
+    types = {"row_id": "bigint", "project_id": "string", "animal_id": "string", "fix_id": "bigint"}
+    types |= schemas.TABLES[LOCATION.published] | schemas.TABLES[MOVEMENT.published]
+    values = [name if name in published.columns else F.lit(None).cast(types[name]).alias(name) for name in types]
+    point = ("geom.lon AS lon1", "geom.lat AS lat1", "double(NULL) AS lon2", "double(NULL) AS lat2")
+    return published.select(*leading, *values, *(line_ends() if kind is MOVEMENT else map(F.expr, point))).drop("geom")
+
+
 def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
     """A published table or ledger with more rows, of which it takes only its own columns."""
     return table.union(rows.selectExpr(*table.columns))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfence.model import LOCATION
-from trackfence.operators.feed import change_days, daily_ledger_changes, merge_changes
+from trackfence.model import LOCATION, MOVEMENT
+from trackfence.operators.drawing import draw_movements
+from trackfence.operators.feed import IS_DELETE, change_days, daily_ledger_changes, last_changes
 from trackfence.operators.geofence import Geofence
-from trackfence.operators.publishing import append_rows, delete_keys
+from trackfence.plans.updates import delete
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.workspace import materialize_counting
 from trackfence.sources.store import Snapshot, StateStore, Update
@@ -19,7 +20,17 @@ JOURNAL = "replayed_changes"
 def merge_feed(changes: DataFrame, store: StateStore) -> Snapshot:
     """Merge inserts, updates and deletes into the store's copy of the source fixes."""
     state = store.snapshot()
-    return state.commit(Update(replace={LOCATION.source: merge_changes(state[LOCATION.source], changes)}))
+    last, counts = materialize_counting(last_changes(changes))
+    return state.commit(
+        delete(state, LOCATION.source, broadcast_if_small(last.select("fix_id"), counts["rows"])),
+        Update(append={LOCATION.source: last.where(f"NOT {IS_DELETE}")}),
+    )
+
+
+def redraw_movements(store: StateStore) -> Snapshot:
+    """Store movements that are drawn anew from the store's copy of the source fixes."""
+    state = store.snapshot()
+    return state.commit(Update(replace={MOVEMENT.source: draw_movements(state[LOCATION.source])}))
 
 
 def replay_daily_syncs(
@@ -34,8 +45,10 @@ def replay_daily_syncs(
     ledger = state[LOCATION.ledger]
     journal, counts = materialize_counting(daily_ledger_changes(locations, changes, ledger, geofence, projects))
     ends_tracked = journal.groupBy("fix_id").agg(F.expr("max_by(action = 'add', run_date) AS tracked")).where("tracked")
-    untouched = delete_keys(ledger, LOCATION, broadcast_if_small(journal, counts["rows"]))
-    state.commit(Update(replace={LOCATION.ledger: append_rows(untouched, ends_tracked)}, append={JOURNAL: journal}))
+    state.commit(
+        delete(state, LOCATION.ledger, broadcast_if_small(journal.select("fix_id"), counts["rows"])),
+        Update(append={LOCATION.ledger: ends_tracked, JOURNAL: journal}),
+    )
 
     days = (
         journal.unionByName(change_days(changes), allowMissingColumns=True)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfence.model import ANIMAL, KINDS, LOCATION, MOVEMENT, Kind
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.ledger import count_copies, tracked
-from trackfence.operators.publishing import LACKS_A_LABEL, delete_keys, fill_labels, update_rows
+from trackfence.operators.publishing import LACKS_A_LABEL, fill_labels
 from trackfence.operators.rules import mark_opted_in, opted_in, showable
-from trackfence.plans.updates import report_with_sizes
+from trackfence.plans.updates import delete, edit, report_with_sizes, upsert
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.parallel import in_parallel, side_by_side
 from trackfence.runtime.workspace import materialize_counting
@@ -20,10 +22,8 @@ from trackfence.sources.store import Snapshot, StateStore, Update
 def backfill_labels(store: StateStore) -> Snapshot:
     """Fill the null labels of the published movements."""
     state = store.snapshot()
-    published = state[MOVEMENT.published]
-    if published.where(LACKS_A_LABEL).isEmpty():
-        return state
-    return state.commit(Update(replace={MOVEMENT.published: fill_labels(published)}))
+    unlabelled = state.located(MOVEMENT.published).where(LACKS_A_LABEL)
+    return state.commit(state.rewrite(MOVEMENT.published, unlabelled, fill_labels))
 
 
 def repair(store: StateStore) -> dict[Kind, DataFrame]:
@@ -34,27 +34,30 @@ def repair(store: StateStore) -> dict[Kind, DataFrame]:
     """
     state = store.snapshot()
 
-    def plan(kind: Kind) -> tuple[DataFrame, Update]:
-        published = state[kind.published]
-        keys, counts = materialize_counting(
-            count_copies(published, kind, state[kind.ledger]),
-            repeated="copies > 1",
-            misrecorded="copies = 0 OR entries != 1",
-        )
-        survivors, repaired = keys.where("copies > 0"), {}
+    def plan(kind: Kind) -> tuple[DataFrame, list[Update]]:
+        copies = count_copies(state[kind.published], kind, state[kind.ledger])
+        misrecorded = "copies = 0 OR entries != 1"
+        keys, counts = materialize_counting(copies, repeated="copies > 1", misrecorded=misrecorded)
+        repairs = []
         if counts["misrecorded"]:
-            repaired[kind.ledger] = survivors
+            wrong = broadcast_if_small(keys.where(misrecorded).select(*kind.key), counts["misrecorded"])
+            repairs.append(upsert(state, kind.ledger, wrong, keys.where("copies > 0 AND entries != 1")))
         if counts["repeated"]:
             repeated = broadcast_if_small(keys.where("copies > 1"), counts["repeated"])
-            marked = published.join(repeated, kind.key, "left")
-            repaired[kind.published] = marked.where("copies IS NULL OR row_id = first_row_id")
-        report = survivors.selectExpr(
+            repairs.append(
+                state.rewrite(
+                    kind.published,
+                    state.located(kind.published).join(repeated, kind.key).where("row_id != first_row_id"),
+                    lambda rows: rows.join(repeated, kind.key, "left").where("copies IS NULL OR row_id = first_row_id"),
+                )
+            )
+        report = keys.where("copies > 0").selectExpr(
             "first_row_id AS row_id", "copies - 1 AS copies_deleted", "entries = 0 AS newly_tracked"
         )
-        return report, Update(replace=repaired)
+        return report, repairs
 
     reports, updates = zip(*in_parallel(store.spark, plan, KINDS))
-    state.commit(*updates)
+    state.commit(*chain(*updates))
     return dict(zip(KINDS, reports))
 
 
@@ -79,7 +82,7 @@ def refresh_locations(locations: DataFrame, geofence: Geofence, store: StateStor
     )
     if counts["rows"]:
         edits = broadcast_if_small(refreshed.select("row_id", *values), counts["rows"])
-        state.commit(Update(replace={LOCATION.published: update_rows(published, edits)}))
+        state.commit(edit(state, LOCATION.published, edits))
     return refreshed
 
 
@@ -90,7 +93,7 @@ def withdraw_unlisted_projects(locations: DataFrame, projects: DataFrame, store:
     """
     spark, state = store.spark, store.snapshot()
 
-    def plan(kind: Kind) -> tuple[dict[str, int], Update]:
+    def plan(kind: Kind) -> tuple[dict[str, int], list[Update]]:
         published, ledger = state[kind.published], state[kind.ledger]
         if kind is LOCATION:
             released = _released_fix_ids(published, locations, ledger, projects)
@@ -102,16 +105,17 @@ def withdraw_unlisted_projects(locations: DataFrame, projects: DataFrame, store:
             lambda: per_project.selectExpr("count(*)", "coalesce(sum(count), 0)").collect()[0],
             lambda: materialize_counting(released),
         )
-        remaining = {}
+        deletions = []
         if rows_deleted:
-            remaining[kind.published] = opted_in(published, projects)
+            unlisted = state.located(kind.published).join(projects, "project_id", "left_anti")
+            deletions.append(state.rewrite(kind.published, unlisted, lambda rows: opted_in(rows, projects)))
         if counts["rows"]:
-            remaining[kind.ledger] = delete_keys(ledger, kind, broadcast_if_small(keys, counts["rows"]))
+            deletions.append(delete(state, kind.ledger, broadcast_if_small(keys, counts["rows"])))
         figures = {"n_projects": n_projects, "rows_deleted": rows_deleted, "keys_untracked": counts["rows"]}
-        return figures, Update(replace=remaining)
+        return figures, deletions
 
     figures, updates = zip(*in_parallel(spark, plan, KINDS))
-    report = report_with_sizes(state.commit(*updates), dict(zip(KINDS, figures)))
+    report = report_with_sizes(state.commit(*chain(*updates)), dict(zip(KINDS, figures)))
     return report.select("kind", *figures[0], "published_rows", "ledger_rows")
 
 

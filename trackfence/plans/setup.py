@@ -1,7 +1,8 @@
-"""Start a state folder, either empty or from the tables of an existing deployment."""
+"""Start a state folder, either empty or from the tables of an existing deployment, and drop its tables."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from trackfence.model import KINDS, STATE_TABLES
@@ -11,6 +12,8 @@ from trackfence.runtime.parallel import in_parallel
 from trackfence.sources.store import Snapshot, StateStore, Update
 from trackfence.sources.tables import ParquetSource, Source
 
+log = logging.getLogger(__name__)
+
 
 def create_tables(store: StateStore) -> Snapshot:
     """Create the published tables and ledgers, empty, unless they exist."""
@@ -37,6 +40,20 @@ def copy_tables(store: StateStore, existing: Source, tables: Sequence[str] = STA
     return state.commit(Update(replace=copies, counters=counters))
 
 
+def drop_published_table(store: StateStore, table: str) -> list[str]:
+    """Take a layer off the map, and return every place in the state folder that still holds any of its rows.
+
+    The ledger stays, and nothing is created or published again. Data that this run of the program wrote is
+    deleted. That of earlier runs, and the stored change sets, are only named, for their owner to delete.
+    """
+    if (kind := next((kind for kind in KINDS if kind.published == table), None)) is None:
+        raise ValueError(f"{table} is not a published table")
+    change_sets = store.drop([table]).paths(kind.handover)
+    remains = [*store.leftovers(table), *change_sets, *store.leftovers(kind.handover)]
+    log.info("dropped %s; %d places still hold some of its rows", table, len(remains))
+    return remains
+
+
 def _row_id_counters(store: StateStore, existing: Source, tables: Sequence[str]) -> dict[str, int]:
     """Open every table, which checks its schema, and find the highest row ids given out so far."""
     counter_of = {kind.published: row_id_counter(kind) for kind in KINDS}

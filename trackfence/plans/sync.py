@@ -6,17 +6,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from trackfence.model import KINDS, MOVEMENT, STATE_TABLES, Kind
+from trackfence.model import KINDS, LABEL_OF, MOVEMENT, STATE_TABLES, Kind
 from trackfence.operators.changes import Action, changed_keys, retractions
 from trackfence.operators.constraints import ConstraintError
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.publishing import LACKS_A_LABEL, delete_keys, fill_labels, ready_to_publish
 from trackfence.operators.rules import unfenced_projects
+from trackfence.plans.handover import record
 from trackfence.plans.setup import create_tables
-from trackfence.plans.updates import publish, report_with_sizes
+from trackfence.plans.updates import delete, publish, report_with_sizes
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.parallel import in_parallel, side_by_side
 from trackfence.runtime.workspace import materialize, materialize_counting
@@ -75,13 +77,11 @@ class SyncResult:
     Attributes:
         state: the tables as the run left them.
         counts: what it did to each kind.
-        changes: the changes themselves, for passing on to a map that is kept elsewhere.
         unfenced_projects: the opted-in projects that no area limits.
     """
 
     state: Snapshot
     counts: dict[Kind, SyncCounts]
-    changes: dict[Kind, ChangeSet]
     unfenced_projects: list[str]
 
     def report(self) -> DataFrame:
@@ -109,7 +109,8 @@ def run_sync(
     """Bring the published tables and ledgers up to date with the source, in one commit.
 
     The ledger alone says what is published. Retraction applies to all projects, publication only to
-    those in ``projects``. A run that finds nothing to do writes nothing, and one that fails at any
+    those in ``projects``. The commit includes the run's change set, for a map that is kept elsewhere.
+    A run that finds nothing to do writes nothing, and one that fails at any
     point can simply be started again.
 
     Args:
@@ -134,8 +135,12 @@ def rebuild(source: Source, store: StateStore, projects: DataFrame) -> SyncResul
     before the whole source has been read and checked. The map is then empty until the final commit.
     """
     changes, unfenced = _find_changes(source, projects, {kind: empty_table(store.spark, kind.ledger) for kind in KINDS})
+    old_keys = [store.snapshot().get(kind.published).select(*kind.key).distinct() for kind in KINDS]
+    shown = in_parallel(store.spark, materialize, old_keys)
     store.drop([*STATE_TABLES, QUARANTINE])
-    return _apply_changes(changes, create_tables(store), unfenced, retract=False)
+    empty = create_tables(store)
+    cleared = empty.commit(*(record(empty, kind, "delete", keys) for kind, keys in zip(KINDS, shown)))
+    return _apply_changes(changes, cleared, unfenced, retract=False)
 
 
 def take_down(source: Source, store: StateStore) -> dict[Kind, Takedown]:
@@ -144,15 +149,17 @@ def take_down(source: Source, store: StateStore) -> dict[Kind, Takedown]:
     tables = open_all(store.spark, source, ["boundaries", *(kind.source for kind in KINDS)])
     geofence = Geofence(tables["boundaries"])
 
-    def plan(kind: Kind) -> tuple[Takedown, Update]:
+    def plan(kind: Kind) -> tuple[Takedown, list[Update]]:
         found, counts = materialize_counting(retractions(kind, tables[kind.source], state[kind.ledger], geofence))
         keys = broadcast_if_small(found.drop("reason"), counts["rows"])
-        remaining = {table: delete_keys(state[table], kind, keys) for table in (kind.published, kind.ledger)}
         takedown = Takedown(counts["rows"], state[kind.published].join(keys, kind.key, "left_semi"))
-        return takedown, Update(replace=remaining if counts["rows"] else {})
+        if not counts["rows"]:
+            return takedown, []
+        deletions = in_parallel(store.spark, lambda table: delete(state, table, keys), (kind.published, kind.ledger))
+        return takedown, [*deletions, record(state, kind, "delete", keys)]
 
     takedowns, updates = zip(*in_parallel(store.spark, plan, KINDS))
-    state.commit(*updates)
+    state.commit(*chain(*updates))
     for kind, takedown in zip(KINDS, takedowns):
         log.info("%s: retracted %d keys", kind.ledger, takedown.retracted)
     return dict(zip(KINDS, takedowns))
@@ -191,42 +198,45 @@ def _apply_changes(changes: dict[Kind, ChangeSet], state: Snapshot, unfenced: li
     spark = state.store.spark
 
     def plan(change_set: ChangeSet) -> tuple[SyncCounts, list[Update]]:
-        sizes = change_set.sizes
+        kind, sizes = change_set.kind, change_set.sizes
         retracted = sizes[Action.RETRACT] if retract else 0
-        (rows_deleted, revision), addition, quarantine = side_by_side(
+        keys = change_set.keys(Action.RETRACT) if retracted else empty_table(spark, kind.ledger)
+        rows_deleted, *updates = side_by_side(
             spark,
-            lambda: _revise_stored_rows(change_set, state, retract=retracted > 0),
+            lambda: state[kind.published].join(keys, kind.key, "left_semi").count() if retracted else 0,
+            lambda: [delete(state, kind.ledger, keys), record(state, kind, "delete", keys)] if retracted else [],
+            lambda: _revise_published_rows(state, kind, keys),
             lambda: _add_rows(change_set, state),
-            lambda: _quarantine(change_set, state) if change_set.kind is MOVEMENT else Update(),
+            lambda: [_quarantine(change_set, state)] if kind is MOVEMENT else [],
         )
-        counts = SyncCounts(retracted, rows_deleted, sizes[Action.QUARANTINE], sizes[Action.ADD])
-        return counts, [revision, addition, quarantine]
+        return SyncCounts(retracted, rows_deleted, sizes[Action.QUARANTINE], sizes[Action.ADD]), list(chain(*updates))
 
     counts, updates = zip(*in_parallel(spark, plan, changes.values()))
-    after = state.commit(*(update for of_kind in updates for update in of_kind))
+    after = state.commit(*chain(*updates))
     for kind, kind_counts in zip(changes, counts):
         log.info("%s: %s", kind.published, kind_counts)
-    return SyncResult(after, dict(zip(changes, counts)), changes, unfenced)
+    return SyncResult(after, dict(zip(changes, counts)), unfenced)
 
 
-def _revise_stored_rows(changes: ChangeSet, state: Snapshot, retract: bool) -> tuple[int, Update]:
-    """Delete retracted keys and fill labels. A table in which no row changes is not rewritten."""
-    kind, keys = changes.kind, changes.keys(Action.RETRACT)
-    published, revised = state[kind.published], {}
-    rows_deleted = published.join(keys, kind.key, "left_semi").count() if retract else 0
-    if retract:
-        revised[kind.ledger] = delete_keys(state[kind.ledger], kind, keys)
-    if rows_deleted:
-        published = revised[kind.published] = delete_keys(published, kind, keys)
-    if kind is MOVEMENT and (rows_deleted or not published.where(LACKS_A_LABEL).isEmpty()):
-        revised[kind.published] = fill_labels(published)
-    return rows_deleted, Update(replace=revised)
+def _revise_published_rows(state: Snapshot, kind: Kind, retracted: DataFrame) -> list[Update]:
+    """Delete retracted keys and fill labels, in one pass over only the files in which a row changes."""
+    published = state.located(kind.published)
+    unlabelled = delete_keys(published.where(LACKS_A_LABEL), kind, retracted) if kind is MOVEMENT else None
+    if unlabelled is None or unlabelled.isEmpty():
+        return [delete(state, kind.published, retracted)]
+    affected = unlabelled.unionByName(published.join(retracted, kind.key, "left_semi"))
+    return [
+        state.rewrite(kind.published, affected, lambda rows: fill_labels(delete_keys(rows, kind, retracted))),
+        record(state, kind, "label", fill_labels(unlabelled).select("row_id", *kind.key, *LABEL_OF.values())),
+    ]
 
 
-def _add_rows(changes: ChangeSet, state: Snapshot) -> Update:
+def _add_rows(changes: ChangeSet, state: Snapshot) -> list[Update]:
     if not changes.sizes[Action.ADD]:
-        return Update()
-    return publish(state, changes.kind, materialize(ready_to_publish(changes.rows(Action.ADD), changes.kind)))
+        return []
+    kind = changes.kind
+    addition = publish(state, kind, ready_to_publish(changes.rows(Action.ADD), kind))
+    return [addition, record(state, kind, "insert", addition.append[kind.published])]
 
 
 def _quarantine(changes: ChangeSet, state: Snapshot) -> Update:

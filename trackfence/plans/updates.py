@@ -8,8 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from trackfence.model import Kind
+from trackfence.operators.publishing import update_rows
 from trackfence.operators.row_ids import number_rows
+from trackfence.sources import schemas
 from trackfence.sources.store import Snapshot, Update
+from trackfence.sources.tables import empty_table
 
 
 def row_id_counter(kind: Kind) -> str:
@@ -32,6 +35,29 @@ def publish(state: Snapshot, kind: Kind, rows: DataFrame) -> Update:
     return Update(append={kind.published: numbered, kind.ledger: numbered}, counters=update.counters)
 
 
+def delete(state: Snapshot, table: str, keys: DataFrame) -> Update:
+    """Delete the rows that match one of ``keys`` in all its columns. Only their files are rewritten."""
+    affected = state.located(table).join(keys, keys.columns, "left_semi")
+    return state.rewrite(table, affected, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+
+
+def edit(state: Snapshot, table: str, edits: DataFrame) -> Update:
+    """Overwrite the columns of ``edits`` by ``row_id``. Only the files of those rows are rewritten."""
+    affected = state.located(table).join(edits, "row_id", "left_semi")
+    return state.rewrite(table, affected, lambda rows: update_rows(rows, edits))
+
+
+def upsert(state: Snapshot, table: str, keys: DataFrame, rows: DataFrame) -> Update:
+    """Put ``rows`` in the place of all stored rows with one of ``keys``. A key without a new row is deleted.
+
+    The new rows are sorted in with the rest of the rewritten files, so files stay ranges of the table's order.
+    """
+    deletion = delete(state, table, keys) if table in state else Update()
+    kept = deletion.append.get(table, empty_table(state.store.spark, table))
+    merged = kept.unionByName(rows.select(*kept.columns)).orderBy(*schemas.order(table))
+    return Update(append={table: merged}, retire=deletion.retire)
+
+
 def set_aside(state: Snapshot, table: str, rows: DataFrame, key: Sequence[str]) -> Update:
     """Append refused rows to a quarantine table, apart from those that an earlier run put there."""
     if table not in state:

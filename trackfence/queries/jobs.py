@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfence.analytics import previews
 from trackfence.functions.geometry import coordinates, line_ends
-from trackfence.model import ANIMAL, LABEL_OF, LOCATION, MEASURES, MOVEMENT, MOVEMENT_KEY, STATE_TABLES, Kind
+from trackfence.model import ANIMAL, KINDS, LABEL_OF, LOCATION, MEASURES, MOVEMENT, MOVEMENT_KEY, STATE_TABLES, Kind
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.ledger import untracked
-from trackfence.plans import backlog, corrections, loading, maintenance, setup, sync
+from trackfence.operators.publishing import in_common_layout
+from trackfence.plans import backlog, corrections, handover, loading, maintenance, setup, sync
 from trackfence.plans.drill import stop_sync_halfway
 from trackfence.plans.updates import row_id_counter, with_new_row_ids
 from trackfence.quality import reconcile
 from trackfence.queries.inputs import Folder, both_kinds, rehearsal
+from trackfence.runtime.workspace import materialize
+from trackfence.sources.store import Snapshot, StateStore
 
 
 def sync_run(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -34,6 +39,18 @@ def sync_movements(spark: SparkSession, folder: Folder) -> DataFrame:
     return published.select("row_id", *MOVEMENT_KEY, *MEASURES, *LABEL_OF.values(), *line_ends(), "is_new")
 
 
+def sync_change_set(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Sync twice, update a separate copy of the map from the stored change sets alone, and return those."""
+    tables, store = rehearsal(spark, folder, *STATE_TABLES)
+    _, copy = rehearsal(spark, tables, *(kind.published for kind in KINDS))
+    first, second = (sync.run_sync(tables, store, tables["opted_projects"], strict=False).state for _ in range(2))
+    if second != first:
+        raise RuntimeError("a second sync of the same source handed over changes")
+    stored = StateStore(spark, store.folder).snapshot()
+    handover.require_in_step(handover.catch_up(copy, stored), stored)
+    return both_kinds(spark, lambda kind: in_common_layout(handover.changes_after(stored, kind, 0), kind, "op"))
+
+
 def sync_restart_after_stop(spark: SparkSession, folder: Folder) -> DataFrame:
     """Stop a sync between a published table and its ledger, run it again, and count the result per animal."""
     tables, store = rehearsal(spark, folder)
@@ -61,6 +78,16 @@ def rebuild_published_tables(spark: SparkSession, folder: Folder) -> DataFrame:
     return both_kinds(spark, lambda kind: reconcile.turnover(kind, tables[kind.published], state[kind.published]))
 
 
+def drop_published_tables(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Drop first one published table and then the other, and count what a new reader finds at each stage."""
+    tables, store = rehearsal(spark, folder)
+    stages = [_inventory(setup.copy_tables(store, tables), 0)]
+    for stage, kind in enumerate(KINDS, 1):
+        setup.drop_published_table(StateStore(spark, store.folder), kind.published)
+        stages.append(_inventory(StateStore(spark, store.folder).snapshot(), stage))
+    return reduce(DataFrame.union, stages)
+
+
 def apply_removals(spark: SparkSession, folder: Folder) -> DataFrame:
     """Run only the retraction half of the sync, and list the published rows that it deleted."""
     takedowns = sync.take_down(*rehearsal(spark, folder, *STATE_TABLES))
@@ -147,6 +174,13 @@ def merge_location_changes(spark: SparkSession, folder: Folder) -> DataFrame:
     return merged.select("fix_id", *ANIMAL, "fix_date", *coordinates(), "status")
 
 
+def derive_movements(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Merge the feed of changes, draw the movements anew from the visible fixes, and return them as stored."""
+    tables, store = rehearsal(spark, folder, LOCATION.source)
+    backlog.merge_feed(tables["location_changes"], store)
+    return backlog.redraw_movements(store)[MOVEMENT.source].select(*MOVEMENT_KEY, *MEASURES, *line_ends())
+
+
 def replay_daily_syncs(spark: SparkSession, folder: Folder) -> DataFrame:
     """Catch up on the feed of changes, and report what each day's sync retracts and adds."""
     tables, store = rehearsal(spark, folder, LOCATION.ledger)
@@ -162,6 +196,23 @@ def _synced(spark: SparkSession, folder: Folder, kind: Kind) -> DataFrame:
     return state[kind.published].selectExpr("*", f"row_id > {last_old_id} AS is_new")
 
 
+def _inventory(state: Snapshot, stage: int) -> DataFrame:
+    """The rows and keys of each table, materialized, since the next drop deletes files."""
+
+    def count(kind: Kind, table: str) -> DataFrame:
+        n_rows = "count(*)" if table == kind.ledger else "coalesce(sum(count), 0)"
+        return state.get(table).groupBy(*kind.key).count().selectExpr(
+            f"{stage} AS stage",
+            f"'{table}' AS table_name",
+            f"{table in state} AS present",
+            f"IF({table in state}, {n_rows}, NULL) AS n_rows",
+            f"IF({table in state}, count(*), NULL) AS n_keys",
+        )
+
+    counts = (count(kind, table) for kind in KINDS for table in (kind.published, kind.ledger))
+    return materialize(reduce(DataFrame.union, counts))
+
+
 def _outcomes(decided: DataFrame, *stored_values: Column | str) -> DataFrame:
     stored = F.when(F.expr(loading.LOADED), F.struct(*stored_values)).alias("stored")
     return decided.select("transfer_id", "outcome", stored).select("transfer_id", "outcome", "stored.*")

@@ -13,16 +13,17 @@ from trackfence.model import ANIMAL, LABEL_OF, LOCATION, MEASURES, MOVEMENT, MOV
 from trackfence.operators import ledger, publishing, rules
 from trackfence.operators.geofence import ALLOWED, EVICTED, HAS_BOUNDARY_ROW, Geofence
 from trackfence.operators.row_ids import highest_row_id, number_rows
-from trackfence.queries.inputs import Folder, for_reading, next_additions, next_retractions
+from trackfence.plans.updates import row_id_counter
+from trackfence.queries.inputs import Folder, for_publishing, for_reading, next_additions, next_retractions
 from trackfence.runtime.workspace import materialize
-from trackfence.sources.tables import Source
+from trackfence.sources.tables import ParquetSource, Source
 
 _FIX = ["fix_id", *ANIMAL, "fix_date"]
 
 
 def scan_source(spark: SparkSession, folder: Folder) -> DataFrame:
     """The source fixes as a sync reads them, with their points split into coordinates."""
-    return for_reading(spark, folder)["locations"].select(*_FIX, *coordinates(), "geom.srid", "status")
+    return for_publishing(spark, folder)["locations"].select(*_FIX, *coordinates(), "geom.srid", "status")
 
 
 def filter_projects(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -187,9 +188,10 @@ def _additions(tables: Source, kind: Kind) -> DataFrame:
     return next_additions(tables, kind).where(rules.RULES[kind].storable)
 
 
-def _with_additions(tables: Source, kind: Kind) -> DataFrame:
+def _with_additions(tables: ParquetSource, kind: Kind) -> DataFrame:
     published, new = tables[kind.published], materialize(publishing.to_published_layout(_additions(tables, kind), kind))
-    numbered, _ = number_rows(new, kind.creation_order, after=highest_row_id(published))
+    last_id = tables.counters.get(row_id_counter(kind)) or highest_row_id(published)
+    numbered, _ = number_rows(new, kind.creation_order, after=last_id)
     return _flat(publishing.append_rows(published, numbered), kind)
 
 

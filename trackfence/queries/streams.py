@@ -39,7 +39,7 @@ def stream_sync_location_changes(spark: SparkSession, folder: Folder) -> DataFra
     geofence, projects = Geofence(tables["boundaries"], reuse=True), tables["opted_projects"]
     fill_live_locations(tables["locations"], geofence, projects, store)
     backfill(tables, "location_changes", lambda changes: follow_location_changes(changes, geofence, projects, store))
-    return LIVE_LOCATIONS.read(store.snapshot()).select("fix_id", *ANIMAL, "fix_date", *coordinates(), "change_id")
+    return store.snapshot().get(LIVE_LOCATIONS).select("fix_id", *ANIMAL, "fix_date", *coordinates(), "change_id")
 
 
 def stream_boundary_crossings(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_boundary_crossings(spark: SparkSession, folder: Folder) -> DataFrame:
     tables, store = rehearsal(spark, folder)
     geofence = Geofence(tables["boundaries"], reuse=True)
     backfill(tables, "locations", lambda arrivals: alert_on_crossings(arrivals, geofence, store))
-    return CROSSING_ALERTS.read(store.snapshot()).select(*ANIMAL, "fix_id", "fix_date", "direction", "previous_fix_id")
+    return store.snapshot().get(CROSSING_ALERTS).select(*ANIMAL, "fix_id", "fix_date", "direction", "previous_fix_id")
 
 
 def stream_daily_qc_counts(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_daily_qc_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     tables, store = rehearsal(spark, folder)
     geofence = Geofence(tables["boundaries"], reuse=True)
     backfill(tables, "locations", lambda arrivals: count_fixes_daily(arrivals, geofence, store))
-    return DAILY_COUNTS.read(store.snapshot())
+    return store.snapshot().get(DAILY_COUNTS)
 
 
 def stream_latest_positions(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_latest_positions(spark: SparkSession, folder: Folder) -> DataFrame:
     tables, store = rehearsal(spark, folder)
     geofence, projects = Geofence(tables["boundaries"], reuse=True), tables["opted_projects"]
     backfill(tables, "locations", lambda arrivals: track_latest_positions(arrivals, geofence, projects, store))
-    return LATEST_POSITIONS.read(store.snapshot()).select(*ANIMAL, "fix_id", "fix_date", *coordinates())
+    return store.snapshot().get(LATEST_POSITIONS).select(*ANIMAL, "fix_id", "fix_date", *coordinates())
 
 
 def _appended(spark: SparkSession, folder: Folder, kind: Kind) -> DataFrame:

@@ -7,12 +7,17 @@ small note that names them. Readers follow the newest note, and never see half-f
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# The parts that this run of the program has made, by the folder they lie in. Nothing else is ever deleted.
+_own_parts: dict[str, list[str]] = {}
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run committed first. Nothing was changed, and this run can simply be started again."""
@@ -23,11 +28,11 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = str(folder).rstrip("/")
-        self._own_parts: dict[str, list[str]] = {}
         self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._notes = self._path(self.folder, "_commits")
         self._files = self._notes.getFileSystem(self._hadoop_conf)
+        self._uri = self.outside_part(self.folder)
 
     def latest(self) -> tuple[int, dict]:
         """The number and content of the newest note; 0 and an empty one before the first commit."""
@@ -51,28 +56,32 @@ class CommitLog:
     def new_part(self, name: str) -> str:
         """A place under ``name`` that nothing has been written to, relative to the folder."""
         part = f"{name}/{uuid.uuid4().hex}"
-        self._own_parts.setdefault(name, []).append(part)
+        _own_parts.setdefault(f"{self._uri}/{name}", []).append(f"{self._uri}/{part}")
         return part
 
     def delete_own_parts(self, name: str) -> None:
-        """Delete the parts under ``name`` that this very object made. No others are ever deleted."""
-        for part in self._own_parts.pop(name, []):
-            self._files.delete(self._path(self.path_of(part)), True)
+        """Delete the parts under ``name`` that this run of the program made."""
+        for made in _own_parts.pop(f"{self._uri}/{name}", []):
+            self._files.delete(self._path(made), True)
 
-    def paths_other_than(self, parts: Collection[str]) -> list[str]:
-        """Where all other parts in the folder lie: superseded ones, and those of unfinished runs."""
-        found = (status.getPath() for status in self._files.globStatus(self._path(self.folder, "[^_]*/*")) or [])
-        stored = (f"{path.getParent().getName()}/{path.getName()}" for path in found)
-        return [self.path_of(part) for part in stored if part not in parts]
+    def paths_other_than(self, parts: Collection[str], name: str = "[^_]*") -> list[str]:
+        """Where all other data lies, under one ``name`` or any: what is superseded, or left by unfinished runs."""
+        partly_used, others = {part.rpartition("/")[0] for part in parts}, []
+        for stored in self._matching(f"{name}/*"):
+            others += self._matching(f"{stored}/[^_.]*") if stored in partly_used else [stored]
+        return [self.path_of(part) for part in others if part not in parts]
 
     def path_of(self, part: str) -> str:
         """Where a part lies."""
         return part if ":" in part else f"{self.folder}/{part}"
 
-    def size_of(self, part: str) -> int:
-        """The bytes that a part takes up."""
-        path = self._path(self.path_of(part))
-        return path.getFileSystem(self._hadoop_conf).getContentSummary(path).getLength()
+    def part_at(self, encoded_uri: str) -> str:
+        """Name a file that Spark has listed: relative to the folder if it lies there, else by its full URI."""
+        return re.sub(r"^(\w+:)///", r"\1/", unquote(encoded_uri)).removeprefix(f"{self._uri}/")
+
+    def _matching(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._path(self.folder, pattern)) or []
+        return [status.getPath().toString().removeprefix(f"{self._uri}/") for status in found]
 
     def outside_part(self, path: str) -> str:
         """Name data that lies elsewhere by its full URI, which means the same from any directory."""

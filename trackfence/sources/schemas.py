@@ -92,19 +92,19 @@ TABLES: dict[str, dict[str, str]] = {
         "outside": "bigint",
     },
     "crossing_alerts": {**_FIX, "direction": "string", "previous_fix_id": "bigint"},
-    "sided_fixes": {**_FIX, "inside": "boolean"},
-    "month_end_fixes": {**_FIX, "inside": "boolean"},
+    "applied_changes": {"fix_id": "bigint", "change_id": "bigint"},
+    "sided_fixes": {"slice": "int", **_FIX, "inside": "boolean"},
+    "month_end_fixes": {"slice": "int", **_FIX, "inside": "boolean"},
 }
 
-LIVE_TABLES = ("live_locations", "latest_positions", "daily_counts", "crossing_alerts")
-
-
-def upserts_of(table: str) -> str:
-    """The name of the table that holds the recent changes of a live table."""
-    return f"{table}_upserts"
-
+# What each run changed in a published table, for a map that is kept elsewhere.
+TABLES |= {
+    f"{kind}_handover": {"run": "bigint", "op": "string", **TABLES[f"published_{kind}s"]}
+    for kind in ("location", "movement")
+}
 
-TABLES.update({upserts_of(name): {**TABLES[name], "deleted": "boolean", "version": "bigint"} for name in LIVE_TABLES})
+# The columns by which stored rows are sorted, as far as a table has them.
+_STORAGE_ORDER = ["run", "slice", "project_id", "animal_id", "fix_day", "fix_date", "start_date", "fix_id"]
 
 
 class SchemaError(ValueError):
@@ -116,6 +116,11 @@ def columns(table: str) -> list[str]:
     return list(TABLES[table])
 
 
+def order(table: str) -> list[str]:
+    """The order that keeps the rows together which are read and changed together."""
+    return [name for name in _STORAGE_ORDER if name in TABLES[table]] or columns(table)[:1]
+
+
 def ddl(table: str) -> str:
     """The declared schema of a table, as Spark's readers take it."""
     return ", ".join(f"{name} {data_type}" for name, data_type in TABLES[table].items())

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ from trackfence.sources import schemas
 from trackfence.sources.commits import CommitLog
 from trackfence.sources.tables import empty_table
 
-# For each table, its parts with their sizes in bytes.
-Parts = Mapping[str, Mapping[str, int]]
+# For each table, the Parquet folders and files that make it up.
+Parts = Mapping[str, list[str]]
 
 
 class MissingTableError(LookupError):
@@ -23,10 +24,11 @@ class MissingTableError(LookupError):
 
 @dataclass
 class Update:
-    """Changes for one commit: tables to replace, rows to append to tables, and counters to set."""
+    """Changes for one commit: tables to replace, rows to append, files that leave tables, and counters to set."""
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
+    retire: dict[str, list[str]] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
 
 
@@ -52,12 +54,25 @@ class Snapshot:
         return self._read(table, self.paths(table)) if table in self else empty_table(self.store.spark, table)
 
     def paths(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table, for readers outside this library."""
+        """The Parquet folders and files that make up a table, for readers outside this library."""
         return [self.store.log.path_of(part) for part in self.parts.get(table, [])]
 
-    def size(self, table: str) -> int:
-        """The bytes that a table takes up."""
-        return sum(self.parts.get(table, {}).values())
+    def located(self, table: str) -> DataFrame:
+        """The rows of a table with the ``_file`` that each lies in, for :meth:`rewrite`."""
+        return self[table].selectExpr("*", "_metadata.file_name AS _file")
+
+    def rewrite(self, table: str, affected: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Update:
+        """Pass only the files that hold some ``affected`` rows of :meth:`located` through ``edit``.
+
+        All other files keep their paths. Rows are stored in the order of their keys, so each file is a range of
+        them, and a change to one project or animal touches few. One name per affected file is collected.
+        """
+        names = {unquote(name) for (name,) in affected.select("_file").distinct().collect()}
+        files = [file for file in self._files(table) if file.rpartition("/")[2] in names] if names else []
+        if not files:
+            return Update()
+        rows = self._read(table, map(self.store.log.path_of, files))
+        return Update(append={table: edit(rows)}, retire={table: files})
 
     def require_absent(self, tables: Iterable[str]) -> None:
         """Raise if any of the tables exists, so that taking over others cannot discard its rows."""
@@ -77,24 +92,27 @@ class Snapshot:
         parts, counters = dict(self.parts), dict(self.counters)
         pending: dict[str, list[DataFrame]] = {}
         for update in updates:
-            parts.update({table: {} for table in update.replace})
+            parts.update({table: self._without(table, parts[table], files) for table, files in update.retire.items()})
+            parts.update({table: [] for table in update.replace})
             counters.update(update.counters)
             for table, rows in [*update.replace.items(), *update.append.items()]:
                 pending.setdefault(table, []).append(rows.selectExpr(*schemas.columns(table)))
         return self._add_parts(parts, {table: reduce(DataFrame.union, pending[table]) for table in pending}, counters)
 
-    def compact(self, max_parts: int = 1) -> Snapshot:
-        """Merge the smallest parts of each table that has more than ``max_parts``, leaving half as many.
+    def compact(self) -> Snapshot:
+        """Write each table that has several parts anew as one, in the order in which it is best stored."""
+        scattered = [table for table, parts in self.parts.items() if len(parts) > 1]
+        return self.commit(Update(replace={table: self[table].orderBy(*schemas.order(table)) for table in scattered}))
 
-        Large parts stay as they are, so under constant appends a row is rewritten only a few times.
-        """
-        parts, merged = dict(self.parts), {}
-        for table, sizes in self.parts.items():
-            if len(sizes) > max_parts:
-                largest_first, n_kept = sorted(sizes, key=sizes.get, reverse=True), max_parts // 2
-                parts[table] = {part: sizes[part] for part in largest_first[:n_kept]}
-                merged[table] = self._read(table, map(self.store.log.path_of, largest_first[n_kept:]))
-        return self._add_parts(parts, merged, self.counters)
+    def _files(self, table: str) -> list[str]:
+        return sorted(map(self.store.log.part_at, self[table].inputFiles()))
+
+    def _without(self, table: str, parts: list[str], files: Collection[str]) -> list[str]:
+        """The parts, of which each folder that loses some of the files gives way to its other ones."""
+        gone = set(files)
+        opened = {folder for file in gone for folder in _folders_of(file)}.intersection(parts)
+        spared = [file for file in self._files(table) if opened.intersection(_folders_of(file))] if opened else []
+        return [part for part in [*parts, *spared] if part not in gone and part not in opened]
 
     def _read(self, table: str, paths: Iterable[str]) -> DataFrame:
         return self.store.spark.read.schema(schemas.ddl(table)).parquet(*paths)
@@ -103,14 +121,14 @@ class Snapshot:
         store, parts = self.store, dict(kept)
         written = in_parallel(store.spark, lambda table: store.write_part(table, new_rows[table]), new_rows)
         for table, part in zip(new_rows, written):
-            parts[table] = {**parts.get(table, {}), part: store.log.size_of(part)}
+            parts[table] = [*parts.get(table, []), part]
         return store.advance(self, parts, counters)
 
 
 class StateStore:
     """A folder of tables, for one writer at a time.
 
-    A table is a list of Parquet folders, its parts. A commit writes new parts and then one note that
+    A table is a list of Parquet folders or files, its parts. A commit writes new parts and then one note that
     lists the parts of all tables, so a run that stops at any point leaves the last state intact.
     """
 
@@ -122,7 +140,8 @@ class StateStore:
     def snapshot(self) -> Snapshot:
         """The last complete state."""
         version, note = self.log.latest()
-        return Snapshot(self, version, note.get("tables", {}), note.get("counters", {}))
+        parts = {table: list(listed) for table, listed in note.get("tables", {}).items()}
+        return Snapshot(self, version, parts, note.get("counters", {}))
 
     def create(self, tables: Iterable[str]) -> Snapshot:
         """Create empty tables with their schemas. Those that exist keep their rows."""
@@ -133,16 +152,13 @@ class StateStore:
         """Start tables from Parquet data that lies elsewhere. It is neither copied nor ever changed."""
         state = self.snapshot()
         state.require_absent(paths)
-        linked = {
-            table: {part: self.log.size_of(part) for part in map(self.log.outside_part, paths[table])}
-            for table in paths
-        }
+        linked = {table: list(map(self.log.outside_part, paths[table])) for table in paths}
         return self.advance(state, {**state.parts, **linked}, {**state.counters, **counters})
 
     def drop(self, tables: Iterable[str]) -> Snapshot:
         """Drop tables, but keep the counters, so that row ids are never given out again.
 
-        Parts that this very object wrote are deleted. Older ones only leave the state.
+        Parts that this run of the program wrote are deleted. Older ones become :meth:`leftovers`.
         """
         state, dropped = self.snapshot(), set(tables)
         kept = {table: parts for table, parts in state.parts.items() if table not in dropped}
@@ -151,9 +167,10 @@ class StateStore:
             self.log.delete_own_parts(table)
         return after
 
-    def leftovers(self) -> list[str]:
-        """The parts that the last state doesn't use. They still hold rows that have since been retracted."""
-        return self.log.paths_other_than({part for parts in self.snapshot().parts.values() for part in parts})
+    def leftovers(self, table: str | None = None) -> list[str]:
+        """What the last state doesn't use, of one table or of all. It still holds rows that were since retracted."""
+        used = {part for parts in self.snapshot().parts.values() for part in parts}
+        return self.log.paths_other_than(used) if table is None else self.log.paths_other_than(used, table)
 
     def write_part(self, table: str, rows: DataFrame) -> str:
         """Write rows to a new folder, which no reader sees before a commit names it."""
@@ -168,3 +185,7 @@ class StateStore:
             return state
         self.log.add(state.version + 1, {"tables": parts, "counters": counters})
         return Snapshot(self, state.version + 1, parts, counters)
+
+
+def _folders_of(file: str) -> list[str]:
+    return [file[:place] for place, character in enumerate(file) if character == "/"]

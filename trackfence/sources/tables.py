@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackfence.runtime.parallel import in_parallel
 from trackfence.sources import schemas
+from trackfence.sources.missing_columns import require_in_every_file
 
 
 class Source(Protocol):
@@ -21,16 +22,23 @@ class ParquetSource:
     """A folder with one Parquet file or folder, ``<table>.parquet``, for each table.
 
     Tables are read with their declared schemas. Parquet fills a missing column with nulls, and a
-    missing ``status`` would make hidden fixes visible, so the stored schema is checked first.
+    missing ``status`` would make hidden fixes visible, so the schema of every file is checked first.
 
     Args:
         verify: turn this off to save the check, one job per table, where nothing will be published.
         elsewhere: the paths of any tables that lie outside the folder, such as in a state folder.
+        counters: the counters of that state folder.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, verify: bool = True, elsewhere: Mapping[str, list[str]] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        verify: bool = True,
+        elsewhere: Mapping[str, list[str]] | None = None,
+        counters: Mapping[str, int] | None = None,
     ):
+        self.counters = counters or {}
         self._spark = spark
         self._folder = str(folder).rstrip("/")
         self._verify = verify
@@ -44,10 +52,17 @@ class ParquetSource:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
             if self._verify:
-                schemas.require_schema(table, self._spark.read.parquet(*self.paths(table)).schema)
+                self._check_files(table)
             self._tables[table] = self._spark.read.schema(schemas.ddl(table)).parquet(*self.paths(table))
         return self._tables[table]
 
+    def _check_files(self, table: str) -> None:
+        """Merging the schemas reads all footers on the executors, and fails if two files disagree on a type."""
+        stored = self._spark.read.option("mergeSchema", "true").parquet(*self.paths(table))
+        schemas.require_schema(table, stored.schema)
+        if len(stored.inputFiles()) > 1:
+            require_in_every_file(self._spark, table, self.paths(table))
+
 
 def open_all(spark: SparkSession, source: Source, tables: Collection[str]) -> dict[str, DataFrame]:
     """Open several tables at once, and make sure that each has its declared columns."""

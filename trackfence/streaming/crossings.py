@@ -10,19 +10,25 @@ from trackfence.model import ANIMAL, TRACK_ORDER
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.rules import sided_fixes
 from trackfence.operators.tracks import Tracks, nearest
+from trackfence.plans.updates import upsert
 from trackfence.runtime.limits import broadcast_if_small
+from trackfence.runtime.parallel import side_by_side
 from trackfence.runtime.workspace import materialize_counting
+from trackfence.sources import schemas
 from trackfence.sources.store import Snapshot, StateStore, Update
-from trackfence.streaming.live_table import LiveTable
 from trackfence.streaming.runner import start_stream
 
-CROSSING_ALERTS = LiveTable("crossing_alerts", ["fix_id"])
-
+CROSSING_ALERTS = "crossing_alerts"
 HISTORY = "sided_fixes"
 MONTH_ENDS = "month_end_fixes"
 
-_FIX = [*ANIMAL, *TRACK_ORDER, "inside"]
-_MONTH = "trunc(fix_date, 'month')"
+# The history is stored in the order of slices. A slice is one month of one bucket of animals.
+ANIMAL_BUCKETS = 256
+_MONTHS = 12 * 10_001
+_SLICE = f"pmod(hash({', '.join(ANIMAL)}), {ANIMAL_BUCKETS}) * {_MONTHS} + 12 * year(fix_date) + month(fix_date)"
+
+_FIX = ["slice", *ANIMAL, *TRACK_ORDER, "inside"]
+_MONTH_OF_ANIMAL = ["slice", *ANIMAL]
 
 
 def alert_on_crossings(
@@ -31,43 +37,47 @@ def alert_on_crossings(
     """Keep one alert for each fix that is on the other side of the border from the fix before it.
 
     A late fix can land anywhere in a track, so the side of every fix is stored in a table, which unlike
-    per-animal stream state can be of any length. A batch reads back only its own animals, from the
-    month of their oldest new fix on. A small table of month ends supplies the fix before that.
+    per-animal stream state can be of any length. A batch reads back only the slices that its fixes
+    fall into. A small table of each month's first and last fix supplies the neighbours beyond those.
     """
-    return start_stream(CROSSING_ALERTS.name, sided_fixes(arrivals, geofence), store, _revise_alerts, every)
+    return start_stream(CROSSING_ALERTS, sided_fixes(arrivals, geofence), store, _revise_alerts, every)
 
 
 def _revise_alerts(state: Snapshot, batch: DataFrame) -> list[Update]:
-    arrived, counts = materialize_counting(batch)
+    arrived, counts = materialize_counting(batch.selectExpr("*", f"{_SLICE} AS slice"))
     if not counts["rows"]:
         return []
-    known = _known_fixes(state, arrived, counts["rows"])
-    stretch = arrived.selectExpr(*_FIX, "true AS is_new").union(known.selectExpr(*_FIX, "false"))
+    months = broadcast_if_small(arrived.select(*_MONTH_OF_ANIMAL).distinct(), counts["rows"])
+    stretch = arrived.selectExpr(*_FIX, "true AS is_new").union(neighbours(state, months).selectExpr(*_FIX, "false"))
     distinct = stretch.groupBy(*_FIX).agg(F.bool_and("is_new").alias("is_new"))
+    ordered = Tracks.of(distinct, derived_from=stretch).with_earlier(previous=nearest("struct(fix_id, inside, is_new)"))
+
     # Only a new fix, or the one after it, can gain or lose an alert.
-    revised = (
-        Tracks.of(distinct, derived_from=stretch)
-        .with_earlier(previous=nearest("struct(fix_id, inside, is_new)"))
-        .rows.where("IF(is_new, inside != previous.inside, previous.is_new)")
-        .selectExpr("*", "IF(inside, 'entry', 'exit') AS direction", "previous.fix_id AS previous_fix_id")
+    is_revised = "IF(is_new, inside != previous.inside, previous.is_new)"
+    fixes, counts = materialize_counting(ordered.rows, new="is_new", revised=is_revised)
+    if not counts["new"]:
+        return []
+    revised = broadcast_if_small(fixes.where(is_revised).select("fix_id"), counts["revised"])
+    alerts = fixes.where(f"{is_revised} AND inside != previous.inside").selectExpr(
+        "*", "IF(inside, 'entry', 'exit') AS direction", "previous.fix_id AS previous_fix_id"
+    )
+    return side_by_side(
+        state.store.spark,
+        lambda: upsert(state, CROSSING_ALERTS, revised, alerts),
+        lambda: upsert(state, MONTH_ENDS, months, _month_ends(fixes.join(months, _MONTH_OF_ANIMAL, "left_semi"))),
+        lambda: Update(append={HISTORY: fixes.where("is_new").orderBy(*schemas.order(HISTORY))}),
     )
-    return [
-        CROSSING_ALERTS.upsert(state, revised, deleted="inside = previous.inside"),
-        Update(append={HISTORY: arrived, MONTH_ENDS: _last_fixes(arrived, _MONTH)}),
-    ]
-
-
-def _known_fixes(state: Snapshot, arrived: DataFrame, n_arrived: int) -> DataFrame:
-    """The stored fixes that can be next to an arrived one in its track."""
-    starts = broadcast_if_small(arrived.groupBy(*ANIMAL).agg(F.expr(f"min({_MONTH}) AS since")), n_arrived)
-    # As a literal, the oldest month lets Parquet skip the files that end before it.
-    oldest = arrived.selectExpr(f"CAST(min({_MONTH}) AS STRING)").collect()[0][0]
-    recent = state.get(HISTORY).where(f"fix_date >= TIMESTAMP_NTZ '{oldest}'")
-    since_start = recent.join(starts, ANIMAL).where("fix_date >= since")
-    before_start = _last_fixes(state.get(MONTH_ENDS).join(starts, ANIMAL).where("fix_date < since"))
-    return since_start.select(*_FIX).union(before_start.select(*_FIX))
-
-
-def _last_fixes(fixes: DataFrame, *per: str) -> DataFrame:
-    last = fixes.groupBy(*ANIMAL, *map(F.expr, per)).agg(F.expr("max(struct(fix_date, fix_id, inside)) AS fix"))
-    return last.selectExpr(*ANIMAL, "fix.*")
+
+
+def neighbours(state: Snapshot, months: DataFrame) -> DataFrame:
+    """The stored fixes that can be next to one in the given months of animals."""
+    # As literals, the slices let Parquet skip all others. There are no more than buckets times months.
+    slices = [number for (number,) in months.select("slice").distinct().collect()]
+    within = state.get(HISTORY).where(F.col("slice").isin(slices)).join(months, _MONTH_OF_ANIMAL, "left_semi")
+    return within.unionByName(state.get(MONTH_ENDS).join(months, ANIMAL, "left_semi"))
+
+
+def _month_ends(fixes: DataFrame) -> DataFrame:
+    fix = "struct(fix_date, fix_id, inside)"
+    ends = fixes.groupBy(*_MONTH_OF_ANIMAL).agg(F.expr(f"array_distinct(array(min({fix}), max({fix}))) AS ends"))
+    return ends.selectExpr(*_MONTH_OF_ANIMAL, "inline(ends)")

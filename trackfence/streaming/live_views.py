@@ -1,4 +1,4 @@
-"""Live map layers and counts. Spark aggregates the stream, and each batch upserts what changed."""
+"""Live map layers and counts. Each batch rewrites only the files of the stored table in which a row changes."""
 
 from __future__ import annotations
 
@@ -7,27 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackfence.model import ANIMAL, LOCATION
-from trackfence.operators.feed import IS_DELETE
+from trackfence.operators.feed import IS_DELETE, last_changes
 from trackfence.operators.geofence import EVICTED, Geofence
 from trackfence.operators.rules import HIDDEN, RULES, VISIBLE, mark_opted_in, opted_in, showable
 from trackfence.operators.tallies import tally
+from trackfence.plans.updates import upsert
+from trackfence.runtime.limits import broadcast_if_small
+from trackfence.runtime.workspace import materialize_counting
 from trackfence.sources.store import Snapshot, StateStore, Update
-from trackfence.streaming.live_table import LiveTable
 from trackfence.streaming.runner import start_stream
 
-LIVE_LOCATIONS = LiveTable("live_locations", ["fix_id"])
-LATEST_POSITIONS = LiveTable("latest_positions", ANIMAL)
-DAILY_COUNTS = LiveTable("daily_counts", ["project_id", "fix_day"])
+LIVE_LOCATIONS = "live_locations"
+APPLIED_CHANGES = "applied_changes"
+LATEST_POSITIONS = "latest_positions"
+DAILY_COUNTS = "daily_counts"
+
+_DAY = ["project_id", "fix_day"]
 
 
 def fill_live_locations(locations: DataFrame, geofence: Geofence, projects: DataFrame, store: StateStore) -> Snapshot:
     """Start the live table from the source fixes that may be shown, unless it has been started."""
     state = store.snapshot()
-    if LIVE_LOCATIONS.name in state:
+    if LIVE_LOCATIONS in state:
         return state
     shown = showable(opted_in(locations, projects), LOCATION, geofence)
     unchanged = shown.selectExpr("*", "CAST(NULL AS BIGINT) AS change_id")
-    return state.commit(Update(replace={LIVE_LOCATIONS.name: unchanged}))
+    return state.commit(Update(replace={LIVE_LOCATIONS: unchanged}))
 
 
 def follow_location_changes(
@@ -35,18 +40,23 @@ def follow_location_changes(
 ) -> StreamingQuery:
     """Keep the live table in step with a feed of changes, so that a hidden fix vanishes at once.
 
-    Spark remembers the highest change of each changed fix, deletes included. A repeated or late change
-    therefore never undoes a newer one.
+    A stored table remembers the highest change of each changed fix, deletes included. A repeated or late change
+    therefore never undoes a newer one, and the stream itself keeps no state in memory.
     """
     shown = f"opted_in AND NOT {IS_DELETE} AND {RULES[LOCATION].may_show}"
-    fix = f"struct(change_id, project_id, animal_id, fix_date, geom, {shown} AS shown)"
-    newest = (
-        mark_opted_in(geofence.test_points(changes), projects)
-        .groupBy("fix_id")
-        .agg(F.expr(f"max_by({fix}, change_id) AS fix"))
-        .selectExpr("fix_id", "fix.*")
-    )
-    return _upsert_into(LIVE_LOCATIONS, newest, store, every, deleted="NOT shown")
+
+    def plan(state: Snapshot, batch: DataFrame) -> list[Update]:
+        last, counts = materialize_counting(last_changes(batch))
+        applied = state.get(APPLIED_CHANGES).join(broadcast_if_small(last, counts["rows"]), "fix_id", "left_semi")
+        applied = broadcast_if_small(applied.withColumnRenamed("change_id", "applied"), counts["rows"])
+        newer = last.join(applied, "fix_id", "left").where("applied IS NULL OR change_id > applied")
+        newer, counts = materialize_counting(mark_opted_in(geofence.test_points(newer), projects))
+        if not counts["rows"]:
+            return []
+        keys = broadcast_if_small(newer.select("fix_id"), counts["rows"])
+        return [upsert(state, LIVE_LOCATIONS, keys, newer.where(shown)), upsert(state, APPLIED_CHANGES, keys, newer)]
+
+    return start_stream(LIVE_LOCATIONS, changes, store, plan, every)
 
 
 def track_latest_positions(
@@ -59,7 +69,7 @@ def track_latest_positions(
         .agg(F.expr("max(struct(fix_date, fix_id, geom)) AS fix"))
         .selectExpr(*ANIMAL, "fix.*")
     )
-    return _upsert_into(LATEST_POSITIONS, latest, store, every)
+    return _upsert_into(LATEST_POSITIONS, ANIMAL, latest, store, every)
 
 
 def count_fixes_daily(
@@ -68,16 +78,19 @@ def count_fixes_daily(
     """Keep quality counts per project and day. A late fix counts under its own date, so no day closes."""
     counts = tally(
         geofence.test_points(arrivals).selectExpr("*", "CAST(fix_date AS DATE) AS fix_day"),
-        DAILY_COUNTS.key,
+        _DAY,
         n_fixes="true",
         hidden=HIDDEN,
         no_point=f"{VISIBLE} AND geom IS NULL",
         outside=f"{VISIBLE} AND {EVICTED}",
     )
-    return _upsert_into(DAILY_COUNTS, counts, store, every)
+    return _upsert_into(DAILY_COUNTS, _DAY, counts, store, every)
 
 
-def _upsert_into(
-    table: LiveTable, rows: DataFrame, store: StateStore, every: str | None, deleted: str = "false"
-) -> StreamingQuery:
-    return start_stream(table.name, rows, store, lambda state, batch: [table.upsert(state, batch, deleted)], every)
+def _upsert_into(table: str, key: list[str], rows: DataFrame, store: StateStore, every: str | None) -> StreamingQuery:
+    def plan(state: Snapshot, batch: DataFrame) -> list[Update]:
+        changed, counts = materialize_counting(batch)
+        keys = broadcast_if_small(changed.select(*key), counts["rows"])
+        return [upsert(state, table, keys, changed)] if counts["rows"] else []
+
+    return start_stream(table, rows, store, plan, every)

@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackfence.runtime.workspace import new_folder
-from trackfence.sources import schemas
+from trackfence.sources.missing_columns import fail_on_marks, marking_schema
 from trackfence.sources.store import Snapshot, StateStore, Update
 from trackfence.sources.tables import Source
 
 BatchPlan = Callable[[Snapshot, DataFrame], Iterable[Update]]
 
-# Every batch appends parts to its tables. Beyond this many, the smaller ones are merged.
-MAX_PARTS = 32
+
+class CheckpointError(RuntimeError):
+    """A stream's checkpoint doesn't belong to the state, as when only one of them was restored from a backup."""
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in a folder, as a stream with a table's declared schema.
 
-    Their own schemas are not checked, and a column that a file lacks reads as null.
+    A file that lacks a column, or has one of a type that cannot be read as declared, fails its batch.
     """
-    reader = spark.readStream.schema(schemas.ddl(table))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    reader = spark.readStream.schema(marking_schema(table))
+    rows = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return fail_on_marks(rows, table)
 
 
 def start_stream(
@@ -33,30 +36,34 @@ def start_stream(
 ) -> StreamingQuery:
     """Commit the updates that ``plan`` makes of each batch. Of an aggregation, a batch is what changed.
 
-    The batch number is committed with the tables. If Spark replays a batch after a failure, it is
-    recognised and changes nothing. Spark's own checkpoint lies in the state folder, so starting a
-    stream of the same name again resumes it.
+    No batch is ever skipped. Every plan goes by keys, so one that Spark replays after a failure does no harm.
+    Spark's own checkpoint lies in the state folder, so starting a stream of the same name again resumes it.
+    The checkpoint's id and batch number are committed with the tables, and the stream fails with a
+    :class:`CheckpointError` if they don't continue from there.
 
     Args:
         every: an interval such as ``"1 minute"``. Without one, the stream stops when it has caught up.
     """
-    counter = f"{name}.batches"
+    checkpoint_id: Future[str] = Future()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        state = store.snapshot()
-        if batch_id < state.counters.get(counter, 0):
-            # An aggregation still has to run, for Spark to bring its own state up to this batch.
-            batch.write.format("noop").mode("append").save()
-        else:
-            state.commit(*plan(state, batch), Update(counters={counter: batch_id + 1})).compact(MAX_PARTS)
-
-    return (
+        state, counter = store.snapshot(), f"{name}.batches.{checkpoint_id.result()}"
+        n_done = state.counters.get(counter, 0)
+        if any(other.startswith(f"{name}.batches") for other in state.counters.keys() - {counter}):
+            raise CheckpointError(f"{store.folder} was filled by another checkpoint of {name}; restore its _streams")
+        if batch_id not in (n_done - 1, n_done):
+            raise CheckpointError(f"{store.folder} holds {n_done} batches of {name}, but batch {batch_id} is next")
+        state.commit(*plan(state, batch), Update(counters={counter: batch_id + 1}))
+
+    query = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.folder}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(commit)
         .start()
     )
+    checkpoint_id.set_result(query.id)
+    return query
 
 
 def backfill(source: Source, table: str, start: Callable[[DataFrame], StreamingQuery], n_batches: int = 3) -> None:
