@@ -70,12 +70,12 @@ def test_a_stored_model_scores_like_the_trained_one(spark, tmp_path):
     fixes = [fix(i, (5 + i / 100, 6 if i % 10 == 5 else 5), status="R" if i % 10 == 5 else None) for i in range(200)]
     examples = hidden_fixes.examples(frame(spark, "locations", fixes))
     model = classifier.train(examples, hidden_fixes.FEATURES, hidden_fixes.LABEL)
-    model.save(str(tmp_path / "model"))
+    model.save(spark, str(tmp_path / "model"))
 
-    fresh, stored = (
-        classifier.score(examples, hidden_fixes.FEATURES, one)
-        for one in (model, classifier.load(str(tmp_path / "model")))
-    )
+    fresh = model.score(examples)
+    stored = hidden_fixes.score_fixes(frame(spark, "locations", fixes), f"{tmp_path}/model")
+    assert model.converged and classifier.Classifier.load(spark, str(tmp_path / "model")) == model
+    assert not classifier.train(examples, hidden_fixes.FEATURES, hidden_fixes.LABEL, max_iterations=2).converged
     assert values(stored, "fix_id", "score") == values(fresh, "fix_id", "score")
     assert values(stored.where("score > 0.5"), "fix_id") == list(range(5, 200, 10))
 
@@ -105,6 +105,20 @@ def test_behaviour_is_recovered_for_species_of_different_pace(spark):
     assert model.persistence[2] > 2 > abs(model.persistence[0])
 
 
+def test_behaviour_does_not_depend_on_where_a_track_is_cut(spark):
+    steps = simulated_steps(3, "hare", 1)[0]
+    rows = frame(spark, MOVEMENT.published, published(steps[:32] + steps[33:500] + steps[505:]))
+
+    def outcome(steps_per_burst: int) -> list:
+        bursts = behaviour.make_bursts(rows, steps_per_burst)
+        model = behaviour.fit(bursts, max_iterations=2)
+        assert not model.converged
+        return values(behaviour.decode(bursts, model), "row_id", "state", "probability")
+
+    whole = [(row_id, state, pytest.approx(probability, abs=1e-9)) for row_id, state, probability in outcome(10_000)]
+    assert outcome(16) == whole and outcome(256) == whole
+
+
 def test_every_distinct_movement_gets_a_state(spark):
     odd = [movement(1, None), movement(2, (INSIDE, INSIDE), speed=0), movement(3, speed=-4), movement(9, speed=3e38)]
     rows = published([*odd, movement(1, project="alone"), movement(1)])

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+FIRST_INSTANT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,7})?\z"
 
@@ -26,4 +27,4 @@ def seconds_between(start: str, end: str) -> str:
 
 def whole_seconds(time: str) -> str:
     """SQL for the whole seconds from the start of year 1 to a time."""
-    return f"CAST({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT)"
+    return f"CAST({time} - {FIRST_INSTANT} AS BIGINT)"

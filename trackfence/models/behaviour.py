@@ -2,13 +2,18 @@
 
 In each state the log speed is normal, and the turn follows a von Mises law around straight on or
 straight back. Speeds are standardised per project first, so that species of different pace share
-one model. Tracks are cut into bursts of bounded length, on which tasks work independently.
+one model.
+
+Tracks are stored in bursts of bounded length. Each burst is reduced to a 3 by 3 transfer matrix, and
+the forward and backward messages are carried across those, so no result depends on the cuts.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +26,13 @@ from trackfence.model import ANIMAL, MOVEMENT, STEP_ORDER
 from trackfence.operators.publishing import first_copies
 from trackfence.operators.skew import join_per_key
 from trackfence.operators.tracks import Tracks, nearest
+from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.workspace import materialize
 
 STATES = ["resting", "feeding", "travelling"]
 N_STATES = len(STATES)
 
-STEPS_PER_BURST = 256
-MAX_ITERATIONS = 30
+MIN_STEPS_PER_BURST = 256
 
 # Training ends when an iteration gains less log likelihood than this per step.
 MIN_GAIN = 2e-3
@@ -36,6 +41,8 @@ MIN_SPREAD = 0.05
 # Columns of the expected counts that an iteration sums for each state. Transitions follow them.
 _STEPS, _PACE, _PACE_SQUARED, _TURNS, _STRAIGHTNESS, _LIKELIHOOD, _N_SUMS = range(7)
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BehaviourModel:
@@ -46,6 +53,7 @@ class BehaviourModel:
         transitions: the chances of each next state.
         pace, spread: the mean and standard deviation of the standardised log speed.
         persistence: the concentration of turns; above 0 for keeping course, below for turning back.
+        converged: training ended because it gained too little, not because it ran out of iterations.
     """
 
     shares: np.ndarray
@@ -53,6 +61,7 @@ class BehaviourModel:
     pace: np.ndarray
     spread: np.ndarray
     persistence: np.ndarray
+    converged: bool = False
 
     @classmethod
     def first_guess(cls) -> BehaviourModel:
@@ -78,8 +87,12 @@ class BehaviourModel:
         )
 
 
-def make_bursts(published_movements: DataFrame) -> DataFrame:
-    """Pack each animal's distinct movements, in order, into materialized arrays of ``steps``."""
+def make_bursts(published_movements: DataFrame, steps_per_burst: int | None = None) -> DataFrame:
+    """Pack each animal's distinct movements, in order, into materialized arrays of ``steps``.
+
+    By default a burst has about the square root of all steps, which also bounds the bursts of any one animal.
+    """
+    steps_per_burst = steps_per_burst or max(MIN_STEPS_PER_BURST, math.isqrt(published_movements.count()))
     tail, head = Position.of(first_vertex()), Position.of(last_vertex())
     has_course = f"{first_vertex()} != {last_vertex()}"
     steps = first_copies(published_movements, MOVEMENT).selectExpr(
@@ -104,30 +117,31 @@ def make_bursts(published_movements: DataFrame) -> DataFrame:
         Tracks.of(join_per_key(steps, scales, ["project_id"]), STEP_ORDER, derived_from=published_movements)
         .with_earlier(before=nearest("struct(end_date, course_in)"))
         .with_count("place")
-        .rows.groupBy(*ANIMAL, F.expr(f"(place - 1) DIV {STEPS_PER_BURST} AS burst"))
+        .rows.groupBy(*ANIMAL, F.expr(f"(place - 1) DIV {steps_per_burst} AS burst"))
         .agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
     )
 
 
-def fit(bursts: DataFrame) -> BehaviourModel:
-    """Train by Baum-Welch. Each iteration is one pass that sums a small matrix of expected counts."""
-    observed = bursts.selectExpr("arrays_zip(steps.follows, steps.pace, steps.straightness) AS steps")
-    model, likelihood = BehaviourModel.first_guess(), -np.inf
-    for _ in range(MAX_ITERATIONS):
-        counts = _expected_counts(observed, model)
+def fit(bursts: DataFrame, max_iterations: int = 100) -> BehaviourModel:
+    """Train by Baum-Welch, summing a small matrix of expected counts each time. It warns if it doesn't converge."""
+    observed = bursts.withColumn("steps", F.expr("arrays_zip(steps.follows, steps.pace, steps.straightness)"))
+    model, likelihood, n_bursts = BehaviourModel.first_guess(), -np.inf, bursts.count()
+    for _ in range(max_iterations):
+        counts = _expected_counts(_with_messages(observed, n_bursts, model), model)
         model = BehaviourModel.from_counts(counts)
         gain, likelihood = counts[:, _LIKELIHOOD].sum() - likelihood, counts[:, _LIKELIHOOD].sum()
         if gain <= MIN_GAIN * counts[:, _STEPS].sum():
-            break
+            return replace(model, converged=True)
+    log.warning("the behaviour model has not converged after %d iterations", max_iterations)
     return model
 
 
 def decode(bursts: DataFrame, model: BehaviourModel) -> DataFrame:
-    """Each movement's most probable ``state``, given its whole burst, and that ``probability``."""
+    """Each movement's most probable ``state``, given its whole track, and that ``probability``."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances, _ = _forward_backward(batch["steps"], model)
+            chances, _ = _forward_backward(batch, model)
             steps, owners = batch["steps"].flatten(), batch["steps"].value_parent_indices()
             yield pa.record_batch(
                 {
@@ -139,7 +153,7 @@ def decode(bursts: DataFrame, model: BehaviourModel) -> DataFrame:
                 }
             )
 
-    return bursts.mapInArrow(
+    return _with_messages(bursts, bursts.count(), model).mapInArrow(
         label,
         "row_id bigint, project_id string, animal_id string, start_date timestamp_ntz, end_date timestamp_ntz,"
         " state string, probability double",
@@ -149,46 +163,97 @@ def decode(bursts: DataFrame, model: BehaviourModel) -> DataFrame:
 def _expected_counts(bursts: DataFrame, model: BehaviourModel) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, counts = _forward_backward(batch["steps"], model)
+            _, counts = _forward_backward(batch, model)
             yield pa.record_batch({"counts": [counts.ravel()]})
 
     sums = [f"coalesce(sum(counts[{i}]), 0D)" for i in range(N_STATES * (_N_SUMS + N_STATES))]
     return np.reshape(bursts.mapInArrow(count, "counts array<double>").selectExpr(*sums).collect()[0], (N_STATES, -1))
 
 
-def _forward_backward(bursts: pa.ListArray, model: BehaviourModel) -> tuple[np.ndarray, np.ndarray]:
-    """Each step's chances of the states, and the expected counts, for all bursts of a batch at once.
+def _with_messages(bursts: DataFrame, n_bursts: int, model: BehaviourModel) -> DataFrame:
+    """Add what the rest of its track says about a burst: ``before`` its first step, and ``after`` its last."""
+
+    def reduce_bursts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            transfers = _Steps(batch["steps"], model).transfer_matrices()
+            yield batch.drop_columns("steps").append_column("transfer", _as_lists(transfers))
 
-    A step that doesn't follow on from the one before starts a new sequence.
+    def carry(track: pa.Table) -> pa.Table:
+        track = track.sort_by("burst")
+        transfers = track["transfer"].combine_chunks().flatten().to_numpy().reshape(-1, N_STATES, N_STATES)
+        before, after = np.full((2, len(track), N_STATES), 1 / N_STATES)
+        for place in range(1, len(track)):
+            before[place] = _normalised(before[place - 1] @ transfers[place - 1])
+            after[-place - 1] = _normalised(transfers[-place] @ after[-place])
+        messages = track.drop_columns("transfer").append_column("before", _as_lists(before))
+        return messages.append_column("after", _as_lists(after))
+
+    key = "project_id string, animal_id string, burst bigint"
+    transfers = bursts.mapInArrow(reduce_bursts, f"{key}, transfer array<double>")
+    messages = transfers.groupBy(*ANIMAL).applyInArrow(carry, f"{key}, before array<double>, after array<double>")
+    return bursts.join(broadcast_if_small(messages, n_bursts), [*ANIMAL, "burst"])
+
+
+class _Steps:
+    """The steps of a batch of bursts, and how well each ``fits`` each state.
+
+    A step that doesn't follow on from the one before starts a new sequence, whatever the state was.
     """
-    steps = bursts.flatten()
-    in_same_burst = np.diff(bursts.value_parent_indices().to_numpy(), prepend=-1) == 0
-    follows = steps.field("follows").to_numpy(zero_copy_only=False) & in_same_burst
-    pace, straightness = steps.field("pace").to_numpy(), steps.field("straightness").fill_null(0).to_numpy()
-    has_turn = steps.field("straightness").is_valid().to_numpy(zero_copy_only=False)
-
-    log_fit = -(((pace[:, None] - model.pace) / model.spread) ** 2) / 2 - np.log(model.spread)
-    log_fit += straightness[:, None] * model.persistence - has_turn[:, None] * np.log(np.i0(model.persistence))
-    peak = log_fit.max(axis=1)
-    fit_of_state = np.exp(log_fit - peak[:, None])
-
-    # All second steps of their sequences are handled together, then all third steps, and so on.
-    index = np.arange(len(pace))
-    depth = index - np.maximum.accumulate(np.where(follows, 0, index))
-    by_depth = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-
-    forward, scale = np.empty_like(fit_of_state), np.empty(len(pace))
-    for level, rows in enumerate(by_depth):
-        joint = (forward[rows - 1] @ model.transitions if level else model.shares) * fit_of_state[rows]
-        scale[rows] = joint.sum(axis=1)
-        forward[rows] = joint / scale[rows, None]
-
-    backward, moves = np.ones_like(forward), np.zeros((N_STATES, N_STATES))
-    for rows in by_depth[:0:-1]:
-        ahead = fit_of_state[rows] * backward[rows] / scale[rows, None]
-        backward[rows - 1] = ahead @ model.transitions.T
-        moves += model.transitions * (forward[rows - 1].T @ ahead)
-
-    chances = np.minimum(forward * backward, 1)
-    per_step = np.column_stack([np.ones_like(pace), pace, pace**2, has_turn, straightness, np.log(scale) + peak])
-    return chances, np.hstack([chances.T @ per_step, moves])
+
+    def __init__(self, bursts: pa.ListArray, model: BehaviourModel):
+        steps, lengths, self._model = bursts.flatten(), bursts.value_lengths().to_numpy(), model
+        self.follows = steps.field("follows").to_numpy(zero_copy_only=False)
+        pace, straightness = steps.field("pace").to_numpy(), steps.field("straightness").fill_null(0).to_numpy()
+        has_turn = steps.field("straightness").is_valid().to_numpy(zero_copy_only=False)
+        self.observations = np.column_stack([np.ones_like(pace), pace, pace**2, has_turn, straightness])
+
+        log_fit = -(((pace[:, None] - model.pace) / model.spread) ** 2) / 2 - np.log(model.spread)
+        log_fit += straightness[:, None] * model.persistence - has_turn[:, None] * np.log(np.i0(model.persistence))
+        self.peak = log_fit.max(axis=1)
+        self.fits = np.exp(log_fit - self.peak[:, None])
+
+        # The first steps of all bursts are handled together, then all second steps, and so on.
+        self.last = np.cumsum(lengths) - 1
+        reaching = (np.flatnonzero(lengths > depth) for depth in range(lengths.max()))
+        self.by_depth = [(owners, (self.last + 1 - lengths)[owners] + depth) for depth, owners in enumerate(reaching)]
+
+    def moves_into(self, rows: np.ndarray) -> np.ndarray:
+        """For each of these steps and each state before it, the chances of each state together with the step."""
+        chances = np.where(self.follows[rows, None, None], self._model.transitions, self._model.shares)
+        return chances * self.fits[rows, None, :]
+
+    def transfer_matrices(self) -> np.ndarray:
+        """The product of each burst's moves, up to a factor."""
+        products = np.tile(np.eye(N_STATES), (len(self.last), 1, 1))
+        for owners, rows in self.by_depth:
+            products[owners] = _normalised(products[owners] @ self.moves_into(rows), (1, 2))
+        return products
+
+
+def _forward_backward(batch: pa.RecordBatch, model: BehaviourModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each step's chances of the states, and the expected counts, for all bursts of a batch at once."""
+    steps = _Steps(batch["steps"], model)
+    past, future = (np.array(batch[name].flatten()).reshape(-1, N_STATES) for name in ("before", "after"))
+    earlier, scale = np.empty_like(steps.fits), np.empty(len(steps.fits))
+    for owners, rows in steps.by_depth:
+        earlier[rows] = past[owners]
+        joint = np.einsum("ni,nij->nj", earlier[rows], steps.moves_into(rows))
+        scale[rows], past[owners] = joint.sum(axis=1), _normalised(joint)
+
+    later = np.empty_like(steps.fits)
+    for owners, rows in steps.by_depth[::-1]:
+        later[rows] = future[owners]
+        future[owners] = _normalised(np.einsum("nij,nj->ni", steps.moves_into(rows), later[rows]))
+
+    moves = _normalised(earlier[:, :, None] * steps.moves_into(np.arange(len(scale))) * later[:, None, :], (1, 2))
+    chances = np.minimum(moves.sum(axis=1), 1)
+    per_step = np.column_stack([steps.observations, np.log(scale) + steps.peak])
+    return chances, np.hstack([chances.T @ per_step, moves[steps.follows].sum(axis=0)])
+
+
+def _normalised(weights: np.ndarray, axes: int | tuple[int, ...] = -1) -> np.ndarray:
+    return weights / weights.sum(axis=axes, keepdims=True)
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows[0].size).cast(pa.list_(pa.float64()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trackfence.functions.sphere import Position, distance_m
 from trackfence.functions.times import seconds_between
 from trackfence.model import ANIMAL, TRACK_ORDER
-from trackfence.models.classifier import Feature
+from trackfence.models.classifier import Classifier, Feature, train
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.rules import VISIBLE
 from trackfence.operators.tracks import Tracks, nearest
@@ -32,6 +32,26 @@ FEATURES = [
 
 def examples(locations: DataFrame, geofence: Geofence) -> DataFrame:
     """Every visible inside fix that has a next one, with its label, ``next_date`` and feature values."""
+    return inside_fixes(locations, geofence).where("next_date IS NOT NULL")
+
+
+def train_and_store(locations: DataFrame, geofence: Geofence, model_path: str, before: str | None = None) -> None:
+    """Learn from all examples, or from those whose next fix is ``before`` a date, and store the model."""
+    known = examples(locations, geofence)
+    if before is not None:
+        known = known.where(F.col("next_date") < F.lit(before).cast("timestamp_ntz"))
+    train(known, FEATURES, LABEL).save(locations.sparkSession, model_path)
+
+
+def score_newest_fixes(locations: DataFrame, geofence: Geofence, model_path: str) -> DataFrame:
+    """Score each animal's last inside fix with a stored model. It ``has_left`` if a later fix is known."""
+    fixes = Classifier.load(locations.sparkSession, model_path).score(inside_fixes(locations, geofence))
+    newest = F.expr("max(struct(fix_date, fix_id, next_date IS NOT NULL AS has_left, score)) AS fix")
+    return fixes.groupBy(*ANIMAL).agg(newest).select(*ANIMAL, "fix.fix_id", "fix.fix_date", "fix.has_left", "fix.score")
+
+
+def inside_fixes(locations: DataFrame, geofence: Geofence) -> DataFrame:
+    """Every visible inside fix with its feature values. Its label and ``next_date`` are null if it is the last."""
     fixes = (
         geofence.measure_border(locations.where(VISIBLE), REACH_M)
         .where("contained IS NOT NULL")
@@ -41,7 +61,7 @@ def examples(locations: DataFrame, geofence: Geofence) -> DataFrame:
         Tracks.of(fixes, derived_from=locations)
         .with_earlier(before=nearest("struct(fix_date, lon, lat, inside)"))
         .with_later(after=nearest("struct(fix_date, inside)"))
-        .rows.where("inside AND after IS NOT NULL")
+        .rows.where("inside")
         .selectExpr(
             *ANIMAL,
             *TRACK_ORDER,

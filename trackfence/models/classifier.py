@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfence.runtime.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Feature(NamedTuple):
     """A SQL value and the rising limits that cut it into bins. Null has a bin of its own."""
@@ -30,8 +34,36 @@ class Feature(NamedTuple):
         return f"CASE WHEN ({self.value}) IS NULL THEN 0 {below} ELSE {self.bins[-1]} END"
 
 
-def train(examples: DataFrame, features: Sequence[Feature], label: str) -> LogisticRegressionModel:
-    """Fit a logistic regression with one weight per bin. Store it with its ``save`` method.
+class Classifier(NamedTuple):
+    """All that scoring needs: the features with their bins, a weight for each bin, and the intercept."""
+
+    features: list[Feature]
+    weights: list[list[float]]
+    intercept: float
+    converged: bool
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add ``score``: the estimated chance that the label is true. It takes one lookup per feature."""
+        terms = [
+            f"array({', '.join(f'{weight}D' for weight in weights)})[{feature.bin_number()}]"
+            for feature, weights in zip(self.features, self.weights)
+        ]
+        return examples.selectExpr("*", f"1 / (1 + exp(-({self.intercept}D + {' + '.join(terms)}))) AS score")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one line of JSON in a new folder."""
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(self._asdict()))).write.text(path)
+        log.info("stored the model in %s", path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Classifier:
+        """Read a stored model."""
+        stored = json.loads(spark.read.text(path).first().value)
+        return cls(**stored | {"features": [Feature(*feature) for feature in stored["features"]]})
+
+
+def train(examples: DataFrame, features: Sequence[Feature], label: str, max_iterations: int = 200) -> Classifier:
+    """Fit a logistic regression with one weight per bin. It warns, and records, if it doesn't converge.
 
     The examples are read once, and counted per combination of bins and label. The solver iterates over
     that table, whose size doesn't depend on the data. One imagined example of either label keeps the
@@ -50,21 +82,11 @@ def train(examples: DataFrame, features: Sequence[Feature], label: str) -> Logis
         .sortWithinPartitions(*counts.columns)
         .withColumn("features", array_to_vector(F.expr(f"array({', '.join(flags)})")))
     )
-    return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(materialize(table))
-
-
-def load(path: str) -> LogisticRegressionModel:
-    """Read a stored model."""
-    return LogisticRegressionModel.load(path)
-
-
-def score(examples: DataFrame, features: Sequence[Feature], model: LogisticRegressionModel) -> DataFrame:
-    """Add ``score``: the estimated chance that the label is true. It takes one lookup per feature."""
-    weights, terms = iter(model.coefficients.toArray()), [f"{model.intercept}D"]
-    for feature in features:
-        own_weights = ", ".join(f"{next(weights)}D" for _ in feature.bins)
-        terms.append(f"array({own_weights})[{feature.bin_number()}]")
-    return examples.selectExpr("*", f"1 / (1 + exp(-({' + '.join(terms)}))) AS score")
+    fit = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=max_iterations, tol=1e-4).fit(materialize(table))
+    if not (converged := fit.summary.totalIterations < max_iterations):
+        log.warning("the model of %s has not converged after %d iterations", label, max_iterations)
+    weights = iter(fit.coefficients.toArray().tolist())
+    return Classifier(list(features), [[next(weights) for _ in one.bins] for one in features], fit.intercept, converged)
 
 
 def backtest(
@@ -76,5 +98,5 @@ def backtest(
     """
     examples, start = materialize(examples), F.lit(cutoff).cast("timestamp_ntz")
     model = train(examples.where(F.col(known_on) < start), features, label)
-    model.save(model_path)
-    return score(examples.where(F.col("fix_date") >= start), features, model).select("fix_id", label, "score")
+    model.save(examples.sparkSession, model_path)
+    return model.score(examples.where(F.col("fix_date") >= start)).select("fix_id", label, "score")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from trackfence.functions.sphere import Position, distance_m
 from trackfence.functions.times import seconds_between
 from trackfence.model import ANIMAL, TRACK_ORDER
-from trackfence.models.classifier import Feature
+from trackfence.models.classifier import Classifier, Feature
 from trackfence.operators.rules import HIDDEN
 from trackfence.operators.tracks import Tracks, largest, nearest
 
@@ -25,6 +25,11 @@ FEATURES = [
 ]
 
 
+def score_fixes(locations: DataFrame, model_path: str) -> DataFrame:
+    """The chance that each fix with a point gets hidden, by a stored model."""
+    return Classifier.load(locations.sparkSession, model_path).score(examples(locations)).select("fix_id", "score")
+
+
 def examples(locations: DataFrame) -> DataFrame:
     """Every fix with a point, with its label and the values that :data:`FEATURES` need."""
     fixes = locations.where("geom IS NOT NULL").selectExpr(

@@ -9,12 +9,15 @@ from trackfence.analytics.contours import kernel_contours
 from trackfence.analytics.encounters import contact_groups, encounters
 from trackfence.analytics.hotspots import hotspots
 from trackfence.analytics.hulls import convex_ranges
+from trackfence.analytics.stays import find_stays
 from trackfence.model import LOCATION, MOVEMENT
 from trackfence.models import behaviour, boundary_exit, classifier, hidden_fixes
 from trackfence.operators.geofence import Geofence
 from trackfence.queries.inputs import Folder, for_reading
 from trackfence.runtime.workspace import new_folder
 
+CUTOFF = "2023-01-01"
+
 
 def home_range_polygons(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each animal's published range as a minimum convex polygon, with its area."""
@@ -53,16 +56,36 @@ def movement_behaviour_states(spark: SparkSession, folder: Folder) -> DataFrame:
     return behaviour.decode(bursts, behaviour.fit(bursts))
 
 
-def predict_hidden_fixes(spark: SparkSession, folder: Folder, cutoff: str = "2023-01-01") -> DataFrame:
+def predict_hidden_fixes(
+    spark: SparkSession, folder: Folder, cutoff: str = CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """Learn from the fixes before a date which ones get hidden, and score those from then on."""
     examples = hidden_fixes.examples(for_reading(spark, folder)["locations"])
-    model_path = new_folder(spark, "hidden-fix-model")
+    model_path = model_path or new_folder(spark, "hidden-fix-model")
     return classifier.backtest(examples, hidden_fixes.FEATURES, hidden_fixes.LABEL, "fix_date", cutoff, model_path)
 
 
-def predict_boundary_exit(spark: SparkSession, folder: Folder, cutoff: str = "2023-01-01") -> DataFrame:
+def predict_boundary_exit(
+    spark: SparkSession, folder: Folder, cutoff: str = CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """Learn from the fixes before a date when animals leave their area, and score those from then on."""
     tables = for_reading(spark, folder)
     examples = boundary_exit.examples(tables["locations"], Geofence(tables["boundaries"]))
-    model_path = new_folder(spark, "boundary-exit-model")
+    model_path = model_path or new_folder(spark, "boundary-exit-model")
     return classifier.backtest(examples, boundary_exit.FEATURES, boundary_exit.LABEL, "next_date", cutoff, model_path)
+
+
+def score_newest_fixes(
+    spark: SparkSession, folder: Folder, cutoff: str = CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """Store the exit model, then load it and score each animal's newest inside fix as an early warning."""
+    tables, model_path = for_reading(spark, folder), model_path or new_folder(spark, "boundary-exit-model")
+    geofence = Geofence(tables["boundaries"], reuse=True)
+    boundary_exit.train_and_store(tables["locations"], geofence, model_path, before=cutoff)
+    return boundary_exit.score_newest_fixes(tables["locations"], geofence, model_path)
+
+
+def stay_sites(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Where animals stayed within 100 metres for a day or more, and how many of those fixes are on the map."""
+    tables = for_reading(spark, folder)
+    return find_stays(tables["locations"], tables[LOCATION.published])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfence.analytics import grids, previews, travel
+from trackfence.analytics.frames import hourly_positions
 from trackfence.analytics.simplify import simplify_tracks
 from trackfence.analytics.speed_classes import speed_classes
 from trackfence.functions.geometry import coordinates, line_ends
@@ -110,3 +111,8 @@ def _through_geojson(spark: SparkSession, folder: Folder, kind: Kind) -> DataFra
     target = new_folder(spark, "geojson")
     exports.write_geojson(for_publishing(spark, folder)[kind.published], kind, target)
     return exports.read_geojson(spark, kind, target)
+
+
+def hourly_track_positions(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each animal's place at every full hour that a published movement covers, for an animated map."""
+    return hourly_positions(for_reading(spark, folder)[MOVEMENT.published])
