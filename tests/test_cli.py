@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -53,6 +54,41 @@ def test_set_up_sync_maintain_and_query(spark, tmp_path, capsys):
     assert [Path(path, "_SUCCESS").exists() for path in capsys.readouterr().out.split()] == [True] * 3
 
 
+def superseded(capsys) -> list[str]:
+    return [line.split(": ")[1] for line in capsys.readouterr().out.splitlines() if line.startswith("superseded: ")]
+
+
+def test_a_second_export_names_the_first(spark, tmp_path, capsys):
+    export = ["export-wkt", "--source", write_tables(tmp_path, movements=[movement(1)]), "--to", str(tmp_path / "out")]
+    main(export)
+    [first] = capsys.readouterr().out.split()
+    main(export)
+    assert superseded(capsys) == [first]
+
+
+def test_a_drop_names_every_place_that_still_holds_the_rows(spark, tmp_path, capsys):
+    tables = {"locations": [fix(1)], "movements": [], "boundaries": [], "opted_projects": listed("park")}
+    main(["setup", "--state", str(tmp_path / "first")])
+    main(["sync", "--source", write_tables(tmp_path / "source", **tables), "--state", str(tmp_path / "first")])
+    inherited = shutil.copytree(tmp_path / "first", tmp_path / "state")
+    capsys.readouterr()
+    main(["drop", "published_locations", "--state", str(inherited)])
+    remains = {*inherited.glob("published_locations/*"), *inherited.glob("location_handover/*")}
+    assert set(map(Path, superseded(capsys))) == remains
+    main(["sql", "SELECT fix_id FROM location_ledger", "--state", str(inherited)])
+    assert "|1 " in capsys.readouterr().out
+
+
+def test_a_stored_model_scores_an_animals_only_fix(spark, tmp_path):
+    fixes = [fix(1), fix(2), fix(3, OUTSIDE), fix(4, animal="02"), fix(5, OUTSIDE, animal="03")]
+    source = write_tables(tmp_path / "source", locations=fixes, boundaries=[boundary("park", [SQUARE])])
+    options = ["exits", "--source", source, "--model", str(tmp_path / "model")]
+    main(["train", *options])
+    main(["score", *options, "--output", str(tmp_path / "scores")])
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    assert values(scores, "fix_id", "has_left", "score BETWEEN 0 AND 1") == [(2, True, True), (4, False, True)]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()

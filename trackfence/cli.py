@@ -4,35 +4,33 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfence.analytics.grids import tile_counts
 from trackfence.model import KINDS, LOCATION, MOVEMENT
+from trackfence.models import boundary_exit, classifier, hidden_fixes
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.rules import project_list
-from trackfence.plans import corrections, loading, maintenance, setup, sync
+from trackfence.plans import corrections, handover, loading, maintenance, setup, sync
 from trackfence.queries.catalog import all_queries
 from trackfence.runtime.session import build_session
 from trackfence.sources import exports
+from trackfence.sources.flat_files import FlatFileSource
 from trackfence.sources.store import StateStore
-from trackfence.sources.tables import ParquetSource
+from trackfence.sources.tables import ParquetSource, Source
 from trackfence.streaming import crossings, live_views, publisher
 from trackfence.streaming.runner import read_inbox
 
 STREAMS = ["locations", "movements", "changes", "crossings", "daily-counts", "latest-positions"]
 
-LIVE_TABLES = [
-    live_views.LIVE_LOCATIONS,
-    live_views.LATEST_POSITIONS,
-    live_views.DAILY_COUNTS,
-    crossings.CROSSING_ALERTS,
-]
-
 OPTIONS = {
     "--source": {"required": True, "help": "folder of source tables, each named <table>.parquet"},
+    "--flat": {"action": "store_true", "help": "the source tables are database dumps, each named <table>.csv"},
+    "--mirror": {"required": True, "metavar": "STATE", "help": "state folder with a copy of the published tables"},
+    "--model": {"required": True, "metavar": "FOLDER", "help": "where the model is stored"},
     "--state": {"required": True, "help": "state folder with the published tables and ledgers"},
     "--project": {"action": "append", "help": "an opted-in project; repeat it to replace the opted_projects table"},
     "--link": {"metavar": "FOLDER", "help": "take over existing published tables and ledgers where they lie"},
@@ -43,6 +41,8 @@ OPTIONS = {
     "--with-state": {"metavar": "STATE", "help": "take published tables and ledgers from this state folder"},
     "--output": {"metavar": "FOLDER", "help": "write the whole result to a new Parquet folder instead of showing it"},
     "stream": {"choices": STREAMS},
+    "table": {"choices": [kind.published for kind in KINDS]},
+    "target": {"choices": ["exits", "hidden"], "help": "what the model predicts"},
     "query": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the 'queries' command"},
     "statement": {},
 }
@@ -59,8 +59,9 @@ class Job:
         return SparkSession.getActiveSession() or build_session()
 
     @cached_property
-    def source(self) -> ParquetSource:
-        return ParquetSource(self.spark, self.options.source)
+    def source(self) -> Source:
+        open_folder = FlatFileSource if getattr(self.options, "flat", False) else ParquetSource
+        return open_folder(self.spark, self.options.source)
 
     @cached_property
     def store(self) -> StateStore:
@@ -77,6 +78,12 @@ class Job:
             result.show(truncate=False)
 
 
+def _print_superseded(paths: Iterable[str]) -> None:
+    """No command deletes what an earlier run wrote, so each names what still holds withdrawn positions."""
+    for path in paths:
+        print(f"superseded: {path}")
+
+
 COMMANDS: dict[str, tuple[Callable[[Job], None], Sequence[str]]] = {}
 
 
@@ -100,22 +107,37 @@ def _setup(job: Job) -> None:
     setup.create_tables(job.store)
 
 
-@command("sync", "--source", "--state", "--project")
+@command("sync", "--source", "--flat", "--state", "--project")
 def _sync(job: Job) -> None:
     """Retract what may no longer be shown, publish what is new, and fill labels."""
     job.deliver(sync.run_sync(job.source, job.store, job.projects).report())
+    _print_superseded(job.store.leftovers())
 
 
-@command("takedown", "--source", "--state")
+@command("takedown", "--source", "--flat", "--state")
 def _takedown(job: Job) -> None:
     """Only retract."""
     sync.take_down(job.source, job.store)
+    _print_superseded(job.store.leftovers())
 
 
-@command("rebuild", "--source", "--state", "--project")
+@command("rebuild", "--source", "--flat", "--state", "--project")
 def _rebuild(job: Job) -> None:
     """Drop the published tables and ledgers, and publish everything anew."""
     job.deliver(sync.rebuild(job.source, job.store, job.projects).report())
+    _print_superseded(job.store.leftovers())
+
+
+@command("drop", "table", "--state")
+def _drop(job: Job) -> None:
+    """Take a published table off the map without publishing it again."""
+    _print_superseded(setup.drop_published_table(job.store, job.options.table))
+
+
+@command("hand-over", "--state", "--mirror")
+def _hand_over(job: Job) -> None:
+    """Apply the change sets that a copy of the published tables has not seen yet."""
+    handover.catch_up(StateStore(job.spark, job.options.mirror), job.store.snapshot())
 
 
 @command("load", "--source", "--state")
@@ -154,6 +176,7 @@ def _refresh(job: Job) -> None:
 def _withdraw(job: Job) -> None:
     """Take down all projects that are not opted in."""
     job.deliver(maintenance.withdraw_unlisted_projects(job.source["locations"], job.projects, job.store))
+    _print_superseded(job.store.leftovers())
 
 
 @command("compact", "--state")
@@ -176,12 +199,36 @@ def _export_map(job: Job) -> None:
     for kind in KINDS:
         print(exports.write_geojson(state[kind.published], kind, f"{job.options.to}/{kind.source}"))
     print(exports.write_tiles(tile_counts(state[LOCATION.published]), f"{job.options.to}/tiles"))
+    for layer in (*(kind.source for kind in KINDS), "tiles"):
+        _print_superseded(exports.superseded_exports(job.spark, f"{job.options.to}/{layer}"))
 
 
 @command("export-wkt", "--source", "--to")
 def _export_wkt(job: Job) -> None:
     """Export the source movements as CSV with WKT lines, and print where they are."""
     print(exports.write_wkt_csv(job.source["movements"], job.options.to))
+    _print_superseded(exports.superseded_exports(job.spark, job.options.to))
+
+
+@command("train", "target", "--source", "--model")
+def _train(job: Job) -> None:
+    """Learn from all source fixes when animals leave their area, or which fixes get hidden."""
+    locations, path = job.source["locations"], job.options.model
+    if job.options.target == "exits":
+        boundary_exit.train_and_store(locations, Geofence(job.source["boundaries"]), path)
+    else:
+        examples = hidden_fixes.examples(locations)
+        classifier.train(examples, hidden_fixes.FEATURES, hidden_fixes.LABEL).save(job.spark, path)
+
+
+@command("score", "target", "--source", "--model", "--output")
+def _score(job: Job) -> None:
+    """Score each animal's newest inside fix, or every fix, with a stored model."""
+    locations, path = job.source["locations"], job.options.model
+    if job.options.target == "exits":
+        job.deliver(boundary_exit.score_newest_fixes(locations, Geofence(job.source["boundaries"]), path))
+    else:
+        job.deliver(hidden_fixes.score_fixes(locations, path))
 
 
 @command("stream", "stream", "--inbox", "--source", "--state", "--project", "--every")
@@ -215,21 +262,18 @@ def _queries(job: Job) -> None:
 @command("query", "query", "--source", "--with-state", "--output")
 def _query(job: Job) -> None:
     """Run a named query. It changes neither the source nor the state."""
-    stored = {}
+    stored, counters = {}, {}
     if job.options.with_state:
         state = StateStore(job.spark, job.options.with_state).snapshot()
-        stored = {table: state.paths(table) for table in state.parts}
-    tables = ParquetSource(job.spark, job.options.source, elsewhere=stored)
+        stored, counters = {table: state.paths(table) for table in state.parts}, state.counters
+    tables = ParquetSource(job.spark, job.options.source, elsewhere=stored, counters=counters)
     job.deliver(all_queries()[job.options.query](job.spark, tables))
 
 
 @command("sql", "statement", "--state", "--output")
 def _sql(job: Job) -> None:
     """Run Spark SQL on the tables of the state folder."""
-    state = job.store.snapshot()
-    state.create_views()
-    for table in LIVE_TABLES:
-        table.read(state).createOrReplaceTempView(table.name)
+    job.store.snapshot().create_views()
     job.deliver(job.spark.sql(job.options.statement))
 
 
