@@ -10,7 +10,10 @@ from trackfence.llm import queries, statements
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_copies, statements.EXACT_COPIES), (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS)],
+    [
+        (queries.exact_copies, statements.EXACT_COPIES),
+        (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS),
+    ],
     ids=["exact copies", "near duplicates"],
 )
 def test_the_query_equals_its_sql(spark, sample_folder, query, statement):

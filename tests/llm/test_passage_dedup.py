@@ -45,10 +45,12 @@ def test_exactly_the_repeated_windows_go(spark, configure, search, broadcast_byt
     rows = [*ODD_ROWS, (700, "la " * 300), (None, " ".join(passages[0]))]
     for doc_id in range(200):
         quoted = rng.choice(passages)[rng.randint(0, 10) :][: rng.randint(8, 20)]
-        rows.append((doc_id, rng.choice([" ", "\n ", "\t"]).join(words(rng, doc_id % 7) + quoted + words(rng, doc_id % 5))))
+        space = rng.choice([" ", "\n ", "\t"])
+        rows.append((doc_id, space.join(words(rng, doc_id % 7) + quoted + words(rng, doc_id % 5))))
         # Texts of only two words have many suffixes that agree on one side and differ on the other.
         rows.append((300 + doc_id, " ".join(rng.choices(["é", "b"], k=rng.randint(5, 20)))))
-    assert outcome(deduplicate_passages(documents(spark, rows + rows[-3:]), search)) == brute_force(rows + rows[-3:], 10)
+    rows += rows[-3:]
+    assert outcome(deduplicate_passages(documents(spark, rows), search)) == brute_force(rows, 10)
 
 
 def test_a_passage_deep_in_a_long_text_is_cut_to_the_word(spark):

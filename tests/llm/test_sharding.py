@@ -48,7 +48,8 @@ def test_shards_are_even_and_positions_gapless_despite_a_hot_text(rows, records)
 def test_rebalancing_moves_little_more_than_it_must(records, n_shards):
     before = records.plan(12)
     after = records.rebalance(before, n_shards)
-    moved = sum(size for old, new, size in zip(before.shard_of_slot, after.shard_of_slot, after.slot_bytes) if old != new)
+    slots = zip(before.shard_of_slot, after.shard_of_slot, after.slot_bytes)
+    moved = sum(size for old, new, size in slots if old != new)
     assert moved <= 1.02 * sum(after.slot_bytes) * abs(n_shards - 12) / max(n_shards, 12)
     assert sorted(loads(after)) == list(range(n_shards))
     assert max(loads(after).values()) < 1.03 * min(loads(after).values())

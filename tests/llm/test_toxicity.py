@@ -62,7 +62,8 @@ def scores(spark, model, rows):
 
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     rng = random.Random(18)
-    disguised = ["SNARGLEWIT!!", "s n a r g l e w i t", "dun.der.chump", "f*i*z*z*bucket", "snargxlewit", "dunderchuump"]
+    disguised = ["SNARGLEWIT!!", "s n a r g l e w i t", "dun.der.chump", "f*i*z*z*bucket"]
+    disguised += ["snargxlewit", "dunderchuump"]
     rows = [(1, text_with(rng, word)) for word in disguised] + [(0, text_with(rng)) for _ in range(50)]
     assert [(toxic, score) for toxic, score in scores(spark, model, rows) if (score >= 0.3) != toxic] == []
 

@@ -102,8 +102,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic, by a model that may learn from three quarters of the labels."""
     docs, held_out = read_table(spark, folder), _fold(4) == 2
     model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _fold(n_folds: int) -> Column:

@@ -29,10 +29,8 @@ class DistinctTexts:
         own = self.rows.select(*TEXT_KEY, "first", "group_size")
         labels = compared.select(*TEXT_KEY).join(components.hint("merge"), "node")
         linked = stage(own.join(labels.hint("merge"), TEXT_KEY))
-        totals = linked.rows.groupBy("component").agg(
-            F.min("first").alias("first"), F.sum("group_size").alias("group_size")
-        )
-        merged = spread_join(linked, totals.selectExpr("component", "struct(first, group_size) AS whole"), ["component"])
+        whole = F.expr("struct(min(first) AS first, sum(group_size) AS group_size) AS whole")
+        merged = spread_join(linked, linked.rows.groupBy("component").agg(whole), ["component"])
         groups = own.join(merged.select(*TEXT_KEY, "whole").hint("merge"), TEXT_KEY, "left")
         groups = groups.selectExpr(*TEXT_KEY, "coalesce(whole, struct(first, group_size)) AS whole")
         return spread_join(self._occurrences, groups.select(*TEXT_KEY, "whole.*"), TEXT_KEY)

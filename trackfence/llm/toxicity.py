@@ -236,7 +236,8 @@ def _count_stems(batch: pa.RecordBatch, classes: CharacterClasses) -> Columns:
     sentences = Sentences(batch["text"], classes)
     stems = pa.concat_arrays(_stems(sentences.vocabulary)).dictionary_encode()
     stem_of_word = stems.indices.to_numpy().astype(np.int64).reshape(len(STEM_LENGTHS), len(sentences.vocabulary))
-    pairs = np.sort(stem_of_word[:, sentences.words] << 32 | np.repeat(sentences.text, np.diff(sentences.offsets)), None)
+    text_of_word = np.repeat(sentences.text, np.diff(sentences.offsets))
+    pairs = np.sort(stem_of_word[:, sentences.words] << 32 | text_of_word, axis=None)
     pairs, toxic = pairs[changes(pairs)], batch["toxic"].to_numpy(zero_copy_only=False)
     stem, text = pairs >> 32, pairs & 0xFFFFFFFF
     return {"stem": stems.dictionary, "n": np.bincount(stem), "k": np.bincount(stem, toxic[text])}
