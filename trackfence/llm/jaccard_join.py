@@ -12,7 +12,6 @@ The size that separates them is the one with the lowest estimated cost. No resul
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,7 @@ from trackfence.llm.support.copies import DistinctTexts, one_per_node
 from trackfence.llm.support.documents import DOCUMENT_TYPE, FINGERPRINT, named_texts, requested, unpack, with_findings
 from trackfence.llm.support.linking import similar_groups
 from trackfence.llm.support.postings import shared_lists
-from trackfence.llm.support.ragged import SpanHasher, changes, offsets_of, owners, ranges
+from trackfence.llm.support.ragged import distinct_shingles
 from trackfence.llm.support.stages import Stage, stage
 from trackfence.llm.support.texts import Columns, Texts, map_chunks
 
@@ -47,21 +46,10 @@ class ShingleSimilarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[skipped:] for skipped in range(min(self.words, len(words))))))
-
     def post_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The text and hash of each text's distinct shingles."""
         words = Texts(pc.ascii_lower(texts)).split_at_spaces()
-        width = np.minimum(words.counts, self.words)
-        counts = np.where(words.counts > 0, words.counts - width + 1, 0)
-        text = owners(counts)
-        hashes = SpanHasher(words.hashes())(ranges(words.offsets[:-1], counts), width[text])
-        for start, end in itertools.pairwise(offsets_of(counts).tolist()):
-            hashes[start:end].sort()
-        distinct = changes(text, hashes)
-        return text[distinct], hashes[distinct]
+        return distinct_shingles(words.hashes(), words.offsets, self.words)
 
     def post_probes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         text, hashes = self.post_all(texts)
@@ -88,7 +76,7 @@ def find_near_duplicates(
     """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     A component is all documents that chains of similar pairs connect, and its id is their smallest. No similar pair
-    is missed, and each link is verified on the shingles themselves. A null or blank text has no shingles and is
+    is missed, and each link is verified on all shingles of both texts. A null or blank text has no shingles and is
     alone. Repeated rows each get a row, a null id is the largest, and other columns are ignored.
     ``boundary`` fixes the size of the largest light set instead of choosing it by cost.
     """
@@ -144,7 +132,7 @@ def _components(docs: DataFrame, similarity: ShingleSimilarity, boundary: int |
         boundary = _cheapest_boundary(prefixes, similarity)
     is_light = f"size <= {boundary} AND {similarity.least_overlap} >= 2"
     members = _subsets(prefixes.where(is_light), similarity).union(_list_entries(prefixes, similarity, boundary))
-    components = similar_groups(members, compared.rows, similarity.shingles, similarity.percent)
+    components = similar_groups(members, compared.rows, similarity.post_all, similarity.percent)
     return distinct.grouped(compared.rows, components).withColumns(
         {"first": F.expr("if(size = 0, place, first)"), "group_size": F.expr("if(size = 0, 1, group_size)")}
     )

@@ -19,7 +19,7 @@ from trackfence.llm.support.copies import DistinctTexts, one_per_node
 from trackfence.llm.support.documents import FINGERPRINT, named_texts, requested, unpack, with_findings
 from trackfence.llm.support.linking import similar_groups
 from trackfence.llm.support.postings import shared_lists
-from trackfence.llm.support.ragged import blocks, mix, offsets_of, ranges
+from trackfence.llm.support.ragged import blocks, distinct_shingles, mix, offsets_of, ranges
 from trackfence.llm.support.stages import Stage, stage
 from trackfence.llm.support.texts import Texts, code_points
 
@@ -40,10 +40,10 @@ class LineSimilarity:
     bands: int = 20
     rows: int = 5
 
-    def shingles(self, line: bytes) -> set[str]:
-        """A line that is shorter than a shingle is its own only one."""
-        text = line.decode()
-        return {text[start : start + self.shingle] for start in range(max(1, len(text) - self.shingle + 1))}
+    def shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The line and 64-bit hash of each line's distinct shingles. A shorter line is its own only one."""
+        characters = mix(code_points(Texts(lines).data) + np.uint64(1))
+        return distinct_shingles(characters, offsets_of(pc.utf8_length(lines).to_numpy()), self.shingle)
 
     def post_bands(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The line and the hash of every band."""

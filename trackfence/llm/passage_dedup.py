@@ -8,20 +8,18 @@ to the right and to the left. That finds every repeated window, exactly as a ful
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfence.functions.binding import let
 from trackfence.llm.support.documents import DOCUMENT_TYPE, named_texts, requested, unpack, with_findings
-from trackfence.llm.support.ragged import SpanHasher, blocks, owners, ranges, row_sums, run_offsets
+from trackfence.llm.support.ragged import SpanHasher, owners, ranges, run_offsets
 from trackfence.llm.support.stages import Stage, spread_join, stage
-from trackfence.llm.support.texts import CHUNK_BYTES, Columns, Texts, Words, map_batches, map_chunks
+from trackfence.llm.support.texts import Columns, Texts, Words, map_batches, map_chunks, whole_groups
 from trackfence.runtime.limits import shuffle_partitions
 
 _SPAN = f"document {DOCUMENT_TYPE}, start int, end int"
@@ -132,7 +130,7 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     by_seed = stretches.rows.where("NOT crowded").repartition(shuffle_partitions(docs.sparkSession), "seed")
     matches = map_batches(
         by_seed.sortWithinPartitions("seed", "document", "start"),
-        lambda batches: map(search.compare_suffixes, _whole_buckets(batches)),
+        lambda batches: map(search.compare_suffixes, whole_groups(batches, "seed")),
         _SPAN,
     )
     if stretches.totals["crowded"]:
@@ -203,16 +201,3 @@ def _spans(
         "start": words.starts[first] + shift,
         "end": words.ends[first + n_words - 1] + shift,
     }
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut rows that are sorted by seed into chunks that never part a seed's rows."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        bounds = run_offsets(rows["seed"].to_numpy())
-        sizes = row_sums(pc.binary_length(rows["text"]).to_numpy(), bounds)
-        *complete, last = (rows[bounds[part.start] : bounds[part.stop]] for part in blocks(sizes, CHUNK_BYTES))
-        yield from complete
-        held = [last]
-    yield from held

@@ -1,137 +1,141 @@
-"""From lists of candidates to groups of similar texts, without comparing all pairs in a group of near copies."""
+"""From lists of candidates to groups of similar texts. No step makes a row per pair of candidates."""
 
 from __future__ import annotations
 
-import functools
 import itertools
-import math
-from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackfence.llm.support.postings import Poster
+from trackfence.llm.support.ragged import mix, owners, ranges, row_sums, run_offsets
 from trackfence.llm.support.stages import Stage, spread_join, stage
-from trackfence.llm.support.texts import Columns, map_batches
-from trackfence.llm.support.union_find import union_find
-from trackfence.operators.skew import Salting
+from trackfence.llm.support.texts import Columns, map_batches, whole_groups
+from trackfence.llm.support.union_find import find_roots, union_find
 from trackfence.runtime.limits import shuffle_partitions
 
-# Members on each side of the tiles in which a long list's open pairs are dealt to tasks.
-TILE = 128
+# A tile is a share of a list, of about this many texts and this total size at most.
+TILE_TEXTS = 512
+TILE_SIZE = 1_000_000
 
-# With no more open pairs per list member than this, comparing them is cheaper than another pivot.
-FEW_PAIRS = 16
+_MEMBER = ["node", "size", "n_tiles", "pivot"]
 
 
-def similar_groups(members: DataFrame, texts: DataFrame, shingles: Callable[[bytes], set], percent: int) -> DataFrame:
-    """Each linked ``node`` with its ``component``, in the graph of all candidate pairs that are similar.
+def similar_groups(members: DataFrame, texts: DataFrame, shingles: Poster, percent: int) -> DataFrame:
+    """Each linked ``node`` with its ``component``, in a graph that has every similar pair of candidates.
 
     ``members`` puts a ``node`` of some ``size`` on a ``list``, for partners up to the size ``reach``. Two nodes
-    on one list and within each other's reach are candidates. They are similar if the ``shingles`` of their
-    ``texts`` have a Jaccard similarity of ``percent`` or more.
+    on one list and within each other's reach are candidates. They are similar if the distinct ``shingles`` of
+    their ``texts`` have a Jaccard similarity of ``percent`` or more. Every link is verified in that way.
 
-    Every member is first compared with one pivot, the smallest on its list, which unites a group of near copies
-    in linear time. A pair is then *open* if it is not yet in one component. New pivots are drawn for as long as
-    that closes many pairs. All pairs that are still open are compared in the end, so no link is lost.
+    A task takes the texts of one tile, computes their overlaps as one matrix product, and returns a spanning forest.
+    Each tile of a long list also gets the list's smallest member, which unites a group of near copies of any size in
+    linear time. Members that this leaves outside their list's largest component are *strays*. Each tile of strays
+    is then compared with each other tile of its list, so no link is lost.
     """
-    verdicts = _Verdicts(texts, shingles, percent)
-    listed = stage(members)
-    smallest = listed.rows.groupBy("list").agg(F.expr("min(struct(size, node)) AS pivot"), F.expr("count(*) AS n"))
-    listed = stage(spread_join(listed, smallest.where("n > 1"), ["list"]).where("reach >= pivot.size"))
-    groups = verdicts.extend(listed.rows.selectExpr("pivot.node AS a", "node AS b"))
-
-    open_before = math.inf
-    for draw in itertools.count():
-        listed = _divided_lists(listed.rows, groups)
-        n_open = listed.totals["open_pairs"]
-        if not n_open:
-            return groups
-        if n_open <= FEW_PAIRS * listed.count or n_open > open_before / 2:
-            return verdicts.extend(_open_pairs(listed.rows))
-        groups, open_before = verdicts.extend(_pairs_with_new_pivots(listed, draw)), n_open
-
-
-class _Verdicts:
-    """The pairs that have been compared so far."""
-
-    def __init__(self, texts: DataFrame, shingles: Callable[[bytes], set], percent: int):
-        self._texts = texts
-        self._compare = functools.partial(_compare, shingles=shingles, percent=percent)
-        self._known: DataFrame | None = None
-        self._n_links = 0
-
-    def extend(self, pairs: DataFrame) -> DataFrame:
-        """Compare those of the pairs ``a``, ``b`` that are new, and return the components of all links."""
-        pairs = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        if self._known is not None:
-            pairs = pairs.join(self._known.hint("merge"), ["a", "b"], "left_anti")
-        new = stage(pairs)
-        loaded = new.rows
-        for end in "ba":
-            texts = self._texts.selectExpr(f"node AS {end}", f"CAST(text AS binary) AS text_{end}")
-            loaded = Salting(new.rows, new.count, [end]).join(loaded, texts)
-        judged = stage(map_batches(loaded, self._compare, "a long, b long, similar boolean"), links="int(similar)")
-        self._known = judged.rows if self._known is None else self._known.union(judged.rows)
-        self._n_links += judged.totals["links"]
-        return union_find(self._known.where("similar"), self._n_links)
-
-
-def _compare(batches: Iterator[pa.RecordBatch], shingles: Callable[[bytes], set], percent: int) -> Iterator[Columns]:
-    """Exact Jaccard similarity, on the shingles themselves. Pairs arrive sorted by one end, whose set is reused."""
-    shingles = functools.lru_cache(maxsize=4)(shingles)
-
-    def similar(text_a: pa.Scalar, text_b: pa.Scalar) -> bool:
-        a, b = shingles(text_a.as_py()), shingles(text_b.as_py())
-        common = len(a & b)
-        return 100 * common >= percent * (len(a) + len(b) - common)
-
-    for batch in batches:
-        verdicts = pa.array(list(map(similar, batch["text_a"], batch["text_b"])), pa.bool_())
-        yield {"a": batch["a"], "b": batch["b"], "similar": verdicts}
-
-
-def _divided_lists(members: DataFrame, groups: DataFrame) -> Stage:
-    """The members of lists that hold several components. Those outside their list's largest one are *strays*."""
-    joined = members.select("list", "node", "size", "reach").join(groups.hint("merge"), "node", "left")
-    labelled = stage(joined.withColumn("component", F.coalesce("component", "node")))
-    parts = labelled.rows.groupBy("list", "component").count()
-    lists = parts.groupBy("list").agg(
-        F.expr("max(struct(count, component)).component AS main"),
-        F.expr("sum(count) AS n_members"),
-        F.expr("sum(count) - max(count) AS n_strays"),
-    )
-    divided = spread_join(labelled, lists.where("n_strays > 0"), ["list"])
-    return stage(divided.withColumn("stray", F.expr("component != main")), open_pairs="double(n_strays)")
+    lists = _merge_overlapping(_without_hopeless(stage(members)))
+    own_tile = "if(node = pivot, sequence(0L, n_tiles - 1), array(pmod(xxhash64(node), n_tiles)))"
+    tiles = lists.rows.selectExpr("list", "node", f"explode({own_tile}) AS tile")
+    links = _verify(tiles, texts, shingles, percent)
+    groups = union_find(links.rows, links.count)
+    if not lists.totals["long"] or not (divided := _divided(lists.rows.where("n_tiles > 1"), groups)).count:
+        return groups
+    late_links = _verify(_pairs_of_tiles(divided.rows), texts, shingles, percent)
+    return union_find(links.rows.union(late_links.rows), links.count + late_links.count) if late_links.count else groups
+
+
+def _n_tiles(n_texts: str, size: str) -> str:
+    return f"least({n_texts}, ceil(greatest(({n_texts}) / {TILE_TEXTS}, ({size}) / {TILE_SIZE})))"
+
+
+def _describe(members: DataFrame, by: str, *more: str) -> DataFrame:
+    n_tiles = f"{_n_tiles('count(*)', 'sum(size)')} AS n_tiles"
+    figures = ("count(*) AS n", n_tiles, "min(size) AS least_size", "min(struct(size, node)).node AS pivot", *more)
+    return members.groupBy(by).agg(*map(F.expr, figures))
 
 
-def _pairs_with_new_pivots(members: Stage, draw: int) -> DataFrame:
-    """Pair each stray with one stray and one other member of its list, drawn by hash."""
-    drawn = members.rows.groupBy("list", "stray").agg(
-        F.expr(f"min(struct(xxhash64(node, list, {draw}), node, component)) AS pivot")
+def _without_hopeless(members: Stage) -> Stage:
+    """Leave out the members that are alone on a list, or cannot reach even its smallest one."""
+    lists = spread_join(members, _describe(members.rows, "list").where("n > 1"), ["list"])
+    return stage(lists.where("reach >= least_size").select("list", *_MEMBER))
+
+
+def _merge_overlapping(lists: Stage) -> Stage:
+    """Near copies meet on many lists. Make one list of all that overlap, so that each text is sent only once.
+
+    That is done only where even comparing all tiles of the merged list sends fewer texts than the lists would.
+    """
+    stars = stage(lists.rows.where("node != pivot").selectExpr("pivot AS a", "node AS b").distinct())
+    nodes = lists.rows.groupBy("node", "size").agg(F.count("*").alias("n_lists"))
+    nodes = stage(nodes.join(union_find(stars.rows, stars.count).hint("merge"), "node"))
+    clusters = _describe(nodes.rows, "component", "sum(n_lists) AS n_entries")
+    merged = spread_join(nodes, clusters.where("n * n_tiles <= n_entries"), ["component"])
+    merged = stage(merged.selectExpr("component AS list", *_MEMBER), long="n_tiles - 1")
+    if merged.count == nodes.count:
+        return merged
+    others = lists.rows.join(merged.rows.hint("merge"), "node", "left_anti")
+    return stage(merged.rows.unionByName(others), long="n_tiles - 1")
+
+
+def _divided(lists: DataFrame, groups: DataFrame) -> Stage:
+    """The members of lists that hold several components, with the numbers of tiles for strays and for the others."""
+    joined = lists.select("list", "node", "size").join(groups.hint("merge"), "node", "left")
+    labelled = stage(joined.withColumn("component", F.coalesce("component", "node")))
+    parts = labelled.rows.groupBy("list", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    totals = parts.groupBy("list").agg(
+        F.expr("max(struct(n, component, size)) AS main"), F.sum("n").alias("n"), F.sum("size").alias("size")
     )
-    paired = spread_join(members, drawn.drop("stray"), ["list"]).where("stray AND component != pivot.component")
-    return paired.selectExpr("pivot.node AS a", "node AS b")
-
-
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """Pair each stray with the candidates of other components on its list, in tiles of bounded size."""
-
-    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        tiled = rows.selectExpr(
-            "list",
-            f"pmod(xxhash64(node), ceil(n_{own} / {TILE})) AS tile_of_{own}",
-            f"explode(sequence(0L, ceil(n_{other} / {TILE}) - 1)) AS tile_of_{other}",
-            f"struct(node, component, size, reach, stray) AS {name}",
-        )
-        # A fixed number of tasks, since the few bytes of a tile say little about the work in it.
-        return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile)
-
-    tile = ["list", "tile_of_strays", "tile_of_members"]
-    strays, everyone = side(members.where("stray"), "x", "strays", "members"), side(members, "y", "members", "strays")
-    return (
-        strays.join(everyone.hint("merge"), tile)
-        .where("x.component != y.component AND (NOT y.stray OR x.node < y.node)")
-        .where("x.size <= y.reach AND y.size <= x.reach")
-        .selectExpr("x.node AS a", "y.node AS b")
+    tiling = totals.where("n > main.n").selectExpr(
+        "list",
+        "main.component AS largest",
+        f"{_n_tiles('n - main.n', 'size - main.size')} AS stray_tiles",
+        f"{_n_tiles('main.n', 'main.size')} AS main_tiles",
     )
+    return stage(spread_join(labelled, tiling, ["list"]))
+
+
+def _pairs_of_tiles(divided: DataFrame) -> DataFrame:
+    """Send each member to every pair of tiles that has its own tile and a tile of strays, which are numbered first."""
+    own = "if(component = largest, stray_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), stray_tiles))"
+    others = "sequence(0L, stray_tiles + if(component = largest, 0, main_tiles) - 1)"
+    paired = divided.selectExpr("list", "node", f"{own} AS own", f"explode({others}) AS other").where("own != other")
+    return paired.selectExpr("list", "node", "struct(least(own, other), greatest(own, other)) AS tile")
+
+
+def _verify(tiles: DataFrame, texts: DataFrame, shingles: Poster, percent: int) -> Stage:
+    """Distinct links ``a``, ``b`` that connect all similar texts of each ``tile`` of a ``list``."""
+
+    def link(batch: pa.RecordBatch) -> Columns:
+        text, hashes = shingles(batch["text"])
+        first_hash, roots = np.searchsorted(text, np.arange(len(batch) + 1)), np.arange(len(batch))
+        for first, end in itertools.pairwise(run_offsets(batch["tile"].to_numpy()).tolist()):
+            own = slice(first_hash[first], first_hash[end])
+            common = _overlaps(text[own] - first, hashes[own], end - first)
+            sizes = common.diagonal()
+            similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+            roots[first:end] = first if similar[0].all() else first + find_roots(end - first, *similar.nonzero())
+        nodes, linked = batch["node"].to_numpy(), np.flatnonzero(roots != np.arange(len(batch)))
+        return {"a": nodes[roots[linked]], "b": nodes[linked]}
+
+    wanted = stage(tiles.selectExpr("xxhash64(list, tile) AS tile", "node"))
+    loaded = spread_join(wanted, texts.select("node", "text"), ["node"])
+    dealt = loaded.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile", "node")
+    forests = map_batches(dealt, lambda batches: map(link, whole_groups(batches, "tile")), "a long, b long")
+    return stage(forests.distinct())
+
+
+def _overlaps(text: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
+    """How many shingles each two texts have in common. Shingles of the very same texts are one weighted column."""
+    order = np.argsort(hashes)
+    text, offsets = text[order], run_offsets(hashes[order])
+    holders = row_sums(mix(np.arange(1, n_texts + 1, dtype=np.uint64))[text], offsets)
+    _, columns, weights = np.unique(holders, return_index=True, return_counts=True)
+    common = np.zeros((n_texts, n_texts))
+    for part in (slice(first, first + 1024) for first in range(0, len(columns), 1024)):
+        lengths = offsets[columns[part] + 1] - offsets[columns[part]]
+        incidence = np.zeros((n_texts, len(lengths)))
+        incidence[text[ranges(offsets[columns[part]], lengths)], owners(lengths)] = 1
+        common += incidence * weights[part] @ incidence.T
+    return common

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,3 +80,14 @@ class SpanHasher:
 
     def __call__(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         return mix((self._sums[starts + lengths] - self._sums[starts]) * self._unshift[starts])
+
+
+def distinct_shingles(items: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and hash of each row's distinct spans of ``width`` hashed items. A shorter row is one span."""
+    widths = np.minimum(np.diff(offsets), width)
+    counts = np.where(widths > 0, np.diff(offsets) - widths + 1, 0)
+    row, hashes = owners(counts), SpanHasher(items)(ranges(offsets[:-1], counts), np.repeat(widths, counts))
+    for start, end in itertools.pairwise(offsets_of(counts).tolist()):
+        hashes[start:end].sort()
+    distinct = changes(row, hashes)
+    return row[distinct], hashes[distinct]

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Regex, normalizers
 
-from trackfence.llm.support.ragged import blocks, mix, offsets_of, ranges, row_sums
+from trackfence.llm.support.ragged import blocks, mix, offsets_of, ranges, row_sums, run_offsets
 
 # Bytes of text that a task works on at once. Its arrays take about twenty times as much.
 CHUNK_BYTES = 2 * 1024 * 1024
@@ -154,6 +154,19 @@ def chunks(strings: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return blocks(pc.binary_length(strings).to_numpy() + 1, limit)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by ``key`` into chunks of ``text`` that never part the rows of one key."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        bounds = run_offsets(rows[key].to_numpy())
+        sizes = row_sums(pc.binary_length(rows["text"]).to_numpy(), bounds)
+        *complete, last = (rows[bounds[part.start] : bounds[part.stop]] for part in blocks(sizes, CHUNK_BYTES // 4))
+        yield from complete
+        held = [last]
+    yield from held
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

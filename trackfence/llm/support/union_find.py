@@ -14,6 +14,9 @@ from trackfence.llm.support.stages import spread_join, stage
 from trackfence.llm.support.texts import Columns, map_batches
 from trackfence.runtime.limits import task_rows
 
+# A link is so narrow that a task may hold several in place of one ordinary row.
+LINKS_PER_ROW = 4
+
 
 def union_find(links: DataFrame, n_links: int) -> DataFrame:
     """Each ``node`` of at most ``n_links`` distinct links ``a``, ``b``, and the smallest node of its ``component``.
@@ -22,7 +25,7 @@ def union_find(links: DataFrame, n_links: int) -> DataFrame:
     Where tasks gave one node different roots, those roots are linked, and that smaller graph is solved in the
     same way. Nodes that are hashes make even a long chain shrink by a constant share per level.
     """
-    n_tasks = max(1, math.ceil(n_links / task_rows(links.sparkSession)))
+    n_tasks = max(1, math.ceil(n_links / (LINKS_PER_ROW * task_rows(links.sparkSession))))
     dealt = links.select("a", "b").repartitionById(n_tasks, F.pmod(F.hash("a", "b"), F.lit(n_tasks)))
     forests = stage(map_batches(dealt, _unite, "node long, root long"))
     if n_tasks == 1:
@@ -36,17 +39,18 @@ def union_find(links: DataFrame, n_links: int) -> DataFrame:
     return stage(labelled.selectExpr("node", "coalesce(component, parent) AS component")).rows
 
 
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def find_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Hook larger roots under smaller ones and compress the paths, until each link lies within one tree."""
-    ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-    a, b = places.reshape(-1, 2).T
-    parent = np.arange(len(nodes))
+    parent = np.arange(n_nodes)
     while (apart := parent[a] != parent[b]).any():
         a, b = parent[a[apart]], parent[b[apart]]
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
         while ((grandparent := parent[parent]) != parent).any():
             parent = grandparent
-    yield {"node": nodes, "root": nodes[parent]}
+    return parent
+
+
+def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if ends := [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]:
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        yield {"node": nodes, "root": nodes[find_roots(len(nodes), *places.reshape(-1, 2).T)]}
