@@ -10,7 +10,7 @@ import pytest
 from tests.support import globe
 from tests.support.compare import run_duckdb, wkt_rings
 from tests.support.tables import at, boundary, fix, frame, movement, published, values
-from trackfence.analytics import grids, hulls, previews, travel
+from trackfence.analytics import grids, hulls, previews, simplify, travel
 from trackfence.analytics.centres import range_centres
 from trackfence.analytics.contours import kernel_contours
 from trackfence.analytics.encounters import encounters
@@ -324,3 +324,13 @@ def test_the_pairs_of_a_loose_crowd_are_spread_over_the_tasks(spark, monkeypatch
     pairs = proximity._neighbouring_lots(proximity._place(crowd, 200, 600))
     sizes = values(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
     assert max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_a_long_track_that_repeats_itself_is_divided_in_few_passes(spark, configure, monkeypatch):
+    tracks = published_tracks(spark, {"pacing": [(5, 5), (5.1, 5), (5.05, 5.1)] * 141})
+    expected = values(simplify_tracks(tracks), "*")
+    passes, counting = [], simplify.materialize_counting
+    monkeypatch.setattr(simplify, "materialize_counting", lambda rows, **by: passes.extend(by) or counting(rows, **by))
+    configure(TASK_ROWS, 380)
+    assert values(simplify_tracks(tracks), "*") == expected
+    assert len(passes) <= 3

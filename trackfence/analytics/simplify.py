@@ -19,6 +19,10 @@ from trackfence.runtime.workspace import materialize, materialize_counting
 
 _FIX = ["fix_id", "fix_date", "lon", "lat"]
 _SPAN = [*ANIMAL, "first", "last"]
+
+# The most levels of one span that a single pass tries to settle.
+LEVELS_PER_PASS = 64
+
 _KEPT = "project_id string, animal_id string, seq int, fix_id bigint, fix_date timestamp_ntz, lon double, lat double"
 
 
@@ -28,8 +32,8 @@ def simplify_tracks(published_locations: DataFrame, tolerance_m: float = 500) ->
     The ends of a track are kept. Between two kept fixes, the one farthest from the arc that joins them
     is kept too if it is beyond the tolerance, and the earliest wins a tie.
 
-    A track that fits one task is thinned there. A longer one is first divided by that same rule, one
-    aggregation per level, until its spans fit. So the result doesn't depend on the size of a task.
+    A track that fits one task is thinned there. A longer one is first divided by that same rule, with
+    aggregations, until its spans fit. So the result doesn't depend on the size of a task.
     """
     fixes = mapped_fixes(published_locations).drop("row_id")
     long_tracks = HeavyKeys(published_locations, ANIMAL)
@@ -63,27 +67,35 @@ class _LongTracks:
         return Tracks.of(kept).with_count("seq").rows.withColumn("seq", F.col("seq").cast("int"))
 
     def _divide(self) -> DataFrame:
-        """The spans of all levels, from whole tracks down to those that fit a task."""
-        offset = distance_to_arc_m(Vector.of("at"), Vector.of("first"), Vector.of("last"))
-        halves = "inline(array(struct(first, farthest.at AS last), struct(farthest.at AS first, last)))"
-        level, levels = self._fixes.groupBy(*ANIMAL).agg(F.min("at").alias("first"), F.max("at").alias("last")), []
+        """Divide the tracks into spans that fit a task, or are ``flat`` and need no dividing.
+
+        A track that repeats itself loses only a few fixes at one end per level. So each pass first guesses such a
+        run of levels from a sample, measures all the guessed spans exactly, and follows them as far as they were right.
+        """
+        offset, limit = distance_to_arc_m(Vector.of("at"), Vector.of("first"), Vector.of("last")), self._limit
+        stride = f"(1 + 2 * (last.place - first.place) DIV {limit})"
+        in_sample = f"least(place - first.place, last.place - place) <= {limit // 4} OR place % {stride} = 0"
+        is_open, tolerance_m, finished = f"{self._too_long} AND NOT flat", self._tolerance_m, []
+        spans = self._fixes.groupBy(*ANIMAL).agg(*map(F.expr, ("min(at) first", "max(at) last", "false flat")))
         while True:
-            level, counts = materialize_counting(level, too_long=self._too_long)
-            levels.append(level)
-            if not counts["too_long"]:
-                return reduce(DataFrame.union, levels)
-            level = (
-                self._fixes_of(level.where(self._too_long))
-                .groupBy(*_SPAN)
+            spans, counts = materialize_counting(spans.withColumn("root", F.col("first.place")), open=is_open)
+            finished.append(spans.where(f"NOT ({is_open})"))
+            if not counts["open"]:
+                return reduce(DataFrame.union, finished).select(*_SPAN)
+            samples = self._fixes_of(spans.where(is_open)).where(in_sample).select(*spans.columns, "at")
+            guessed = samples.groupBy(*ANIMAL, "root").applyInArrow(lambda rows: _guess(rows, limit), spans.schema)
+            spans = (
+                self._fixes_of(guessed)
+                .groupBy(*spans.columns)
                 .agg(F.expr(f"max(struct({offset} AS offset, -place, at)) AS farthest"))
-                .where(f"farthest.offset > {self._tolerance_m}")
-                .selectExpr(*ANIMAL, halves)
+                .groupBy(*ANIMAL, "root")
+                .applyInArrow(lambda measured: _follow(measured, tolerance_m), spans.schema)
             )
 
     def _fixes_of(self, spans: DataFrame) -> DataFrame:
         """Join spans to their fixes, by way of the blocks of places that they reach into."""
         reached = f"sequence(first.place DIV {self._limit}, last.place DIV {self._limit})"
-        blocks, counts = materialize_counting(spans.selectExpr(*_SPAN, f"explode({reached}) AS block"))
+        blocks, counts = materialize_counting(spans.selectExpr("*", f"explode({reached}) AS block"))
         return (
             self._fixes.selectExpr("*", f"place DIV {self._limit} AS block")
             .join(broadcast_if_small(blocks, counts["rows"]), [*ANIMAL, "block"])
@@ -91,6 +103,36 @@ class _LongTracks:
         )
 
 
+def _guess(sample: pa.Table, limit: int) -> pa.Table:
+    """A span, and the long ones that remain of it while its sample is divided close to one of its ends."""
+    at = sample["at"].combine_chunks().sort(by="place")
+    places, points = at.field("place").to_numpy(), np.column_stack([at.field(axis) for axis in "xyz"])
+    spans = [(0, len(at) - 1)]
+    for first, last in spans:
+        if len(spans) < LEVELS_PER_PASS and last - first > 1:
+            inner = points[first + 1 : last]
+            split = first + 1 + _angles_to_arcs(*np.broadcast_arrays(inner, points[first], points[last])).argmax()
+            if min(split, len(at) - 1 - split) <= limit // 4:
+                spans += [(a, b) for a, b in ((first, split), (split, last)) if places[b] - places[a] >= limit]
+    root = sample.drop_columns("at")[:1]
+    rows = [root.to_pylist()[0] | {"first": at[first].as_py(), "last": at[last].as_py()} for first, last in spans]
+    return pa.Table.from_pylist(rows, root.schema)
+
+
+def _follow(measured: pa.Table, tolerance_m: float) -> pa.Table:
+    """Divide the longest span at its ``farthest`` fix, and go on with each half that was measured too."""
+    known = {(span["first"]["place"], span["last"]["place"]): span for span in measured.to_pylist()}
+    pending, leaves = [known[max(known, key=lambda ends: ends[1] - ends[0])]], []
+    for half in pending:
+        if (span := known.get((half["first"]["place"], half["last"]["place"]))) is None:
+            leaves.append(half)
+        elif span["farthest"]["offset"] <= tolerance_m:
+            leaves.append(span | {"flat": True})
+        else:
+            pending += [span | {"last": span["farthest"]["at"]}, span | {"first": span["farthest"]["at"]}]
+    return pa.Table.from_pylist(leaves, measured.drop_columns("farthest").schema)
+
+
 def _thin(fixes: DataFrame, group: list[str], tolerance_m: float) -> DataFrame:
     def thin(track: pa.Table) -> pa.Table:
         track = track.sort_by([(name, "ascending") for name in TRACK_ORDER])
