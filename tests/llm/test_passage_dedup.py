@@ -15,22 +15,25 @@ from trackfence.runtime.limits import BROADCAST_BYTES
 
 def brute_force(rows, min_words):
     """Remember every window of the corpus."""
+    splits = ((text or "").encode().split() for _, text in set(rows))
+    counts = Counter(b" ".join(split[n : n + min_words]) for split in splits for n in range(len(split) - min_words + 1))
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: id_order(row[0])):
-        data = (text or "").encode()
+        data, has_repeat = (text or "").encode(), False
         found, split, cut = list(re.finditer(rb"\S+", data)), data.split(), bytearray(len(data))
         for first in range(len(found) - min_words + 1):
             if (window := b" ".join(split[first : first + min_words])) in seen:
                 start, end = found[first].start(), found[first + min_words - 1].end()
                 cut[start:end] = b"\1" * (end - start)
             seen.add(window)
+            has_repeat |= counts[window] > 1
         rest = bytes(byte for byte, gone in zip(data, cut) if not gone)
-        results[doc_id, text] = (doc_id, text and rest.decode(), sum(cut))
+        results[doc_id, text] = (doc_id, text and rest.decode(), sum(cut), has_repeat)
     return Counter(results[row] for row in rows)
 
 
 def outcome(cleaned):
-    return Counter(map(tuple, cleaned.select("doc_id", "text", "n_removed_bytes").collect()))
+    return Counter(map(tuple, cleaned.select("doc_id", "text", "n_removed_bytes", "has_repeat").collect()))
 
 
 @pytest.mark.parametrize(

@@ -61,24 +61,27 @@ class PassageSearch:
         }
 
     def compare_suffixes(self, batch: pa.RecordBatch) -> Columns:
-        """The part of each stretch that is covered by windows which an earlier row of the batch has too.
+        """The parts of stretches whose windows other rows have too: as the ``later`` occurrence, or as the first.
 
         A window that begins ``back`` words before the minimiser is equal in two rows if they agree that far to the
         left and for the rest of the window to the right. In either sorted order, rows that agree so far are a run.
         """
         words = Texts(batch["text"]).split_at_spaces()
         symbols, minimiser = words.distinct()[0], words.offsets[:-1] + batch["lead"].to_numpy()
-        n_backs, rows = self.min_words - self.seed_words + 1, np.arange(len(batch))
+        n_backs = self.min_words - self.seed_words + 1
         rightward = _SortedSuffixes(symbols, words.offsets, minimiser[:, None] + np.arange(self.min_words))
         leftward = _SortedSuffixes(symbols, words.offsets, minimiser[:, None] - np.arange(n_backs))
-        repeated = np.ones((len(batch), n_backs), bool)
+        repeated, rows = np.zeros((2, len(batch), n_backs), bool), np.arange(len(batch))
         for back in range(n_backs):
             window = rightward.runs(self.min_words - back) * len(batch) + leftward.runs(back + 1)
-            repeated[np.unique(window, return_index=True)[1], back] = False
+            _, first, kind, count = np.unique(window, return_index=True, return_inverse=True, return_counts=True)
+            repeated[np.sign(rows - first[kind]), rows, back] = count[kind] > 1
 
-        rows = rows[repeated.any(axis=1)]
-        nearest, furthest = repeated[rows].argmax(axis=1), n_backs - 1 - repeated[rows, ::-1].argmax(axis=1)
-        return _spans(batch, words, rows, minimiser[rows] - furthest, furthest - nearest + self.min_words)
+        later, rows = repeated.any(axis=2).nonzero()
+        backs = repeated[later, rows]
+        nearest, furthest = backs.argmax(axis=1), n_backs - 1 - backs[:, ::-1].argmax(axis=1)
+        spans = _spans(batch, words, rows, minimiser[rows] - furthest, furthest - nearest + self.min_words)
+        return spans | {"later": later}
 
     def split_into_windows(self, batch: pa.RecordBatch) -> Columns:
         """Each window of each stretch, as a stretch of its own."""
@@ -100,8 +103,9 @@ def deduplicate_passages(docs: DataFrame, search: PassageSearch = PassageSearch(
 
     Words lie between ASCII white space and compare exactly. Every window of ``min_words`` goes that occurs earlier,
     by ``doc_id`` and position, in the same or another document. A span has the ``start`` and ``end`` of such
-    windows in the bytes of the original text. Null, empty and short texts stay as they are. Rows that repeat both
-    id and text count as one document, and all get its result. Other columns are kept.
+    windows in the bytes of the original text. ``has_repeat`` also marks the documents in which such a passage stays.
+    Null, empty and short texts stay as they are. Rows that repeat both id and text count as one document, and all
+    get its result. Other columns are kept.
     """
     spans = _merge_by_document(_repeated_spans(docs, search))
     gaps = "zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(whole)), (a, b) -> {})"
@@ -110,6 +114,7 @@ def deduplicate_passages(docs: DataFrame, search: PassageSearch = PassageSearch(
     return unpack(
         with_findings(docs, spans),
         text=f"if(spans IS NULL, original.text, {shortened})",
+        has_repeat="spans IS NOT NULL",
         removed="coalesce(spans, array())",
         n_removed_bytes="coalesce(aggregate(spans, 0L, (total, span) -> total + span.end - span.start), 0)",
     )
@@ -131,7 +136,7 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     matches = map_batches(
         by_seed.sortWithinPartitions("seed", "document", "start"),
         lambda batches: map(search.compare_suffixes, whole_groups(batches, "seed")),
-        _SPAN,
+        f"{_SPAN}, later boolean",
     )
     if stretches.totals["crowded"]:
         windows = stage(map_chunks(stretches.rows.where("crowded"), search.split_into_windows, _STRETCH))
@@ -140,26 +145,26 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _set_copies_aside(stretches: Stage) -> tuple[Stage, DataFrame]:
-    """The first of all stretches with the same words, and the spans of the others, which are repeats as a whole."""
+    """The first of all stretches with the same words, and the spans of all that have copies."""
     key = ["seed", "content"]
     details = F.struct(*stretches.rows.drop(*key).columns)
-    firsts = stretches.rows.groupBy(*key).agg(F.min(details).alias("first"), F.count("*").alias("n_copies"))
-    distinct = stage(firsts.select(*key, "first.*", "n_copies"))
-    copied = distinct.rows.where("n_copies > 1").selectExpr(*key, "struct(document, start) AS first")
-    later = spread_join(stretches, copied, key).where("struct(document, start) != first")
-    return distinct, later.select("document", "start", "end")
+    ends = stretches.rows.groupBy(*key).agg(F.min(details).alias("first"), F.max(details).alias("last"))
+    distinct = stage(ends.selectExpr(*key, "first.*", "first != last AS is_copied"))
+    copied = distinct.rows.where("is_copied").selectExpr(*key, "struct(document, start) AS first")
+    copies = spread_join(stretches, copied, key)
+    return distinct, copies.selectExpr("document", "start", "end", "struct(document, start) != first AS later")
 
 
 def _merge_by_document(spans: DataFrame) -> Stage:
-    """Each document's ``spans``, with overlapping ones joined."""
-    earlier = "PARTITION BY document ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    """The later ``spans`` of each document that has any repeat, with overlapping ones joined."""
+    earlier = "PARTITION BY document, later ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
     merged = (
         spans.withColumn("begins", F.expr(f"start > coalesce(max(end) OVER ({earlier} 1 PRECEDING), -1)"))
         .withColumn("island", F.expr(f"count_if(begins) OVER ({earlier} CURRENT ROW)"))
-        .groupBy("document", "island")
+        .groupBy("document", "later", "island")
         .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
     )
-    listed = merged.groupBy("document").agg(F.expr("sort_array(collect_list(span)) AS spans"))
+    listed = merged.groupBy("document").agg(F.expr("sort_array(collect_list(if(later, span, NULL))) AS spans"))
     return stage(listed, list_bytes="32 * size(spans)")
 
 

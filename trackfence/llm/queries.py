@@ -90,7 +90,7 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the passages of 50 or more words that occur earlier in the corpus."""
     cleaned = deduplicate_passages(read_table(spark, folder).select("doc_id", "text"))
-    return cleaned.selectExpr("doc_id", "n_removed_bytes > 0 AS has_repeat", "n_removed_bytes", "removed", "text")
+    return cleaned.select("doc_id", "has_repeat", "n_removed_bytes", "removed", "text")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
