@@ -58,8 +58,8 @@ def post_words(texts):
 
 def test_a_key_of_every_text_is_listed_whole_but_in_many_tasks(spark):
     texts = spark.range(4000).selectExpr("xxhash64(id) AS node", "concat('all pair', id DIV 2, ' own', id) AS text")
-    found = shared_lists(texts.union(texts), post_words, 4000, 24_000).withColumn("task", F.spark_partition_id())
-    rows = found.collect()
+    found = shared_lists(texts, post_words, 4000, 24_000, lambda rows: rows.union(rows))
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(Counter(row.list for row in rows).values()) == {4000: 1, 2: 2000}
     assert len({(row.list, row.frequency) for row in rows}) == 2001
     assert max(Counter(row.task for row in rows).values()) < 1.5 * len(rows) / 8

@@ -113,13 +113,12 @@ def _components(docs: DataFrame, similarity: ShingleSimilarity, boundary: int |
             "n_probes": np.bincount(text[similarity.is_probe(hashes)], minlength=len(batch)),
         }
 
-    texts = named_texts(docs).selectExpr("*", *FINGERPRINT)
-    measured = map_chunks(texts, measure, f"place {DOCUMENT_TYPE}, node long, checksum long, size long, n_probes long")
-    occurrences = stage(measured, probes="n_probes")
+    measured = f"place {DOCUMENT_TYPE}, node long, checksum long, size long, n_probes long"
+    occurrences = stage(map_chunks(_texts(docs), measure, measured), probes="n_probes")
     distinct = DistinctTexts(occurrences)
 
     # Most texts have more shingles of their own than a similar text may lack, and the probes suffice to prove it.
-    probed = shared_lists(texts, similarity.post_probes, distinct.count, occurrences.totals["probes"])
+    probed = shared_lists(docs, similarity.post_probes, distinct.count, occurrences.totals["probes"], _texts)
     shared = probed.groupBy("node").agg(F.sum("n_keys").alias("n_shared"))
     undecided = distinct.rows.join(shared.hint("merge"), "node", "left").where(
         f"size > 0 AND n_probes - coalesce(n_shared, 0) <= size - {similarity.least_overlap}"
@@ -138,13 +137,18 @@ def _components(docs: DataFrame, similarity: ShingleSimilarity, boundary: int |
     )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return named_texts(docs).selectExpr("*", *FINGERPRINT)
+
+
 def _prefixes(compared: Stage, similarity: ShingleSimilarity) -> DataFrame:
     """Each set's ``size``, and the ``prefix`` within which its first two shingles in common with a similar set lie.
 
     Shingles that are in exactly the same texts come as one run of ``n_keys``, from the ``position`` of its first.
     A set's own shingles come before all others. They only shift the positions, as they match nothing.
     """
-    lists = shared_lists(compared.rows, similarity.post_all, compared.count, compared.totals["shingles"])
+    n_shingles = compared.totals["shingles"]
+    lists = shared_lists(compared.rows, similarity.post_all, compared.count, n_shingles, lambda texts: texts)
     runs = lists.groupBy("node", "list", "frequency").agg(F.sum("n_keys").alias("n_keys"))
     placed = runs.join(compared.rows.select("node", "size").hint("merge"), "node").withColumn(
         "position", F.expr("size - sum(n_keys) OVER (PARTITION BY node ORDER BY frequency DESC, list DESC)")

@@ -108,17 +108,22 @@ def deduplicate_lines(
     return unpack(with_findings(docs, repeats), text=f"if(lines IS NULL, original.text, {shortened})", **counted)
 
 
-def _repeated_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``place`` of every line that is not the first of its component."""
-    lines = (
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that isn't blank, with its ``place`` and fingerprint."""
+    return (
         named_texts(docs)
         .selectExpr("document", "posexplode(split(text, '\\n')) AS (line, text)")
-        .where(F.col("text").rlike(r"\S"))
+        # Most lines begin with a visible character, which spares them the pattern.
+        .where((F.col("text") >= "!") | F.col("text").rlike(r"\S"))
         .selectExpr("struct(document, line) AS place", *FINGERPRINT, "text")
     )
-    occurrences = stage(lines.selectExpr("place", "node", "checksum", "octet_length(text) AS size"))
+
+
+def _repeated_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``place`` of every line that is not the first of its component."""
+    occurrences = stage(_lines(docs).selectExpr("place", "node", "checksum", "octet_length(text) AS size"))
     distinct = DistinctTexts(occurrences)
-    buckets = shared_lists(lines, similarity.post_bands, distinct.count, occurrences.count * similarity.bands)
+    buckets = shared_lists(docs, similarity.post_bands, distinct.count, occurrences.count * similarity.bands, _lines)
     buckets = buckets.groupBy("node").agg(F.collect_set("list").alias("lists"))
     candidates = stage(distinct.rows.join(buckets.hint("merge"), "node")).rows
 

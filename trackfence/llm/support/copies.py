@@ -31,9 +31,10 @@ class DistinctTexts:
         linked = stage(own.join(labels.hint("merge"), TEXT_KEY))
         whole = F.expr("struct(min(first) AS first, sum(group_size) AS group_size) AS whole")
         merged = spread_join(linked, linked.rows.groupBy("component").agg(whole), ["component"])
-        groups = own.join(merged.select(*TEXT_KEY, "whole").hint("merge"), TEXT_KEY, "left")
-        groups = groups.selectExpr(*TEXT_KEY, "coalesce(whole, struct(first, group_size)) AS whole")
-        return spread_join(self._occurrences, groups.select(*TEXT_KEY, "whole.*"), TEXT_KEY)
+        only_copied = own.where("group_size > 1").join(linked.rows.hint("merge"), TEXT_KEY, "left_anti")
+        groups = merged.select(*TEXT_KEY, "whole.*").unionByName(only_copied)
+        found = spread_join(self._occurrences, groups, TEXT_KEY, "left")
+        return found.withColumn("first", F.coalesce("first", "place")).fillna(1, ["group_size"])
 
 
 def one_per_node(texts: DataFrame, **summands: str) -> Stage:

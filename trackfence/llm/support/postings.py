@@ -26,8 +26,10 @@ POSTINGS_PER_TASK = 1_000_000
 Poster = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def shared_lists(texts: DataFrame, post: Poster, n_texts: int, n_postings: int) -> DataFrame:
-    """The inverted lists of two or more texts, over rows of ``node`` and ``text`` that may repeat.
+def shared_lists(
+    rows: DataFrame, post: Poster, n_texts: int, n_postings: int, texts_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The inverted lists of two or more of the ``texts_of`` some rows: a ``node`` and ``text`` that may repeat.
 
     Keys that are posted by exactly the same nodes form one ``list``. A result row says that ``node`` is in
     that list, of ``frequency`` nodes, for ``n_keys`` keys. A node and list may come in several rows, whose
@@ -36,8 +38,11 @@ def shared_lists(texts: DataFrame, post: Poster, n_texts: int, n_postings: int)
     A key that would fill a quarter of a task is spread over all tasks. Its list is complete as well, but its
     frequency is an estimate, the same in all its rows.
     """
-    n_tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(n_postings / POSTINGS_PER_TASK))
-    heavy = _heavy_keys(texts, post, n_texts, max(8 * SIGHTINGS, n_postings // n_tasks // 4))
+    n_tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(n_postings / POSTINGS_PER_TASK))
+    heavy_from = max(8 * SIGHTINGS, n_postings // n_tasks // 4)
+    heavy, one_in = pd.Series([], pd.Index([], dtype=np.int64), np.int64), heavy_from // SIGHTINGS
+    if n_texts >= heavy_from:
+        heavy = one_in * _frequent_keys(texts_of(rows.sample(1 / one_in, seed=0)), post)
 
     def pack(batch: pa.RecordBatch) -> Columns:
         keys, nodes = _postings(batch, post)
@@ -48,7 +53,7 @@ def shared_lists(texts: DataFrame, post: Poster, n_texts: int, n_postings: int)
         packed = np.column_stack([keys[order], nodes[order]]).ravel().view(np.uint8)
         return {"task": task[order[offsets[:-1]]], "postings": slices(packed, 16 * offsets)}
 
-    packed = map_chunks(texts.select("node", "text"), pack, "task int, postings binary")
+    packed = map_chunks(texts_of(rows).select("node", "text"), pack, "task int, postings binary")
     return map_batches(
         packed.repartitionById(n_tasks, "task"),
         lambda batches: [_lists(_gather(batches), heavy)],
@@ -63,15 +68,12 @@ def _postings(batch: pa.RecordBatch, post: Poster) -> tuple[np.ndarray, np.ndarr
     return keys.view(np.int64), nodes[text]
 
 
-def _heavy_keys(texts: DataFrame, post: Poster, n_texts: int, heavy_from: int) -> pd.Series:
-    """The estimated frequency by key, for keys of about ``heavy_from`` nodes or more: a few per task at most."""
-    if n_texts < heavy_from:
-        return pd.Series([], pd.Index([], dtype=np.int64), np.int64)
-    one_in = heavy_from // SIGHTINGS
-    sample = texts.where(f"pmod(node, {one_in}) = 0").select("node", "text").distinct()
-    keys = map_chunks(sample, lambda batch: {"key": _postings(batch, post)[0]}, "key long")
-    heavy = keys.groupBy("key").count().where(F.col("count") >= SIGHTINGS).toArrow()
-    return pd.Series(heavy["count"].to_numpy() * one_in, heavy["key"].to_numpy())
+def _frequent_keys(sample: DataFrame, post: Poster) -> pd.Series:
+    """The number of nodes by key, for the keys that stand out in a sample. There are a few per task at most."""
+    distinct = sample.select("node", "text").distinct()
+    keys = map_chunks(distinct, lambda batch: {"key": _postings(batch, post)[0]}, "key long")
+    frequent = keys.groupBy("key").count().where(F.col("count") >= SIGHTINGS).toArrow()
+    return pd.Series(frequent["count"].to_numpy(), frequent["key"].to_numpy())
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -94,7 +96,8 @@ def _sorted_once(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _lists(postings: np.ndarray, heavy: pd.Series) -> Columns:
-    keys, nodes = _sorted_once(*postings.T)
+    posted = pd.Index(postings[:, 0])
+    keys, nodes = _sorted_once(*postings[posted.duplicated(keep=False) | posted.isin(heavy.index)].T)
     offsets = run_offsets(keys)
     sizes, key_of_run = np.diff(offsets), keys[offsets[:-1]]
     place = heavy.index.get_indexer(key_of_run)
