@@ -20,6 +20,9 @@ from trackfence.runtime.limits import shuffle_partitions
 TILE_TEXTS = 512
 TILE_SIZE = 1_000_000
 
+# In the first pass each text is sent once whatever the tiles, so finer ones cost nothing and spread more evenly.
+FINER_AT_FIRST = 8
+
 _MEMBER = ["node", "size", "n_tiles", "pivot"]
 
 
@@ -46,12 +49,12 @@ def similar_groups(members: DataFrame, texts: DataFrame, shingles: Poster, perce
     return union_find(links.rows.union(late_links.rows), links.count + late_links.count) if late_links.count else groups
 
 
-def _n_tiles(n_texts: str, size: str) -> str:
-    return f"least({n_texts}, ceil(greatest(({n_texts}) / {TILE_TEXTS}, ({size}) / {TILE_SIZE})))"
+def _n_tiles(n_texts: str, size: str, finer: int = 1) -> str:
+    return f"least({n_texts}, ceil(greatest({finer} * ({n_texts}) / {TILE_TEXTS}, ({size}) / {TILE_SIZE})))"
 
 
 def _describe(members: DataFrame, by: str, *more: str) -> DataFrame:
-    n_tiles = f"{_n_tiles('count(*)', 'sum(size)')} AS n_tiles"
+    n_tiles = f"{_n_tiles('count(*)', 'sum(size)', FINER_AT_FIRST)} AS n_tiles"
     figures = ("count(*) AS n", n_tiles, "min(size) AS least_size", "min(struct(size, node)).node AS pivot", *more)
     return members.groupBy(by).agg(*map(F.expr, figures))
 
@@ -70,8 +73,8 @@ def _merge_overlapping(lists: Stage) -> Stage:
     stars = stage(lists.rows.where("node != pivot").selectExpr("pivot AS a", "node AS b").distinct())
     nodes = lists.rows.groupBy("node", "size").agg(F.count("*").alias("n_lists"))
     nodes = stage(nodes.join(union_find(stars.rows, stars.count).hint("merge"), "node"))
-    clusters = _describe(nodes.rows, "component", "sum(n_lists) AS n_entries")
-    merged = spread_join(nodes, clusters.where("n * n_tiles <= n_entries"), ["component"])
+    pays = f"count(*) * {_n_tiles('count(*)', 'sum(size)')} <= sum(n_lists) AS pays"
+    merged = spread_join(nodes, _describe(nodes.rows, "component", pays).where("pays"), ["component"])
     merged = stage(merged.selectExpr("component AS list", *_MEMBER), long="n_tiles - 1")
     if merged.count == nodes.count:
         return merged
