@@ -62,6 +62,12 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     assert dict(identify_languages(docs, model).select("doc_id", "lang_pred").collect()) == {1: "bb", 2: "cc"}
 
 
+def test_megabytes_of_unbroken_letters_are_learnt_from_and_scored(spark, vocabulary):
+    docs = documents(spark, [(1, "x" * 2_000_000), (2, "x" + "漢字" * 300_000)], lang=["aa", "bb"])
+    found = identify_languages(docs, train_language_model(docs, vocabulary))
+    assert dict(found.select("doc_id", "lang_pred").collect()) == {1: "aa", 2: "bb"}
+
+
 def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     rows = [*ODD_ROWS, (1, "12 + 3 = 15 🦊")]
     docs = documents(spark, rows, score=["replaced"] * len(rows))

@@ -75,8 +75,9 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
 
 
 def test_odd_rows_each_get_a_low_score(spark, model):
-    found = scores(spark, model, ODD_ROWS)
-    assert len(found) == len(ODD_ROWS) and all(0 <= score < 0.3 for _, score in found)
+    rows = [*ODD_ROWS, (1, "x" + "é" * 1_000_000), (2, "a " * 500_000)]
+    found = scores(spark, model, rows)
+    assert len(found) == len(rows) and all(0 <= score < 0.3 for _, score in found)
     assert scores(spark, model, []) == []
 
 

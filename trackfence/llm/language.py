@@ -3,6 +3,7 @@
 Each language gives every piece a probability. The probability of a word is the sum, over all ways to cut it
 into pieces, of the product of their probabilities; the forward algorithm computes that sum. A text's words
 are its runs of letters, in lower case and each after a blank, and no piece reaches from one into the next.
+A run of over a kilobyte, which no language has, is read as several words.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from trackfence.llm.support.stages import stage
 from trackfence.llm.support.texts import (
     CHUNK_BYTES,
     LETTER,
+    LONGEST_WORD,
     CharacterClasses,
     Columns,
     Texts,
@@ -199,7 +201,7 @@ def _prediction(model: LanguageModel) -> Column:
 
 def _letter_runs(texts: pa.Array, classes: CharacterClasses) -> Words:
     lower = Texts(pc.utf8_lower(texts))
-    return Words(lower, classes.of_bytes(lower.data) == LETTER)
+    return Words(lower, classes.of_bytes(lower.data) == LETTER, LONGEST_WORD)
 
 
 def _count_words(batch: pa.RecordBatch, classes: CharacterClasses) -> Columns:

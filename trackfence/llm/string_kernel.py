@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trackfence.llm.support.ragged import offsets_of, owners, ranges, row_sums, run_offsets
+from trackfence.llm.support.ragged import owners, ranges, row_sums, run_offsets
 from trackfence.llm.support.texts import Texts, chunks, code_points
 
 _BLOCK_BYTES = 16 * 1024

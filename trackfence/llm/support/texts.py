@@ -20,6 +20,9 @@ from trackfence.llm.support.ragged import blocks, mix, offsets_of, ranges, row_s
 # Bytes of text that a task works on at once. Its arrays take about twenty times as much.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+# The models read an unbroken run of more bytes than this as several words, all of which count.
+LONGEST_WORD = 1024
+
 OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
 
 Columns = dict[str, np.ndarray | pa.Array] | pa.RecordBatch
@@ -44,15 +47,20 @@ class Words:
     """The maximal runs of the bytes that are marked ``inside``.
 
     ``starts`` and ``ends`` are places in the texts' data. ``offsets`` says which words belong to which text.
+    With ``longest``, a run of more bytes than that is several words, which part between characters.
     """
 
-    def __init__(self, texts: Texts, inside: np.ndarray):
+    def __init__(self, texts: Texts, inside: np.ndarray, longest: int | None = None):
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[texts.offsets] = False
         self.texts, self._inside = texts, inside
         self.starts = np.flatnonzero(inside & ~joined[:-1])
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        if longest and len(long := np.flatnonzero(self.ends - self.starts > longest)):
+            n_cuts = (self.ends[long] - self.starts[long] - 1) // longest
+            cuts = character_starts(texts.data, np.repeat(self.starts[long], n_cuts) + longest * ranges(1, n_cuts))
+            self.starts, self.ends = np.union1d(self.starts, cuts), np.union1d(self.ends, cuts)
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.counts = np.diff(self.offsets)
 
@@ -132,6 +140,13 @@ def character_classes() -> CharacterClasses:
     return CharacterClasses(table)
 
 
+def character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where the characters begin that the bytes at these places belong to."""
+    while (within := data[places] & 0xC0 == 0x80).any():
+        places = places - within
+    return places
+
+
 def code_points(data: np.ndarray) -> np.ndarray:
     """Decode bytes of UTF-8."""
     return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")

@@ -27,6 +27,7 @@ from trackfence.llm.support.texts import (
     CharacterClasses,
     Texts,
     character_classes,
+    character_starts,
     chunks,
     distinct_slices,
     text_function,
@@ -109,9 +110,7 @@ class BytePairEncoder:
         space = classes == SPACE
         last = np.flatnonzero(space[:-1] & ~space[1:] & ~edge[1:-1])
         cut[last[data[last] == 0x20] + 1] = False
-        while (within_character := data[last] & 0xC0 == 0x80).any():
-            last[within_character] -= 1
-        cut[last] = True
+        cut[character_starts(data, last)] = True
 
         apostrophes = np.flatnonzero((data == 0x27) & cut[:-1])
         for ending in CONTRACTIONS:

@@ -25,6 +25,7 @@ from trackfence.llm.support.ragged import changes, offsets_of, owners, ranges, r
 from trackfence.llm.support.stages import stage
 from trackfence.llm.support.texts import (
     LETTER,
+    LONGEST_WORD,
     SPACE,
     CharacterClasses,
     Columns,
@@ -80,7 +81,7 @@ class Sentences:
     def __init__(self, texts: pa.Array, classes: CharacterClasses):
         lower = Texts(pc.utf8_lower(texts))
         kinds = classes.of_bytes(lower.data)
-        tokens, letters = Words(lower, kinds != SPACE), lower.data[kinds == LETTER]
+        tokens, letters = Words(lower, kinds != SPACE, LONGEST_WORD), lower.data[kinds == LETTER]
         others = np.searchsorted(tokens.ends, np.flatnonzero((kinds != SPACE) & (kinds != LETTER)), "right")
         n_bytes = tokens.ends - tokens.starts - np.bincount(others, minlength=len(tokens.ends))
 
@@ -95,6 +96,7 @@ class Sentences:
         three = np.flatnonzero(single[:-2] & single[1:-1] & single[2:] & (text[:-2] == text[2:]))
         stands = np.ones(len(token), bool)
         stands[three + 1] = stands[three + 2] = False
+        stands = ranges(0, np.diff(np.flatnonzero(stands), append=len(token))) % LONGEST_WORD == 0
 
         self.words, vocabulary = distinct_slices(letters, cuts[np.append(stands, True)])
         self.vocabulary = vocabulary.cast(pa.string())
