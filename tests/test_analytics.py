@@ -334,3 +334,11 @@ def test_a_long_track_that_repeats_itself_is_divided_in_few_passes(spark, config
     configure(TASK_ROWS, 380)
     assert values(simplify_tracks(tracks), "*") == expected
     assert len(passes) <= 3
+
+
+def test_the_pieces_of_a_track_join_up_and_bridge_no_gap(spark, monkeypatch):
+    monkeypatch.setattr(travel, "MOVEMENTS_PER_STRETCH", 3)
+    steps = [movement(hour, [(hour, 0), (hour + 1, 0)]) for hour in (0, 1, 2, 3, 4, 5, 8)]
+    pieces = travel.track_lines(frame(spark, MOVEMENT.published, published(steps)), in_pieces=True)
+    found = [(track, [lon for lon, _ in wkt_rings(text)[0]]) for track, text in values(pieces, "track_no", "wkt")]
+    assert found == [(1, [0, 1, 2]), (1, [2, 3, 4, 5]), (1, [5, 6]), (2, [8, 9])]

@@ -49,17 +49,19 @@ def measure_percentiles(published_movements: DataFrame, percents: Sequence[int]
     )
 
 
-def track_lines(published_movements: DataFrame) -> DataFrame:
+def track_lines(published_movements: DataFrame, in_pieces: bool = False) -> DataFrame:
     """Join movements that start when the one before ends into numbered WKT lines.
 
     A withheld stretch ends a line, so it is never bridged. The text is put together in stretches of
-    bounded length, and only the finished stretches meet in the row of their line.
+    bounded length, and only the finished stretches meet in the row of their line. ``in_pieces`` returns
+    each stretch as a line of its own instead, so that no value grows with the length of a track.
     """
     steps = published_movements.where("geom IS NOT NULL").selectExpr(
         "row_id", *MOVEMENT.key, "distance", f"{first_vertex()} AS tail", f"{last_vertex()} AS head"
     )
     begins = "NOT (start_date <=> previous_end)"
-    text = f"concat_ws(', ', IF({begins}, {vertex_text('tail')}, NULL), {vertex_text('head')})"
+    opens = f"{begins} OR ({in_pieces} AND place % {MOVEMENTS_PER_STRETCH} = 0)"
+    text = f"concat_ws(', ', IF({opens}, {vertex_text('tail')}, NULL), {vertex_text('head')})"
     numbered = (
         Tracks.of(first_copies(steps, MOVEMENT), STEP_ORDER, derived_from=published_movements)
         .with_earlier(previous_end=nearest("end_date"))
@@ -68,7 +70,7 @@ def track_lines(published_movements: DataFrame) -> DataFrame:
         .rows.selectExpr("*", f"{text} AS text", "1L AS n_movements", f"place DIV {MOVEMENTS_PER_STRETCH} AS stretch")
     )
     stretches = _join_up(numbered, [*ANIMAL, "track_no", "stretch"])
-    return _join_up(stretches, [*ANIMAL, "track_no"]).selectExpr(
+    return (stretches if in_pieces else _join_up(stretches, [*ANIMAL, "track_no"])).selectExpr(
         *ANIMAL,
         "CAST(track_no AS INT) AS track_no",
         *STEP_ORDER,

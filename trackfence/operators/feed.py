@@ -26,12 +26,6 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("fix_id").agg(last.alias("last")).selectExpr("fix_id", "last.*")
 
 
-def merge_changes(locations: DataFrame, changes: DataFrame) -> DataFrame:
-    """The source fixes after the changes, whether or not a changed fix existed before."""
-    untouched = locations.join(changes.select("fix_id").distinct(), "fix_id", "left_anti")
-    return untouched.unionByName(last_changes(changes).where(f"NOT {IS_DELETE}").drop("change_id", "op"))
-
-
 def change_days(changes: DataFrame) -> DataFrame:
     """Each ``run_date`` on which anything changed."""
     return changes.selectExpr(f"{_DAY} AS run_date").distinct()

@@ -76,6 +76,11 @@ def published_track_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     return travel.track_lines(for_reading(spark, folder)[MOVEMENT.published])
 
 
+def published_track_pieces(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The same continuous lines in pieces of bounded length, for tracks that are too long for one value."""
+    return travel.track_lines(for_reading(spark, folder)[MOVEMENT.published], in_pieces=True)
+
+
 def daily_travel_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each animal's daily distance and speed, for charts beside the map."""
     return travel.daily_travel(for_reading(spark, folder)[MOVEMENT.published])

@@ -13,8 +13,6 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # A generous size for one key or small record in a hash table.
 KEY_BYTES = 160
 
-SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
-
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group, such as an animal's track, that a single task may be given."""
@@ -37,12 +35,9 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int = KEY_BYTES)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work per row. It may be a single file split.
+    """Deal an input of fewer files than cores out to all cores before costly work per row.
 
-    A large input already has enough splits, and is not shuffled.
+    A large input has more files than that, and is not shuffled.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if not rows.isStreaming and 0 < len(rows.inputFiles()) < cores else rows
