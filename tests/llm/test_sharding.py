@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from trackfence.llm.sharding import Records, SlotMap
+from trackfence.llm.sharding import Records, SlotMap, write_shards
 
 HOT_TEXT = "a third of all rows " * 8
 
@@ -67,6 +67,15 @@ def test_versions_are_stored_and_never_overwritten(spark, records, tmp_path):
         SlotMap.load(spark, str(tmp_path), 3)
 
 
+def test_documents_are_written_to_the_shards_that_they_were_assigned(spark, rows, records, tmp_path):
+    slot_map = records.plan(5)
+    write_shards(documents(spark, rows), slot_map, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert Counter((row.doc_id, row.text) for row in written) == Counter(rows)
+    assigned = records.assign(slot_map).collect()
+    assert Counter((row.doc_id, row.shard) for row in written) == Counter((row.doc_id, row.shard) for row in assigned)
+
+
 def test_a_very_long_text_gets_a_shard_to_itself(spark):
     records = Records(documents(spark, [(0, "x" * 3_000_000), *ODD_ROWS]))
     shards = records.assign(records.plan(3)).orderBy("size").select("shard").collect()

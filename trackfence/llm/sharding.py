@@ -59,7 +59,7 @@ class Records:
     """
 
     def __init__(self, docs: DataFrame):
-        content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+        content = _content()
         records = docs.select(
             "doc_id",
             (F.length(content).cast("long") + RECORD_OVERHEAD).alias("size"),
@@ -112,9 +112,27 @@ class Records:
         )
 
     def _slotted(self, n_slots: int, scattered: list[int]) -> DataFrame:
-        text_hash = F.col("text_hash")
-        hashed = F.when(text_hash.isin(scattered), F.xxhash64("doc_id", text_hash)).otherwise(text_hash)
-        return self._rows.withColumn("virtual_slot", F.pmod(hashed, F.lit(n_slots)).cast("int"))
+        return self._rows.withColumn("virtual_slot", _slot(F.col("text_hash"), n_slots, scattered))
+
+
+def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
+    """Write whole documents with their ``virtual_slot`` to a new folder, in one Parquet partition per ``shard``.
+
+    Spark splits a large shard over many tasks. Its files are sorted by slot, so a moved slot is cheap to read.
+    """
+    slot = _slot(F.xxhash64(_content()), len(slot_map.shard_of_slot), slot_map.scattered)
+    placed = docs.withColumns({"virtual_slot": slot, "shard": _constant(slot_map.shard_of_slot, "array<int>")[slot]})
+    in_order = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
+def _content() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+
+
+def _slot(text_hash: Column, n_slots: int, scattered: list[int]) -> Column:
+    hashed = F.when(text_hash.isin(scattered), F.xxhash64("doc_id", text_hash)).otherwise(text_hash)
+    return F.pmod(hashed, F.lit(n_slots)).cast("int")
 
 
 def _per_slot(slotted: DataFrame, total: Column, n_slots: int) -> list[int]:
