@@ -5,13 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import components
-from trackfence.llm.support import linking
-from trackfence.llm.support.postings import shared_lists
+from trackfence.llm.support import linking, postings
 from trackfence.llm.support.ragged import owners
 from trackfence.llm.support.stages import spread_join, stage
 from trackfence.llm.support.texts import Texts, WordCache
@@ -56,9 +56,11 @@ def post_words(texts):
     return owners(words.counts), words.hashes()
 
 
-def test_a_key_of_every_text_is_listed_whole_but_in_many_tasks(spark):
+@pytest.mark.parametrize("per_bucket", [500, 1_000_000])
+def test_a_key_of_every_text_is_listed_whole_but_in_many_tasks(spark, monkeypatch, per_bucket):
+    monkeypatch.setattr(postings, "POSTINGS_PER_BUCKET", per_bucket)
     texts = spark.range(4000).selectExpr("xxhash64(id) AS node", "concat('all pair', id DIV 2, ' own', id) AS text")
-    found = shared_lists(texts, post_words, 4000, 24_000, lambda rows: rows.union(rows))
+    found = postings.shared_lists(texts, post_words, 4000, 24_000, lambda rows: rows.union(rows))
     rows = found.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(Counter(row.list for row in rows).values()) == {4000: 1, 2: 2000}
     assert len({(row.list, row.frequency) for row in rows}) == 2001

@@ -6,8 +6,9 @@ are shuffled as packed arrays, 16 bytes each, and only the shared ones ever beco
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,8 @@ from trackfence.llm.support.texts import Columns, Texts, map_batches, map_chunks
 from trackfence.operators.skew import SIGHTINGS
 from trackfence.runtime.limits import shuffle_partitions
 
-POSTINGS_PER_TASK = 1_000_000
+# Keys are hashed into buckets of about this many postings. A task holds one of its buckets at a time.
+POSTINGS_PER_BUCKET = 1_000_000
 
 # Takes texts, and gives for each posting the place of its text and its unsigned 64-bit key.
 Poster = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -35,11 +37,12 @@ def shared_lists(
     that list, of ``frequency`` nodes, for ``n_keys`` keys. A node and list may come in several rows, whose
     ``n_keys`` add up. ``n_texts`` and ``n_postings`` are upper bounds that size the shuffle.
 
-    A key that would fill a quarter of a task is spread over all tasks. Its list is complete as well, but its
+    A key that would fill a quarter of a bucket is spread over all of them. Its list is complete as well, but its
     frequency is an estimate, the same in all its rows.
     """
-    n_tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(n_postings / POSTINGS_PER_TASK))
-    heavy_from = max(8 * SIGHTINGS, n_postings // n_tasks // 4)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_buckets = n_tasks * max(1, math.ceil(n_postings / n_tasks / POSTINGS_PER_BUCKET))
+    heavy_from = max(8 * SIGHTINGS, n_postings // n_buckets // 4)
     heavy, one_in = pd.Series([], pd.Index([], dtype=np.int64), np.int64), heavy_from // SIGHTINGS
     if n_texts >= heavy_from:
         heavy = one_in * _frequent_keys(texts_of(rows.sample(1 / one_in, seed=0)), post)
@@ -47,16 +50,16 @@ def shared_lists(
     def pack(batch: pa.RecordBatch) -> Columns:
         keys, nodes = _postings(batch, post)
         route = np.where(heavy.index.get_indexer(keys) < 0, keys, keys + nodes) if len(heavy) else keys
-        task = (mix(route.view(np.uint64)) % np.uint64(n_tasks)).astype(np.min_scalar_type(n_tasks))
-        order = np.argsort(task, kind="stable")
-        offsets = run_offsets(task[order])
+        bucket = (mix(route.view(np.uint64)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(bucket, kind="stable")
+        offsets = run_offsets(bucket[order])
         packed = np.column_stack([keys[order], nodes[order]]).ravel().view(np.uint8)
-        return {"task": task[order[offsets[:-1]]], "postings": slices(packed, 16 * offsets)}
+        return {"bucket": bucket[order[offsets[:-1]]], "postings": slices(packed, 16 * offsets)}
 
-    packed = map_chunks(texts_of(rows).select("node", "text"), pack, "task int, postings binary")
+    packed = map_chunks(texts_of(rows).select("node", "text"), pack, "bucket int, postings binary")
     return map_batches(
-        packed.repartitionById(n_tasks, "task"),
-        lambda batches: [_lists(_gather(batches), heavy)],
+        packed.repartitionById(n_tasks, F.col("bucket") % n_tasks).sortWithinPartitions("bucket"),
+        lambda batches: (_lists(postings, heavy) for postings in _buckets(batches)),
         "node long, list long, frequency long, n_keys long",
     )
 
@@ -69,18 +72,24 @@ def _postings(batch: pa.RecordBatch, post: Poster) -> tuple[np.ndarray, np.ndarr
 
 
 def _frequent_keys(sample: DataFrame, post: Poster) -> pd.Series:
-    """The number of nodes by key, for the keys that stand out in a sample. There are a few per task at most."""
+    """The number of nodes by key, for the keys that stand out in a sample. There are a few per bucket at most."""
     distinct = sample.select("node", "text").distinct()
     keys = map_chunks(distinct, lambda batch: {"key": _postings(batch, post)[0]}, "key long")
     frequent = keys.groupBy("key").count().where(F.col("count") >= SIGHTINGS).toArrow()
     return pd.Series(frequent["count"].to_numpy(), frequent["key"].to_numpy())
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """A task's postings. Those of a much copied text arrive again and again, and are merged as they pile up."""
-    held, limit = [np.empty((0, 2), np.int64)], 2 * POSTINGS_PER_TASK
-    for batch in batches:
-        held.append(Texts(batch["postings"]).data.view(np.int64).reshape(-1, 2))
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The postings of one bucket after the other."""
+    runs = (batch[a:b] for batch in batches for a, b in itertools.pairwise(run_offsets(batch["bucket"].to_numpy())))
+    return (_gather(parts) for _, parts in itertools.groupby(runs, lambda run: run["bucket"][0].as_py()))
+
+
+def _gather(parts: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """The postings of a much copied text arrive again and again, and are merged as they pile up."""
+    held, limit = [np.empty((0, 2), np.int64)], 2 * POSTINGS_PER_BUCKET
+    for part in parts:
+        held.append(Texts(part["postings"]).data.view(np.int64).reshape(-1, 2))
         if sum(map(len, held)) > limit:
             held = [np.column_stack(_sorted_once(*np.concatenate(held).T))]
             limit = max(limit, 2 * len(held[0]))
