@@ -46,7 +46,7 @@ UNDETERMINED = "und"
 BORROWED_SHARE = 0.01
 UNSEEN_SHARE = 0.0001
 
-_WORD_CHUNK_BYTES = 4 * CHUNK_BYTES
+_WORD_CHUNK_BYTES = 2 * CHUNK_BYTES
 _LATTICE_CELLS = 256 * 1024
 
 

@@ -22,7 +22,7 @@ from trackfence.operators.skew import SIGHTINGS
 from trackfence.runtime.limits import shuffle_partitions
 
 # Keys are hashed into buckets of about this many postings. A task holds one of its buckets at a time.
-POSTINGS_PER_BUCKET = 1_000_000
+POSTINGS_PER_BUCKET = 500_000
 
 # Takes texts, and gives for each posting the place of its text and its unsigned 64-bit key.
 Poster = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,11 @@ from trackfence.llm.support.ragged import blocks, mix, offsets_of, ranges, row_s
 # Bytes of text that a task works on at once. Its arrays take about twenty times as much.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+# Bytes that Spark hands to Python at once, unless the session says otherwise. Both sides keep the memory of
+# their largest batches, and at Spark's default of 64 MB that is some hundred megabytes beside the heap.
+BATCH_BYTES = 3840 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The models read an unbroken run of more bytes than this as several words, all of which count.
 LONGEST_WORD = 1024
 
@@ -186,12 +191,14 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, which are cast to ``schema``."""
+    _use_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(columns).cast(arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -209,8 +216,14 @@ def text_function(
     work: Callable[[pa.Array], pa.Array], result_type: str, limit: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that gives ``work`` about ``limit`` bytes of texts at a time, for one value per text."""
+    _use_small_batches(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[part]) for part in chunks(texts, limit)])
 
     return F.arrow_udf(run, result_type)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
