@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Sequence
 
 import pyarrow as pa
@@ -42,6 +43,11 @@ def documents(spark: SparkSession, rows: Sequence[Document], clashing: bool = Tr
     return spark.createDataFrame(pa.table(table)).coalesce(3)
 
 
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that one task of the last stage returns."""
+    return max(Counter(row[-1] for row in rows.selectExpr("*", "spark_partition_id()").collect()).values())
+
+
 def words(rng: random.Random, n: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:
     return ["".join(rng.choices(syllables, k=rng.randint(2, 4))) for _ in range(n)]
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, largest_partition, prose
 from trackfence.llm.sharding import Records, SlotMap, write_shards
 
 HOT_TEXT = "a third of all rows " * 8
@@ -44,6 +44,17 @@ def test_shards_are_even_and_positions_gapless_despite_a_hot_text(rows, records)
     assert sum(n > 1 for n in homes.values()) == 1
 
 
+def test_a_light_slot_with_half_of_all_rows_is_numbered_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rng = random.Random(6)
+    records = Records(documents(spark, [(doc_id, prose(rng, 40)) for doc_id in range(2000)] + [(None, "")] * 2000))
+    slot_map = records.plan(4)
+    assigned = records.assign(slot_map)
+    assert slot_map.scattered == [] and largest_partition(assigned) < 1000
+    places = {(row.shard, row.position) for row in assigned.collect()}
+    assert len(places) == 4000 and all(position == 0 or (shard, position - 1) in places for shard, position in places)
+
+
 @pytest.mark.parametrize("n_shards", [9, 12, 13, 24])
 def test_rebalancing_moves_little_more_than_it_must(records, n_shards):
     before = records.plan(12)

@@ -10,10 +10,11 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfence.llm.support.stages import stage
+from trackfence.operators.row_ids import number_rows
 
 # What a record takes besides its text: the id.
 RECORD_OVERHEAD = 8
@@ -65,6 +66,7 @@ class Records:
             (F.length(content).cast("long") + RECORD_OVERHEAD).alias("size"),
             F.crc32(content).alias("text_crc32"),
             F.xxhash64(content).alias("text_hash"),
+            F.monotonically_increasing_id().alias("serial"),
         )
         stored = stage(records, size="size")
         self._rows, self._total_bytes = stored.rows, stored.totals["size"]
@@ -84,32 +86,23 @@ class Records:
         texts = self._rows.groupBy("text_hash").agg(F.sum("size").alias("size"))
         heavy = texts.where(F.col("size") > self._total_bytes / n_shards / 2).select("text_hash")
         scattered = sorted({*current.scattered, *(row.text_hash for row in heavy.collect())})
-        slot_bytes = _per_slot(self._slotted(n_slots, scattered), F.sum("size"), n_slots)
+        slot_bytes = _totals(self._slotted(n_slots, scattered), "virtual_slot", F.sum("size"), n_slots)
         shard_of_slot = _level(current.shard_of_slot, slot_bytes, n_shards, tolerance)
         return SlotMap(current.version + 1, n_shards, shard_of_slot, slot_bytes, scattered)
 
     def assign(self, slot_map: SlotMap) -> DataFrame:
         """Each record's ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard`` and ``position`` there.
 
-        Positions are gapless from 0, in the order of slot, id and text. They are counted within each slot and
-        offset by the slots before it, so that no task has to sort a whole shard.
+        Positions are gapless from 0, in the order of slot, id and text. They come from a parallel sort, which also
+        splits a slot that is light in bytes but holds very many rows, such as that of all empty texts.
         """
-        n_slots = len(slot_map.shard_of_slot)
-        slotted = self._slotted(n_slots, slot_map.scattered)
-        filled, first_positions = [0] * slot_map.n_shards, []
-        for shard, n_rows in zip(slot_map.shard_of_slot, _per_slot(slotted, F.count("*"), n_slots)):
-            first_positions.append(filled[shard])
-            filled[shard] += n_rows
-        slot = F.col("virtual_slot")
-        place_in_slot = F.row_number().over(Window.partitionBy(slot).orderBy(F.asc_nulls_last("doc_id"), "text_hash"))
-        return slotted.select(
-            "doc_id",
-            "size",
-            "text_crc32",
-            slot,
-            _constant(slot_map.shard_of_slot, "array<int>")[slot].alias("shard"),
-            (_constant(first_positions, "array<long>")[slot] + place_in_slot - 1).alias("position"),
-        )
+        slotted = self._slotted(len(slot_map.shard_of_slot), slot_map.scattered)
+        placed = slotted.withColumns({"shard": _shard(F.col("virtual_slot"), slot_map), "unnamed": F.isnull("doc_id")})
+        order = ["shard", "virtual_slot", "unnamed", "doc_id", "text_hash", "serial"]
+        numbered, _ = number_rows(placed, order, after=-1)
+        firsts = _constant(_totals(numbered, "shard", F.min("row_id"), slot_map.n_shards), "array<long>")
+        position = F.col("row_id") - firsts[F.col("shard")]
+        return numbered.select("doc_id", "size", "text_crc32", "virtual_slot", "shard", position.alias("position"))
 
     def _slotted(self, n_slots: int, scattered: list[int]) -> DataFrame:
         return self._rows.withColumn("virtual_slot", _slot(F.col("text_hash"), n_slots, scattered))
@@ -121,7 +114,7 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
     Spark splits a large shard over many tasks. Its files are sorted by slot, so a moved slot is cheap to read.
     """
     slot = _slot(F.xxhash64(_content()), len(slot_map.shard_of_slot), slot_map.scattered)
-    placed = docs.withColumns({"virtual_slot": slot, "shard": _constant(slot_map.shard_of_slot, "array<int>")[slot]})
+    placed = docs.withColumns({"virtual_slot": slot, "shard": _shard(slot, slot_map)})
     in_order = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot")
     in_order.write.partitionBy("shard").parquet(folder)
 
@@ -135,9 +128,14 @@ def _slot(text_hash: Column, n_slots: int, scattered: list[int]) -> Column:
     return F.pmod(hashed, F.lit(n_slots)).cast("int")
 
 
-def _per_slot(slotted: DataFrame, total: Column, n_slots: int) -> list[int]:
-    totals = dict(slotted.groupBy("virtual_slot").agg(total).collect())
-    return [totals.get(slot, 0) for slot in range(n_slots)]
+def _shard(slot: Column, slot_map: SlotMap) -> Column:
+    return _constant(slot_map.shard_of_slot, "array<int>")[slot]
+
+
+def _totals(rows: DataFrame, by: str, total: Column, n_values: int) -> list[int]:
+    """An aggregate for each slot or shard, 0 where it has no rows."""
+    totals = dict(rows.groupBy(by).agg(total).collect())
+    return [totals.get(value, 0) for value in range(n_values)]
 
 
 def _level(shard_of_slot: Sequence[int], slot_bytes: Sequence[int], n_shards: int, tolerance: float) -> list[int]:
