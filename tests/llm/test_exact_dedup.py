@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, documents, id_order, prose
-from trackfence.llm.exact_dedup import find_copies, sha256
+from tests.llm.corpus import ODD_ROWS, documents, id_order, largest_partition, prose
+from trackfence.llm.exact_dedup import drop_copies, find_copies, sha256
 
 
 def brute_force(rows):
@@ -39,5 +39,20 @@ def test_the_digest_is_that_of_the_text_without_white_space(spark):
     assert found == {1: hashlib.sha256("éb".encode()).hexdigest(), 2: hashlib.sha256().hexdigest()}
 
 
+def test_one_row_that_is_half_of_the_table_is_kept_once_without_being_gathered(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    found = find_copies(documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(3000)] + [(None, "x")] * 3000))
+    assert largest_partition(found) < 2000
+    assert found.where("kept AND doc_id IS NULL").count() == 1
+
+
+def test_dropping_copies_leaves_the_kept_rows_unchanged(spark):
+    docs = documents(spark, [*ODD_ROWS, (1, "a b"), (2, "a  b"), (3, "a \nb"), (None, "ab")])
+    left = drop_copies(docs)
+    gone = [(9001, None), (9002, ""), (None, None), (9004, "twice the very same row")]
+    assert left.dtypes == docs.dtypes
+    assert Counter(row[:2] for row in left.collect()) == Counter([*ODD_ROWS, (2, "a  b")]) - Counter(gone)
+
+
 def test_an_empty_table_has_no_copies(spark):
-    assert find_copies(documents(spark, [])).collect() == []
+    assert find_copies(documents(spark, [])).collect() == drop_copies(documents(spark, [])).collect() == []

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackfence.llm.support.documents import DOCUMENT, one_of_each_group
 from trackfence.llm.support.stages import spread_join, stage
 from trackfence.runtime.limits import broadcast_if_small
 
@@ -28,11 +29,28 @@ def find_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column], Col
     groups, whose winners are then combined. All three stages group by the full content, so texts that merely
     have the same digest are never merged.
     """
+    return _groups(docs, salts, digest).selectExpr(
+        "if(document.unnamed, NULL, document.id) AS doc_id",
+        "if(winner.unnamed, NULL, winner.id) AS keep_id",
+        "group_size",
+        "kept",
+        "digest",
+    )
+
+
+def drop_copies(docs: DataFrame, salts: int = 64) -> DataFrame:
+    """The rows, unchanged, that :func:`find_copies` keeps."""
+    copied = _groups(docs, salts, sha256).where("group_size > 1")
+    return one_of_each_group(docs, copied.selectExpr("document", "document = winner AS stays"))
+
+
+def _groups(docs: DataFrame, salts: int, digest: Callable[[Column], Column]) -> DataFrame:
+    """Each row's ``document`` name and ``digest``, if it is ``kept``, and its group's ``winner`` and ``group_size``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     content = text
     for character in WHITE_SPACE:
         content = F.replace(content, F.lit(character))
-    claim = F.struct((-F.length(text)).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id")
+    claim = F.struct((-F.length(text)).alias("shortness"), F.expr(DOCUMENT).alias("document"))
     rows = docs.select(claim.alias("claim"), content.alias("content")).withColumn("digest", digest(F.col("content")))
 
     # A task's rows all get the same salt, so the partial aggregation leaves one row per task and content.
@@ -53,12 +71,12 @@ def find_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column], Col
     groups = stage(winners.withColumn("content", if_ambiguous), collisions="int(collides)")
     ambiguous = groups.rows.where("collides").select("digest", "collides").distinct()
     members = rows.join(broadcast_if_small(ambiguous, groups.totals["collisions"]), "digest", "left")
-    members = stage(members.select("claim", "digest", if_ambiguous.alias("content")))
-    first_of_its_kind = F.row_number().over(Window.partitionBy("claim", "digest", "content").orderBy("claim")) == 1
-    return spread_join(members, groups.rows, ["digest", "content"]).select(
-        "claim.doc_id",
-        F.col("winner.doc_id").alias("keep_id"),
-        "group_size",
-        ((F.col("claim") == F.col("winner")) & first_of_its_kind).alias("kept"),
-        "digest",
+    serial = F.monotonically_increasing_id().alias("serial")
+    members = stage(members.select("claim", "digest", if_ambiguous.alias("content"), serial))
+
+    # Repeated rows differ only in their stored serial numbers. An aggregate picks one without gathering them.
+    key = ["digest", "content"]
+    firsts = members.rows.groupBy(*key).agg(F.expr("min(struct(claim, serial)).serial AS kept_serial"))
+    return spread_join(members, groups.rows.join(firsts.hint("merge"), key), key).selectExpr(
+        "claim.document", "winner.document AS winner", "group_size", "serial = kept_serial AS kept", "digest"
     )

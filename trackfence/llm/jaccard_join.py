@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfence.llm.support.copies import DistinctTexts, one_per_node
-from trackfence.llm.support.documents import DOCUMENT_TYPE, FINGERPRINT, named_texts, requested, unpack, with_findings
+from trackfence.llm.support.documents import DOCUMENT_TYPE, FINGERPRINT, named_texts, one_of_each_group, requested
 from trackfence.llm.support.linking import similar_groups
 from trackfence.llm.support.postings import shared_lists
 from trackfence.llm.support.ragged import distinct_shingles
@@ -91,13 +91,7 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: ShingleSimilarity = ShingleSimilarity()) -> DataFrame:
     """One unchanged row for each component of :func:`find_near_duplicates`: that with the smallest id."""
     grouped = _components(docs, similarity, None).where("group_size > 1")
-    fates = grouped.groupBy(F.col("place").alias("document"), F.expr("place = first AS stays")).count()
-    fates = stage(fates.where("NOT stays OR count > 1").drop("count"), repeated="int(stays)")
-    judged = with_findings(docs, fates)
-    kept = judged.where("stays IS NULL")
-    if fates.totals["repeated"]:
-        kept = kept.union(judged.where("stays").dropDuplicates(["document"]))
-    return unpack(kept)
+    return one_of_each_group(docs, grouped.selectExpr("place AS document", "place = first AS stays"))
 
 
 def _components(docs: DataFrame, similarity: ShingleSimilarity, boundary: int | None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfence.llm.support.stages import Stage
+from trackfence.llm.support.stages import Stage, stage
 from trackfence.runtime.limits import KEY_BYTES, broadcast_if_small
 
 TEXT = "make_valid_utf8(coalesce(CAST(text AS string), ''))"
@@ -41,6 +41,17 @@ def with_findings(docs: DataFrame, findings: Stage) -> DataFrame:
     return packed.join(_broadcast_if_small(findings), "document", "left")
 
 
+def one_of_each_group(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents, unchanged, that are in no group, and one row of each member ``document`` that ``stays``."""
+    fates = members.groupBy("document", "stays").count()
+    fates = stage(fates.where("NOT stays OR count > 1").drop("count"), repeated="int(stays)")
+    judged = with_findings(docs, fates)
+    kept = judged.where("stays IS NULL")
+    if fates.totals["repeated"]:
+        kept = kept.union(judged.where("stays").dropDuplicates(["document"]))
+    return unpack(kept)
+
+
 def unpack(packed: DataFrame, **results: str) -> DataFrame:
     """The ``original`` columns again, with each result's SQL expression added or put in its namesake's place."""
     row = F.col("original")
