@@ -13,7 +13,7 @@ from trackfence.model import LOCATION, MOVEMENT, Kind
 from trackfence.plans.updates import edit, set_aside
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.workspace import materialize_counting
-from trackfence.sources.store import StateStore, Update
+from trackfence.sources.store import StateStore
 
 REJECTED = "rejected_corrections"
 
@@ -56,7 +56,7 @@ def _correct(edits: DataFrame, store: StateStore, kind: Kind, column: str) -> Da
     unusable = received.where("NOT usable").selectExpr("*", "'unusable' AS reason")
     unmatched = received.where("usable").join(applied, "row_id", "left_anti").selectExpr("*", "'unmatched' AS reason")
     state.commit(
-        edit(state, kind.published, applied.drop("correction_id")) if n_applied else Update(),
+        *(edit(state, kind, applied.drop("correction_id")) if n_applied else []),
         set_aside(state, REJECTED, unusable.unionByName(unmatched).distinct(), ["correction_id"]),
     )
     log.info("%s: corrected %d rows; see %s for unusable and unmatched edits", kind.published, n_applied, REJECTED)

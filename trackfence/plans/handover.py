@@ -1,13 +1,15 @@
 """Hand only what each run changed to a map that is kept elsewhere.
 
-A sync, a takedown or a rebuild commits its changes with the state, to one handover table per kind. Each row has
-the number of its ``run``, an ``op``, and those columns of the published table that apply:
+Every job or stream that changes published rows commits those changes with the state, to one handover table per
+kind. Each row has the number of its ``run``, an ``op``, and those columns of the published table that apply:
 
     delete   a retracted key, which removes every published copy
+    erase    the row id of one removed row, whose key may still be shown by another
     insert   a whole new row
+    update   a whole edited row, which takes the place of that with its row id
     label    the row id, key and all three labels of an older movement that lacked one
 
-The occasional jobs that load, correct or repair rows leave no change set. Copy the tables again after those.
+Dropping a table is no change of rows. Drop it from the copy as well.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackfence.model import KINDS, LABEL_OF, MOVEMENT, Kind
-from trackfence.operators.publishing import delete_keys, update_rows
+from trackfence.operators.publishing import delete_keys, fill_labels, update_rows
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.parallel import in_parallel
 from trackfence.sources import schemas
@@ -23,6 +25,8 @@ from trackfence.sources.store import Snapshot, StateStore, Update
 
 LAST_RUN = "handover.last_run"
 
+_IS_WHOLE_ROW = "op IN ('insert', 'update')"
+
 
 def record(state: Snapshot, kind: Kind, op: str, rows: DataFrame) -> Update:
     """Add rows to the change set of the commit that follows ``state``. The columns that they lack are null."""
@@ -33,6 +37,11 @@ def record(state: Snapshot, kind: Kind, op: str, rows: DataFrame) -> Update:
     return Update(append={kind.handover: rows.selectExpr(f"{state.version + 1}L AS run", f"'{op}' AS op", *values)})
 
 
+def record_labels(state: Snapshot, unlabelled: DataFrame) -> Update:
+    """Add the labels that these published movements get to the change set."""
+    return record(state, MOVEMENT, "label", fill_labels(unlabelled).select("row_id", *MOVEMENT.key, *LABEL_OF.values()))
+
+
 def changes_after(state: Snapshot, kind: Kind, run: int) -> DataFrame:
     """The stored changes of all later runs. Each run has files of its own, so the earlier ones are skipped."""
     return state.get(kind.handover).where(f"run > {run}")
@@ -64,14 +73,15 @@ def require_in_step(copy: Snapshot, origin: Snapshot) -> None:
 def apply_changes(state: Snapshot, kind: Kind, changes: DataFrame, n_changes: int) -> Update:
     """Apply one run's changes to a published table. Applying them a second time leaves the same rows."""
     small = broadcast_if_small(changes, n_changes)
-    deleted, inserted, labelled = (small.where(f"op = '{op}'") for op in ("delete", "insert", "label"))
+    deleted, labelled = small.where("op = 'delete'"), small.where("op = 'label'")
+    superseded = small.where(f"op = 'erase' OR {_IS_WHOLE_ROW}")
 
     def revise(rows: DataFrame) -> DataFrame:
-        kept = delete_keys(rows, kind, deleted).join(inserted, "row_id", "left_anti")
+        kept = delete_keys(rows, kind, deleted).join(superseded, "row_id", "left_anti")
         return update_rows(kept, labelled.select("row_id", *LABEL_OF.values())) if kind is MOVEMENT else kept
 
     stored = state.located(kind.published)
     affected = stored.join(deleted, kind.key, "left_semi").unionByName(stored.join(small, "row_id", "left_semi"))
-    update, new = state.rewrite(kind.published, affected, revise), changes.where("op = 'insert'").drop("run", "op")
+    update, new = state.rewrite(kind.published, affected, revise), changes.where(_IS_WHOLE_ROW).drop("run", "op")
     update.append[kind.published] = update.append[kind.published].unionByName(new) if update.append else new
     return update

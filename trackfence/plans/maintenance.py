@@ -12,6 +12,7 @@ from trackfence.operators.geofence import Geofence
 from trackfence.operators.ledger import count_copies, tracked
 from trackfence.operators.publishing import LACKS_A_LABEL, fill_labels
 from trackfence.operators.rules import mark_opted_in, opted_in, showable
+from trackfence.plans.handover import record, record_labels
 from trackfence.plans.updates import delete, edit, report_with_sizes, upsert
 from trackfence.runtime.limits import broadcast_if_small
 from trackfence.runtime.parallel import in_parallel, side_by_side
@@ -23,7 +24,8 @@ def backfill_labels(store: StateStore) -> Snapshot:
     """Fill the null labels of the published movements."""
     state = store.snapshot()
     unlabelled = state.located(MOVEMENT.published).where(LACKS_A_LABEL)
-    return state.commit(state.rewrite(MOVEMENT.published, unlabelled, fill_labels))
+    filled = state.rewrite(MOVEMENT.published, unlabelled, fill_labels)
+    return state.commit(filled, record_labels(state, unlabelled)) if filled.retire else state
 
 
 def repair(store: StateStore) -> dict[Kind, DataFrame]:
@@ -44,13 +46,12 @@ def repair(store: StateStore) -> dict[Kind, DataFrame]:
             repairs.append(upsert(state, kind.ledger, wrong, keys.where("copies > 0 AND entries != 1")))
         if counts["repeated"]:
             repeated = broadcast_if_small(keys.where("copies > 1"), counts["repeated"])
-            repairs.append(
-                state.rewrite(
-                    kind.published,
-                    state.located(kind.published).join(repeated, kind.key).where("row_id != first_row_id"),
-                    lambda rows: rows.join(repeated, kind.key, "left").where("copies IS NULL OR row_id = first_row_id"),
-                )
-            )
+            surplus = state.located(kind.published).join(repeated, kind.key).where("row_id != first_row_id")
+            stays = "copies IS NULL OR row_id = first_row_id"
+            repairs += [
+                state.rewrite(kind.published, surplus, lambda rows: rows.join(repeated, kind.key, "left").where(stays)),
+                record(state, kind, "erase", surplus.select("row_id")),
+            ]
         report = keys.where("copies > 0").selectExpr(
             "first_row_id AS row_id", "copies - 1 AS copies_deleted", "entries = 0 AS newly_tracked"
         )
@@ -82,7 +83,7 @@ def refresh_locations(locations: DataFrame, geofence: Geofence, store: StateStor
     )
     if counts["rows"]:
         edits = broadcast_if_small(refreshed.select("row_id", *values), counts["rows"])
-        state.commit(edit(state, LOCATION.published, edits))
+        state.commit(*edit(state, LOCATION, edits))
     return refreshed
 
 
@@ -109,6 +110,7 @@ def withdraw_unlisted_projects(locations: DataFrame, projects: DataFrame, store:
         if rows_deleted:
             unlisted = state.located(kind.published).join(projects, "project_id", "left_anti")
             deletions.append(state.rewrite(kind.published, unlisted, lambda rows: opted_in(rows, projects)))
+            deletions.append(record(state, kind, "erase", unlisted.select("row_id")))
         if counts["rows"]:
             deletions.append(delete(state, kind.ledger, broadcast_if_small(keys, counts["rows"])))
         figures = {"n_projects": n_projects, "rows_deleted": rows_deleted, "keys_untracked": counts["rows"]}

@@ -10,13 +10,13 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from trackfence.model import KINDS, LABEL_OF, MOVEMENT, STATE_TABLES, Kind
+from trackfence.model import KINDS, MOVEMENT, STATE_TABLES, Kind
 from trackfence.operators.changes import Action, changed_keys, retractions
 from trackfence.operators.constraints import ConstraintError
 from trackfence.operators.geofence import Geofence
 from trackfence.operators.publishing import LACKS_A_LABEL, delete_keys, fill_labels, ready_to_publish
 from trackfence.operators.rules import unfenced_projects
-from trackfence.plans.handover import record
+from trackfence.plans.handover import record, record_labels
 from trackfence.plans.setup import create_tables
 from trackfence.plans.updates import delete, publish, report_with_sizes
 from trackfence.runtime.limits import broadcast_if_small
@@ -227,16 +227,14 @@ def _revise_published_rows(state: Snapshot, kind: Kind, retracted: DataFrame) ->
     affected = unlabelled.unionByName(published.join(retracted, kind.key, "left_semi"))
     return [
         state.rewrite(kind.published, affected, lambda rows: fill_labels(delete_keys(rows, kind, retracted))),
-        record(state, kind, "label", fill_labels(unlabelled).select("row_id", *kind.key, *LABEL_OF.values())),
+        record_labels(state, unlabelled),
     ]
 
 
 def _add_rows(changes: ChangeSet, state: Snapshot) -> list[Update]:
     if not changes.sizes[Action.ADD]:
         return []
-    kind = changes.kind
-    addition = publish(state, kind, ready_to_publish(changes.rows(Action.ADD), kind))
-    return [addition, record(state, kind, "insert", addition.append[kind.published])]
+    return [publish(state, changes.kind, ready_to_publish(changes.rows(Action.ADD), changes.kind))]
 
 
 def _quarantine(changes: ChangeSet, state: Snapshot) -> Update:

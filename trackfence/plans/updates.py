@@ -1,4 +1,4 @@
-"""The updates from which jobs make a commit. Each moves a published table and its ledger together."""
+"""The updates from which jobs make a commit, in which published tables, ledgers and change sets move together."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from trackfence.model import Kind
 from trackfence.operators.publishing import update_rows
 from trackfence.operators.row_ids import number_rows
+from trackfence.plans.handover import record
 from trackfence.sources import schemas
 from trackfence.sources.store import Snapshot, Update
 from trackfence.sources.tables import empty_table
@@ -27,12 +28,13 @@ def with_new_row_ids(state: Snapshot, kind: Kind, rows: DataFrame) -> tuple[Data
 
 
 def publish(state: Snapshot, kind: Kind, rows: DataFrame) -> Update:
-    """Append rows in the published layout under new row ids, and track their keys.
+    """Append rows in the published layout under new row ids, track their keys, and hand them over.
 
     The keys must be distinct and untracked. No stored row is read or rewritten.
     """
     numbered, update = with_new_row_ids(state, kind, rows)
-    return Update(append={kind.published: numbered, kind.ledger: numbered}, counters=update.counters)
+    handed_over = record(state, kind, "insert", numbered).append
+    return Update(append={kind.published: numbered, kind.ledger: numbered, **handed_over}, counters=update.counters)
 
 
 def delete(state: Snapshot, table: str, keys: DataFrame) -> Update:
@@ -41,10 +43,13 @@ def delete(state: Snapshot, table: str, keys: DataFrame) -> Update:
     return state.rewrite(table, affected, lambda rows: rows.join(keys, keys.columns, "left_anti"))
 
 
-def edit(state: Snapshot, table: str, edits: DataFrame) -> Update:
-    """Overwrite the columns of ``edits`` by ``row_id``. Only the files of those rows are rewritten."""
-    affected = state.located(table).join(edits, "row_id", "left_semi")
-    return state.rewrite(table, affected, lambda rows: update_rows(rows, edits))
+def edit(state: Snapshot, kind: Kind, edits: DataFrame) -> list[Update]:
+    """Overwrite the columns of ``edits`` by ``row_id``, and hand those rows over. Only their files are rewritten."""
+    affected = state.located(kind.published).join(edits, "row_id", "left_semi")
+    return [
+        state.rewrite(kind.published, affected, lambda rows: update_rows(rows, edits)),
+        record(state, kind, "update", update_rows(affected, edits)),
+    ]
 
 
 def upsert(state: Snapshot, table: str, keys: DataFrame, rows: DataFrame) -> Update:
