@@ -40,11 +40,13 @@ def alert_on_crossings(
     per-animal stream state can be of any length. A batch reads back only the slices that its fixes
     fall into. A small table of each month's first and last fix supplies the neighbours beyond those.
     """
-    return start_stream(CROSSING_ALERTS, sided_fixes(arrivals, geofence), store, _revise_alerts, every)
+    return start_stream(
+        CROSSING_ALERTS, arrivals, store, lambda state, batch: _revise_alerts(state, batch, geofence), every
+    )
 
 
-def _revise_alerts(state: Snapshot, batch: DataFrame) -> list[Update]:
-    arrived, counts = materialize_counting(batch.selectExpr("*", f"{_SLICE} AS slice"))
+def _revise_alerts(state: Snapshot, batch: DataFrame, geofence: Geofence) -> list[Update]:
+    arrived, counts = materialize_counting(sided_fixes(batch, geofence).selectExpr("*", f"{_SLICE} AS slice"))
     if not counts["rows"]:
         return []
     months = broadcast_if_small(arrived.select(*_MONTH_OF_ANIMAL).distinct(), counts["rows"])

@@ -30,20 +30,21 @@ def publish_arrivals(
     """Append the arriving rows that a sync would add. Retraction is left to the sync.
 
     The ledger is the only state, so a row is recognised however long after its first delivery it comes
-    again.
+    again. Each batch is tested like a table, so a dominant project is salted if the boundaries can't be broadcast.
     """
     storable = RULES[kind].storable
 
     def plan(state: Snapshot, batch: DataFrame) -> list[Update]:
+        shown = showable(opted_in(batch, projects), kind, geofence)
         new, counts = materialize_counting(
-            _untracked_once(batch, kind, state[kind.ledger]), add=storable, refuse=f"NOT {storable}"
+            _untracked_once(shown, kind, state[kind.ledger]), add=storable, refuse=f"NOT {storable}"
         )
         return [
             publish(state, kind, ready_to_publish(new.where(storable), kind)) if counts["add"] else Update(),
             set_aside(state, QUARANTINE, new.where(f"NOT {storable}"), kind.key) if counts["refuse"] else Update(),
         ]
 
-    return start_stream(kind.published, showable(opted_in(arrivals, projects), kind, geofence), store, plan, every)
+    return start_stream(kind.published, arrivals, store, plan, every)
 
 
 def _untracked_once(batch: DataFrame, kind: Kind, ledger: DataFrame) -> DataFrame:
