@@ -14,7 +14,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from trackfence.llm.queries import read_table, toxicity_scores
 from trackfence.llm.string_kernel import Landmarks, SubsequenceKernel
-from trackfence.llm.toxicity import Training, score_toxicity, train_toxicity_model
+from trackfence.llm.toxicity import ToxicityModel, Training, score_toxicity, train_toxicity_model
 
 INSULTS = ["snarglewit", "dunderchump", "fizzbucket"]
 WORDS = ["banana", "bandana", "ananas", "cabaña", "ban", "a", "nabanabanab"]
@@ -68,6 +68,14 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert [(toxic, score) for toxic, score in scores(spark, model, rows) if (score >= 0.3) != toxic] == []
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    rows = [(1, text_with(random.Random(20), INSULTS[0])), *ODD_ROWS]
+    untrained = train_toxicity_model(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
+    for name, saved in {"trained": model, "untrained": untrained}.items():
+        saved.save(spark, f"{tmp_path}/{name}")
+        assert scores(spark, ToxicityModel.load(spark, f"{tmp_path}/{name}"), rows) == scores(spark, saved, rows)
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     long = (prose(random.Random(19), 1000) + " ") * 300
     found = dict(scores(spark, model, [(0, long), (1, long + "fizzbucket")]))

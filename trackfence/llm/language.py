@@ -9,6 +9,7 @@ A run of over a kilobyte, which no language has, is read as several words.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfence.llm.support.documents import TEXT, unpack
@@ -48,6 +49,7 @@ UNSEEN_SHARE = 0.0001
 
 _WORD_CHUNK_BYTES = 2 * CHUNK_BYTES
 _LATTICE_CELLS = 256 * 1024
+_MODEL_SCHEMA = "lang string, log_prior double, log_probabilities array<double>, vocabulary string"
 
 
 class PieceVocabulary:
@@ -69,6 +71,10 @@ class PieceVocabulary:
     def __len__(self) -> int:
         return len(self.pieces)
 
+    def digest(self) -> str:
+        """Equal for vocabularies that have the same pieces."""
+        return hashlib.sha256(b" ".join(map(base64.b64encode, self.pieces.to_pylist()))).hexdigest()
+
     def occurrences(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and number of each piece in ``data`` that ends within the limit of its first byte."""
         start, node, length, found = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
@@ -131,6 +137,26 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new Parquet folder, one row per language. Of the vocabulary, only a digest is stored."""
+        stored = {
+            "lang": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_probabilities": pa.array(list(self.log_probabilities.T), pa.list_(pa.float64())),
+            "vocabulary": pa.repeat(self.vocabulary.digest(), len(self.languages)),
+        }
+        spark.createDataFrame(pa.table(stored)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, vocabulary: PieceVocabulary) -> LanguageModel:
+        """A saved model. It is an error if that was trained on another vocabulary."""
+        stored = spark.read.schema(_MODEL_SCHEMA).parquet(folder).toArrow().sort_by("lang")
+        if set(stored["vocabulary"].to_pylist()) - {vocabulary.digest()}:
+            raise ValueError(f"{folder} holds no language model over this vocabulary")
+        by_language = pc.list_flatten(stored["log_probabilities"]).to_numpy().reshape(len(stored), len(vocabulary))
+        languages, log_priors = stored["lang"].to_pylist(), stored["log_prior"].to_numpy()
+        return cls(vocabulary, character_classes(), languages, log_priors, by_language.T.copy())
+
     def word_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log probability of each word in each language, summed over its segmentations."""
         likelihoods = np.empty((len(words), len(self.languages)))

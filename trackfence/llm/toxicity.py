@@ -10,12 +10,12 @@ joined, so that a word is recognised with dots or blanks between its letters too
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfence.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -50,6 +50,10 @@ STEM_LENGTHS = (4, 5, 6, 7, 8, 64)
 BLAME_SHARE = 0.92
 
 _RANKED = "sentence string, word string, value double"
+_MODEL_SCHEMA = (
+    "kernel struct<length: int, max_gaps: int, decay: double>, landmarks array<string>,"
+    " coefficients array<double>, bias double, calibration array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -145,6 +149,28 @@ class ToxicityModel:
     machine: SentenceMachine
     calibration: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write all that scoring needs to a new Parquet folder."""
+        landmarks = self.machine.landmarks
+        stored = {
+            "kernel": asdict(landmarks.kernel),
+            "landmarks": landmarks.words,
+            "coefficients": self.machine.coefficients.tolist(),
+            "bias": self.machine.bias,
+            "calibration": self.calibration.tolist(),
+        }
+        spark.createDataFrame(pa.Table.from_pylist([stored]), _MODEL_SCHEMA).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """A saved model, which gives the same scores as before."""
+        stored = spark.read.schema(_MODEL_SCHEMA).parquet(folder).first()
+        if stored is None or stored.kernel is None:
+            raise ValueError(f"{folder} holds no toxicity model")
+        landmarks = Landmarks(SubsequenceKernel(**stored.kernel.asDict()), stored.landmarks)
+        machine = SentenceMachine(character_classes(), landmarks, np.array(stored.coefficients), stored.bias)
+        return cls(machine, np.array(stored.calibration))
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents with a ``score`` from 0 to 1, from every sentence of their text and nothing else.
