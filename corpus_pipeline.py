@@ -15,6 +15,7 @@ from trackfence.llm.jaccard_join import drop_near_duplicates
 from trackfence.llm.language import PieceVocabulary, keep_identified, train_language_model
 from trackfence.llm.line_dedup import deduplicate_lines
 from trackfence.llm.queries import read_table, sequence_layout
+from trackfence.llm.stage_results import StageResults
 from trackfence.runtime.workspace import new_folder
 
 
@@ -58,12 +59,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the last one's result.
 
-    Each result is written as Parquet to ``<output>/<stage>`` and read from there. ``output`` must not hold these
-    yet, and is by default a new folder in the cluster's shared one.
+    Each result is written as Parquet below ``output`` and read from there. That is by default a new folder in the
+    cluster's shared one. A run that is started again with the same ``output`` goes on after its last complete stage.
     """
-    output = output or new_folder(spark, "corpus")
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    results = StageResults(spark, output or new_folder(spark, "corpus"), inputs)
     docs = read_table(spark, sf_dir)
     for name, apply in STAGES:
-        apply(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        if name not in results:
+            results.write(name, apply(spark, docs, sf_dir))
+        docs = results.read(name)
     return docs
