@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -39,3 +42,26 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == ([[], [], [], []], [])
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    for table in ("documents", "benchmark"):
+        documents(spark, ODD_ROWS).write.parquet(f"{tmp_path}/{table}.parquet")
+    started = []
+
+    def run_with(second_condition):
+        def keeping(condition):
+            return lambda spark, docs, folder: started.append(condition) or docs.where(condition)
+
+        stages = [("first", keeping("doc_id > 0")), ("second", keeping(second_condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+
+    with pytest.raises(PySparkException):
+        run_with("raise_error(text)")
+    assert run_with("doc_id = 9004").count() == run_with("false").count() == 2
+    assert started == ["doc_id > 0", "raise_error(text)", "doc_id = 9004"]
+
+    documents(spark, ODD_ROWS).write.mode("append").parquet(f"{tmp_path}/benchmark.parquet")
+    with pytest.raises(ValueError, match="other input"):
+        run_with("true")
