@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import itertools
 import random
+import subprocess
+import sys
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 Document = tuple[int | None, str | None]
@@ -48,6 +51,12 @@ def largest_partition(rows: DataFrame) -> int:
     return max(Counter(row[-1] for row in rows.selectExpr("*", "spark_partition_id()").collect()).values())
 
 
+def travels_without_the_package(value: object) -> bool:
+    """Whether a process that cannot import the library can still receive the value as part of a task."""
+    receive = "import pickle, sys; sys.modules['trackfence'] = None; pickle.load(sys.stdin.buffer)"
+    return subprocess.run([sys.executable, "-c", receive], input=cloudpickle.dumps(value), timeout=60).returncode == 0
+
+
 def words(rng: random.Random, n: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:
     return ["".join(rng.choices(syllables, k=rng.randint(2, 4))) for _ in range(n)]
 

@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose, travels_without_the_package
 from trackfence.llm.language import (
-    LanguageModel,
     Lattice,
     PieceVocabulary,
     identify_languages,
     keep_identified,
+    load_language_model,
     train_language_model,
 )
 from trackfence.llm.queries import document_languages, read_table
@@ -64,16 +64,20 @@ def test_each_language_with_letters_gets_a_distribution(model):
 
 def test_a_saved_model_is_loaded_exactly_and_only_with_its_vocabulary(spark, model, vocabulary, tmp_path):
     model.save(spark, f"{tmp_path}/model")
-    loaded = LanguageModel.load(spark, f"{tmp_path}/model", vocabulary)
+    loaded = load_language_model(spark, f"{tmp_path}/model", vocabulary)
     assert loaded.languages == model.languages and np.array_equal(loaded.log_priors, model.log_priors)
     assert np.array_equal(loaded.log_probabilities, model.log_probabilities)
     with pytest.raises(ValueError, match="vocabulary"):
-        LanguageModel.load(spark, f"{tmp_path}/model", PieceVocabulary("byte_bpe_50k.tiktoken"))
+        load_language_model(spark, f"{tmp_path}/model", PieceVocabulary("byte_bpe_50k.tiktoken"))
+
+
+def test_executors_need_no_copy_of_the_package_to_use_the_model(model):
+    assert travels_without_the_package(model)
 
 
 def test_a_model_without_languages_can_be_saved(spark, vocabulary, tmp_path):
     train_language_model(documents(spark, [], lang=[]), vocabulary).save(spark, f"{tmp_path}/model")
-    assert LanguageModel.load(spark, f"{tmp_path}/model", vocabulary).languages == []
+    assert load_language_model(spark, f"{tmp_path}/model", vocabulary).languages == []
 
 
 def test_the_whole_text_decides_and_not_its_beginning(spark, model):

@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose, travels_without_the_package
 from trackfence.llm.queries import read_table, toxicity_scores
 from trackfence.llm.string_kernel import Landmarks, SubsequenceKernel
-from trackfence.llm.toxicity import ToxicityModel, Training, score_toxicity, train_toxicity_model
+from trackfence.llm.toxicity import Training, load_toxicity_model, score_toxicity, train_toxicity_model
 
 INSULTS = ["snarglewit", "dunderchump", "fizzbucket"]
 WORDS = ["banana", "bandana", "ananas", "cabaña", "ban", "a", "nabanabanab"]
@@ -73,7 +73,11 @@ def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     untrained = train_toxicity_model(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     for name, saved in {"trained": model, "untrained": untrained}.items():
         saved.save(spark, f"{tmp_path}/{name}")
-        assert scores(spark, ToxicityModel.load(spark, f"{tmp_path}/{name}"), rows) == scores(spark, saved, rows)
+        assert scores(spark, load_toxicity_model(spark, f"{tmp_path}/{name}"), rows) == scores(spark, saved, rows)
+
+
+def test_executors_need_no_copy_of_the_package_to_use_the_model(model):
+    assert travels_without_the_package(model)
 
 
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from trackfence.llm.decontamination import drop_contaminated
 from trackfence.llm.exact_dedup import drop_copies
 from trackfence.llm.jaccard_join import ShingleSimilarity, drop_near_duplicates
-from trackfence.llm.language import LanguageModel, PieceVocabulary, identify_languages, train_language_model
+from trackfence.llm.language import PieceVocabulary, identify_languages, load_language_model, train_language_model
 from trackfence.llm.line_dedup import deduplicate_lines
 from trackfence.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from trackfence.llm.passage_dedup import deduplicate_passages
 from trackfence.llm.queries import END_OF_DOCUMENT, N_SHARDS, SEQUENCE_TOKENS
 from trackfence.llm.sharding import Records, SlotMap, write_shards
 from trackfence.llm.tokens import count_tokens, load_encoder
-from trackfence.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from trackfence.llm.toxicity import load_toxicity_model, score_toxicity, train_toxicity_model
 from trackfence.runtime.session import build_session
 
 OPTIONS = {
@@ -57,7 +57,7 @@ def _train_language(docs: DataFrame, options: argparse.Namespace) -> None:
 @command("language", "--model")
 def _language(docs: DataFrame, options: argparse.Namespace) -> None:
     """Add each document's language and its probability."""
-    model = LanguageModel.load(docs.sparkSession, options.model, PieceVocabulary())
+    model = load_language_model(docs.sparkSession, options.model, PieceVocabulary())
     identify_languages(docs, model).write.parquet(options.output)
 
 
@@ -70,7 +70,7 @@ def _train_toxicity(docs: DataFrame, options: argparse.Namespace) -> None:
 @command("toxicity", "--model")
 def _toxicity(docs: DataFrame, options: argparse.Namespace) -> None:
     """Add each document's toxicity score."""
-    score_toxicity(docs, ToxicityModel.load(docs.sparkSession, options.model)).write.parquet(options.output)
+    score_toxicity(docs, load_toxicity_model(docs.sparkSession, options.model)).write.parquet(options.output)
 
 
 @command("drop-copies")

@@ -147,16 +147,6 @@ class LanguageModel:
         }
         spark.createDataFrame(pa.table(stored)).write.parquet(folder)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, vocabulary: PieceVocabulary) -> LanguageModel:
-        """A saved model. It is an error if that was trained on another vocabulary."""
-        stored = spark.read.schema(_MODEL_SCHEMA).parquet(folder).toArrow().sort_by("lang")
-        if set(stored["vocabulary"].to_pylist()) - {vocabulary.digest()}:
-            raise ValueError(f"{folder} holds no language model over this vocabulary")
-        by_language = pc.list_flatten(stored["log_probabilities"]).to_numpy().reshape(len(stored), len(vocabulary))
-        languages, log_priors = stored["lang"].to_pylist(), stored["log_prior"].to_numpy()
-        return cls(vocabulary, character_classes(), languages, log_priors, by_language.T.copy())
-
     def word_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log probability of each word in each language, summed over its segmentations."""
         likelihoods = np.empty((len(words), len(self.languages)))
@@ -204,6 +194,16 @@ def train_language_model(docs: DataFrame, vocabulary: PieceVocabulary, em_steps:
     return LanguageModel(vocabulary, classes, languages, np.log(sizes / sizes.sum()), log_probabilities)
 
 
+def load_language_model(spark: SparkSession, folder: str, vocabulary: PieceVocabulary) -> LanguageModel:
+    """A saved model. It is an error if that was trained on another vocabulary."""
+    stored = spark.read.schema(_MODEL_SCHEMA).parquet(folder).toArrow().sort_by("lang")
+    if set(stored["vocabulary"].to_pylist()) - {vocabulary.digest()}:
+        raise ValueError(f"{folder} holds no language model over this vocabulary")
+    by_language = pc.list_flatten(stored["log_probabilities"]).to_numpy().reshape(len(stored), len(vocabulary))
+    languages, log_priors = stored["lang"].to_pylist(), stored["log_prior"].to_numpy()
+    return LanguageModel(vocabulary, character_classes(), languages, log_priors, by_language.T.copy())
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents with ``lang_pred`` and its probability ``score``, from their whole text and nothing else.
 

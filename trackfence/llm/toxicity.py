@@ -161,15 +161,15 @@ class ToxicityModel:
         }
         spark.createDataFrame(pa.Table.from_pylist([stored]), _MODEL_SCHEMA).write.parquet(folder)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
-        """A saved model, which gives the same scores as before."""
-        stored = spark.read.schema(_MODEL_SCHEMA).parquet(folder).first()
-        if stored is None or stored.kernel is None:
-            raise ValueError(f"{folder} holds no toxicity model")
-        landmarks = Landmarks(SubsequenceKernel(**stored.kernel.asDict()), stored.landmarks)
-        machine = SentenceMachine(character_classes(), landmarks, np.array(stored.coefficients), stored.bias)
-        return cls(machine, np.array(stored.calibration))
+
+def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A saved model, which gives the same scores as before."""
+    stored = spark.read.schema(_MODEL_SCHEMA).parquet(folder).first()
+    if stored is None or stored.kernel is None:
+        raise ValueError(f"{folder} holds no toxicity model")
+    landmarks = Landmarks(SubsequenceKernel(**stored.kernel.asDict()), stored.landmarks)
+    machine = SentenceMachine(character_classes(), landmarks, np.array(stored.coefficients), stored.bias)
+    return ToxicityModel(machine, np.array(stored.calibration))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
