@@ -21,7 +21,7 @@ from trackfence.model import LOCATION, MOVEMENT
 from trackfence.operators import proximity
 from trackfence.operators.geofence import Geofence
 from trackfence.queries import maps
-from trackfence.runtime.limits import TASK_ROWS
+from trackfence.runtime.limits import BROADCAST_BYTES, TASK_ROWS
 
 whole_or_split = pytest.mark.parametrize("task_rows", [10_000, 60], ids=["whole", "split"])
 
@@ -303,6 +303,38 @@ def test_encounters_at_the_very_limits_of_time_and_distance(spark):
     ]
 
 
+@pytest.fixture
+def loners_and_a_chain(spark):
+    """Two animals that always keep apart, and three that stand in a row once, 150 metres from the next."""
+    loners = [fix(i, (i % 2, 1), i // 2, animal=f"loner {i % 2}") for i in range(1000)]
+    chain = [fix(-1 - i, (0, np.degrees((i - 1) * 150 / globe.RADIUS_M)), 0, animal="abc"[i]) for i in range(3)]
+    return frame(spark, "locations", loners + chain)
+
+
+@pytest.fixture
+def rows_put_into_lots(configure, monkeypatch) -> list[int]:
+    """How many rows each reduction to lots is given, while nothing may be broadcast."""
+    configure(BROADCAST_BYTES, 0)
+    sizes, extents = [], proximity._extents
+    monkeypatch.setattr(proximity, "_extents", lambda rows, *by: sizes.append(rows.count()) or extents(rows, *by))
+    return sizes
+
+
+def test_encounters_drop_lone_fixes_before_copying_any_to_other_cells(loners_and_a_chain, rows_put_into_lots):
+    met = encounters(loners_and_a_chain)
+    assert values(met, "animal_a", "animal_b", "n_meetings") == [("a", "b", 1), ("b", "c", 1)]
+    assert rows_put_into_lots == [3]
+
+
+def test_the_fixes_of_one_crowded_cell_are_picked_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    crowd = [fix(i, xy, 0, animal=str(i % 2)) for i, xy in enumerate(scatter(19, (5, 5), 8000, 0.01))]
+    kept = proximity._in_company(proximity._place(frame(spark, "locations", crowd).repartition(8), 200, 600))
+    sizes = values(kept.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(sizes) == 8000 and max(sizes) < 3000
+
+
 def test_a_wild_point_beside_a_curved_track_costs_the_hull_only_linear_work():
     class Counted(np.ndarray):
         n_read = 0

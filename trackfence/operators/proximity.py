@@ -3,7 +3,7 @@
 Positions are metres from the centre of the earth, so cells have no seam at the 180th meridian or the
 poles. No pair is lost, yet a crowd is not compared fix by fix:
 
-1. Only the cells of space and time that two or more animals can reach are looked at.
+1. Only the fixes in a cell of space and time that another animal can reach are looked at.
 2. An animal's fixes in one much smaller box are reduced to a *lot*: a count and an extent.
 3. Lots of different animals are matched by an equi-join on the cell, and dropped if out of reach.
    A crowded cell is joined in tiles of bounded size, which go to different tasks.
@@ -41,7 +41,7 @@ def meetings(fixes: DataFrame, max_metres: float, max_seconds: int) -> DataFrame
 
     A meeting is a pair of fixes within both limits, which must be positive. Its time is the earlier one's.
     """
-    placed = _place(fixes, max_metres, max_seconds)
+    placed = _in_company(_place(fixes, max_metres, max_seconds))
     met, straddling = _match_lots(placed, max_metres, max_seconds)
     if straddling is not None:
         met = met.union(_sum_up(_open_lots(straddling, placed).where(_within("high", "low", max_metres, max_seconds))))
@@ -54,7 +54,7 @@ def meetings(fixes: DataFrame, max_metres: float, max_seconds: int) -> DataFrame
 
 def contacts(fixes: DataFrame, max_metres: float, max_seconds: int) -> DataFrame:
     """The pairs ``a``, ``b`` of :func:`meetings`. No lots are opened for two animals that are known to have met."""
-    placed = _place(fixes, max_metres, max_seconds)
+    placed = _in_company(_place(fixes, max_metres, max_seconds))
     met, straddling = _match_lots(placed, max_metres, max_seconds)
     if straddling is not None:
         known = met.selectExpr("a AS animal_a", "b AS animal_b")
@@ -113,26 +113,42 @@ def _extents(placed: DataFrame, *group: str) -> DataFrame:
     return placed.groupBy(*group).agg(F.expr(extent))
 
 
-def _neighbouring_lots(placed: DataFrame) -> DataFrame:
-    """Pair each lot ``a`` with the lots ``b`` of later animals in all the cells that it can reach."""
+def _cell(axis: str, shift: int = 0) -> str:
+    return f"floor((lot.{axis} + {shift}) / {LOTS_PER_CELL})"
+
 
-    def cell(axis: str, shift: int = 0) -> str:
-        return f"floor((lot.{axis} + {shift}) / {LOTS_PER_CELL})"
+def _home_cell() -> str:
+    return f"xxhash64({', '.join(map(_cell, _AXES))})"
 
+
+def _visits(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``cell`` that its ``lot`` can reach. It is ``at_home`` in the one that it lies in."""
+    visits = rows
     for axis in _AXES:
-        reached = f"sequence({cell(axis, -LOTS_PER_REACH)}, {cell(axis, LOTS_PER_REACH)})"
-        placed = placed.selectExpr("*", f"explode({reached}) AS cell_{axis}")
-    visits = placed.selectExpr("lot", *_AXES, f"xxhash64({', '.join(f'cell_{axis}' for axis in _AXES)}) AS cell")
-    at_home = f"cell = xxhash64({', '.join(map(cell, _AXES))})"
+        reached = f"sequence({_cell(axis, -LOTS_PER_REACH)}, {_cell(axis, LOTS_PER_REACH)})"
+        visits = visits.selectExpr("*", f"explode({reached}) AS cell_{axis}")
+    cell = f"xxhash64({', '.join(f'cell_{axis}' for axis in _AXES)}) AS cell"
+    return visits.selectExpr(*rows.columns, cell).selectExpr("*", f"cell = {_home_cell()} AS at_home")
+
+
+def _in_company(placed: DataFrame) -> DataFrame:
+    """The fixes whose own cell another animal can reach, which is true of both fixes of any meeting.
 
+    Only hashes are sent to the cells next door. The fixes themselves are shuffled once, however many there are.
+    """
     several_animals = "min(xxhash64(lot.animal)) != max(xxhash64(lot.animal))"
-    cells = visits.groupBy("cell").agg(F.expr(f"{several_animals} AS is_shared"))
-    shared, counts = materialize_counting(cells.where("is_shared").select("cell"))
-    # Catalyst moves a broadcast join ahead of the aggregation, and leaves a shuffled one behind it.
-    lots = _extents(visits, "cell", "lot").join(broadcast_if_small(shared, counts["rows"]), "cell", "left_semi")
-    lots = materialize(lots)
+    cells = _visits(placed).groupBy("cell").agg(F.expr(f"{several_animals} AND any(at_home) AS is_shared"))
+    # Spark splits a crowded cell over several tasks only if the other side is stored, not an aggregation.
+    shared = materialize(cells.where("is_shared").select("cell"))
+    return materialize(placed.join(shared.hint("merge"), F.expr(f"cell = {_home_cell()}"), "left_semi"))
+
+
+def _neighbouring_lots(placed: DataFrame) -> DataFrame:
+    """Pair each lot ``a`` with the lots ``b`` of later animals in all the cells that it can reach."""
+    lots = _visits(materialize(_extents(placed, "lot")))
     n_shares = lots.groupBy("cell").agg(F.expr(f"ceil(count(*) / {LOTS_PER_TILE}) AS n_shares"))
-    lots = join_per_key(lots, n_shares, ["cell"])
+    crowded, counts = materialize_counting(n_shares.where("n_shares > 1"))
+    lots = lots.join(broadcast_if_small(crowded, counts["rows"]), "cell", "left").fillna(1, ["n_shares"])
 
     def side(rows: DataFrame, name: str, other: str) -> DataFrame:
         shares = f"pmod(xxhash64(lot), n_shares) AS share_{name}", f"explode(sequence(0, n_shares - 1)) share_{other}"
@@ -140,7 +156,7 @@ def _neighbouring_lots(placed: DataFrame) -> DataFrame:
         return rows.selectExpr("cell", *shares, f"extent AS {name}").repartition(n_tasks, *tile)
 
     tile, n_tasks = ["cell", "share_a", "share_b"], shuffle_partitions(placed.sparkSession)
-    guests, hosts = side(lots, "a", "b"), side(lots.where(at_home), "b", "a")
+    guests, hosts = side(lots, "a", "b"), side(lots.where("at_home"), "b", "a")
     return guests.join(hosts.hint("merge"), tile).where("a.lot.animal < b.lot.animal").select("a", "b")
 
 
