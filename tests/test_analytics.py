@@ -13,7 +13,7 @@ from tests.support.tables import at, boundary, fix, frame, movement, published,
 from trackfence.analytics import grids, hulls, previews, simplify, travel
 from trackfence.analytics.centres import range_centres
 from trackfence.analytics.contours import kernel_contours
-from trackfence.analytics.encounters import encounters
+from trackfence.analytics.encounters import contact_groups, encounters
 from trackfence.analytics.hulls import convex_ranges
 from trackfence.analytics.simplify import simplify_tracks
 from trackfence.analytics.speed_classes import speed_classes
@@ -326,6 +326,18 @@ def test_encounters_drop_lone_fixes_before_copying_any_to_other_cells(loners_and
     assert rows_put_into_lots == [3]
 
 
+def test_contact_groups_drop_lone_fixes_early_but_keep_their_animals(loners_and_a_chain, rows_put_into_lots):
+    groups = contact_groups(loners_and_a_chain)
+    assert values(groups, "animal_id", "group_animal_id", "group_size", "n_contacts") == [
+        ("a", "a", 3, 1),
+        ("b", "a", 3, 2),
+        ("c", "a", 3, 1),
+        ("loner 0", "loner 0", 1, 0),
+        ("loner 1", "loner 1", 1, 0),
+    ]
+    assert rows_put_into_lots == [3]
+
+
 def test_the_fixes_of_one_crowded_cell_are_picked_by_several_tasks(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
