@@ -14,6 +14,7 @@ from trackfence.plans import handover
 from trackfence.plans.drill import stop_sync_halfway
 from trackfence.plans.setup import copy_tables, create_tables
 from trackfence.plans.sync import QUARANTINE, SyncCounts, rebuild, run_sync, take_down
+from trackfence.runtime.limits import BROADCAST_BYTES, KEY_BYTES
 from trackfence.sources.schemas import SchemaError
 from trackfence.sources.store import MissingTableError, StateStore, Update
 
@@ -67,6 +68,29 @@ def test_a_fix_that_is_hidden_and_shown_again_gets_an_id_that_was_never_used(spa
         assert values(store.snapshot()[LOCATION.ledger], "fix_id") == [fix_id for _, fix_id in expected]
 
 
+def test_many_retracted_keys_are_broadcast_only_to_rewrite_the_two_tables(spark, store, park, configure, monkeypatch):
+    steps = [movement(hour) for hour in range(30)]
+    start_from(spark, store, published_movements=published([*steps, steps[-1]]), movement_ledger=steps)
+    configure(BROADCAST_BYTES, 100 * KEY_BYTES)
+    joined, join = [], type(park).join
+
+    def noting(rows, other, on=None, how=None):
+        if on == MOVEMENT.key:
+            joined.append(other._jdf.queryExecution().analyzed().toString())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(park), "join", noting)
+    result = run_sync(source_of(spark, movements=steps[:10]), store, park, [MOVEMENT])
+
+    assert result.counts == {MOVEMENT: SyncCounts(20, 21, 0, 0)}
+    assert values(result.state[MOVEMENT.published], "row_id", "speed_t") == [(i + 1, "0.5") for i in range(10)]
+    assert values(result.state[MOVEMENT.ledger], "start_date") == [at(hour) for hour in range(10)]
+    assert values(result.state[MOVEMENT.handover], "start_date", "op", "speed_t") == [
+        (at(hour), "label", "0.5") if hour < 10 else (at(hour), "delete", None) for hour in range(30)
+    ]
+    assert sum("strategy=broadcast" in plan for plan in joined) == 2
+
+
 def test_a_late_fix_is_appended_without_rewriting_and_an_edited_one_stays_stale(spark, store, park):
     start_from(spark, store, published_locations=published([fix(1)]), location_ledger=[fix(1)])
     before = store.snapshot().paths(LOCATION.published)

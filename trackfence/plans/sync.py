@@ -10,7 +10,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from trackfence.model import KINDS, MOVEMENT, STATE_TABLES, Kind
+from trackfence.model import KINDS, LABEL_OF, MEASURES, MOVEMENT, STATE_TABLES, Kind
 from trackfence.operators.changes import Action, changed_keys, retractions
 from trackfence.operators.constraints import ConstraintError
 from trackfence.operators.geofence import Geofence
@@ -19,7 +19,7 @@ from trackfence.operators.rules import unfenced_projects
 from trackfence.plans.handover import record, record_labels
 from trackfence.plans.setup import create_tables
 from trackfence.plans.updates import delete, publish, report_with_sizes
-from trackfence.runtime.limits import broadcast_if_small
+from trackfence.runtime.limits import broadcast_if_small, broadcast_if_tiny
 from trackfence.runtime.parallel import in_parallel, side_by_side
 from trackfence.runtime.workspace import materialize, materialize_counting
 from trackfence.sources import schemas
@@ -62,13 +62,20 @@ class ChangeSet:
     sizes: Mapping[Action, int]
 
     def keys(self, action: Action) -> DataFrame:
-        """The keys that call for an action."""
-        return broadcast_if_small(self.actions.where(f"action = {action:d}").drop("action"), self.sizes[action])
+        """The keys that call for an action, for filtering whole rows where they lie."""
+        return broadcast_if_small(self._calling_for(action), self.sizes[action])
+
+    def search_keys(self, action: Action) -> DataFrame:
+        """The same keys, for looking them up among others. They are shuffled unless they are very few."""
+        return broadcast_if_tiny(self._calling_for(action), self.sizes[action])
 
     def rows(self, action: Action) -> DataFrame:
         """Their source rows."""
         return self.source.join(self.keys(action), self.kind.key, "left_semi")
 
+    def _calling_for(self, action: Action) -> DataFrame:
+        return self.actions.where(f"action = {action:d}").drop("action")
+
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -201,15 +208,20 @@ def _apply_changes(changes: dict[Kind, ChangeSet], state: Snapshot, unfenced: li
         kind, sizes = change_set.kind, change_set.sizes
         retracted = sizes[Action.RETRACT] if retract else 0
         keys = change_set.keys(Action.RETRACT) if retracted else empty_table(spark, kind.ledger)
-        rows_deleted, *updates = side_by_side(
+        search_keys = change_set.search_keys(Action.RETRACT) if retracted else keys
+
+        def untrack() -> list[Update]:
+            return [delete(state, kind.ledger, keys, search_keys), record(state, kind, "delete", keys)]
+
+        (rows_deleted, revisions), *updates = side_by_side(
             spark,
-            lambda: state[kind.published].join(keys, kind.key, "left_semi").count() if retracted else 0,
-            lambda: [delete(state, kind.ledger, keys), record(state, kind, "delete", keys)] if retracted else [],
-            lambda: _revise_published_rows(state, kind, keys),
+            lambda: _revise_published_rows(state, kind, keys, search_keys),
+            lambda: untrack() if retracted else [],
             lambda: _add_rows(change_set, state),
             lambda: [_quarantine(change_set, state)] if kind is MOVEMENT else [],
         )
-        return SyncCounts(retracted, rows_deleted, sizes[Action.QUARANTINE], sizes[Action.ADD]), list(chain(*updates))
+        done = SyncCounts(retracted, rows_deleted, sizes[Action.QUARANTINE], sizes[Action.ADD])
+        return done, list(chain(revisions, *updates))
 
     counts, updates = zip(*in_parallel(spark, plan, changes.values()))
     after = state.commit(*chain(*updates))
@@ -218,17 +230,33 @@ def _apply_changes(changes: dict[Kind, ChangeSet], state: Snapshot, unfenced: li
     return SyncResult(after, dict(zip(changes, counts)), unfenced)
 
 
-def _revise_published_rows(state: Snapshot, kind: Kind, retracted: DataFrame) -> list[Update]:
-    """Delete retracted keys and fill labels, in one pass over only the files in which a row changes."""
-    published = state.located(kind.published)
-    unlabelled = delete_keys(published.where(LACKS_A_LABEL), kind, retracted) if kind is MOVEMENT else None
-    if unlabelled is None or unlabelled.isEmpty():
-        return [delete(state, kind.published, retracted)]
-    affected = unlabelled.unionByName(published.join(retracted, kind.key, "left_semi"))
-    return [
-        state.rewrite(kind.published, affected, lambda rows: fill_labels(delete_keys(rows, kind, retracted))),
-        record_labels(state, unlabelled),
-    ]
+def _revise_published_rows(
+    state: Snapshot, kind: Kind, retracted: DataFrame, search_keys: DataFrame
+) -> tuple[int, list[Update]]:
+    """Delete retracted keys and fill labels, in one pass over only the files in which a row changes.
+
+    One search finds those files, the rows to label and the number of deleted rows, which is returned too.
+    """
+    for_labels = ", ".join(["row_id", *MEASURES, *LABEL_OF.values()])
+    unlabelled = f"IF({LACKS_A_LABEL}, struct({for_labels}), NULL)" if kind is MOVEMENT else "NULL"
+    gets_labels = "deleted IS NULL AND unlabelled IS NOT NULL"
+    affected, counts = materialize_counting(
+        state.located(kind.published)
+        .selectExpr(*kind.key, "_file", f"{unlabelled} AS unlabelled")
+        .join(search_keys.selectExpr(*kind.key, "true AS deleted"), kind.key, "left")
+        .where("deleted OR unlabelled IS NOT NULL"),
+        n_deleted="deleted",
+        n_labelled=gets_labels,
+    )
+
+    def revise(rows: DataFrame) -> DataFrame:
+        kept = delete_keys(rows, kind, retracted)
+        return fill_labels(kept) if counts["n_labelled"] else kept
+
+    updates = [state.rewrite(kind.published, affected, revise)] if counts["rows"] else []
+    if counts["n_labelled"]:
+        updates.append(record_labels(state, affected.where(gets_labels).select(*kind.key, "unlabelled.*")))
+    return counts["n_deleted"], updates
 
 
 def _add_rows(changes: ChangeSet, state: Snapshot) -> list[Update]:

@@ -37,9 +37,12 @@ def publish(state: Snapshot, kind: Kind, rows: DataFrame) -> Update:
     return Update(append={kind.published: numbered, kind.ledger: numbered, **handed_over}, counters=update.counters)
 
 
-def delete(state: Snapshot, table: str, keys: DataFrame) -> Update:
-    """Delete the rows that match one of ``keys`` in all its columns. Only their files are rewritten."""
-    affected = state.located(table).join(keys, keys.columns, "left_semi")
+def delete(state: Snapshot, table: str, keys: DataFrame, search_keys: DataFrame | None = None) -> Update:
+    """Delete the rows that match one of ``keys`` in all its columns. Only their files are rewritten.
+
+    ``search_keys`` are the same keys under another join hint, for the search for those files.
+    """
+    affected = state.located(table).join(keys if search_keys is None else search_keys, keys.columns, "left_semi")
     return state.rewrite(table, affected, lambda rows: rows.join(keys, keys.columns, "left_anti"))
 
 

@@ -13,6 +13,9 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # A generous size for one key or small record in a hash table.
 KEY_BYTES = 160
 
+# A table is tiny if it fits the broadcast limit this many times over.
+TINY_FACTOR = 64
+
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group, such as an animal's track, that a single task may be given."""
@@ -34,6 +37,14 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int = KEY_BYTES)
     return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, n_rows, row_bytes) else "merge")
 
 
+def broadcast_if_tiny(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for joins to narrow rows, which are cheap to shuffle.
+
+    Every action collects its broadcasts anew, so a larger table is worth it only where whole rows would move.
+    """
+    return broadcast_if_small(rows, n_rows * TINY_FACTOR)
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal an input of fewer files than cores out to all cores before costly work per row.
 
