@@ -338,6 +338,36 @@ def test_contact_groups_drop_lone_fixes_early_but_keep_their_animals(loners_and_
     assert rows_put_into_lots == [3]
 
 
+@pytest.mark.parametrize("metres, hours", [(400, 0), (0, 0.25)], ids=["too far", "too late"])
+def test_contact_groups_drop_the_fixes_of_neighbours_that_never_meet(spark, rows_put_into_lots, metres, hours):
+    step = np.degrees(metres / globe.RADIUS_M)
+    neighbours = [fix(i, (i % 10 * step, i // 10 * step), i * hours, animal=f"neighbour {i}") for i in range(100)]
+    pair = [fix(-1, (5, 5), 0, animal="a"), fix(-2, (5, 5), 0, animal="b")]
+    groups = contact_groups(frame(spark, "locations", neighbours + pair))
+    assert values(groups, "group_size", "n_contacts") == [(1, 0)] * 100 + [(2, 1)] * 2
+    assert rows_put_into_lots == [2]
+
+
+def test_a_lone_collar_that_crowds_its_region_is_dropped_early(spark, loners_and_a_chain, rows_put_into_lots):
+    collar = frame(spark, "locations", [fix(5000 + i, (9, 9), i / 36_000, animal="collar") for i in range(3000)])
+    assert values(encounters(loners_and_a_chain.union(collar)), "animal_a", "animal_b") == [("a", "b"), ("b", "c")]
+    assert rows_put_into_lots == [3]
+
+
+@pytest.mark.parametrize("place, most_fixes", [((0, 0), 1000), ((180, 60), 50), ((0, 90), 50), ((45, 35), 50)])
+def test_no_contact_is_lost_between_quiet_and_crowded_regions(spark, monkeypatch, place, most_fixes):
+    monkeypatch.setattr(proximity, "LOTS_PER_REGION", 16)
+    monkeypatch.setattr(proximity, "FIXES_PER_REGION", most_fixes)
+    points, seconds = scatter(20, place, 900, 700), np.random.default_rng(21).integers(0, 7200, 900)
+    fixes = [fix(i, xy, seconds[i] / 3600, animal=f"{i:03}") for i, xy in enumerate(points)]
+
+    vectors = globe.vectors(points)
+    close = (globe.metres(vectors[:, None], vectors) <= 200) & (np.abs(seconds[:, None] - seconds) <= 600)
+    expected = [(f"{a:03}", f"{b:03}") for a, b in np.argwhere(np.triu(close, 1))]
+    found = proximity.contacts(frame(spark, "locations", fixes), 200, 600)
+    assert len(expected) > 500 and values(found, "a.animal_id", "b.animal_id") == expected
+
+
 def test_the_fixes_of_one_crowded_cell_are_picked_by_several_tasks(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")

@@ -3,9 +3,9 @@
 Positions are metres from the centre of the earth, so cells have no seam at the 180th meridian or the
 poles. No pair is lost, yet a crowd is not compared fix by fix:
 
-1. Only the fixes in a cell of space and time that another animal can reach are looked at.
-2. An animal's fixes in one much smaller box are reduced to a *lot*: a count and an extent.
-3. Lots of different animals are matched by an equi-join on the cell, and dropped if out of reach.
+1. Only the fixes that have another animal about within reach, or are part of a crowd, are looked at.
+2. An animal's fixes in one small box of space and time are reduced to a *lot*: a count and an extent.
+3. Lots of different animals are matched by an equi-join on a much larger cell, and dropped if out of reach.
    A crowded cell is joined in tiles of bounded size, which go to different tasks.
 4. Two lots that are wholly within reach of each other count as the product of their sizes.
 5. Only the lots that straddle the limit are opened, and their fixes are compared in bounded shares.
@@ -29,6 +29,10 @@ from trackfence.runtime.workspace import materialize, materialize_counting
 LOTS_PER_REACH = 4
 LOTS_PER_CELL = 20
 
+# Every fix looks for company, so it does that in still larger cells, and among a bounded number of others.
+LOTS_PER_REGION = 80
+FIXES_PER_REGION = 1000
+
 LOTS_PER_TILE = 256
 SPOTS_PER_SHARE = 1000
 
@@ -113,39 +117,50 @@ def _extents(placed: DataFrame, *group: str) -> DataFrame:
     return placed.groupBy(*group).agg(F.expr(extent))
 
 
-def _cell(axis: str, shift: int = 0) -> str:
-    return f"floor((lot.{axis} + {shift}) / {LOTS_PER_CELL})"
+def _cell(axis: str, width: int, shift: int = 0) -> str:
+    return f"floor((lot.{axis} + {shift}) / {width})"
 
 
-def _home_cell() -> str:
-    return f"xxhash64({', '.join(map(_cell, _AXES))})"
+def _home_cell(width: int) -> str:
+    return f"xxhash64({', '.join(_cell(axis, width) for axis in _AXES)})"
 
 
-def _visits(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every ``cell`` that its ``lot`` can reach. It is ``at_home`` in the one that it lies in."""
+def _visits(rows: DataFrame, width: int) -> DataFrame:
+    """Repeat each row for every ``cell``, ``width`` lots wide, that its ``lot`` can reach, ``at_home`` in its own."""
     visits = rows
     for axis in _AXES:
-        reached = f"sequence({_cell(axis, -LOTS_PER_REACH)}, {_cell(axis, LOTS_PER_REACH)})"
+        reached = f"sequence({_cell(axis, width, -LOTS_PER_REACH)}, {_cell(axis, width, LOTS_PER_REACH)})"
         visits = visits.selectExpr("*", f"explode({reached}) AS cell_{axis}")
     cell = f"xxhash64({', '.join(f'cell_{axis}' for axis in _AXES)}) AS cell"
-    return visits.selectExpr(*rows.columns, cell).selectExpr("*", f"cell = {_home_cell()} AS at_home")
+    return visits.selectExpr(*rows.columns, cell).selectExpr("*", f"cell = {_home_cell(width)} AS at_home")
 
 
 def _in_company(placed: DataFrame) -> DataFrame:
-    """The fixes whose own cell another animal can reach, which is true of both fixes of any meeting.
+    """The fixes whose box is within reach of another animal's box, which is true of both fixes of any meeting.
 
-    Only hashes are sent to the cells next door. The fixes themselves are shuffled once, however many there are.
+    Sharing a cell is not enough: the more animals live in an area, the more of its fixes would pass by chance.
+    A crowded region is not searched. All its fixes are kept, unless only one animal reaches it.
     """
-    several_animals = "min(xxhash64(lot.animal)) != max(xxhash64(lot.animal))"
-    cells = _visits(placed).groupBy("cell").agg(F.expr(f"{several_animals} AND any(at_home) AS is_shared"))
-    # Spark splits a crowded cell over several tasks only if the other side is stored, not an aggregation.
-    shared = materialize(cells.where("is_shared").select("cell"))
-    return materialize(placed.join(shared.hint("merge"), F.expr(f"cell = {_home_cell()}"), "left_semi"))
+    boxes = (f"lot.{axis} AS box_{axis}" for axis in _AXES)
+    visits = _visits(placed, LOTS_PER_REGION).selectExpr("cell AS region", "xxhash64(lot.animal) AS visitor", *boxes)
+    regions = visits.groupBy("region").agg(F.expr("count(*) AS size"), F.expr("min(visitor) != max(visitor) AS shared"))
+    crowded, counts = materialize_counting(regions.where(f"size > {FIXES_PER_REGION}").drop("size"))
+    crowded = broadcast_if_small(crowded, counts["rows"])
+
+    fixes = placed.selectExpr("*", f"{_home_cell(LOTS_PER_REGION)} AS region")
+    in_crowds = fixes.join(crowded.where("shared"), "region", "left_semi")
+
+    others = visits.join(crowded, "region", "left_anti").withColumnRenamed("region", "visited")
+    gap = Vector(*(f"greatest(abs(lot.{axis} - box_{axis}) - 1, 0)" for axis in _SPACE)).norm()
+    near = f"abs(lot.t - box_t) <= {LOTS_PER_REACH} AND {gap} <= {LOTS_PER_REACH}"
+    has_company = F.expr(f"region = visited AND {near} AND xxhash64(lot.animal) != visitor")
+    elsewhere = fixes.join(crowded, "region", "left_anti").join(others.hint("merge"), has_company, "left_semi")
+    return materialize(in_crowds.union(elsewhere).drop("region"))
 
 
 def _neighbouring_lots(placed: DataFrame) -> DataFrame:
     """Pair each lot ``a`` with the lots ``b`` of later animals in all the cells that it can reach."""
-    lots = _visits(materialize(_extents(placed, "lot")))
+    lots = _visits(materialize(_extents(placed, "lot")), LOTS_PER_CELL)
     n_shares = lots.groupBy("cell").agg(F.expr(f"ceil(count(*) / {LOTS_PER_TILE}) AS n_shares"))
     crowded, counts = materialize_counting(n_shares.where("n_shares > 1"))
     lots = lots.join(broadcast_if_small(crowded, counts["rows"]), "cell", "left").fillna(1, ["n_shares"])
